@@ -1,0 +1,29 @@
+"""Views of Arrow list columns as NumPy arrays, for the numeric steps that run inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists, one after another."""
+    return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False)
+
+
+def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a double-precision matrix."""
+    return flat_values(lists).astype(np.float64).reshape(len(lists), -1)
+
+
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut ``values`` into consecutive lists of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -1,0 +1,62 @@
+"""Filtering the elements of an array column by a word list that is itself a table."""
+
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastetape.plans.bounds import collect_if_small
+from tastetape.plans.workspace import materialize
+
+MAX_INLINE_WORDS = 5_000
+
+Test = Callable[[Column], Column]
+
+
+class WordList:
+    """The distinct words of a one-column table.
+
+    A short list becomes a hash set inside the plan and costs no shuffle. A long one is joined.
+    """
+
+    def __init__(self, words: DataFrame, inline_limit: int = MAX_INLINE_WORDS):
+        self._words = words.toDF("_word").dropna()
+        self._inline_limit = inline_limit
+
+    @cached_property
+    def _inline(self) -> list[str] | None:
+        rows = collect_if_small(self._words, self._inline_limit)
+        return None if rows is None else [word for (word,) in rows]
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """Leave only listed words in the array ``column``, in their order."""
+        return self._rework(rows, column, lambda is_listed: F.filter(column, is_listed))
+
+    def remove(self, rows: DataFrame, column: str) -> DataFrame:
+        """Take listed words out of the array ``column``."""
+        return self._rework(rows, column, lambda is_listed: F.filter(column, lambda word: ~is_listed(word)))
+
+    def blank(self, rows: DataFrame, column: str) -> DataFrame:
+        """Turn listed words of the array ``column`` into nulls, which shows where they were."""
+        return self._rework(
+            rows, column, lambda is_listed: F.transform(column, lambda word: F.when(~is_listed(word), word))
+        )
+
+    def exclude(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` holds a word that is not listed."""
+        word = F.col(column)
+        if self._inline is not None:
+            return rows.where(word.isNotNull() & ~word.isin(self._inline))
+        return rows.where(word.isNotNull()).join(self._words, word == F.col("_word"), "left_anti")
+
+    def _rework(self, rows: DataFrame, column: str, build: Callable[[Test], Column]) -> DataFrame:
+        if self._inline is not None:
+            return rows.withColumn(column, build(lambda word: word.isin(self._inline)))
+        # Rows need no key: each distinct array is looked up once, under a digest of its content.
+        keyed = rows.withColumn("_digest", F.sha2(F.to_json(column), 256))
+        entries = keyed.dropDuplicates(["_digest"]).select("_digest", F.explode(F.array_distinct(column)).alias("_word"))
+        listed = entries.join(self._words, "_word", "left_semi").groupBy("_digest")
+        joined = keyed.join(materialize(listed.agg(F.collect_list("_word").alias("_listed"))), "_digest", "left")
+        reworked = build(lambda word: F.coalesce(F.array_contains("_listed", word), F.lit(False)))
+        return joined.withColumn(column, reworked).select(*rows.columns)
