@@ -29,7 +29,9 @@ def article_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_to_centres(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the ``cluster`` whose centre is nearest to each ``vector``, and the ``distance`` to it."""
-    closeness = F.transform(constant(centres, "array<array<double>>"), lambda centre: -vectors.minkowski("vector", centre, 2))
+    closeness = F.transform(
+        constant(centres, "array<array<double>>"), lambda centre: -vectors.minkowski("vector", centre, 2)
+    )
     nearest = {"cluster": vectors.argmax("closeness"), "distance": -F.array_max("closeness")}
     return points.withColumn("closeness", closeness).withColumns(nearest).drop("closeness")
 

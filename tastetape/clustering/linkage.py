@@ -87,7 +87,9 @@ def average_linkage(
     directions = materialize(points.select(key, group, vectors.unit("vector").alias("centre")))
     directions = directions.where(F.get("centre", 0).isNotNull())
     # Equal vectors merge before anything else, so they start as one cluster.
-    clusters = materialize(directions.groupBy(group, "centre").agg(F.min(key).alias("cluster_id"), F.count("*").alias("size")))
+    clusters = materialize(
+        directions.groupBy(group, "centre").agg(F.min(key).alias("cluster_id"), F.count("*").alias("size"))
+    )
     members = directions.join(clusters, [group, "centre"]).select(key, group, "cluster_id")
 
     small = []

@@ -12,7 +12,9 @@ from tastetape.plans.workspace import materialize
 
 def mutual_best(offers: DataFrame) -> DataFrame:
     """From each ``cluster_id``'s offers of ``partner`` and ``score``, which cluster merges ``into`` which."""
-    choices = offers.groupBy("cluster_id").agg(F.min_by("partner", F.struct(-F.col("score"), "partner")).alias("partner"))
+    choices = offers.groupBy("cluster_id").agg(
+        F.min_by("partner", F.struct(-F.col("score"), "partner")).alias("partner")
+    )
     pair = [F.greatest("cluster_id", "partner").alias("cluster_id"), F.least("cluster_id", "partner").alias("into")]
     return materialize(choices.groupBy(*pair).count().where(F.col("count") == 2).drop("count"))
 
@@ -46,7 +48,9 @@ def merge_scored_pairs(scores: DataFrame, threshold: float, linkage: str = "mean
     members = both_ways.select(F.col("a").alias("member"), F.col("a").alias("cluster_id")).distinct()
     members = members.withColumn("cluster_size", F.lit(1))
     while True:
-        ends = both_ways.join(members.toDF("a", "cluster_id", "size_a"), "a").join(members.toDF("b", "partner", "size_b"), "b")
+        ends = both_ways.join(members.toDF("a", "cluster_id", "size_a"), "a").join(
+            members.toDF("b", "partner", "size_b"), "b"
+        )
         between = ends.where(F.col("cluster_id") != F.col("partner")).groupBy("cluster_id", "partner")
         merges = mutual_best(between.agg(F.round(combined, 12).alias("score")).where(F.col("score") > threshold))
         if merges.isEmpty():

@@ -19,7 +19,8 @@ from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
 BLOCK_NAMES = 1_024
-CANDIDATE_KERNEL = 0.55
+CANDIDATE_KERNEL = 0.6
+PLAINLY_DIFFERENT_EDITS = 3
 _CHARACTER_CLASSES = 32
 
 
@@ -71,7 +72,9 @@ def similar_names(rows: DataFrame, group: str, key: str, threshold: float, block
             if round(kernel, 9) >= threshold:
                 first, second = sorted([ours[one], theirs[other]])
                 found.append((*first, *second, kernel))
-        return pd.DataFrame(found, columns=["a", "name_a", "b", "name_b", "kernel"]).assign(**{group: left[group].iat[0]})
+        return pd.DataFrame(found, columns=["a", "name_a", "b", "name_b", "kernel"]).assign(
+            **{group: left[group].iat[0]}
+        )
 
     key_type, group_type = (rows.schema[name].dataType.simpleString() for name in (key, group))
     schema = f"a {key_type}, name_a string, b {key_type}, name_b string, kernel double, {group} {group_type}"
@@ -97,24 +100,25 @@ def _bare_name(name: str) -> Column:
 
 
 def _with_pair_features(pairs: DataFrame) -> DataFrame:
-    edits, length_gap = F.levenshtein("name_a", "name_b"), F.abs(F.length("name_a") - F.length("name_b"))
+    """Add the ``edits`` between two bare names, and the classifier's ``features``."""
+    bare = pairs.withColumns({f"bare_{side}": _bare_name(f"name_{side}") for side in "ab"})
+    lengths, edits = [F.length("bare_a"), F.length("bare_b")], F.col("edits")
     evidence = [
-        edits / F.greatest(F.length("name_a"), F.length("name_b")),
-        F.log1p(edits),
-        F.log1p(edits - length_gap),
+        F.zeroifnull(F.try_divide(edits, F.greatest(*lengths))),
+        edits - F.abs(lengths[0] - lengths[1]),
         _token_overlap(),
         F.zeroifnull(jaccard(char_ngrams("name_a", 2), char_ngrams("name_b", 2))),
     ]
-    return pairs.withColumn("features", array_to_vector(F.array(*evidence)))
+    counted = bare.withColumn("edits", F.levenshtein("bare_a", "bare_b"))
+    return counted.withColumn("features", array_to_vector(F.array(edits, *evidence)))
 
 
 def group_places(businesses: DataFrame) -> DataFrame:
     """Cluster business records by a pair classifier that teaches itself from the records.
 
-    Records of one postal code whose bare names agree are taken as known matches. The classifier learns to tell
-    those from the other candidate pairs and from a sample of arbitrary pairs, by edit distance and overlap
-    alone, and so comes to accept other small differences too. Clusters then merge while the mean probability
-    of the pairs between them exceeds a half.
+    It learns from candidate pairs and from a sample of arbitrary pairs, wherever their bare names plainly agree or
+    plainly differ, and then judges the doubtful pairs too. Clusters merge while the mean probability of the pairs
+    between them exceeds a half.
     """
     named = _named_businesses(businesses)
     spellings = named.where(_is_comparable()).groupBy("postal_code", "name").agg(F.min("business_id").alias("member"))
@@ -125,15 +129,16 @@ def group_places(businesses: DataFrame) -> DataFrame:
         lambda: materialize(similar_names(spellings, "postal_code", "member", CANDIDATE_KERNEL)),
         lambda: with_history(spellings, ["postal_code"], shuffled, previous={"name_b": F.col("name")}),
     )
-    pairs = candidates.select("name_a", "name_b").union(sampled.select("name", "name_b").dropna())
-    is_match = (_bare_name("name_a") == _bare_name("name_b")).cast("int").alias("label")
-    examples = materialize(_with_pair_features(pairs).select(is_match, "features"))
+    pairs = _with_pair_features(candidates.select("name_a", "name_b").union(sampled.select("name", "name_b").dropna()))
+    label = F.when(F.col("edits") == 0, 1).when(F.col("edits") >= PLAINLY_DIFFERENT_EDITS, 0).alias("label")
+    examples = materialize(pairs.select(label, "features")).dropna(subset="label")
 
     if len(class_sizes(examples, "label")) == 2:
-        judged = fit_logistic(examples, prior_variance=10.0).transform(_with_pair_features(candidates))
-        merged = merge_scored_pairs(judged.withColumn("score", positive_probability()), threshold=0.5)
+        judged = fit_logistic(examples).transform(_with_pair_features(candidates))
+        scores = judged.withColumn("score", positive_probability())
     else:
-        merged = spellings.select("member", F.col("member").alias("cluster_id"))
+        scores = _with_pair_features(candidates).withColumn("score", (F.col("edits") == 0).cast("double"))
+    merged = merge_scored_pairs(scores, threshold=0.5)
     placed = named.join(materialize(spellings.join(merged, "member", "left")), ["postal_code", "name"], "left")
     cluster_id = F.coalesce("cluster_id", "member", "business_id").alias("cluster_id")
     return with_cluster_sizes(placed.select("business_id", "name", "postal_code", cluster_id))

@@ -13,7 +13,9 @@ from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
 
 # Dishes that are one thing though they take several words. Where two start together, the first listed wins.
-DISH_PHRASES = ("chicken cheese burger", "chicken cheese", "cheese burger", "breakfast omelet", "taco salsa", "pizza crust")
+DISH_PHRASES = (
+    "chicken cheese burger", "chicken cheese", "cheese burger", "breakfast omelet", "taco salsa", "pizza crust"
+)
 STOP_PHRASES = ("of the", "it was")
 PHRASE_TOKEN = r"[\p{L}\p{N}'-]+"
 
@@ -25,7 +27,9 @@ def count_word_ngrams(documents: DataFrame, key: str, lexicon: Lexicon, sizes: S
     by_size = [F.struct(F.lit(size).alias("gram_size"), word_ngrams("words", size).alias("grams")) for size in sizes]
     grams = tokens.select(key, F.inline(F.array(*by_size))).select(key, "gram_size", F.explode("grams").alias("gram"))
     per_document = grams.groupBy(key, "gram", "gram_size").count()
-    return per_document.groupBy("gram", "gram_size").agg(F.sum("count").alias("occurrences"), F.count("*").alias("doc_count"))
+    return per_document.groupBy("gram", "gram_size").agg(
+        F.sum("count").alias("occurrences"), F.count("*").alias("doc_count")
+    )
 
 
 def expand_word_pairs(documents: DataFrame, key: str, max_distance: int | None = None) -> DataFrame:
@@ -74,8 +78,12 @@ def char_ngram_counts(spark: SparkSession, data_dir: str, size: int = 3) -> Data
     """Profile each language by its character n-grams, with '>' and '<' marking where a text starts and ends."""
     texts = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "lang", "text")
     grams = F.explode(char_ngrams(F.concat(F.lit(">"), "text", F.lit("<")), size)).alias("gram")
-    per_document = by_document(texts, "doc_id").select("doc_id", "lang", grams).groupBy("doc_id", "lang", "gram").count()
-    return per_document.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences"), F.count("*").alias("doc_count"))
+    per_document = by_document(texts, "doc_id").select("doc_id", "lang", grams).groupBy(
+        "doc_id", "lang", "gram"
+    ).count()
+    return per_document.groupBy("lang", "gram").agg(
+        F.sum("count").alias("occurrences"), F.count("*").alias("doc_count")
+    )
 
 
 @job

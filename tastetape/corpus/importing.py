@@ -136,7 +136,9 @@ def parse_sparse_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
         F.substring(content, F.length(label) + 1, F.length(content)).alias("entries"),
     )
     keys = ["instance", "comment", "label"]
-    entries = by_document(instances, "instance").select(*keys, F.explode_outer(matches("entries", r"\S+")).alias("entry"))
+    entries = by_document(instances, "instance").select(
+        *keys, F.explode_outer(matches("entries", r"\S+")).alias("entry")
+    )
     entry, number = F.col("entry"), F.substring_index("entry", separator, -1)
     has_value = entry.contains(separator)
     feature = F.when(has_value, F.left(entry, F.length(entry) - F.length(number) - len(separator))).otherwise(entry)

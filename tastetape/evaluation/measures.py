@@ -37,7 +37,9 @@ def precision_recall_f1(
     """From three counts. Recall is 1 if nothing is true; predicting nothing has ``silent_precision``."""
     precision = F.coalesce(F.try_divide(correct, predicted), F.lit(silent_precision))
     recall = F.coalesce(F.try_divide(correct, true), F.lit(1.0))
-    return [precision.alias("precision_score"), recall.alias("recall_score"), harmonic_mean(precision, recall).alias("f1")]
+    return [
+        precision.alias("precision_score"), recall.alias("recall_score"), harmonic_mean(precision, recall).alias("f1")
+    ]
 
 
 def class_report(predictions: DataFrame, classes: Sequence, keys: Sequence[str] = ()) -> DataFrame:

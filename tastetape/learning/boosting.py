@@ -56,7 +56,10 @@ class BoostedStumps:
 def boost_stumps(documents: DataFrame, stumps: int = 100) -> BoostedStumps:
     """Learn from stored documents with a ``label`` of 0 or 1 and distinct ``words``."""
     model = BoostedStumps()
-    by_label = [F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))).alias(f"weight_{label}") for label in (0, 1)]
+    by_label = [
+        F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))).alias(f"weight_{label}")
+        for label in (0, 1)
+    ]
     totals = documents.withColumn("weight", F.lit(1.0)).agg(*by_label).first()
     for done in range(0, stumps, SHORTLIST):
         weighted = documents.withColumn("weight", F.exp((1 - 2 * F.col("label")) * model.margin()))

@@ -25,7 +25,9 @@ WITHHELD_SHARE = 0.25
 
 
 def _review_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Lexicon.read(spark, data_dir).with_words(polar_reviews(read_table(spark, data_dir, "reviews")), "text"))
+    return materialize(
+        Lexicon.read(spark, data_dir).with_words(polar_reviews(read_table(spark, data_dir, "reviews")), "text")
+    )
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def classifier_trials(spark: SparkSession, data_dir: str, folds: int = 5) -> Dat
         results("naive_bayes", bayes.log_scores(_occurrences(documents)), bayes.vote(fold))
         .union(results("decision_tree", documents, F.array(*[tree.predict(LABELS) for tree in trees])[fold]))
         .union(results("winnow", winnow_predictions(_as_sets(documents), winnow, fold), F.col("prediction")))
-        .union(results("majority", documents, F.array(*[WordTree(tree.weights).predict(LABELS) for tree in trees])[fold]))
+        .union(
+            results("majority", documents, F.array(*[WordTree(tree.weights).predict(LABELS) for tree in trees])[fold])
+        )
         .union(results("random", documents, draws.integer_below(len(LABELS), "random label", "review_id")))
     )
     trainer = Window.partitionBy("trainer")
@@ -124,7 +128,9 @@ def ensemble_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     # How far each member backs the combined prediction, as a probability and as the logarithm of its doubt.
     backing = [F.when(F.col("prediction") == 1, score).otherwise(1 - score) for score in members]
     evidence = array_to_vector(F.array(*backing, *[F.log(1.001 - share) for share in backing]))
-    judged = combined.withColumns({"features": evidence, "is_right": (F.col("prediction") == F.col("label")).cast("int")})
+    judged = combined.withColumns(
+        {"features": evidence, "is_right": (F.col("prediction") == F.col("label")).cast("int")}
+    )
     referee = fit_logistic(judged.where(~F.col("is_test")), labelCol="is_right", predictionCol="trusted")
     return referee.transform(judged.where("is_test")).select(
         *["review_id", "label", "bayes_score", "logistic_score", "ensemble_score", "prediction"],

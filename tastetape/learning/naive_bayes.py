@@ -38,7 +38,9 @@ class NaiveBayes:
     vocabulary_sizes: Sequence[int]
 
     @classmethod
-    def fit(cls, counts: DataFrame, memberships: DataFrame, key: str, labels: Sequence, start: Self | None = None) -> Self:
+    def fit(
+        cls, counts: DataFrame, memberships: DataFrame, key: str, labels: Sequence, start: Self | None = None
+    ) -> Self:
         """Count the documents in ``memberships``, on top of the model ``start`` if there is one."""
         head = memberships.select("shares").first()
         width = len(start.documents) if start else len(head["shares"]) if head else len(labels)
@@ -80,7 +82,9 @@ class NaiveBayes:
         """
         keys = [name for name in counts.columns if name not in ("word", "count")]
         scores = [
-            prior + F.zeroifnull(F.sum(F.col("count") * F.col("logs")[place])) for place, prior in enumerate(self.log_priors)
+            prior + F.zeroifnull(
+                F.sum(F.col("count") * F.col("logs")[place])
+            ) for place, prior in enumerate(self.log_priors)
         ]
         known = counts.join(self.log_probabilities(), "word", "left")
         return known.groupBy(*keys).agg(F.array(*scores).cast("array<double>").alias("scores"))
@@ -101,9 +105,15 @@ class NaiveBayes:
         """Write ``classes``, with their priors, and ``word_counts``, whose arrays follow the classes' ``place``."""
         spark = self.word_counts.sparkSession
         priors = map(math.exp, self.log_priors)
-        rows = zip(range(len(self.labels)), map(str, self.labels), priors, self.documents, self.totals, self.vocabulary_sizes)
-        classes = small_frame(spark, rows, "place int, label string, prior double, documents double, total double, words bigint")
-        together(spark, lambda: store(classes, f"{path}/classes"), lambda: store(self.word_counts, f"{path}/word_counts"))
+        rows = zip(
+            range(len(self.labels)), map(str, self.labels), priors, self.documents, self.totals, self.vocabulary_sizes
+        )
+        classes = small_frame(
+            spark, rows, "place int, label string, prior double, documents double, total double, words bigint"
+        )
+        together(
+            spark, lambda: store(classes, f"{path}/classes"), lambda: store(self.word_counts, f"{path}/word_counts")
+        )
 
 
 def fit_with_unlabelled(
@@ -123,7 +133,9 @@ def fit_with_unlabelled(
         labelled_part = known.word_counts.join(model.log_probabilities(), "word").select(vectors.dot("counts", "logs"))
         parts = labelled_part.union(scored.select(unlabelled_weight * vectors.log_sum_exp("scores"))).toDF("part")
         likelihood = parts.agg(F.zeroifnull(F.sum("part"))).first()[0] + math.sumprod(known.documents, model.log_priors)
-        if previous is not None and (likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood)):
+        if previous is not None and (
+            likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood)
+        ):
             return model, scored, refits
         shares = F.transform(vectors.softmax("scores"), lambda share: share * unlabelled_weight)
         model = NaiveBayes.fit(unlabelled, scored.withColumn("shares", shares), key, labels, start=known)

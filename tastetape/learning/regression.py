@@ -67,14 +67,18 @@ def _complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def useful_votes_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 1.0) -> DataFrame:
+def useful_votes_ridge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 1.0
+) -> DataFrame:
     """Explain a review's useful votes by its stars, other votes and length, and write every residual."""
     reviews = materialize(_complete_reviews(spark, data_dir))
     moments = Moments.of(reviews, FEATURES, "useful")
     coefficients = moments.ridge(penalty)
     fitted = sum(F.col(name) * slope for name, slope in zip(FEATURES, coefficients)) + coefficients[-1]
     residuals = reviews.select("review_id", (F.col("useful") - fitted).alias("residual"))
-    squares = store(residuals, output_folder(spark, output_dir, "residuals")).agg(F.sum(F.pow("residual", 2))).first()[0]
+    squares = store(
+        residuals, output_folder(spark, output_dir, "residuals")
+    ).agg(F.sum(F.pow("residual", 2))).first()[0]
     freedom = moments.rows - len(TERMS)
     rows = [(*term, freedom, squares / freedom if freedom > 0 else None) for term in zip(TERMS, coefficients)]
     return small_frame(spark, rows, "term string, coefficient double, degrees_of_freedom bigint, mse double")

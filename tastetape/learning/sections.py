@@ -22,13 +22,17 @@ from tastetape.sources.tables import read_table
 def naive_bayes_sections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train naive Bayes on the earlier labelled articles, save it, and predict the section of all others."""
     articles = read_table(spark, data_dir, "news_articles").withColumn("is_early", before("published_at", NEWS_CUTOFF))
-    counts = materialize(content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True))
+    counts = materialize(
+        content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True)
+    )
     trains = (F.col("is_early") & F.col("section").isNotNull() & F.col("word").isNotNull()).eqNullSafe(True)
     training = materialize(counts.where(trains).select("article_id", "section").distinct())
     sections = list(class_sizes(training, "section"))
     if not sections:
         return small_frame(spark, [], "article_id bigint, section string, predicted string, probability double")
-    model = NaiveBayes.fit(counts, training.withColumn("shares", label_shares("section", sections)), "article_id", sections)
+    model = NaiveBayes.fit(
+        counts, training.withColumn("shares", label_shares("section", sections)), "article_id", sections
+    )
     model.save(output_folder(spark, output_dir, "section-bayes"))
     return model.decide(model.log_scores(counts.where(~trains).drop("is_early")))
 
@@ -47,7 +51,11 @@ def naive_bayes_semi_supervised(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def maxent_sections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, prior_variance: float = 1.0, l1_share: float = 0.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prior_variance: float = 1.0,
+    l1_share: float = 0.0,
 ) -> DataFrame:
     """Train a maximum entropy classifier on the earlier articles and see where it ranks each later one's section.
 
@@ -56,19 +64,25 @@ def maxent_sections(
     folder = output_folder(spark, output_dir, "section-maxent")
     articles = read_table(spark, data_dir, "news_articles").dropna(subset=["section", "published_at"])
     articles = articles.withColumn("is_early", before("published_at", NEWS_CUTOFF))
-    counts = materialize(content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True))
+    counts = materialize(
+        content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True)
+    )
     corpus, sections = together(
         spark,
         lambda: Corpus.encoded(counts, Vocabulary.fit(counts.where("is_early"))),
         lambda: list(class_sizes(counts.where("is_early"), "section")),
     )
     names = F.lit(sections).cast("array<string>")
-    examples = corpus.vectors.withColumn("label", F.nullifzero(F.array_position(names, F.col("section"))).cast("int") - 1)
+    examples = corpus.vectors.withColumn(
+        "label", F.nullifzero(F.array_position(names, F.col("section"))).cast("int") - 1
+    )
     model = fit_logistic(examples.where("is_early"), prior_variance, l1_share, family="multinomial")
 
     chances = F.col("probabilities")
     own = F.get(chances, "label")
-    tested = model.transform(examples.where(~F.col("is_early"))).withColumn("probabilities", vector_to_array("probability"))
+    tested = model.transform(examples.where(~F.col("is_early"))).withColumn(
+        "probabilities", vector_to_array("probability")
+    )
     tested = tested.withColumns(
         {
             "predicted": F.get(names, vectors.argmax(chances)),

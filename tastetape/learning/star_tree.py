@@ -30,10 +30,14 @@ class Leaf(NamedTuple):
     def expected_errors(self) -> float:
         """The upper end of the Wilson interval for its errors, which is harsh on small leaves."""
         z, wrong = NormalDist().inv_cdf(1 - PRUNING_CONFIDENCE), self.size - self.correct
-        return (wrong + z * z / 2 + z * math.sqrt(wrong * self.correct / self.size + z * z / 4)) / (1 + z * z / self.size)
+        return (wrong + z * z / 2 + z * math.sqrt(wrong * self.correct / self.size + z * z / 4)) / (
+            1 + z * z / self.size
+        )
 
 
-def pruned_leaves(nodes: dict[int, Row], features: Sequence[str], node: int = 0, conditions: tuple = ()) -> Iterator[Leaf]:
+def pruned_leaves(
+    nodes: dict[int, Row], features: Sequence[str], node: int = 0, conditions: tuple = ()
+) -> Iterator[Leaf]:
     """The leaves of a saved Spark ML tree, once every split that is not expected to save errors is undone."""
     row = nodes[node]
     counts = [int(count) for count in row["impurityStats"]]
@@ -44,7 +48,9 @@ def pruned_leaves(nodes: dict[int, Row], features: Sequence[str], node: int = 0,
         for child, sign in ((row["leftChild"], "<="), (row["rightChild"], ">")):
             below += pruned_leaves(nodes, features, child, (*conditions, f"{name} {sign} {threshold}"))
     disagree = len({leaf.predicted for leaf in below}) > 1
-    yield from below if disagree and sum(leaf.expected_errors() for leaf in below) < whole.expected_errors() else [whole]
+    yield from below if disagree and sum(
+        leaf.expected_errors() for leaf in below
+    ) < whole.expected_errors() else [whole]
 
 
 @job

@@ -51,7 +51,9 @@ def fit_winnow(documents: DataFrame, key: str, trains: Sequence[Column]) -> Data
         F.array(*[F.when(seen, 2 * F.col("label") - 1).otherwise(0) for seen in trains]).alias("targets"),
         _features().alias("features"),
     )
-    learned = turns.repartition(shards, "shard").groupBy("shard").applyInArrow(_learn_shard, "word string, exponents array<double>")
+    learned = turns.repartition(shards, "shard").groupBy("shard").applyInArrow(
+        _learn_shard, "word string, exponents array<double>"
+    )
     return learned.groupBy("word").agg(vector_sum("exponents", len(trains), F.lit(1 / shards)).alias("exponents"))
 
 

@@ -30,7 +30,9 @@ class WordTree:
         """The value of ``at_leaf(node)`` for the leaf that a row's ``words`` lead to."""
         if self.word is None:
             return F.lit(at_leaf(self))
-        return F.when(F.array_contains("words", self.word), self.present.route(at_leaf)).otherwise(self.absent.route(at_leaf))
+        return F.when(F.array_contains("words", self.word), self.present.route(at_leaf)).otherwise(
+            self.absent.route(at_leaf)
+        )
 
     def predict(self, labels: Sequence) -> Column:
         return self.route(lambda leaf: labels[leaf.weights.index(max(leaf.weights))])
@@ -40,7 +42,9 @@ def grow_word_trees(documents: DataFrame, labels: Sequence, weights: Sequence[Co
     """One tree per entry of ``weights``, from stored documents with a ``label`` and distinct ``words``."""
 
     def class_weights(weight: Column) -> Column:
-        return F.array(*[F.zeroifnull(F.sum(F.when(F.col("label") == label, weight.cast("double")))) for label in labels])
+        return F.array(
+            *[F.zeroifnull(F.sum(F.when(F.col("label") == label, weight.cast("double")))) for label in labels]
+        )
 
     trees = [WordTree(totals) for totals in documents.agg(*map(class_weights, weights)).first()]
     frontier = list(trees)

@@ -155,7 +155,9 @@ def market_direction_from_vectors(
         recent = F.collect_list("vector").over(Window.orderBy("trade_date").rowsBetween(1 - length, 0))
         runs = days.withColumn("recent", recent).where(F.size("recent") == length)
         features = array_to_vector(F.flatten("recent")).alias("features")
-        examples = materialize(runs.select("trade_date", time_split([], "trade_date").alias("split"), "label", features))
+        examples = materialize(
+            runs.select("trade_date", time_split([], "trade_date").alias("split"), "label", features)
+        )
         path = f"{folder}/model-{length}"
         fit_logistic(_training(examples)).write().session(spark).overwrite().save(path)
         scored = LogisticRegressionModel.read().session(spark).load(path).transform(examples)

@@ -35,7 +35,9 @@ def window_cooccurrence(documents: DataFrame, window: int = 10) -> DataFrame:
     ``lift`` is a pair's weight over what the two words' total weights would give by chance.
     """
     starts = documents.select("words", F.posexplode("words").alias("position", "word"))
-    meetings = starts.select("word", F.posexplode(F.slice("words", F.col("position") + 2, window)).alias("gap", "other"))
+    meetings = starts.select(
+        "word", F.posexplode(F.slice("words", F.col("position") + 2, window)).alias("gap", "other")
+    )
     pairs = meetings.where(F.col("word") != F.col("other"))
     pairs = pairs.groupBy(F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b"))
     pairs = materialize(pairs.agg(F.count("*").alias("pair_count"), F.sum(1 / (F.col("gap") + 1)).alias("weight")))
@@ -44,7 +46,9 @@ def window_cooccurrence(documents: DataFrame, window: int = 10) -> DataFrame:
     totals = materialize(ends.groupBy("word").agg(F.sum("weight").alias("total")))
     overall = totals.agg(F.zeroifnull(F.sum("total"))).first()[0]
     joined = pairs.join(totals.toDF("word_a", "total_a"), "word_a").join(totals.toDF("word_b", "total_b"), "word_b")
-    return joined.select(*pairs.columns, (F.col("weight") * overall / (F.col("total_a") * F.col("total_b"))).alias("lift"))
+    return joined.select(
+        *pairs.columns, (F.col("weight") * overall / (F.col("total_a") * F.col("total_b"))).alias("lift")
+    )
 
 
 def factorise_cooccurrence(pairs: DataFrame, words: DataFrame, dimensions: int, seed: int = 123) -> DataFrame:
@@ -74,7 +78,9 @@ def nearest_words(embeddings: DataFrame, probes: list[dict], neighbours: int) ->
     """The words nearest to each of a few probes, given by ``probe``, ``target`` and their ``own`` words."""
     listed = constant(probes, "array<struct<probe: string, target: array<double>, own: array<string>>>")
     compared = embeddings.select("word", "vector", F.inline(listed)).where(~F.array_contains("own", F.col("word")))
-    scored = compared.select("probe", F.col("word").alias("neighbour"), vectors.cosine("vector", "target").alias("similarity"))
+    scored = compared.select(
+        "probe", F.col("word").alias("neighbour"), vectors.cosine("vector", "target").alias("similarity")
+    )
     order = [F.round("similarity", 9).desc_nulls_last(), "neighbour"]
     best = top_k_per_group(scored, ["probe"], order, neighbours, "neighbour_rank").dropna()
     return best.select("probe", "neighbour_rank", "neighbour", "similarity")

@@ -110,7 +110,9 @@ def symbol_dictionary(files: DataFrame) -> DataFrame:
 
     def entry(row: Column) -> Column:
         cells = F.filter(descendants(page, row), lambda cell: cell["parent"] == row["position"])
-        return F.struct(even.accepts(row).alias("is_even"), row["position"].alias("place"), cells["text"].alias("cells"))
+        return F.struct(
+            even.accepts(row).alias("is_even"), row["position"].alias("place"), cells["text"].alias("cells")
+        )
 
     rows = F.transform(F.filter(page, lambda row: odd.accepts(row) | even.accepts(row)), entry)
     entries = pages.select("file_id", "fetched_at", F.inline(rows))

@@ -33,8 +33,12 @@ def find_phrases(tokens: DataFrame, key: str, discount: int = 5, threshold: floa
     scored = pairs.where(F.col("pair_count") > discount)
     for side in ("left", "right"):
         scored = scored.join(singles.drop("partners").toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
-    score = (F.col("pair_count") - discount) * float(entries) / (F.col("left_count").cast("double") * F.col("right_count"))
-    return scored.select("left_word", "right_word", "pair_count", score.alias("score")).where(F.col("score") > threshold)
+    score = (F.col("pair_count") - discount) * float(entries) / (
+        F.col("left_count").cast("double") * F.col("right_count")
+    )
+    return scored.select("left_word", "right_word", "pair_count", score.alias("score")).where(
+        F.col("score") > threshold
+    )
 
 
 def merge_phrases(tokens: DataFrame, key: str, phrases: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ class WordList:
             return rows.withColumn(column, build(lambda word: word.isin(self._inline)))
         # Rows need no key: each distinct array is looked up once, under a digest of its content.
         keyed = rows.withColumn("_digest", F.sha2(F.to_json(column), 256))
-        entries = keyed.dropDuplicates(["_digest"]).select("_digest", F.explode(F.array_distinct(column)).alias("_word"))
+        entries = keyed.dropDuplicates(["_digest"]).select(
+            "_digest", F.explode(F.array_distinct(column)).alias("_word")
+        )
         listed = entries.join(self._words, "_word", "left_semi").groupBy("_digest")
         joined = keyed.join(materialize(listed.agg(F.collect_list("_word").alias("_listed"))), "_digest", "left")
         reworked = build(lambda word: F.coalesce(F.array_contains("_listed", word), F.lit(False)))

@@ -53,7 +53,9 @@ def log_likelihood_ratio(count_a: Column, count_b: Column, both: Column, documen
 def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more or less often than by chance two words share a headline."""
     articles = read_table(spark, data_dir, "news_articles").where(F.col("headline").isNotNull())
-    word_sets = materialize(Lexicon.read(spark, data_dir).word_sets(distinct_articles(articles).select("headline"), "headline"))
+    word_sets = materialize(
+        Lexicon.read(spark, data_dir).word_sets(distinct_articles(articles).select("headline"), "headline")
+    )
     frequencies, documents = together(spark, lambda: _document_frequencies(word_sets), word_sets.count)
     pairs = shared_documents(spread(word_sets))
     for side in "ab":
@@ -69,18 +71,27 @@ def word_link_weights(spark: SparkSession, data_dir: str, output_dir: str | None
     The words that are too common to link are written as a list, which makes a stoplist for the corpus.
     """
     articles = distinct_articles(read_table(spark, data_dir, "news_articles").where(F.col("content").isNotNull()))
-    word_sets = materialize(Lexicon.read(spark, data_dir).word_sets(articles.select("article_id", "content"), "content"))
+    word_sets = materialize(
+        Lexicon.read(spark, data_dir).word_sets(articles.select("article_id", "content"), "content")
+    )
     frequencies, documents = together(spark, lambda: _document_frequencies(word_sets), word_sets.count)
     words = frequencies.withColumn("excess", F.log(documents / F.col("count")) - IDF_CUTOFF)
     specific, _ = together(
         spark,
         lambda: number_rows(words.where(F.col("excess") > 0), ["word"], "id").rows,
-        lambda: store(words.where(F.col("excess") < 0).select("word"), output_folder(spark, output_dir, "common-words")),
+        lambda: store(
+            words.where(F.col("excess") < 0).select("word"), output_folder(spark, output_dir, "common-words")
+        ),
     )
 
-    id_sets = explode_words(word_sets).join(specific, "word").groupBy("article_id").agg(F.collect_list("id").alias("words"))
+    id_sets = explode_words(word_sets).join(specific, "word").groupBy("article_id").agg(
+        F.collect_list("id").alias("words")
+    )
     pairs = shared_documents(spread(materialize(id_sets)))
-    ways = [F.struct(F.col(f"word_{one}").alias("id"), F.col(f"word_{other}").alias("linked_id")) for one, other in ("ab", "ba")]
+    ways = [
+        F.struct(F.col(f"word_{one}").alias("id"), F.col(f"word_{other}").alias("linked_id"))
+        for one, other in ("ab", "ba")
+    ]
     targets = specific.select("id", "word", "excess").toDF("linked_id", "linked_word", "linked_excess")
     weight = F.col("linked_excess") / F.col("excess") * F.col("shared_articles") / F.col("count")
     weighted = (
@@ -108,9 +119,13 @@ def section_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = materialize(profiles)
     distinct = profiles.agg(F.sum("count")).first()[0]
 
-    sections = [{"name": name, "place": place, "size": total + distinct} for place, (name, total) in enumerate(totals.items())]
+    sections = [
+        {"name": name, "place": place, "size": total + distinct} for place, (name, total) in enumerate(totals.items())
+    ]
     section = "struct<name: string, place: int, size: double>"
-    pairs = constant([{"a": a, "b": b} for a in sections for b in sections if a != b], f"array<struct<a: {section}, b: {section}>>")
+    pairs = constant(
+        [{"a": a, "b": b} for a in sections for b in sections if a != b], f"array<struct<a: {section}, b: {section}>>"
+    )
     p, q = ((F.col("profile")[F.col(f"{side}.place")] + 1) / F.col(f"{side}.size") for side in "ab")
     cells = profiles.select("*", F.inline(pairs)).withColumns({"p": p, "q": q})
     p, q, words = F.col("p"), F.col("q"), F.col("count")

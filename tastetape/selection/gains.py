@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.functions.information import entropy_bits, normal_quantile, split_gain
 from tastetape.learning.datasets import STAR_CLASSES, VOTE_FEATURES, polar_reviews, vote_features
@@ -61,7 +60,9 @@ def binormal_separation(presence: DataFrame, positives: int, negatives: int) ->
         rate = F.col(count) / size if size else F.lit(0.5)
         return normal_quantile(F.least(F.greatest(rate, F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN)))
 
-    counts = class_presence(presence, [1, 0]).select("word", *_elements("inside", 2)).toDF("word", "positive", "negative")
+    counts = class_presence(presence, [1, 0]).select("word", *_elements("inside", 2)).toDF(
+        "word", "positive", "negative"
+    )
     return counts.withColumn("separation", F.abs(quantile("positive", positives) - quantile("negative", negatives)))
 
 
@@ -103,8 +104,12 @@ def best_numeric_splits(rows: DataFrame, label: str, classes: Sequence, features
     """Per feature, the split with the best gain ratio among those of at least average gain (Quinlan, 1993)."""
     below = [f"below_{place}" for place in range(len(classes))]
     values = rows.unpivot(label, list(features), "feature", "value").groupBy("feature", "value")
-    values = materialize(values.agg(*[F.count_if(F.col(label) == one).alias(name) for one, name in zip(classes, below)]))
-    overall = list(values.where(F.col("feature") == features[0]).agg(*[F.zeroifnull(F.sum(name)) for name in below]).first())
+    values = materialize(
+        values.agg(*[F.count_if(F.col(label) == one).alias(name) for one, name in zip(classes, below)])
+    )
+    overall = list(
+        values.where(F.col("feature") == features[0]).agg(*[F.zeroifnull(F.sum(name)) for name in below]).first()
+    )
 
     totals = {name: F.col(name) for name in below}
     splits = with_history(values, ["feature"], ["value"], totals, previous={"lower": F.col("value")})
@@ -122,7 +127,9 @@ def best_numeric_splits(rows: DataFrame, label: str, classes: Sequence, features
     best = F.max_by(F.struct("split_point", "gain", "gain_ratio"), F.when(F.col("gain") >= bar, merit))
     listed = small_frame(rows.sparkSession, [(name,) for name in features], "feature string")
     by_feature = candidates.unionByName(listed, allowMissingColumns=True).groupBy("feature")
-    return by_feature.agg(F.count("gain").alias("candidates"), best.alias("best")).select("feature", "candidates", "best.*")
+    return by_feature.agg(F.count("gain").alias("candidates"), best.alias("best")).select(
+        "feature", "candidates", "best.*"
+    )
 
 
 def _polar_word_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
@@ -132,7 +139,9 @@ def _polar_word_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dic
 
 
 @job
-def word_information_gain(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 100) -> DataFrame:
+def word_information_gain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 100
+) -> DataFrame:
     """Select the words that say most about an article's section, and store the counts pruned to them."""
     articles = read_table(spark, data_dir, "news_articles").where(F.col("section").isNotNull())
     labelled = distinct_articles(articles).select("article_id", F.col("section").alias("label"), "content")
@@ -141,7 +150,9 @@ def word_information_gain(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: materialize(Lexicon.read(spark, data_dir).word_counts(labelled, "content")),
         lambda: class_sizes(labelled, "label"),
     )
-    best = materialize(top_k_per_group(information_gains(counts, sizes), ["target"], _by_gain("word"), limit, "word_rank"))
+    best = materialize(
+        top_k_per_group(information_gains(counts, sizes), ["target"], _by_gain("word"), limit, "word_rank")
+    )
     pruned = counts.join(best.where(F.col("target") == ALL_CLASSES), "word", "left_semi")
     store(pruned.select(*counts.columns), output_folder(spark, output_dir, "pruned-counts"))
     return best.select("target", "word_rank", "word", "gain", "doc_count")
@@ -152,7 +163,9 @@ def word_binormal_separation(spark: SparkSession, data_dir: str, threshold: floa
     """Select the words that tell five-star reviews from poor ones by bi-normal separation."""
     documents, sizes = _polar_word_sets(spark, data_dir)
     scored = binormal_separation(explode_words(documents), sizes.get(1, 0), sizes.get(0, 0))
-    return scored.where(F.col("separation") > threshold).toDF("word", "positive_reviews", "negative_reviews", "separation")
+    return scored.where(F.col("separation") > threshold).toDF(
+        "word", "positive_reviews", "negative_reviews", "separation"
+    )
 
 
 @job
@@ -164,7 +177,9 @@ def conjunction_induction(
     words = information_gains(explode_words(documents), sizes).where(F.col("target") == ALL_CLASSES)
     wanted = wide_beam if sum(sizes.values()) >= MIN_INDUCTION_DOCUMENTS else 0
     ranked = [row["word"] for row in words.orderBy(*_by_gain("word")).limit(wanted).collect()]
-    best = top_k(conjunction_gains(documents, sizes, ranked, narrow_beam), _by_gain("word_a", "word_b"), limit, "pair_rank")
+    best = top_k(
+        conjunction_gains(documents, sizes, ranked, narrow_beam), _by_gain("word_a", "word_b"), limit, "pair_rank"
+    )
     return best.select("pair_rank", "word_a", "word_b", F.col("doc_count").alias("review_total"), "gain")
 
 

@@ -40,7 +40,9 @@ def _best_weight(prior_variance: float) -> Column:
     """The weight at which the penalised likelihood of a word's ``bands`` peaks, by bisection of its slope."""
 
     def halve(weight: Column, step: Column) -> Column:
-        expected = F.aggregate("bands", F.lit(0.0), lambda seen, band: seen + band["size"] * logistic(band["logit"] + weight))
+        expected = F.aggregate(
+            "bands", F.lit(0.0), lambda seen, band: seen + band["size"] * logistic(band["logit"] + weight)
+        )
         slope = F.col("true") - expected - weight / prior_variance
         return weight + F.signum(slope) * _LARGEST_WEIGHT / F.pow(2, step)
 
@@ -58,10 +60,14 @@ def likelihood_gains(counts: DataFrame, documents: int, classes: int = 2, prior_
     chance = F.least(F.greatest(F.col("model")[F.col("class")], F.lit(_SURE)), F.lit(1 - _SURE))
     cells = cells.withColumn("chance", chance).withColumn("logit", F.log(F.col("chance") / (1 - F.col("chance"))))
     bands = cells.groupBy("word", "class", F.floor(F.col("logit") * _BANDS_PER_LOGIT)).agg(
-        F.count("*").alias("size"), F.avg("logit").alias("logit"), F.sum("true").alias("true"), F.sum("chance").alias("said")
+        F.count("*").alias("size"),
+        F.avg("logit").alias("logit"),
+        F.sum("true").alias("true"),
+        F.sum("chance").alias("said"),
     )
     features = bands.groupBy("word", "class").agg(
-        F.collect_list(F.struct("size", "logit")).alias("bands"), *[F.sum(name).alias(name) for name in ("size", "true", "said")]
+        F.collect_list(F.struct("size", "logit")).alias("bands"),
+        *[F.sum(name).alias(name) for name in ("size", "true", "said")],
     )
     features = materialize(features.withColumn("weight", _best_weight(prior_variance)).drop("bands"))
 

@@ -96,12 +96,15 @@ def stream_sentiment_model(
 
     feed = read_feed(spark, feed_path, "reviews", files_per_batch)
     fresh = distinct_reviews(feed.select("review_id", polarity().alias("label"), "text").dropna())
-    run_feed(spark, fresh.writeStream.foreachBatch(add_counts(table, ["label", "word"], count_batch)), output_dir, follow)
+    run_feed(
+        spark, fresh.writeStream.foreachBatch(add_counts(table, ["label", "word"], count_batch)), output_dir, follow
+    )
 
     model = _stored_or_empty(spark, table, "label int, word string, count bigint")
     is_word = F.col("word").isNotNull()
     labels = model.groupBy("label").agg(
-        F.sum(F.when(~is_word, F.col("count"))).alias("label_reviews"), F.sum(F.when(is_word, F.col("count"))).alias("total")
+        F.sum(F.when(~is_word, F.col("count"))).alias("label_reviews"),
+        F.sum(F.when(is_word, F.col("count"))).alias("total"),
     )
     distinct = model.agg(F.count_distinct("word")).first()[0]
     return model.where(is_word).join(F.broadcast(labels), "label").select(
@@ -146,7 +149,12 @@ def stream_article_topics(
 
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch)
     feed = feed.where(~before("fetched_at", fetched_since)) if fetched_since else feed
-    run_feed(spark, distinct_articles(feed.select("article_id", "content")).writeStream.foreachBatch(append), output_dir, follow)
+    run_feed(
+        spark,
+        distinct_articles(feed.select("article_id", "content")).writeStream.foreachBatch(append),
+        output_dir,
+        follow,
+    )
     reader = spark.read.schema("article_id bigint, word_count bigint, mixture array<double>, top_topic int")
     stored = reader.parquet(*([path] if Folder(spark, path).exists() else []))
     return stored.select("article_id", F.col("word_count").cast("int"), "mixture", "top_topic")

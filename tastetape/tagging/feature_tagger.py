@@ -109,7 +109,9 @@ class FeatureTagger:
             for batch in batches:
                 lengths, own = list_lengths(batch["scores"]), flat_values(batch["scores"]).reshape(-1, len(tags))
                 states, _ = best_paths(
-                    lengths, lambda at: normalised(own[at] + after[-1]), lambda at: normalised(own[at, None] + after[:-1])
+                    lengths,
+                    lambda at: normalised(own[at] + after[-1]),
+                    lambda at: normalised(own[at, None] + after[:-1]),
                 )
                 previous = np.roll(states, 1)
                 previous[lengths.cumsum() - lengths] = -1
@@ -123,7 +125,9 @@ class FeatureTagger:
 
 
 @job
-def feature_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_confidence: float = 0.5) -> DataFrame:
+def feature_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_confidence: float = 0.5
+) -> DataFrame:
     """Train and save a tagger on token shape and context, and tag the test passages.
 
     The ``spans`` whose least certain tag reaches ``min_confidence`` are written beside the ``model``.
@@ -131,13 +135,17 @@ def feature_tagger(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "feature-tagger")
     passages = read_table(spark, data_dir, "tagged_passages").drop("second_markup")
     training, tested = (
-        token_rows(by_document(passages.where(F.col("is_test") == side), "passage_id")).drop("label") for side in (False, True)
+        token_rows(
+            by_document(passages.where(F.col("is_test") == side), "passage_id")
+        ).drop("label") for side in (False, True)
     )
     tagger = FeatureTagger.fit(training)
 
     def tag_and_extract() -> DataFrame:
         tagged = materialize(tagger.tag(tested.withColumnRenamed("bio", "true_tag")))
-        found = spans(tagged.withColumnRenamed("predicted_tag", "bio"), ["passage_id"], F.min("confidence").alias("confidence"))
+        found = spans(
+            tagged.withColumnRenamed("predicted_tag", "bio"), ["passage_id"], F.min("confidence").alias("confidence")
+        )
         store(found.where(F.col("confidence") >= min_confidence), f"{folder}/spans")
         return tagged
 

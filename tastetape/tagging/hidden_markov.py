@@ -37,7 +37,11 @@ class HiddenMarkovModel:
         tokens = passages.select(tagged_tokens("markup").alias("tokens"))
         tokens = tokens.select("tokens", F.posexplode_outer("tokens").alias("place", "tagged")).dropna(subset="place")
         source = label_of(F.get("tokens", F.col("place") - 1)["bio"]).alias("source")
-        events = materialize(tokens.select(source, label_of("tagged.bio").alias("label"), "tagged.token").groupBy("source", "label", "token").count())
+        events = materialize(
+            tokens.select(
+                source, label_of("tagged.bio").alias("label"), "tagged.token"
+            ).groupBy("source", "label", "token").count()
+        )
         sizes = class_sizes(events, "label", weight="count")
         distinct, steps = together(
             passages.sparkSession,
@@ -55,13 +59,20 @@ class HiddenMarkovModel:
             for label, size in sizes.items()
         ]
         emissions = events.groupBy("token").agg(F.array(*chances).cast("array<double>").alias("probabilities"))
-        return cls(labels, moves[-1], moves[:-1], materialize(emissions), [1 / (size + distinct) for size in sizes.values()])
+        return cls(
+            labels, moves[-1], moves[:-1], materialize(emissions), [1 / (size + distinct) for size in sizes.values()]
+        )
 
     def save(self, path: str) -> None:
         """Write ``initial``, ``transitions`` and ``emissions``, in which a null token stands for any unseen one."""
         spark = self.emissions.sparkSession
-        moves = [(self.labels[source], self.labels[target], chance) for (source, target), chance in np.ndenumerate(self.transitions)]
-        by_token = self.emissions.union(small_frame(spark, [(None, self.unseen)], "token string, probabilities array<double>"))
+        moves = [
+            (self.labels[source], self.labels[target], chance)
+            for (source, target), chance in np.ndenumerate(self.transitions)
+        ]
+        by_token = self.emissions.union(
+            small_frame(spark, [(None, self.unseen)], "token string, probabilities array<double>")
+        )
         by_label = F.arrays_zip(constant(self.labels, "array<string>"), "probabilities")
         tables = {
             "initial": small_frame(spark, zip(self.labels, self.initial), "label string, probability double"),
@@ -83,7 +94,9 @@ class HiddenMarkovModel:
             for batch in batches:
                 lengths, emitted = list_lengths(batch["chances"]), np.log(flat_values(batch["chances"]))
                 emitted = emitted.reshape(-1, len(labels))
-                states, scores = best_paths(lengths, lambda at: initial + emitted[at], lambda at: transitions + emitted[at, None])
+                states, scores = best_paths(
+                    lengths, lambda at: initial + emitted[at], lambda at: transitions + emitted[at, None]
+                )
                 columns = [batch["passage_id"], lengths.astype(np.int32), scores, as_lists(labels[states], lengths)]
                 yield pa.record_batch(columns, names=["passage_id", "token_count", "log_probability", "predicted"])
 

@@ -16,7 +16,9 @@ def tagged_tokens(markup: Column | str) -> Column:
     def tag_stretch(stretch: Column, opener: Column) -> Column:
         def tagged(token: Column, place: Column) -> Column:
             inside = F.concat(F.when(place == 0, "B-").otherwise("I-"), opener)
-            return F.struct(token.alias("token"), F.when(opener.startswith("/"), OUTSIDE).otherwise(inside).alias("bio"))
+            return F.struct(
+                token.alias("token"), F.when(opener.startswith("/"), OUTSIDE).otherwise(inside).alias("bio")
+            )
 
         return F.transform(matches(stretch, "[^ ]+"), tagged)
 
@@ -31,7 +33,9 @@ def label_of(bio: Column | str) -> Column:
 def token_rows(passages: DataFrame, *columns: str) -> DataFrame:
     """One row per token of ``markup``: ``passage_id``, ``token_no``, ``token``, ``label`` and ``bio``."""
     tokens = passages.select("passage_id", *columns, F.posexplode(tagged_tokens("markup")).alias("token_no", "tagged"))
-    return tokens.select("passage_id", *columns, "token_no", "tagged.token", label_of("tagged.bio").alias("label"), "tagged.bio")
+    return tokens.select(
+        "passage_id", *columns, "token_no", "tagged.token", label_of("tagged.bio").alias("label"), "tagged.bio"
+    )
 
 
 def spans(tokens: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
@@ -42,5 +46,7 @@ def spans(tokens: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
     marked = tokens.withColumn("label", label_of("bio")).withColumn("start", F.when(starts, F.col("token_no")))
     inside = marked.withColumn("first_token", F.max("start").over(in_order)).where(F.col("bio") != OUTSIDE)
     return inside.groupBy(*keys, "label", "first_token").agg(
-        F.max("token_no").alias("last_token"), F.array_join(collect_in_order("token", "token_no"), " ").alias("text"), *extras
+        F.max("token_no").alias("last_token"),
+        F.array_join(collect_in_order("token", "token_no"), " ").alias("text"),
+        *extras,
     )

@@ -21,7 +21,9 @@ def paired_taggings(passages: DataFrame) -> DataFrame:
     """The token table of ``markup`` as the truth and ``second_markup`` as the prediction, where their tokens agree."""
     twice = by_document(passages.select("passage_id", "markup", "second_markup").dropna(), "passage_id")
     both = F.struct(tagged_tokens("markup").alias("truth"), tagged_tokens("second_markup").alias("prediction"))
-    parsed = twice.select("passage_id", F.inline(F.array(both))).where(F.col("truth.token") == F.col("prediction.token"))
+    parsed = twice.select("passage_id", F.inline(F.array(both))).where(
+        F.col("truth.token") == F.col("prediction.token")
+    )
     tokens = parsed.select("passage_id", F.posexplode(F.arrays_zip("truth", "prediction")).alias("token_no", "pair"))
     return tokens.select(
         *["passage_id", "token_no", "pair.truth.token"],
@@ -32,7 +34,10 @@ def paired_taggings(passages: DataFrame) -> DataFrame:
 
 def _by_side(tokens: DataFrame) -> DataFrame:
     """Each token twice, with ``is_true`` telling whose tag ``bio`` is."""
-    sides = [F.struct(F.lit(name == "true_tag").alias("is_true"), F.col(name).alias("bio")) for name in ("true_tag", "predicted_tag")]
+    sides = [
+        F.struct(F.lit(name == "true_tag").alias("is_true"), F.col(name).alias("bio"))
+        for name in ("true_tag", "predicted_tag")
+    ]
     return tokens.select("*", F.inline(F.array(*sides)))
 
 
@@ -71,11 +76,15 @@ def score_fields(tokens: DataFrame, ignored: str | None = r"[^\p{L}\p{N}_]") ->
         sizes = F.size(truth), F.size(said), F.size(F.filter(said, lambda one: F.array_contains("truth", one)))
         return F.struct(F.lit(mode).alias("mode"), *[size.alias(name) for size, name in zip(sizes, counts)])
 
-    modes = F.array(tally("all", F.col("truth"), F.col("said")), tally("first", F.slice("truth", 1, 1), F.slice("said", 1, 1)))
+    modes = F.array(
+        tally("all", F.col("truth"), F.col("said")), tally("first", F.slice("truth", 1, 1), F.slice("said", 1, 1))
+    )
     totals = _totals(fields.select("label", F.inline(modes)), "mode", counts)
     scored = totals.select("*", *precision_recall_f1(*reversed(counts), silent_precision=0.0))
     is_total = F.col("label") == ALL_LABELS
-    return scored.withColumn("macro_f1", F.when(is_total, F.avg(F.when(~is_total, F.col("f1"))).over(Window.partitionBy("mode"))))
+    return scored.withColumn(
+        "macro_f1", F.when(is_total, F.avg(F.when(~is_total, F.col("f1"))).over(Window.partitionBy("mode")))
+    )
 
 
 @job

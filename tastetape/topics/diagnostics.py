@@ -48,7 +48,9 @@ def word_diagnostics(assignments: DataFrame, top_words: int = TOP_WORDS) -> Data
     )
     by_document = cells.groupBy("topic", "doc_id").agg(F.sum("count").alias("count"))
     spread = by_document.groupBy("topic").agg(_entropy("count").alias("document_entropy"))
-    shares = {name: F.col(name) / F.sum(name).over(Window.partitionBy("topic")) for name in ("occurrences", "documents")}
+    shares = {
+        name: F.col(name) / F.sum(name).over(Window.partitionBy("topic")) for name in ("occurrences", "documents")
+    }
     top = _leading(topic_words, top_words).withColumns(shares).groupBy("topic").agg(
         F.avg(F.length("word")).alias("word_length"), F.sum(js_term(count, F.col("documents"))).alias("token_doc_diff")
     )
@@ -100,7 +102,9 @@ def allocation_diagnostics(assignments: DataFrame, topics: int, concentration: f
     document = Window.partitionBy("doc_id")
     uses = assignments.groupBy("doc_id", "topic").count().select(
         "topic",
-        ((F.col("count") + concentration / topics) / (F.sum("count").over(document) + concentration)).alias("proportion"),
+        (
+            (F.col("count") + concentration / topics) / (F.sum("count").over(document) + concentration)
+        ).alias("proportion"),
         F.row_number().over(document.orderBy(F.desc("count"), "topic")).alias("place"),
     )
 

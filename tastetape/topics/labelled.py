@@ -107,12 +107,16 @@ def fit_labelled_topics(counts: DataFrame, key: str, passes: int = 8) -> Labelle
 
     cells = materialize(_expected_counts(documents, labels, topics, "word_id"))
     names = small_frame(
-        spark, [(number, *pair) for number, pair in enumerate(sizes.items())], "label_id int, label string, documents bigint"
+        spark,
+        [(number, *pair) for number, pair in enumerate(sizes.items())],
+        "label_id int, label string, documents bigint",
     )
     totals = cells.groupBy("label_id").agg(F.sum("weight").alias("total")).join(names, "label_id")
     probability = (F.col("weight") + WORD_SMOOTHING) / (F.col("total") + WORD_SMOOTHING * vocabulary.size)
     named = cells.join(F.broadcast(totals), "label_id").join(vocabulary.table, "word_id")
-    return LabelledTopics(named.select("label", "documents", "word", "weight", probability.alias("probability")), label_shares)
+    return LabelledTopics(
+        named.select("label", "documents", "word", "weight", probability.alias("probability")), label_shares
+    )
 
 
 @job

@@ -3,6 +3,9 @@
 import math
 import os
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -40,10 +43,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def split_words(text: str | None) -> list[str]:
+    """The library's word rule in plain Python."""
+    return [word.lower() for word in re.findall(r"\w+", text or "")]
+
+
 def word_splitter(data_dir: str):
-    """A plain Python version of the library's word rule, with the data folder's stopwords."""
+    """``split_words`` without the data folder's stopwords."""
     stopwords = {row["word"] for row in table_rows(data_dir, "lexicon") if row["is_stop"]}
-    return lambda text: [word for word in map(str.lower, re.findall(r"\w+", text or "")) if word not in stopwords]
+    return lambda text: [word for word in split_words(text) if word not in stopwords]
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
@@ -80,3 +88,34 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
         assert list(found) == list(wanted)
         assert _same(list(found.values()), list(wanted.values())), f"{found} != {wanted}"
     assert len(actual) == len(expected)
+
+
+def stored_rows(path: Path | str) -> list[dict]:
+    """The rows of a Parquet table that a job wrote."""
+    return pq.read_table(path).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict:
+    """The rows by the value of one key, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return dict(groups)
+
+
+def entropy(counts: Iterable[float]) -> float:
+    counts = [count for count in counts if count]
+    return -sum(count / sum(counts) * math.log2(count / sum(counts)) for count in counts)
+
+
+def information_gain(inside: Counter, overall: Counter) -> float:
+    sides = inside, overall - inside
+    return entropy(overall.values()) - sum(side.total() * entropy(side.values()) for side in sides) / overall.total()
+
+
+def share_right(rows: list[dict], label: str = "label", prediction: str = "prediction") -> float:
+    return sum(row[label] == row[prediction] for row in rows) / len(rows)
+
+
+def largest_share(rows: list[dict], label: str = "label") -> float:
+    return max(Counter(row[label] for row in rows).values()) / len(rows)
