@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
-from tastetape.learning.linear import sized_for_fitting
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.pairing import matrix_cells
 from tastetape.plans.bounds import constant, small_frame
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.parallel import sized_for_fitting
+from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
@@ -29,9 +29,8 @@ def article_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_to_centres(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the ``cluster`` whose centre is nearest to each ``vector``, and the ``distance`` to it."""
-    closeness = F.transform(
-        constant(centres, "array<array<double>>"), lambda centre: -vectors.minkowski("vector", centre, 2)
-    )
+    listed = constant(centres, "array<array<double>>")
+    closeness = F.transform(listed, lambda centre: -vectors.norm(vectors.subtract("vector", centre)))
     nearest = {"cluster": vectors.argmax("closeness"), "distance": -F.array_max("closeness")}
     return points.withColumn("closeness", closeness).withColumns(nearest).drop("closeness")
 
@@ -58,13 +57,13 @@ def cluster_distances(points: DataFrame, key: str, label: str, dimensions: int)
 
 @job
 def article_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 8) -> DataFrame:
-    """Group articles of like meaning by k-means on their mean word vectors, and write the centres."""
+    """Group articles of like meaning by k-means on their mean word vectors, and write the ``centres``."""
     points = article_points(spark, data_dir)
     examples, _ = sized_for_fitting(points.select("features"))
     fitted = KMeans(k=clusters, tol=0.01, maxIter=100, seed=123).fit(examples)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     table = small_frame(spark, enumerate(centres), "cluster int, centre array<double>")
-    store(table, output_folder(spark, output_dir, "article-centres"))
+    store(table, output_table(spark, output_dir, "centres"))
     return assign_to_centres(points, centres).drop("vector", "features")
 
 

@@ -1,8 +1,8 @@
-"""Exact average-linkage clustering by cosine, within groups of any size.
+"""Exact average-linkage and single-linkage clustering by cosine, within groups of any size.
 
-The mean cosine between two clusters is the dot product of their mean unit vectors, so a cluster is just its
-``centre`` and ``size``. A group that fits one task is finished there; a larger one is first shrunk by merging
-across many tasks.
+The mean cosine between two clusters is the dot product of their mean unit vectors, so under average linkage a cluster
+is just its ``centre`` and ``size``. A group that fits one task is finished there; a larger one is first shrunk by
+merging across many tasks. Under single linkage, tiles of a group are linked separately and then connected.
 """
 
 from functools import reduce
@@ -16,6 +16,7 @@ from tastetape.clustering.merging import apply_merges, mutual_best, with_cluster
 from tastetape.dining.documents import review_texts
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.operators.components import connected_components
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.pairing import compare_in_tiles
 from tastetape.plans.workspace import materialize
@@ -25,6 +26,17 @@ from tastetape.sources.tables import read_table
 TASK_CLUSTERS = 4_096
 
 
+def _directions(points: DataFrame, group: str, key: str) -> DataFrame:
+    """The stored unit vector, as ``centre``, of each point whose ``vector`` is not zero."""
+    directions = materialize(points.select(key, group, vectors.unit("vector").alias("centre")))
+    return directions.where(F.get("centre", 0).isNotNull())
+
+
+def _scores(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """The dot products of two blocks' centres, without the last digits, which depend on the order of the sums."""
+    return (np.stack(left["centre"].to_numpy()) @ np.stack(right["centre"].to_numpy()).T).round(12)
+
+
 def _finish_groups(clusters: DataFrame, group: str, threshold: float) -> DataFrame:
     """The final cluster, as ``into``, of each cluster of the groups that fit a task."""
 
@@ -59,7 +71,7 @@ def _best_offers(clusters: DataFrame, group: str, threshold: float, block_rows:
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         is_diagonal = left is right
         left, right = left.sort_values("cluster_id"), right.sort_values("cluster_id")
-        scores = (np.stack(left["centre"].to_numpy()) @ np.stack(right["centre"].to_numpy()).T).round(12)
+        scores = _scores(left, right)
         if is_diagonal:
             np.fill_diagonal(scores, -np.inf)
         offers = [
@@ -82,10 +94,8 @@ def _best_offers(clusters: DataFrame, group: str, threshold: float, block_rows:
 def average_linkage(
     points: DataFrame, group: str, key: str, threshold: float, task_clusters: int = TASK_CLUSTERS
 ) -> DataFrame:
-    """``cluster_id`` and ``cluster_size`` for each non-zero ``vector``, merging while the mean cosine reaches
-    ``threshold``."""
-    directions = materialize(points.select(key, group, vectors.unit("vector").alias("centre")))
-    directions = directions.where(F.get("centre", 0).isNotNull())
+    """``cluster_id`` and ``cluster_size`` for each point, merging while the mean cosine reaches ``threshold``."""
+    directions = _directions(points, group, key)
     # Equal vectors merge before anything else, so they start as one cluster.
     clusters = materialize(
         directions.groupBy(group, "centre").agg(F.min(key).alias("cluster_id"), F.count("*").alias("size"))
@@ -102,16 +112,53 @@ def average_linkage(
         # Averaging never raises a cluster's best score, so one without an offer is final.
         merging = apply_merges(clusters.join(offers, "cluster_id", "left_semi"), merges).groupBy(group, "cluster_id")
         dimensions = len(clusters.first()["centre"])
-        sums = merging.agg(F.sum("size").alias("size"), vector_sum("centre", dimensions, F.col("size")).alias("centre"))
+        sums = merging.agg(F.sum("size").alias("size"), vector_sum("centre", dimensions, "size").alias("centre"))
         clusters = materialize(sums.withColumn("centre", vectors.divide("centre", F.col("size"))))
 
     merges = _finish_groups(reduce(DataFrame.unionByName, small, clusters), group, threshold)
     return with_cluster_sizes(apply_merges(members, merges))
 
 
+def single_linkage(
+    points: DataFrame, group: str, key: str, threshold: float, block_rows: int = TASK_CLUSTERS // 2
+) -> DataFrame:
+    """``cluster_id`` and ``cluster_size`` for each point, following chains of cosines that reach ``threshold``."""
+
+    def link_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        """Link each point to one member of its part of the tile, which takes far fewer rows than its close pairs."""
+        is_close = _scores(left, right) >= threshold
+        names, other_names = left[key].to_numpy(), right[key].to_numpy()
+        unlinked, links = is_close.any(axis=1), []
+        while unlinked.any():
+            reached = np.flatnonzero(unlinked)[:1]
+            anchor, is_free = names[reached[0]], np.ones(len(right), bool)
+            while len(reached):
+                unlinked[reached] = False
+                partners = is_close[reached].any(axis=0) & is_free
+                is_free &= ~partners
+                links += [(anchor, name) for name in (*names[reached], *other_names[partners])]
+                reached = np.flatnonzero(is_close[:, partners].any(axis=1) & unlinked)
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    directions, name_type = _directions(points, group, key), points.schema[key].dataType.simpleString()
+    links = compare_in_tiles(directions, group, key, link_tile, f"a {name_type}, b {name_type}", block_rows)
+    members = connected_components(directions.select(key, group), key, links)
+    return with_cluster_sizes(members.withColumnRenamed("component", "cluster_id"))
+
+
+def _located_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean word ``vector`` of the reviews of each business that has a ``postal_code``."""
+    profiles = Lexicon.read(spark, data_dir).mean_vectors(review_texts(read_table(spark, data_dir, "reviews")), "text")
+    return profiles.join(read_table(spark, data_dir, "businesses").where(F.col("postal_code") != ""), "business_id")
+
+
 @job
 def business_agglomerative_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Within each postal code, gather the businesses whose reviews read alike."""
-    profiles = Lexicon.read(spark, data_dir).mean_vectors(review_texts(read_table(spark, data_dir, "reviews")), "text")
-    located = read_table(spark, data_dir, "businesses").where(F.col("postal_code") != "")
-    return average_linkage(profiles.join(located, "business_id"), "postal_code", "business_id", threshold)
+    """Within each postal code, gather the businesses whose reviews read alike on average."""
+    return average_linkage(_located_profiles(spark, data_dir), "postal_code", "business_id", threshold)
+
+
+@job
+def business_single_link_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Within each postal code, gather the businesses that a chain of very similar review profiles connects."""
+    return single_linkage(_located_profiles(spark, data_dir), "postal_code", "business_id", threshold)

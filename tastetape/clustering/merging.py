@@ -12,9 +12,8 @@ from tastetape.plans.workspace import materialize
 
 def mutual_best(offers: DataFrame) -> DataFrame:
     """From each ``cluster_id``'s offers of ``partner`` and ``score``, which cluster merges ``into`` which."""
-    choices = offers.groupBy("cluster_id").agg(
-        F.min_by("partner", F.struct(-F.col("score"), "partner")).alias("partner")
-    )
+    best = F.min_by("partner", F.struct(-F.col("score"), "partner"))
+    choices = offers.groupBy("cluster_id").agg(best.alias("partner"))
     pair = [F.greatest("cluster_id", "partner").alias("cluster_id"), F.least("cluster_id", "partner").alias("into")]
     return materialize(choices.groupBy(*pair).count().where(F.col("count") == 2).drop("count"))
 
@@ -26,6 +25,7 @@ def apply_merges(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def with_cluster_sizes(members: DataFrame) -> DataFrame:
+    """Add ``cluster_size`` by a join, since a window would gather a huge cluster in one task."""
     members = materialize(members)
     sizes = materialize(members.groupBy("cluster_id").agg(F.count("*").cast("int").alias("cluster_size")))
     return members.join(sizes, "cluster_id").select(*members.columns, "cluster_size")
@@ -48,11 +48,14 @@ def merge_scored_pairs(scores: DataFrame, threshold: float, linkage: str = "mean
     members = both_ways.select(F.col("a").alias("member"), F.col("a").alias("cluster_id")).distinct()
     members = members.withColumn("cluster_size", F.lit(1))
     while True:
-        ends = both_ways.join(members.toDF("a", "cluster_id", "size_a"), "a").join(
-            members.toDF("b", "partner", "size_b"), "b"
+        offers = (
+            both_ways.join(members.toDF("a", "cluster_id", "size_a"), "a")
+            .join(members.toDF("b", "partner", "size_b"), "b")
+            .where(F.col("cluster_id") != F.col("partner"))
+            .groupBy("cluster_id", "partner")
+            .agg(F.round(combined, 12).alias("score"))
         )
-        between = ends.where(F.col("cluster_id") != F.col("partner")).groupBy("cluster_id", "partner")
-        merges = mutual_best(between.agg(F.round(combined, 12).alias("score")).where(F.col("score") > threshold))
+        merges = mutual_best(offers.where(F.col("score") > threshold))
         if merges.isEmpty():
             return members.drop("cluster_size")
         members = with_cluster_sizes(apply_merges(members.drop("cluster_size"), merges))

@@ -72,9 +72,9 @@ def similar_names(rows: DataFrame, group: str, key: str, threshold: float, block
             if round(kernel, 9) >= threshold:
                 first, second = sorted([ours[one], theirs[other]])
                 found.append((*first, *second, kernel))
-        return pd.DataFrame(found, columns=["a", "name_a", "b", "name_b", "kernel"]).assign(
-            **{group: left[group].iat[0]}
-        )
+        pairs = pd.DataFrame(found, columns=["a", "name_a", "b", "name_b", "kernel"])
+        pairs[group] = left[group].iat[0]
+        return pairs
 
     key_type, group_type = (rows.schema[name].dataType.simpleString() for name in (key, group))
     schema = f"a {key_type}, name_a string, b {key_type}, name_b string, kernel double, {group} {group_type}"

@@ -13,8 +13,10 @@ def score_clustering(items: DataFrame, truth: str, predicted: str) -> DataFrame:
     """
     overlaps = items.groupBy(truth, predicted).agg(F.count("*").cast("double").alias("shared"))
     sides = F.posexplode(F.array(F.col(predicted).cast("string"), F.col(truth).cast("string")))
-    clusters = overlaps.select("shared", sides.alias("side", "cluster")).groupBy("side", "cluster").agg(
-        F.sum("shared").alias("size"), F.sum(F.pow("shared", 2)).alias("squares"), F.count("*").alias("touched")
+    clusters = (
+        overlaps.select("shared", sides.alias("side", "cluster"))
+        .groupBy("side", "cluster")
+        .agg(F.sum("shared").alias("size"), F.sum(F.pow("shared", 2)).alias("squares"), F.count("*").alias("touched"))
     )
     size, squares = F.col("size"), F.col("squares")
     pairs, agreed = size * (size - 1) / 2, (squares - size) / 2

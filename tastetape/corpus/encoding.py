@@ -1,33 +1,40 @@
 """Documents as sequences of word ids, and back from counts to sequences."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws
 from tastetape.functions.aggregates import collect_in_order
 from tastetape.functions.text import matches
 from tastetape.learning.datasets import NEWS_CUTOFF, before
-from tastetape.operators.lexicon import count_words, explode_words
 from tastetape.operators.vocabulary import Vocabulary, word_statistics
-from tastetape.plans.parallel import by_document, together
-from tastetape.plans.workspace import output_folder, store
+from tastetape.plans.parallel import computed_once, spread
+from tastetape.plans.workspace import output_folder, output_table, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
 # In a bulk load, digits, symbols and control characters vanish without ending the word around them.
-BULK_IGNORED = r"[^\p{L}\p{M}\p{Z}\p{P}\t\n\r]+"
-BULK_WORD = r"[\p{L}\p{M}_]+"
+# The ASCII letters and the space are listed only because they are quicker to test than their Unicode classes.
+BULK_IGNORED = r"[^a-z \p{L}\p{M}\p{Z}\p{P}\t\n\r]+"
+BULK_WORD = r"[a-z\p{L}\p{M}_]+"
 # At least three characters, with dashes and digits allowed after the first.
 COMPOUND_WORD = r"[\p{L}_][\p{L}_\p{Pd}\p{Nd}]{2,}"
 
 
 def prune_words(
-    statistics: DataFrame, documents: int, min_count: int = 1, min_documents: int = 1, max_percent: int = 100
+    statistics: DataFrame,
+    documents: int,
+    min_count: int = 1,
+    min_documents: int = 1,
+    max_percent: int = 100,
+    idf_range: tuple[float, float] = (0.0, math.inf),
 ) -> DataFrame:
-    """Drop rare words and those in over ``max_percent`` of the documents, and add the plain ``idf``."""
+    """Add the plain ``idf`` to word statistics, and drop the words that are too rare or too common by any measure."""
     is_common = (F.col("term_count") >= min_count) & (F.col("doc_count") >= min_documents)
     kept = statistics.where(is_common & (F.col("doc_count") * 100 <= documents * max_percent))
-    return kept.withColumn("idf", F.log(documents / F.col("doc_count")))
+    return kept.withColumn("idf", F.log(documents / F.col("doc_count"))).where(F.col("idf").between(*idf_range))
 
 
 def shuffled_sequences(counts: DataFrame, key: str, seed: int = 123) -> DataFrame:
@@ -45,32 +52,34 @@ def shuffled_sequences(counts: DataFrame, key: str, seed: int = 123) -> DataFram
 def corpus_bulk_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_count: int = 5, max_percent: int = 30
 ) -> DataFrame:
-    """Store a large corpus as a pruned ``vocabulary`` and its ``documents`` as sequences of word ids."""
-    folder = output_folder(spark, output_dir, "bulk-corpus")
+    """Store a large corpus as a pruned ``vocabulary`` and its ``documents`` as sequences of word ids.
+
+    It takes two passes over the texts, one to count and one to encode, and keeps no copy of them in between.
+    """
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text").dropna()
-    split = matches(F.regexp_replace(F.lower("text"), BULK_IGNORED, ""), BULK_WORD).alias("words")
-    tokens = explode_words(by_document(texts, "doc_id").select("doc_id", split))
-    statistics = word_statistics(count_words(tokens))
-    vocabulary = Vocabulary.of(prune_words(statistics, texts.count(), min_count, max_percent=max_percent))
-    sequences = vocabulary.encode(tokens).where(F.size("word_ids") > 0).select("doc_id", "word_ids")
-    words = vocabulary.table.select("word", "word_id", "term_count", "doc_count", "idf")
-    stored, _ = together(
-        spark, lambda: store(words, f"{folder}/vocabulary"), lambda: store(sequences, f"{folder}/documents")
-    )
-    return stored
+    split = matches(F.regexp_replace(F.lower("text"), BULK_IGNORED, ""), BULK_WORD)
+    documents = spread(texts, "doc_id").select("doc_id", split.alias("words"))
+    kept = prune_words(word_statistics(documents), texts.count(), min_count, max_percent=max_percent)
+    vocabulary = Vocabulary.of(kept)
+    sequences = computed_once(vocabulary.encode(documents), "word_ids")
+    tables = {
+        "vocabulary": vocabulary.table.select("word", "word_id", "term_count", "doc_count", "idf"),
+        "documents": sequences.where(F.size("word_ids") > 0).select("doc_id", "word_ids"),
+    }
+    return store_all(tables, output_folder(spark, output_dir, "bulk-corpus"))["vocabulary"]
 
 
 @job
 def vocabulary_reuse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the vocabulary of the earlier news and encode the later news with it, counting unknown words."""
+    """Save the ``vocabulary`` of the earlier news and encode the later news with it, counting unknown words."""
     articles, is_early = read_table(spark, data_dir, "news_articles"), before("published_at", NEWS_CUTOFF)
 
-    def tokens(chosen: DataFrame) -> DataFrame:
-        split = matches(F.lower("content"), COMPOUND_WORD).alias("words")
-        return explode_words(distinct_articles(chosen).select("article_id", split), keep_empty=True)
+    def documents(chosen: Column) -> DataFrame:
+        split = matches(F.lower("content"), COMPOUND_WORD)
+        return distinct_articles(articles.where(chosen)).select("article_id", split.alias("words"))
 
-    shared = word_statistics(count_words(tokens(articles.where(is_early)))).where(F.col("doc_count") >= 2)
-    path = output_folder(spark, output_dir, "vocabulary")
+    shared = word_statistics(documents(is_early)).where(F.col("doc_count") >= 2)
+    path = output_table(spark, output_dir, "vocabulary")
     Vocabulary.of(shared, order=[F.desc("doc_count"), "word"]).save(path)
-    encoded = Vocabulary.load(spark, path).encode(tokens(articles.where(~is_early)))
+    encoded = Vocabulary.load(spark, path).encode(documents(~is_early))
     return encoded.withColumn("word_ids", F.col("word_ids").cast("array<int>"))

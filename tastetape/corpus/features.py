@@ -1,37 +1,59 @@
-"""Features beyond single words: n-grams, word pairs and listed phrases."""
+"""Features beyond single words: n-grams, word pairs, conjunctions and listed phrases."""
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions.text import char_ngrams, word_ngrams, words
 from tastetape.operators.lexicon import Lexicon
-from tastetape.plans.parallel import by_document
+from tastetape.operators.vocabulary import word_statistics
+from tastetape.plans.parallel import spread
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
 
 # Dishes that are one thing though they take several words. Where two start together, the first listed wins.
 DISH_PHRASES = (
-    "chicken cheese burger", "chicken cheese", "cheese burger", "breakfast omelet", "taco salsa", "pizza crust"
+    "chicken cheese burger",
+    "chicken cheese",
+    "cheese burger",
+    "breakfast omelet",
+    "taco salsa",
+    "pizza crust",
 )
 STOP_PHRASES = ("of the", "it was")
 PHRASE_TOKEN = r"[\p{L}\p{N}'-]+"
+# Words that must all be in a text, or after '!' must not.
+VERDICT_CONJUNCTIONS = ("good&!not", "good&not", "bad&!good&!great", "chicken&cheese&burger")
 
 
-def count_word_ngrams(documents: DataFrame, key: str, lexicon: Lexicon, sizes: Sequence[int]) -> DataFrame:
+def count_word_ngrams(texts: DataFrame, lexicon: Lexicon, sizes: Sequence[int]) -> DataFrame:
     """``occurrences`` and ``doc_count`` of the n-grams of ``text``; stopwords and non-words break a gram."""
-    tokens = lexicon.stopwords.blank(documents.select(key, words("text").alias("words")), "words")
-    tokens = tokens.withColumn("words", F.transform("words", lambda word: F.when(~word.rlike(r"[\p{N}_]"), word)))
-    by_size = [F.struct(F.lit(size).alias("gram_size"), word_ngrams("words", size).alias("grams")) for size in sizes]
-    grams = tokens.select(key, F.inline(F.array(*by_size))).select(key, "gram_size", F.explode("grams").alias("gram"))
-    per_document = grams.groupBy(key, "gram", "gram_size").count()
-    return per_document.groupBy("gram", "gram_size").agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("doc_count")
+    documents = lexicon.stopwords.blank(texts.select(words("text").alias("words")), "words")
+    letters_only = F.transform("words", lambda word: F.when(~word.rlike(r"[\p{N}_]"), word))
+    grams = F.concat(*[word_ngrams("words", size) for size in sizes])
+    counts = word_statistics(documents.withColumn("words", letters_only).withColumn("words", grams))
+    return counts.select(
+        F.col("word").alias("gram"),
+        F.size(F.split("word", "_")).alias("gram_size"),
+        F.col("term_count").alias("occurrences"),
+        "doc_count",
     )
 
 
+def met_conjunctions(conjunctions: Sequence[str]) -> Column:
+    """The array of those conjunctions, written like ``good&!not``, that a document's ``words`` meet."""
+
+    def holds(term: str) -> Column:
+        return F.array_contains("words", term.removeprefix("!")) != term.startswith("!")
+
+    met = [F.when(reduce(operator.and_, map(holds, name.split("&"))), name) for name in conjunctions]
+    return F.array_compact(F.array(*met))
+
+
 def expand_word_pairs(documents: DataFrame, key: str, max_distance: int | None = None) -> DataFrame:
     """Each document's ``words`` and ordered word pairs ``a+b`` as features, optionally only near pairs."""
     starts = documents.select(key, "words", F.posexplode_outer("words").alias("position", "word")).dropna(subset="word")
@@ -69,21 +91,27 @@ def rewrite_phrases(documents: DataFrame, joined: Sequence[str], deleted: Sequen
 def word_ngram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Count the words, word pairs and word triples that recur in reviews."""
     reviews = distinct_reviews(read_table(spark, data_dir, "reviews"))
-    counts = count_word_ngrams(reviews, "review_id", Lexicon.read(spark, data_dir), sizes=(1, 2, 3))
+    counts = count_word_ngrams(reviews, Lexicon.read(spark, data_dir), sizes=(1, 2, 3))
     return counts.where(F.col("occurrences") >= min_count).withColumnRenamed("doc_count", "review_total")
 
 
 @job
 def char_ngram_counts(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Profile each language by its character n-grams, with '>' and '<' marking where a text starts and ends."""
-    texts = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    grams = F.explode(char_ngrams(F.concat(F.lit(">"), "text", F.lit("<")), size)).alias("gram")
-    per_document = by_document(texts, "doc_id").select("doc_id", "lang", grams).groupBy(
-        "doc_id", "lang", "gram"
-    ).count()
-    return per_document.groupBy("lang", "gram").agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("doc_count")
-    )
+    texts = spread(read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()), "doc_id")
+    grams = char_ngrams(F.concat(F.lit(">"), "text", F.lit("<")), size)
+    counts = word_statistics(texts.select("lang", grams.alias("words")), ["lang"])
+    return counts.withColumnsRenamed({"word": "gram", "term_count": "occurrences"})
+
+
+@job
+def review_conjunction_counts(
+    spark: SparkSession, data_dir: str, conjunctions: Sequence[str] = VERDICT_CONJUNCTIONS
+) -> DataFrame:
+    """Try out hand-written features like ``good&!not``: count the reviews of each star rating that meet them."""
+    reviews = distinct_reviews(read_table(spark, data_dir, "reviews")).select("stars", words("text").alias("words"))
+    met = reviews.select(F.explode(met_conjunctions(conjunctions)).alias("conjunction"), "stars")
+    return met.groupBy("conjunction", "stars").agg(F.count("*").alias("review_total"))
 
 
 @job

@@ -1,20 +1,22 @@
 """Importing a corpus from lines, from folders of files, from sparse vector files or from web pages."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import collect_in_order
 from tastetape.functions.html import plain_text
 from tastetape.functions.text import LETTERS, matches, words
-from tastetape.operators.lexicon import Lexicon, count_words, explode_words
-from tastetape.operators.membership import WordList
+from tastetape.functions.vectors import running_totals
+from tastetape.operators.lexicon import Lexicon
+from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import number_rows
 from tastetape.operators.vocabulary import Vocabulary
 from tastetape.plans.parallel import by_document, spread, together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -26,6 +28,8 @@ INNER_PUNCTUATION_WORD = r"\p{L}[\p{L}\p{P}]+\p{L}"
 STOP_PATTERNS = (r"\A\p{L}\z", r"(\p{L})\1\1")
 # A full line of a uuencoded attachment.
 ENCODED_LINE = r"(?md)^M.{60}$"
+# The folder that a file lies in.
+FOLDER_LABEL = r"([^/]*)/[^/]*\z"
 
 
 class LineFormat(NamedTuple):
@@ -45,13 +49,32 @@ class LineFormat(NamedTuple):
         ]
 
 
-def tokens_with_offsets(documents: DataFrame, key: str, pattern: str) -> DataFrame:
-    """``word`` and its ``offset``, in code points, for every match of ``pattern`` in each ``text``."""
-    pieces = F.arrays_zip(F.split("text", pattern).alias("gap"), matches("text", pattern).alias("word"))
-    exploded = documents.select(key, F.posexplode(pieces).alias("position", "piece"))
-    gap, word = F.col("piece.gap"), F.col("piece.word")
-    end = F.sum(F.length(gap) + F.length(word)).over(Window.partitionBy(key).orderBy("position"))
-    return exploded.select(key, word, (end - F.length(word)).cast("int").alias("offset")).dropna()
+def with_token_offsets(texts: DataFrame, pattern: str) -> DataFrame:
+    """Replace ``text`` by the matches of ``pattern`` as ``words``, with their ``offsets`` in code points."""
+    strides = F.zip_with(F.split("text", pattern), "words", lambda gap, word: F.length(gap) + F.length(word))
+    starts = F.zip_with("offsets", "words", lambda end, word: (end - F.length(word)).cast("int"))
+    return (
+        texts.withColumn("words", matches("text", pattern))
+        .withColumn("offsets", running_totals(F.array_compact(strides)))
+        .withColumn("offsets", starts)
+        .drop("text")
+    )
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _store_instances(documents: DataFrame, path: str) -> None:
+    """Write stored documents as ``instances`` of dense ids, with their ``vocabulary`` and ``labels``."""
+    vocabulary, labels = together(
+        documents.sparkSession,
+        lambda: Vocabulary.fit(documents),
+        lambda: number_rows(documents.select("label").dropna().distinct(), ["label"], "label_id").rows,
+    )
+    encoded = vocabulary.encode(documents).join(labels, "label", "left")
+    instances = encoded.select("instance_id", "instance_name", "label_id", "word_ids", "offsets")
+    store_all({"instances": instances, "vocabulary": vocabulary.table, "labels": labels}, path)
 
 
 def import_lines(
@@ -60,53 +83,38 @@ def import_lines(
     path: str,
     line_format: LineFormat = LineFormat(),
     token_pattern: str = INNER_PUNCTUATION_WORD,
-    text_step: Step | None = None,
-    token_step: Step | None = None,
+    text_step: Step = _unchanged,
+    token_step: Step = _unchanged,
 ) -> DataFrame:
     """Store one instance per line under ``path``, as ``instances``, ``vocabulary``, ``labels`` and ``rejected``.
 
-    ``text_step`` may rework the instances' ``text`` before it is lower-cased and split. ``token_step`` may
-    rework the table of ``instance_id``, ``word`` and ``offset`` after stopwords are removed.
+    ``text_step`` may rework the instances' ``text`` before it is lower-cased and split. ``token_step`` may change the
+    entries of their array ``words``; it drops a word by making it null, as the stopwords already are.
     """
-    spark, is_instance = lines.sparkSession, F.col("value").rlike(line_format.pattern)
-    parsed = lines.where(is_instance).select(*line_format.fields("value"))
-    instances, _ = together(
-        spark,
-        lambda: number_rows(text_step(parsed) if text_step else parsed, ["instance_name"], "instance_id").rows,
-        lambda: lines.where(~is_instance).write.mode("overwrite").text(f"{path}/rejected"),
-    )
+    is_instance = F.col("value").rlike(line_format.pattern)
+    lines.where(~is_instance).write.mode("overwrite").text(f"{path}/rejected")
+
+    texts = text_step(spread(lines).where(is_instance).select(*line_format.fields("value")))
+    split = with_token_offsets(texts.withColumn("text", F.lower("text")), token_pattern)
+    kept_offsets = F.zip_with("words", "offsets", lambda word, offset: F.when(word.isNotNull(), offset))
+    without_gaps = {"words": F.array_compact("words"), "offsets": F.array_compact(kept_offsets)}
+    kept = token_step(stopwords.blank(split, "words")).withColumns(without_gaps)
 
-    def split() -> DataFrame:
-        texts = by_document(instances.select("instance_id", F.lower("text").alias("text")), "instance_id")
-        tokens = stopwords.exclude(tokens_with_offsets(texts, "instance_id", token_pattern), "word")
-        lists = (token_step(tokens) if token_step else tokens).groupBy("instance_id").agg(
-            collect_in_order("word", "offset").alias("words"), F.sort_array(F.collect_list("offset")).alias("offsets")
-        )
-        joined = instances.drop("text").join(lists, "instance_id", "left")
-        return materialize(joined.withColumns({name: F.coalesce(name, F.array()) for name in ("words", "offsets")}))
-
-    def number_labels() -> DataFrame:
-        return store(number_rows(instances.select("label").distinct(), ["label"], "label_id").rows, f"{path}/labels")
-
-    documents, labels = together(spark, split, number_labels)
-    tokens = explode_words(documents.select("instance_id", "words"), keep_empty=True)
-    vocabulary = Vocabulary.fit(count_words(tokens))
-    encoded = documents.join(vocabulary.encode(tokens), "instance_id").join(labels, "label", "left")
-    stored = encoded.select("instance_id", "instance_name", "label_id", "word_ids", "offsets")
-    together(spark, lambda: store(stored, f"{path}/instances"), lambda: vocabulary.save(f"{path}/vocabulary"))
+    documents = number_rows(kept, [], "instance_id").rows
+    _store_instances(documents, path)
     return documents.select("instance_name", "label", F.col("words").alias("tokens"), "offsets")
 
 
-def read_labelled_files(spark: SparkSession, paths: str | Sequence[str], label_pattern: str | None = None) -> DataFrame:
+def read_labelled_files(spark: SparkSession, paths: Sequence[str], label_pattern: str = FOLDER_LABEL) -> DataFrame:
     """``name``, ``label`` and ``text`` of every file at or below ``paths``.
 
-    The label is the file's folder, or the first group of ``label_pattern`` in its path.
+    The label is the first group of ``label_pattern`` in the file's path.
     """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.substring_index(path, "/", -1).alias("name"),
-        F.regexp_extract(path, label_pattern or r"([^/]*)/[^/]*\z", 1).alias("label"),
+        F.regexp_extract(path, label_pattern, 1).alias("label"),
         F.col("value").alias("text"),
     )
 
@@ -116,15 +124,23 @@ def message_words(text: Column | str, stop_patterns: Sequence[str] = STOP_PATTER
     body = F.regexp_replace(F.regexp_replace(text, r"(?s)\A(?:.*?\n)??\n", ""), ENCODED_LINE, "")
 
     def is_wanted(word: Column) -> Column:
-        return ~F.greatest(*[word.rlike(pattern) for pattern in stop_patterns], F.lit(False), F.lit(False))
+        return reduce(operator.and_, [~word.rlike(pattern) for pattern in stop_patterns], F.lit(True))
 
     return F.filter(words(body, LETTERS), is_wanted)
 
 
-def parse_sparse_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
+def _named_value(entry: Column, separator: str) -> tuple[Column, Column]:
+    """The name and the number on either side of an entry's last separator. A bare name has value 1."""
+    number, has_value = F.substring_index(entry, separator, -1), entry.contains(separator)
+    name = F.when(has_value, F.left(entry, F.length(entry) - F.length(number) - len(separator))).otherwise(entry)
+    return name, F.when(has_value, number.try_cast("double")).when(entry.isNotNull(), 1.0)
+
+
+def parse_vector_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
     """``instance``, ``comment``, ``label``, ``feature`` and ``value`` from lines like ``+1 a:2 b:0.5 # note``.
 
-    A bare feature has value 1 and a repeated one adds up. A line without features keeps one row of nulls.
+    A repeated feature adds up, and a line without features keeps one row of nulls. With an empty ``separator`` the
+    entries are plain numbers, and their features are called V0, V1 and so on.
     """
     content = F.btrim(F.substring_index("value", "#", 1), F.lit(" \t"))
     label = F.regexp_extract(content, r"\A\S+", 0)
@@ -135,14 +151,12 @@ def parse_sparse_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
         F.when(label == "+1", "1").otherwise(label).alias("label"),
         F.substring(content, F.length(label) + 1, F.length(content)).alias("entries"),
     )
-    keys = ["instance", "comment", "label"]
-    entries = by_document(instances, "instance").select(
-        *keys, F.explode_outer(matches("entries", r"\S+")).alias("entry")
-    )
-    entry, number = F.col("entry"), F.substring_index("entry", separator, -1)
-    has_value = entry.contains(separator)
-    feature = F.when(has_value, F.left(entry, F.length(entry) - F.length(number) - len(separator))).otherwise(entry)
-    value = F.when(has_value, number.try_cast("double")).when(entry.isNotNull(), 1.0)
+    keys, split = ["instance", "comment", "label"], F.posexplode_outer(matches("entries", r"\S+"))
+    entries = by_document(instances, "instance").select(*keys, split.alias("place", "entry"))
+    if separator:
+        feature, value = _named_value(F.col("entry"), separator)
+    else:
+        feature, value = F.concat(F.lit("V"), F.col("place").cast("string")), F.col("entry").try_cast("double")
     return entries.groupBy(*keys, feature.alias("feature")).agg(F.sum(value).alias("value"))
 
 
@@ -154,8 +168,10 @@ def log_scaled(value: Column) -> Column:
 def feature_moments(matrix: DataFrame) -> DataFrame:
     """Each feature's mean and sample variance over all instances of a label, absent features counting 0."""
     sizes = materialize(matrix.groupBy("label").agg(F.count_distinct("instance").alias("instances")))
-    present = matrix.where(F.col("value") != 0).groupBy("label", "feature").agg(
-        F.count("*").alias("nonzero"), F.avg("value").alias("centre"), F.var_pop("value").alias("spread")
+    present = (
+        matrix.where(F.col("value") != 0)
+        .groupBy("label", "feature")
+        .agg(F.count("*").alias("nonzero"), F.avg("value").alias("centre"), F.var_pop("value").alias("spread"))
     )
     size, nonzero, centre = F.col("instances"), F.col("nonzero"), F.col("centre")
     squares = nonzero * (F.col("spread") + centre * centre * (size - nonzero) / size)
@@ -181,9 +197,23 @@ def import_line_corpus(
 
 
 @job
-def import_folder_corpus(spark: SparkSession, input_path: str) -> DataFrame:
-    """Import one document per file, numbered by its name and labelled by its folder, and count its words."""
-    files = read_labelled_files(spark, input_path).withColumn("words", message_words("text"))
+def read_line_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Read back what ``import_line_corpus`` stored, with words and labels in place of their ids."""
+    instances, labels = (spark.read.parquet(f"{corpus_dir}/{name}") for name in ("instances", "labels"))
+    decoded = Vocabulary.load(spark, f"{corpus_dir}/vocabulary").decode(instances).join(labels, "label_id", "left")
+    return decoded.select("instance_name", "label", F.col("words").alias("tokens"), "offsets")
+
+
+@job
+def import_folder_corpus(
+    spark: SparkSession, input_paths: Sequence[str], label_pattern: str = FOLDER_LABEL
+) -> DataFrame:
+    """Import one document per file, numbered by its name and labelled by its folder, and count its words.
+
+    ``input_paths`` are folders or single files. The first group of ``label_pattern`` may take the label from another
+    part of the path.
+    """
+    files = read_labelled_files(spark, input_paths, label_pattern).withColumn("words", message_words("text"))
     return files.select(
         F.substring_index("name", ".", 1).try_cast("bigint").alias("doc_id"),
         "label",
@@ -193,16 +223,24 @@ def import_folder_corpus(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 @job
-def import_sparse_vectors(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
-    """Import labelled sparse vectors, store them log-scaled as a long table, and summarise each feature."""
-    matrix = parse_sparse_lines(spark.read.text(input_path)).withColumn("value", log_scaled(F.col("value")))
-    return feature_moments(store(matrix, output_folder(spark, output_dir, "sparse-matrix")))
+def import_sparse_vectors(
+    spark: SparkSession, input_path: str, output_dir: str | None = None, separator: str = ":"
+) -> DataFrame:
+    """Import labelled vectors, store them log-scaled as the long table ``matrix``, and summarise each feature.
+
+    ``separator`` stands between a feature's name and its value; it is empty for lines of plain numbers.
+    """
+    matrix = parse_vector_lines(spark.read.text(input_path), separator).withColumn("value", log_scaled(F.col("value")))
+    return feature_moments(store(matrix, output_table(spark, output_dir, "matrix")))
 
 
 @job
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip each web page to its plain text, also in a form whose ampersands are safe in XML."""
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
-    return pages.select("page_id", plain_text("html").alias("plain_text")).withColumns(
-        {"text_length": F.length("plain_text"), "xml_text": F.replace("plain_text", F.lit("&"), F.lit("&amp;"))}
+    return pages.withColumn("plain_text", plain_text("html")).select(
+        "page_id",
+        "plain_text",
+        F.length("plain_text").alias("text_length"),
+        F.replace("plain_text", F.lit("&"), F.lit("&amp;")).alias("xml_text"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.dining.documents import review_texts
-from tastetape.dining.friends import with_details
+from tastetape.dining.profile import with_details
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.neighbours import nearest_neighbours
 from tastetape.operators.ranking import top_k_per_group

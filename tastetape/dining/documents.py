@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.operators.lexicon import Lexicon
-from tastetape.operators.vocabulary import Corpus, Vocabulary, smoothed_idf, word_statistics
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.operators.vocabulary import Corpus, Vocabulary, smoothed_idf
+from tastetape.plans.parallel import spread
+from tastetape.plans.workspace import materialize, output_folder, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 from tastetape.topics.model import TopicModel
@@ -29,10 +30,15 @@ def business_word_counts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def word_weights(counts: DataFrame) -> DataFrame:
-    """The statistics and ``idf`` of every word that at least two businesses share."""
+    """``term_count``, ``doc_count`` and ``idf`` of every word that at least two businesses share."""
     documents = counts.select("business_id").distinct().count()
-    shared = word_statistics(counts).where(F.col("doc_count") >= MIN_DOCUMENTS)
-    return shared.withColumn("idf", smoothed_idf(documents))
+    return (
+        counts.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("count").alias("term_count"), F.count("*").alias("doc_count"))
+        .where(F.col("doc_count") >= MIN_DOCUMENTS)
+        .withColumn("idf", smoothed_idf(documents))
+    )
 
 
 def with_tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
@@ -41,18 +47,33 @@ def with_tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
     return known.select(*counts.columns, "doc_count", (F.col("count") * F.col("idf")).alias("tfidf"))
 
 
+def tfidf_vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
+    """``word_count`` and TF-IDF ``features`` for each document of a count table that has a known word."""
+    tfidf = (F.col("count") * F.col("idf")).alias("tfidf")
+    cells = counts.join(vocabulary.table, "word").select(key, "feature", "count", tfidf)
+    if vocabulary.shares_features:
+        # Summed first, so that even the busiest business gathers no more cells than there are features.
+        cells = cells.groupBy(key, "feature").agg(F.sum("count").alias("count"), F.sum("tfidf").alias("tfidf"))
+    documents = cells.groupBy(key).agg(
+        F.sum("count").alias("word_count"), F.collect_list(F.struct("feature", "tfidf")).alias("cells")
+    )
+    features = vectors.sparse_vector(vocabulary.features, "cells.feature", "cells.tfidf")
+    return documents.select(key, "word_count", features.alias("features"))
+
+
 def fit_business_topics(counts: DataFrame, topics: int) -> tuple[TopicModel, DataFrame]:
     """A topic model of the TF-IDF business documents, and each business's mixture under it."""
-    corpus = Corpus.encoded(counts, Vocabulary.of(word_weights(counts)))
+    vocabulary = Vocabulary.of(word_weights(counts))
+    corpus = Corpus(vocabulary, materialize(tfidf_vectors(counts, "business_id", vocabulary)))
     model = TopicModel.fit(corpus, topics)
-    return model, model.mixtures(corpus.vectors.where(F.col("word_count") > 0))
+    return model, model.mixtures(spread(corpus.vectors))
 
 
 @job
 def business_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weigh the words of each business's reviews by TF-IDF, and save the word weights for new text."""
     counts = business_word_counts(read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir))
-    weights = store(word_weights(counts), f"{output_folder(spark, output_dir, 'business-tfidf')}/vocabulary")
+    weights = store(word_weights(counts), output_table(spark, output_dir, "vocabulary"))
     return with_tfidf(counts, weights).withColumnRenamed("count", "term_count")
 
 
@@ -70,7 +91,8 @@ def business_topic_model(
     """
     counts = business_word_counts(read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir))
     if model_dir:
-        mixtures = TopicModel.load(spark, model_dir).infer(counts).where(F.col("word_count") > 0)
+        model = TopicModel.load(spark, model_dir)
+        mixtures = model.mixtures(tfidf_vectors(counts, "business_id", model.vocabulary))
     else:
         model, mixtures = fit_business_topics(counts, topics)
         model.save(output_folder(spark, output_dir, "business-topics"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.dining.profile import with_details
 from tastetape.functions.text import list_entries
 from tastetape.operators.ranking import top_k, top_k_per_group, with_history
-from tastetape.plans.workspace import materialize, output_folder
+from tastetape.plans.workspace import materialize, output_table
 from tastetape.registry import job
 from tastetape.sources.files import write_json_lines
 from tastetape.sources.tables import SCHEMAS, distinct_reviews, read_table
@@ -87,12 +88,6 @@ def recommend_from_friends(
     return best.select("user_id", "pick_rank", "business_id", "friend_reviews")
 
 
-def with_details(picks: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:
-    """Append ``columns`` of each picked business; they are null for a business that is not listed."""
-    details = businesses.select("business_id", *columns)
-    return picks.join(details, "business_id", "left").select(*picks.columns, *columns)
-
-
 def hub_edges(users: DataFrame, hubs: int = 5) -> DataFrame:
     """The friend edges of the users with the most reviews, once in each direction, labelled like 'B-12'."""
     befriended = users.select("user_id", "review_count", F.sort_array(friend_ids()).alias("friend_ids"))
@@ -126,9 +121,9 @@ def friend_recommendations(spark: SparkSession, data_dir: str, user_id: str | No
 def export_friend_network(
     spark: SparkSession, users_path: str, output_dir: str | None = None, users_format: str = "parquet"
 ) -> DataFrame:
-    """Write the network around the five most active users of a user file as one JSON-lines file."""
+    """Write the ``edges`` around the five most active users of a user file as one JSON-lines file."""
     edges = hub_edges(spark.read.schema(SCHEMAS["reviewers"]).format(users_format).load(users_path))
-    path = output_folder(spark, output_dir, "friend-network")
+    path = output_table(spark, output_dir, "edges")
     write_json_lines(edges, path, files=1)
     return spark.read.schema(edges.schema).json(path)
 

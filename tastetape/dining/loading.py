@@ -57,6 +57,7 @@ def load_checkins(
     usual = small_frame(spark, [], SCHEMAS["checkins"])
     dump = spark.read.json(input_path)
     # A field that is null in every line is inferred as text, whatever it is meant to hold.
-    always_null = [name for name, kind in dump.dtypes if kind == "string" != dict(usual.dtypes).get(name, kind)]
+    not_text = {name for name, kind in usual.dtypes if kind != "string"}
+    always_null = [name for name, kind in dump.dtypes if kind == "string" and name in not_text]
     rows = usual.unionByName(dump.drop(*always_null), allowMissingColumns=True)
     return CatalogTable(spark, database, table).replace(rows.select(F.uuid().alias("id"), "*"))

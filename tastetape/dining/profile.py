@@ -44,6 +44,12 @@ def food_businesses(businesses: DataFrame, area: Area) -> DataFrame:
     return open_businesses(businesses).where(area.holds_business() & is_food("categories"))
 
 
+def with_details(picks: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:
+    """Append ``columns`` of each picked business; they are null for a business that is not listed."""
+    details = businesses.select("business_id", *columns)
+    return picks.join(details, "business_id", "left").select(*picks.columns, *columns)
+
+
 def area_restaurants(businesses: DataFrame, checkins: DataFrame, area: Area = CITY_CENTRE) -> DataFrame:
     """The area's open food businesses with their numbers of food categories and of check-in entries."""
     entries = F.when(F.col("slots").isNull(), 1).otherwise(F.size("slots"))
@@ -133,7 +139,8 @@ def area_reviews_build(
 @job
 def city_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank cities by how often their open businesses are reviewed, to see where the guide has most to go on."""
-    totals = open_businesses(read_table(spark, data_dir, "businesses")).groupBy("city").agg(
+    businesses = open_businesses(read_table(spark, data_dir, "businesses"))
+    totals = businesses.groupBy("city").agg(
         F.sum("review_count").alias("total_reviews"),
         F.sum(F.when(CITY_CENTRE.holds_business(), F.col("review_count"))).alias("area_reviews"),
     )
@@ -145,8 +152,8 @@ def city_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the categories that open businesses list, everywhere and in the city centre."""
     categories = F.coalesce(list_entries("categories"), F.array(F.lit("Empty")))
-    businesses = open_businesses(read_table(spark, data_dir, "businesses"))
-    counts = businesses.withColumn("category", F.explode(categories)).groupBy("category").agg(
+    listings = open_businesses(read_table(spark, data_dir, "businesses")).withColumn("category", F.explode(categories))
+    counts = listings.groupBy("category").agg(
         F.count("*").alias("listings"), F.count_if(CITY_CENTRE.holds_business()).alias("area_listings")
     )
     return counts.withColumn("is_food", is_food("category"))

@@ -9,13 +9,14 @@ from tastetape.dining.documents import (
     business_word_counts,
     fit_business_topics,
     review_texts,
+    tfidf_vectors,
     with_tfidf,
     word_weights,
 )
-from tastetape.dining.friends import with_details
+from tastetape.dining.profile import with_details
 from tastetape.dining.sentiment import business_sentiment, fit_sentiment
 from tastetape.functions import vectors
-from tastetape.learning.word_vectors import WordVectors
+from tastetape.learning.word_vectors import WordVectors, skip_gram_vectors
 from tastetape.operators.lexicon import Lexicon, count_words, explode_words
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.plans.bounds import constant, small_frame
@@ -28,11 +29,14 @@ from tastetape.topics.model import TopicModel
 SHORTLIST = 20
 
 
-def keyword_counts(lexicon: Lexicon, keywords: Sequence[str]) -> DataFrame:
-    """The count table of keyword texts, split into words just as reviews are."""
+def keyword_documents(lexicon: Lexicon, keywords: Sequence[str]) -> DataFrame:
+    """Each text as ``keywords``, with its ``words`` split just as those of reviews are."""
     rows = [(text, text) for text in dict.fromkeys(keywords)]
-    texts = small_frame(lexicon.table.sparkSession, rows, "keywords string, text string")
-    return lexicon.word_counts(texts, "text", keep_empty=True)
+    return lexicon.with_words(small_frame(lexicon.table.sparkSession, rows, "keywords string, text string"), "text")
+
+
+def keyword_counts(lexicon: Lexicon, keywords: Sequence[str]) -> DataFrame:
+    return count_words(explode_words(keyword_documents(lexicon, keywords)))
 
 
 def search_by_tfidf(counts: DataFrame, weights: DataFrame, queries: DataFrame, picks: int) -> DataFrame:
@@ -78,13 +82,13 @@ def keyword_search_word_vectors(
     sentences = materialize(lexicon.with_words(review_texts(read_table(spark, data_dir, "reviews")), "text"))
     together(
         spark,
-        lambda: WordVectors.fit(sentences, dimensions=100, min_count=5).save(f"{folder}/word_vectors"),
+        lambda: skip_gram_vectors(sentences, dimensions=100, min_count=5).save(f"{folder}/word_vectors"),
         lambda: lexicon.save_stopwords(f"{folder}/stopwords"),
     )
     model = WordVectors.load(spark, f"{folder}/word_vectors")
-    asked = model.embed(keyword_counts(lexicon, [keywords])).first()
+    asked = model.embed(keyword_documents(lexicon, [keywords])).first()
     similarity = vectors.cosine("vector", constant(asked and asked["vector"], "array<double>"))
-    profiles = model.embed(count_words(explode_words(sentences))).withColumn("similarity", similarity)
+    profiles = model.embed(sentences).withColumn("similarity", similarity)
     described = with_details(profiles, read_table(spark, data_dir, "businesses"), "categories")
     return described.select("business_id", "word_count", "categories", "similarity")
 
@@ -99,11 +103,9 @@ def recommend_from_keywords(
     """
     model = TopicModel.load(spark, f"{model_dir}/topics")
     lexicon = Lexicon(spark.read.parquet(f"{model_dir}/stopwords"))
-    even = [1 / model.topics] * model.topics
-    asked = [
-        {"keywords": row["keywords"], "asked": row["mixture"] or even}
-        for row in model.infer(keyword_counts(lexicon, keywords)).collect()
-    ]
+    known = model.mixtures(tfidf_vectors(keyword_counts(lexicon, keywords), "keywords", model.vocabulary))
+    mixtures, even = dict(known.select("keywords", "mixture").collect()), [1 / model.topics] * model.topics
+    asked = [{"keywords": text, "asked": mixtures.get(text, even)} for text in dict.fromkeys(keywords)]
     queries = constant(asked, "array<struct<keywords: string, asked: array<double>>>")
     scored = spark.read.parquet(f"{model_dir}/businesses").select("*", F.inline(queries))
     scored = scored.withColumn("score", vectors.cosine("mixture", "asked")).drop("mixture", "asked")

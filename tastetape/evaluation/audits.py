@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.operators.calendar import calendar_gaps
 from tastetape.operators.summaries import describe, key_repeats
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
@@ -28,6 +29,13 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
+@job
+def news_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of days for which a publisher has no article, since they distort every count over time."""
+    articles = read_table(spark, data_dir, "news_articles")
+    return calendar_gaps(articles, F.col("published_at").cast("date"), ["publisher"])
+
+
 @job
 def review_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the lengths of review texts for each star rating."""

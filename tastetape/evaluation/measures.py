@@ -1,4 +1,4 @@
-"""Measures of prediction quality. Classifiers are judged on the columns ``label`` and ``prediction``."""
+"""Measures of prediction quality. Classifiers are scored on the columns ``label`` and ``prediction``."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,13 @@ from tastetape.functions.information import harmonic_mean
 from tastetape.operators.ranking import Order, number_rows
 
 
-def _is_right() -> Column:
-    return F.col("label").eqNullSafe(F.col("prediction")).cast("int")
+def _is_right(label: str = "label", prediction: str = "prediction") -> Column:
+    return F.col(label).eqNullSafe(F.col(prediction)).cast("int")
 
 
-def accuracy() -> Column:
+def accuracy(label: str = "label", prediction: str = "prediction") -> Column:
     """The aggregate share of right predictions."""
-    return F.avg(_is_right()).alias("accuracy")
+    return F.avg(_is_right(label, prediction)).alias("accuracy")
 
 
 def regression_errors(actual: str, predicted: str) -> list[Column]:
@@ -37,9 +37,8 @@ def precision_recall_f1(
     """From three counts. Recall is 1 if nothing is true; predicting nothing has ``silent_precision``."""
     precision = F.coalesce(F.try_divide(correct, predicted), F.lit(silent_precision))
     recall = F.coalesce(F.try_divide(correct, true), F.lit(1.0))
-    return [
-        precision.alias("precision_score"), recall.alias("recall_score"), harmonic_mean(precision, recall).alias("f1")
-    ]
+    f1 = harmonic_mean(precision, recall)
+    return [precision.alias("precision_score"), recall.alias("recall_score"), f1.alias("f1")]
 
 
 def class_report(predictions: DataFrame, classes: Sequence, keys: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +75,8 @@ def threshold_curve(scored: DataFrame, score: str, thresholds: Sequence[float])
     # The placeholder band gives every threshold a row even if there are no scores.
     bands = bands.unionByName(scored.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     is_flagged = F.col("place") < F.col("passed")
-    counts = bands.select("*", F.posexplode(levels).alias("place", "threshold")).groupBy("threshold").agg(
+    compared = bands.select("*", F.posexplode(levels).alias("place", "threshold"))
+    counts = compared.groupBy("threshold").agg(
         rows(1, is_flagged).alias("true_positives"),
         rows(0, is_flagged).alias("false_positives"),
         rows(1, ~is_flagged).alias("false_negatives"),

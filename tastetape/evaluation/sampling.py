@@ -1,13 +1,13 @@
 """Splits, samples and label disturbances for experiments. The same seed always gives the same rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws
 from tastetape.operators.ranking import number_rows
 from tastetape.plans.bounds import class_sizes, constant
-from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.parallel import spread, together
+from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
 
@@ -29,7 +29,7 @@ def resample(
     labels = list(class_sizes(rows, label))
     mean_weight = rows.agg(F.avg("weight")).first()[0] or 1.0
 
-    def happens(share: float, name: str):
+    def happens(share: float, name: str) -> Column:
         return draws.uniform(f"{seed} {name}", key) < share
 
     all_labels = constant(labels, f"array<{rows.schema[label].dataType.simpleString()}>")
@@ -38,7 +38,7 @@ def resample(
         key,
         label,
         happens(sample_share, "sample").alias("in_sample"),
-        draws.poisson(F.lit(1.0), f"{seed} bootstrap", key).alias("bootstrap_copies"),
+        draws.bootstrap_copies(f"{seed} bootstrap", key).alias("bootstrap_copies"),
         draws.poisson(F.col("weight") / mean_weight, f"{seed} weighted", key).alias("weighted_copies"),
         F.when(~happens(hidden_share, "hide"), F.col(label)).alias(f"hidden_{label}"),
         F.when(happens(noise_share, "noise"), any_label).otherwise(F.col(label)).alias(f"noisy_{label}"),
@@ -49,7 +49,7 @@ def resample(
 def review_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 123) -> DataFrame:
     """Assign every review to splits by date, by position, by chance, by user and into ten folds.
 
-    The reviews are also written to one folder per part of the random split.
+    The reviews are also written to ``splits``, with one folder per part of the random split.
     """
     random_split = draws.choice({"train": 0.8, "valid": 0.1, "test": 0.1}, f"{seed} split", "review_id")
     reviews = distinct_reviews(read_table(spark, data_dir, "reviews"))
@@ -58,7 +58,7 @@ def review_splits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     (numbered, total), _ = together(
         spark,
         lambda: number_rows(keys, [F.asc_nulls_last("review_date"), "review_id"], "row_index"),
-        lambda: sets.parquet(output_folder(spark, output_dir, "review-splits")),
+        lambda: sets.parquet(output_table(spark, output_dir, "splits")),
     )
     return numbered.select(
         "review_id",
@@ -76,11 +76,11 @@ def review_splits(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def article_resampling(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 123) -> DataFrame:
     """Draw samples of the labelled articles and hide or disturb sections, to test how robust a trainer is.
 
-    The share of sections that really changed is written as a report.
+    The share of sections that really changed is written to ``label_noise``.
     """
     labelled = read_table(spark, data_dir, "news_articles").where(F.col("section").isNotNull())
     weighted = labelled.select("article_id", "section", (1 + F.zeroifnull(F.length("headline"))).alias("weight"))
-    drawn = resample(materialize(distinct_articles(weighted)), "article_id", "section", seed)
+    drawn = resample(spread(materialize(distinct_articles(weighted))), "article_id", "section", seed)
     changed = F.avg((F.col("noisy_section") != F.col("section")).cast("int")).alias("changed_share")
-    store(drawn.agg(F.count("*").alias("articles"), changed), output_folder(spark, output_dir, "label-noise"))
+    store(drawn.agg(F.count("*").alias("articles"), changed), output_table(spark, output_dir, "label_noise"))
     return drawn

@@ -1,5 +1,7 @@
 """Aggregate expressions that Spark has no single function for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,14 @@ def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_list(entry))["_value"]
 
 
-def vector_sum(vector: str, length: int, weight: Column | None = None) -> Column:
-    """The element-wise, optionally weighted sum in double precision, combined before the shuffle."""
-    factor = F.lit(1.0) if weight is None else weight.cast("double")
-    return F.array(*[F.sum(F.col(vector)[position] * factor) for position in range(length)])
+def vector_sum(vector: str, length: int, weight: str | None = None) -> Column:
+    """The element-wise sum in double precision, optionally weighted by a column, combined before the shuffle."""
+    factor = f"double(`{weight}`)" if weight else "1D"
+    # One SQL text reaches Spark in a single call, where columns would take several for each element.
+    sums = ", ".join(f"sum(`{vector}`[{position}] * {factor})" for position in range(length))
+    return F.expr(f"CAST(array({sums}) AS array<double>)")
+
+
+def class_counts(label: str, labels: Sequence, weight: Column | int = 1) -> Column:
+    """The array of a group's rows, or of their summed ``weight``, under each of ``labels``."""
+    return F.array(*[F.zeroifnull(F.sum(F.when(F.col(label) == one, weight))) for one in labels])

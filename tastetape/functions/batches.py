@@ -1,17 +1,27 @@
 """Views of Arrow list columns as NumPy arrays, for the numeric steps that run inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, which bounds the matrices made from them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists, one after another."""
     return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False)
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    """The length of each list; 0 for a null one."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -19,11 +29,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_values(lists).astype(np.float64).reshape(len(lists), -1)
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -5,11 +5,14 @@ Draws under different seeds are independent.
 """
 
 import itertools
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastetape.plans.bounds import constant
+
 
 def uniform(seed: str, *key: Column | str) -> Column:
     """A number from 0 up to 1."""
@@ -29,8 +32,15 @@ def choice(shares: Mapping[str, float], seed: str, *key: Column | str) -> Column
     return F.coalesce(*picks, F.lit(list(shares)[-1]))
 
 
+def bootstrap_copies(seed: str, *key: Column | str) -> Column:
+    """How often a row turns up in a bootstrap sample: a Poisson count of mean 1, read off its distribution."""
+    chances = [math.exp(-1) / math.factorial(count) for count in range(20)]
+    limits, draw = constant(list(itertools.accumulate(chances)), "array<double>"), uniform(seed, *key)
+    return (F.array_position(F.sort_array(F.array_append(limits, draw)), draw) - 1).cast("int")
+
+
 def poisson(mean: Column, seed: str, *key: Column | str) -> Column:
-    """A Poisson count, which is how often a row turns up in a bootstrap sample.
+    """A Poisson count, which is how often a row turns up in a weighted bootstrap sample.
 
     Probabilities are used up from one uniform draw, in logarithms so that large means do not underflow.
     """

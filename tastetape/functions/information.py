@@ -1,14 +1,13 @@
 """Entropy, information gain and related measures."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LN2 = math.log(2)
+from tastetape.functions import vectors
 
-Count = Column | float
+LN2 = math.log(2)
 
 
 def xlogx(value: Column) -> Column:
@@ -16,28 +15,22 @@ def xlogx(value: Column) -> Column:
     return F.when(value > 0, value * F.log(value)).otherwise(0.0)
 
 
-def _total(counts: Sequence[Count]) -> Column:
-    """The sum as a balanced tree, which stays shallow however many classes there are."""
-    if len(counts) <= 1:
-        return F.lit(counts[0] if counts else 0).cast("double")
-    return _total(counts[: len(counts) // 2]) + _total(counts[len(counts) // 2 :])
-
-
-def _summed_entropy(counts: Sequence[Count]) -> Column:
-    """The entropy of ``counts`` in nats, times their total."""
-    return xlogx(_total(counts)) - _total([xlogx(F.lit(count)) for count in counts])
+def _summed_entropy(counts: Column | str) -> Column:
+    """The entropy of an array of counts in nats, times their total."""
+    whole = F.aggregate(counts, F.lit(0.0), lambda subtotal, count: subtotal + count, xlogx)
+    return whole - F.aggregate(counts, F.lit(0.0), lambda subtotal, count: subtotal + xlogx(count))
 
 
-def entropy_bits(counts: Sequence[Count]) -> Column:
-    """The entropy of the distribution that ``counts`` describe."""
-    return F.try_divide(_summed_entropy(counts), _total(counts) * LN2)
+def entropy_bits(counts: Column | str) -> Column:
+    """The entropy of the distribution that an array of counts describes."""
+    return F.try_divide(_summed_entropy(counts), vectors.total(counts) * LN2)
 
 
-def split_gain(inside: Sequence[Column], overall: Sequence[Count]) -> Column:
-    """Bits learned about the class by splitting rows in two, from the class counts of one side and of all."""
-    outside = [everywhere - here for everywhere, here in zip(overall, inside)]
-    learned = _summed_entropy(overall) - (_summed_entropy(inside) + _summed_entropy(outside))
-    return F.greatest(F.try_divide(learned, _total(overall) * LN2), F.lit(0.0))
+def split_gain(inside: Column | str, overall: Column | str) -> Column:
+    """Bits learned about the class by splitting rows in two, from the arrays of class counts of one side and of all."""
+    remaining = _summed_entropy(inside) + _summed_entropy(vectors.subtract(overall, inside))
+    learned = F.try_divide(_summed_entropy(overall) - remaining, vectors.total(overall) * LN2)
+    return F.greatest(learned, F.lit(0.0))
 
 
 def kl_term(p: Column, q: Column) -> Column:
@@ -60,6 +53,7 @@ def normal_quantile(probability: Column) -> Column:
 
 
 def logistic(score: Column) -> Column:
+    """The probability whose log odds are ``score``."""
     return 1 / (1 + F.exp(-score))
 
 

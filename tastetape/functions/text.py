@@ -4,7 +4,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{N}_]+"
+# Letters, digits and underscores of any script. The ASCII class comes first because it is much quicker to test.
+WORD = r"[\w\p{L}\p{N}]+"
 LETTERS = r"\p{L}+"
 ASCII_LETTERS = r"[A-Za-z]+"
 

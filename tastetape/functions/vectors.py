@@ -2,13 +2,19 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+
+from tastetape.functions.batches import as_lists, flat_values, list_lengths
 
 
 def total(values: Column | str) -> Column:
+    """The sum of the elements in double precision."""
     return F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value)
 
 
@@ -38,6 +44,7 @@ def norm(vector: Column | str) -> Column:
 
 
 def unit(vector: Column | str) -> Column:
+    """The vector scaled to length 1; nulls if it is zero."""
     return divide(vector, norm(vector))
 
 
@@ -84,13 +91,43 @@ def softmax(scores: Column | str) -> Column:
     return divide(weights, total(weights))
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A Spark ML sparse vector from ascending indices and their values.
+def running_totals(values: Column | str) -> Column:
+    """The cumulative sums of an array of whole numbers, for which Spark's own functions take quadratic time."""
+
+    @F.arrow_udf("array<bigint>")
+    def accumulate(lists: pa.Array) -> pa.Array:
+        lengths = list_lengths(lists)
+        totals = np.concatenate([[0], flat_values(lists).cumsum()])
+        earlier_rows = np.repeat(totals[lengths.cumsum() - lengths], lengths)
+        return as_lists(totals[1:] - earlier_rows, lengths)
+
+    return accumulate(values)
+
+
+def sparse_vector(size: int, indices: Column | str, values: Column | str | None = None) -> Column:
+    """A Spark ML sparse vector, for which SQL has no constructor.
 
-    SQL has no constructor for this type, but its JSON reader has one, which keeps the work in the JVM.
+    ``values``, by default ones, add up at their ``indices``. These may come in any order, and null ones are skipped.
     """
-    parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
+    layout = to_arrow_type(VectorUDT())
+
+    @F.arrow_udf(VectorUDT())
+    def build(*columns: pa.Array) -> pa.Array:
+        rows = len(columns[0])
+        index = pc.list_flatten(columns[0]).fill_null(-1).to_numpy()
+        cells = (np.repeat(np.arange(rows), list_lengths(columns[0])) * size + index)[index >= 0]
+        if len(columns) == 1:
+            cells, sums = np.unique(cells, return_counts=True)
+        else:
+            cells, places = np.unique(cells, return_inverse=True)
+            sums = np.bincount(places, flat_values(columns[1])[index >= 0])
+        lengths = np.bincount(cells // size, minlength=rows)
+        parts = {
+            "type": np.zeros(rows, np.int8),
+            "size": np.full(rows, size, np.int32),
+            "indices": as_lists((cells % size).astype(np.int32), lengths),
+            "values": as_lists(sums.astype(np.float64), lengths),
+        }
+        return pa.record_batch(parts).to_struct_array().cast(layout)
+
+    return build(indices) if values is None else build(indices, values)

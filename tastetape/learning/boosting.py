@@ -1,11 +1,13 @@
-"""AdaBoost over one-word stumps with confidence-rated votes (Schapire and Singer, 1999).
+"""AdaBoost over one-word stumps with confidence-rated votes, for any number of classes (Schapire and Singer, 1999).
 
-A pass over the data per stump would be slow. Instead one pass shortlists the most promising words, and a second
-adds up the documents' weights by which of them they hold. That table has a fixed largest size, and tells
-exactly how the weights change as stumps on those words are added one after another.
+Every document has a weight per class, and a stump votes on all classes at once. A pass over the data per stump would
+be slow. Instead one pass shortlists the most promising words, and a second adds up the documents' weights by which
+of them they hold. That table has a fixed largest size, and tells exactly how the weights change as stumps on those
+words are added one after another.
 """
 
-from collections import Counter
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,70 +15,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
+from tastetape.functions.aggregates import vector_sum
+from tastetape.functions.batches import as_matrix
 from tastetape.functions.information import logistic
 from tastetape.plans.bounds import constant
 
-SHORTLIST = 20
-# This share of all weight is added to both classes of a branch, so that a pure branch gets a finite vote.
+LONGEST_SHORTLIST = 20
+MAX_TABLE_CELLS = 2**22
+# This share of all weight is added to both sides of a vote, so that a pure branch gets a finite one.
 VOTE_SMOOTHING = 1e-4
 
 
-def _sum_over_present(values: dict, value_type: str) -> Column:
-    table = constant(values, f"map<string, {value_type}>")
-    return vectors.total(F.transform(F.array_intersect("words", F.map_keys(table)), lambda word: table[word]))
-
-
 @dataclass
 class BoostedStumps:
-    """The stumps' votes added up: ``base`` for every document, and ``votes`` for each word it holds."""
+    """The stumps' votes per label, added up: ``base`` for every document, and ``votes`` for each word it holds."""
 
-    base: float = 0.0
-    votes: Counter = field(default_factory=Counter)
+    labels: Sequence
+    base: np.ndarray
+    votes: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def margin(self) -> Column:
-        return self.base + _sum_over_present(self.votes, "double")
+    def margins(self) -> Column:
+        """The array of summed votes on a row's ``words``, one for each label."""
+        votes = constant({word: vote.tolist() for word, vote in self.votes.items()}, "map<string, array<double>>")
+        base = constant(self.base.tolist(), "array<double>")
+        held = F.array_intersect("words", F.map_keys(votes))
+        return F.aggregate(held, base, lambda margins, word: vectors.add(margins, votes[word]))
 
     def support(self) -> Column:
-        """The weighted support for label 1, from 0 to 1."""
-        return logistic(2 * self.margin())
-
-    def extend(self, words: list[str], holds: np.ndarray, weights: np.ndarray, stumps: int) -> None:
-        """Add stumps, given which ``words`` each kind of document holds and its weight under labels 0 and 1."""
-        for _ in range(stumps):
-            weights = weights / weights.sum()
-            present = holds.T @ weights
-            absent = np.maximum(weights.sum(axis=0) - present, 0)
-            best = (np.sqrt(present.prod(axis=1)) + np.sqrt(absent.prod(axis=1))).argmin()
-            if_present, if_absent = (np.diff(np.log(side[best] + VOTE_SMOOTHING))[0] / 2 for side in (present, absent))
-            self.base += float(if_absent)
-            self.votes[words[best]] += float(if_present - if_absent)
-            weights = weights * np.exp(np.where(holds[:, best], if_present, if_absent)[:, None] * [1, -1])
-
-
-def boost_stumps(documents: DataFrame, stumps: int = 100) -> BoostedStumps:
-    """Learn from stored documents with a ``label`` of 0 or 1 and distinct ``words``."""
-    model = BoostedStumps()
-    by_label = [
-        F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))).alias(f"weight_{label}")
-        for label in (0, 1)
-    ]
-    totals = documents.withColumn("weight", F.lit(1.0)).agg(*by_label).first()
-    for done in range(0, stumps, SHORTLIST):
-        weighted = documents.withColumn("weight", F.exp((1 - 2 * F.col("label")) * model.margin()))
-        inside = [F.col(f"weight_{label}") for label in (0, 1)]
-        outside = [F.greatest(total - part, F.lit(0.0)) for total, part in zip(totals, inside)]
-        loss = F.sqrt(inside[0] * inside[1]) + F.sqrt(outside[0] * outside[1])
-        scored = weighted.select("label", "weight", F.explode("words").alias("word")).groupBy("word").agg(*by_label)
-        words = [row["word"] for row in scored.orderBy(loss, "word").limit(SHORTLIST).collect()]
+        """The array of the weighted support for each label, from 0 to 1."""
+        return F.transform(self.margins(), lambda margin: logistic(2 * margin))
+
+    def weights(self) -> Column:
+        """A training document's weights, two per label: as an example against the label, then as one for it."""
+
+        def against_and_for(label: Column, margin: Column) -> Column:
+            is_for = F.col("label") == label
+            return F.array(F.when(is_for, 0.0).otherwise(F.exp(margin)), F.when(is_for, F.exp(-margin)).otherwise(0.0))
+
+        return F.flatten(F.zip_with(F.lit(list(self.labels)), self.margins(), against_and_for))
+
+    def add_stump(self, words: list[str], holds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Add the best stump, given which ``words`` each kind of document holds, and return the kinds' new weights."""
+        shares = weights / weights.sum()
+        present = (holds.T @ shares).reshape(len(words), -1, 2)
+        absent = np.maximum(shares.sum(axis=0).reshape(-1, 2) - present, 0)
+        best = (np.sqrt(present.prod(axis=2)) + np.sqrt(absent.prod(axis=2))).sum(axis=1).argmin()
+        if_present, if_absent = (np.log(side[best] + VOTE_SMOOTHING) @ [-0.5, 0.5] for side in (present, absent))
+        self.base = self.base + if_absent
+        self.votes[words[best]] = self.votes.get(words[best], 0) + if_present - if_absent
+        cast = np.where(holds[:, [best]], if_present, if_absent)
+        return weights * np.exp(cast[:, :, None] * [1, -1]).reshape(weights.shape)
+
+
+def _shortlist(weighted: DataFrame, totals: list[float], length: int) -> list[str]:
+    """The words whose stumps would leave the least weight."""
+
+    def weight_left(branch: Column) -> Column:
+        return sum(F.sqrt(F.abs(branch[place] * branch[place + 1])) for place in range(0, len(totals), 2))
+
+    branches = (
+        weighted.select("weights", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(vector_sum("weights", len(totals)).alias("present"))
+        .withColumn("absent", vectors.subtract(constant(totals, "array<double>"), "present"))
+    )
+    scored = branches.select("word", (weight_left(F.col("present")) + weight_left(F.col("absent"))).alias("loss"))
+    return [row["word"] for row in scored.orderBy("loss", "word").limit(length).collect()]
+
+
+def _weights_by_kind(weighted: DataFrame, words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each combination of ``words`` that occurs, as a row of ones and zeros, and its documents' summed weights."""
+    bit_of = constant({word: 2**place for place, word in enumerate(words)}, "map<string, int>")
+    held = F.array_intersect("words", F.map_keys(bit_of))
+    bits = F.aggregate(held, F.lit(0), lambda so_far, word: so_far + bit_of[word]).alias("bits")
+    kinds = weighted.groupBy(bits).agg(vector_sum("weights", width).alias("weights")).toArrow().sort_by("bits")
+    holds = kinds["bits"].to_numpy()[:, None] >> np.arange(len(words)) & 1
+    return holds.astype(float), as_matrix(kinds["weights"])
+
+
+def boost_stumps(documents: DataFrame, labels: Sequence, stumps: int = 100) -> BoostedStumps:
+    """Learn to tell each of ``labels`` from the rest, from stored documents with a ``label`` and distinct ``words``.
+
+    For two classes it is enough to list one.
+    """
+    model, width = BoostedStumps(labels, np.zeros(len(labels))), 2 * len(labels)
+    per_pass = min(LONGEST_SHORTLIST, int(math.log2(MAX_TABLE_CELLS / width)))
+    totals = documents.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0]
+    for done in range(0, stumps, per_pass):
+        weighted = documents.withColumn("weights", model.weights())
+        words = _shortlist(weighted, totals, per_pass)
         if not words:
             break
-
-        bits = _sum_over_present({word: 2**place for place, word in enumerate(words)}, "bigint").cast("bigint")
-        kinds = weighted.groupBy(bits.alias("bits")).agg(*by_label).toArrow().sort_by("bits")
-        holds = (kinds["bits"].to_numpy()[:, None] >> np.arange(len(words)) & 1).astype(float)
-        weights = np.column_stack([kinds["weight_0"], kinds["weight_1"]])
-        margins_before = model.base + holds @ [model.votes[word] for word in words]
-        model.extend(words, holds, weights, min(SHORTLIST, stumps - done))
-        change = model.base + holds @ [model.votes[word] for word in words] - margins_before
-        totals = (weights * np.exp(change[:, None] * [1, -1])).sum(axis=0).tolist()
+        holds, weights = _weights_by_kind(weighted, words, width)
+        for _ in range(min(per_pass, stumps - done)):
+            weights = model.add_stump(words, holds, weights)
+        totals = weights.sum(axis=0).tolist()
     return model

@@ -2,11 +2,12 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.operators.lexicon import Lexicon
-from tastetape.sources.tables import distinct_articles, distinct_reviews
+from tastetape.plans.workspace import materialize
+from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
 
 # Articles from this day on are kept out of training, to stand for news that a model has yet to meet.
 NEWS_CUTOFF = datetime.date(2018, 6, 1)
@@ -20,10 +21,9 @@ def before(timestamp: str, day: datetime.date) -> Column:
     return F.col(timestamp) < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def content_counts(articles: DataFrame, lexicon: Lexicon, *columns: str, keep_empty: bool = False) -> DataFrame:
-    """The count table of the distinct articles' contents, carrying ``columns`` along."""
-    contents = distinct_articles(articles).select("article_id", *columns, "content")
-    return lexicon.word_counts(contents, "content", keep_empty)
+def content_words(articles: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+    """``article_id``, the given ``columns`` and the ``words`` of the content, for each distinct article."""
+    return lexicon.with_words(distinct_articles(articles).select("article_id", *columns, "content"), "content")
 
 
 def polarity() -> Column:
@@ -38,6 +38,12 @@ def polar_reviews(reviews: DataFrame) -> DataFrame:
     return clear.select("review_id", polarity().alias("label"), is_test.alias("is_test"), "text")
 
 
+def polar_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polar reviews of a data folder with ``words`` in place of their text, stored for repeated passes."""
+    reviews = polar_reviews(read_table(spark, data_dir, "reviews"))
+    return materialize(Lexicon.read(spark, data_dir).with_words(reviews, "text"))
+
+
 def vote_features(reviews: DataFrame) -> DataFrame:
     """``stars`` and the numeric features of each distinct review with valid stars; null counts as 0."""
     rated = reviews.where(F.col("stars").isin(*STAR_CLASSES)).withColumn("text_length", F.length("text"))

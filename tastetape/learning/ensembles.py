@@ -1,138 +1,153 @@
 """Comparing and combining classifiers of review sentiment."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastetape.evaluation.measures import accuracy
-from tastetape.functions import draws
+from tastetape.functions import draws, vectors
+from tastetape.functions.aggregates import class_counts
 from tastetape.functions.information import logistic
 from tastetape.learning.boosting import boost_stumps
-from tastetape.learning.datasets import polar_reviews
+from tastetape.learning.datasets import polar_review_words
 from tastetape.learning.linear import fit_logistic, positive_probability
 from tastetape.learning.naive_bayes import NaiveBayes, label_shares
 from tastetape.learning.winnow import fit_winnow, winnow_predictions
-from tastetape.learning.word_trees import WordTree, grow_word_trees
-from tastetape.operators.lexicon import Lexicon, count_words, explode_words
-from tastetape.operators.vocabulary import Corpus, Vocabulary
-from tastetape.plans.parallel import together
+from tastetape.learning.word_trees import grow_word_trees
+from tastetape.operators.lexicon import as_word_sets
+from tastetape.operators.vocabulary import Corpus
+from tastetape.plans.parallel import concurrently, together
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
-from tastetape.sources.tables import read_table
 
 LABELS = (0, 1)
+TREE_DEPTH = 4
 WITHHELD_SHARE = 0.25
 
+# Gives every document the ``prediction`` of a model that was trained without the document's ``fold``. The list says,
+# fold by fold, which documents that model may see. The models of all folds share their passes over the data.
+Trainer = Callable[[DataFrame, list[Column]], DataFrame]
 
-def _review_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(
-        Lexicon.read(spark, data_dir).with_words(polar_reviews(read_table(spark, data_dir, "reviews")), "text")
-    )
 
+def _bayes_committee(documents: DataFrame, weights: list[Column]) -> NaiveBayes:
+    weighed = documents.withColumn("shares", label_shares("label", LABELS, weights))
+    return NaiveBayes.fit(weighed, LABELS, members=len(weights))
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """Rows that sum like a count table, without the shuffle that making one would take."""
-    return explode_words(documents, keep_empty=True).drop("position").withColumn("count", F.lit(1))
 
+def _naive_bayes(documents: DataFrame, trains: list[Column]) -> DataFrame:
+    committee = _bayes_committee(documents, [is_seen.cast("double") for is_seen in trains])
+    return committee.log_scores(documents).withColumn("prediction", committee.vote(F.col("fold")))
 
-def _as_sets(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("words", F.array_distinct("words"))
 
+def _decision_tree(documents: DataFrame, trains: list[Column]) -> DataFrame:
+    trees = grow_word_trees(as_word_sets(documents), LABELS, [is_seen.cast("double") for is_seen in trains], TREE_DEPTH)
+    return documents.withColumn("prediction", F.get(F.array(*[tree.predict(LABELS) for tree in trees]), "fold"))
 
-def _bayes_committee(documents: DataFrame, weights: list[Column]) -> NaiveBayes:
-    weighed = documents.select("review_id", "label", F.array(*weights).alias("weights"))
-    shares = label_shares("label", LABELS, [F.col("weights")[member] for member in range(len(weights))])
-    memberships = materialize(weighed.select("review_id", shares.alias("shares")))
-    return NaiveBayes.fit(_occurrences(documents), memberships, "review_id", LABELS)
+
+def _winnow(documents: DataFrame, trains: list[Column]) -> DataFrame:
+    word_sets = as_word_sets(documents)
+    return winnow_predictions(word_sets, materialize(fit_winnow(word_sets, "review_id", trains)), F.col("fold"))
+
+
+def _majority(documents: DataFrame, trains: list[Column]) -> DataFrame:
+    sizes = documents.agg(*[class_counts("label", LABELS, is_seen.cast("int")) for is_seen in trains]).first()
+    commonest = [LABELS[counts.index(max(counts))] for counts in sizes]
+    return documents.withColumn("prediction", F.get(F.lit(commonest), "fold"))
+
+
+def _random(documents: DataFrame, _: list[Column]) -> DataFrame:
+    return documents.withColumn("prediction", draws.integer_below(len(LABELS), "random label", "review_id"))
+
+
+TRAINERS: dict[str, Trainer] = {
+    "naive_bayes": _naive_bayes,
+    "decision_tree": _decision_tree,
+    "winnow": _winnow,
+    "majority": _majority,
+    "random": _random,
+}
 
 
 @job
 def classifier_trials(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validate naive Bayes, a decision tree, Winnow and two baselines on the same folds of reviews."""
-    documents = _review_words(spark, data_dir).drop("is_test")
-    documents = documents.withColumn("fold", draws.integer_below(folds, "trial fold", "review_id"))
-    fold, trains = F.col("fold"), [F.col("fold") != held_out for held_out in range(folds)]
-    weights = [seen.cast("double") for seen in trains]
-
-    def results(trainer: str, rows: DataFrame, prediction: Column) -> DataFrame:
-        return rows.select(F.lit(trainer).alias("trainer"), "fold", "label", prediction.alias("prediction"))
-
-    bayes, trees, winnow = together(
-        spark,
-        lambda: _bayes_committee(documents, weights),
-        lambda: grow_word_trees(_as_sets(documents), LABELS, weights, depth=4),
-        lambda: materialize(fit_winnow(_as_sets(documents), "review_id", trains)),
-    )
-    predictions = (
-        results("naive_bayes", bayes.log_scores(_occurrences(documents)), bayes.vote(fold))
-        .union(results("decision_tree", documents, F.array(*[tree.predict(LABELS) for tree in trees])[fold]))
-        .union(results("winnow", winnow_predictions(_as_sets(documents), winnow, fold), F.col("prediction")))
-        .union(
-            results("majority", documents, F.array(*[WordTree(tree.weights).predict(LABELS) for tree in trees])[fold])
-        )
-        .union(results("random", documents, draws.integer_below(len(LABELS), "random label", "review_id")))
-    )
-    trainer = Window.partitionBy("trainer")
-    return predictions.groupBy("trainer", "fold").agg(F.count("*").alias("test_rows"), accuracy()).select(
+    fold = draws.integer_below(folds, "trial fold", "review_id")
+    documents = polar_review_words(spark, data_dir).drop("is_test").withColumn("fold", fold)
+    trains = [F.col("fold") != held_out for held_out in range(folds)]
+
+    def trial(trainer: str) -> DataFrame:
+        predicted = TRAINERS[trainer](documents, trains)
+        return predicted.select(F.lit(trainer).alias("trainer"), "fold", "label", "prediction")
+
+    predictions = reduce(DataFrame.union, concurrently(spark, trial, TRAINERS))
+    results = predictions.groupBy("trainer", "fold").agg(F.count("*").alias("test_rows"), accuracy())
+    all_folds = Window.partitionBy("trainer")
+    return results.select(
         "trainer",
         "fold",
-        F.sum("test_rows").over(trainer).alias("total_rows"),
+        F.sum("test_rows").over(all_folds).alias("total_rows"),
         "test_rows",
         "accuracy",
-        F.avg("accuracy").over(trainer).alias("mean_accuracy"),
-        F.stddev_pop("accuracy").over(trainer).alias("sd_accuracy"),
+        F.avg("accuracy").over(all_folds).alias("mean_accuracy"),
+        F.stddev_pop("accuracy").over(all_folds).alias("sd_accuracy"),
     )
 
 
 @job
 def bagging_boosting_sentiment(spark: SparkSession, data_dir: str, bags: int = 10, stumps: int = 100) -> DataFrame:
     """Classify the test year's reviews by a vote of bootstrapped naive Bayes models, and by boosted stumps."""
-    documents = _review_words(spark, data_dir)
+    documents = polar_review_words(spark, data_dir)
     training, tested = documents.where(~F.col("is_test")), documents.where("is_test")
-    copies = [draws.poisson(F.lit(1.0), f"bag {bag}", "review_id") for bag in range(bags)]
-    committee, boosted = together(
-        spark, lambda: _bayes_committee(training, copies), lambda: boost_stumps(_as_sets(training), stumps)
-    )
 
-    def results(method: str, rows: DataFrame, score: Column) -> DataFrame:
-        return rows.select(F.lit(method).alias("method"), "review_id", "label", score.alias("score"))
+    def bagging() -> DataFrame:
+        copies = [draws.bootstrap_copies(f"bag {bag}", "review_id") for bag in range(bags)]
+        committee = _bayes_committee(training, copies)
+        score = vectors.total(F.transform(F.lit(list(range(bags))), lambda bag: committee.vote(bag))) / bags
+        return committee.log_scores(tested).select(F.lit("bagging"), "review_id", "label", score)
+
+    def boosting() -> DataFrame:
+        score = boost_stumps(as_word_sets(training), [1], stumps).support()[0]
+        return tested.select(F.lit("boosting"), "review_id", "label", score)
 
-    votes = sum(committee.vote(bag) for bag in range(bags)) / bags
-    scores = results("bagging", committee.log_scores(_occurrences(tested)), votes)
-    scores = scores.union(results("boosting", tested, boosted.support()))
+    bagged, boosted = together(spark, bagging, boosting)
+    scores = bagged.union(boosted).toDF("method", "review_id", "label", "score")
     return scores.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
+def _with_confidence(combined: DataFrame, members: list[Column]) -> DataFrame:
+    """The test rows with the ``confidence`` of a model that learns from the other rows when ``prediction`` is right."""
+    # How far each member backs the combined prediction, as a probability and as the logarithm of its doubt.
+    backing = [F.when(F.col("prediction") == 1, score).otherwise(1 - score) for score in members]
+    evidence = array_to_vector(F.array(*backing, *[F.log(1.001 - share) for share in backing]))
+    is_right = (F.col("prediction") == F.col("label")).cast("int")
+    checked = combined.withColumns({"features": evidence, "is_right": is_right})
+    referee = fit_logistic(checked.where(~F.col("is_test")), labelCol="is_right", predictionCol="trusted")
+    return referee.transform(checked.where("is_test")).withColumn("confidence", positive_probability())
+
+
 @job
 def ensemble_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine naive Bayes with a logistic model, and learn on withheld reviews when to trust the result."""
-    documents = _review_words(spark, data_dir)
+    documents = polar_review_words(spark, data_dir)
     fits = ~F.col("is_test") & (draws.uniform("withheld", "review_id") >= WITHHELD_SHARE)
 
     def bayes_scores() -> DataFrame:
         model = _bayes_committee(documents.where(fits), [F.lit(1.0)])
         odds = F.col("scores")[1] - F.col("scores")[0]
-        return model.log_scores(_occurrences(documents.where(~fits))).withColumn("bayes_score", logistic(odds))
+        return model.log_scores(documents.where(~fits)).withColumn("bayes_score", logistic(odds)).drop("scores")
 
     def logistic_scores() -> DataFrame:
-        counts = materialize(count_words(explode_words(documents, keep_empty=True)))
-        examples = Corpus.encoded(counts, Vocabulary.fit(counts.where(fits))).vectors
+        examples = Corpus.of(documents, is_training=fits).vectors
         scored = fit_logistic(examples.where(fits)).transform(examples.where(~fits))
         return scored.select("review_id", positive_probability().alias("logistic_score"))
 
     bayes, linear = together(spark, bayes_scores, logistic_scores)
     members = [F.col("bayes_score"), F.col("logistic_score")]
-    combined = bayes.drop("scores").join(linear, "review_id").withColumn("ensemble_score", logistic(sum(members) - 1))
+    # The softmax of the two labels' mean scores m and 1 - m.
+    combined = bayes.join(linear, "review_id").withColumn("ensemble_score", logistic(sum(members) - 1))
     combined = materialize(combined.withColumn("prediction", (F.col("ensemble_score") > 0.5).cast("int")))
-
-    # How far each member backs the combined prediction, as a probability and as the logarithm of its doubt.
-    backing = [F.when(F.col("prediction") == 1, score).otherwise(1 - score) for score in members]
-    evidence = array_to_vector(F.array(*backing, *[F.log(1.001 - share) for share in backing]))
-    judged = combined.withColumns(
-        {"features": evidence, "is_right": (F.col("prediction") == F.col("label")).cast("int")}
-    )
-    referee = fit_logistic(judged.where(~F.col("is_test")), labelCol="is_right", predictionCol="trusted")
-    return referee.transform(judged.where("is_test")).select(
-        *["review_id", "label", "bayes_score", "logistic_score", "ensemble_score", "prediction"],
-        positive_probability().alias("confidence"),
-    )
+    trusted = _with_confidence(combined, members)
+    return trusted.select("review_id", "label", *members, "ensemble_score", "prediction", "confidence")

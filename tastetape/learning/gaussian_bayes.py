@@ -4,49 +4,66 @@ Every feature counts for every document, also where it is zero. Rather than fill
 gets the score of an all-zero document, and a document's own features correct that.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
-from tastetape.plans.bounds import class_sizes
+from tastetape.functions.aggregates import vector_sum
+from tastetape.operators.lexicon import count_words, explode_words
+from tastetape.plans.bounds import class_sizes, constant
 from tastetape.plans.workspace import materialize
 
 # This share of the largest feature variance is added to every variance, so that none is zero.
 VARIANCE_SMOOTHING = 1e-9
 
 
+def _mean_and_variance(value: Column, documents: int) -> tuple[Column, Column]:
+    """Aggregates over ``documents`` documents, of which those without a row have the value 0."""
+    total = F.sum(value)
+    return total / documents, (F.sum(value * value) * documents - total * total) / float(documents**2)
+
+
+def _feature_moments(counts: DataFrame, sizes: Mapping) -> DataFrame:
+    """Per ``word``, the ``means`` and ``variances`` of its count in each class, and its ``overall_variance``."""
+    count = F.col("count").cast("double")
+    in_class = {label: F.when(F.col("label") == label, count).otherwise(0.0) for label in sizes}
+    means, variances = zip(*(_mean_and_variance(in_class[label], size) for label, size in sizes.items()))
+    _, overall_variance = _mean_and_variance(count, sum(sizes.values()))
+    return counts.groupBy("word").agg(
+        F.array(*means).alias("means"),
+        F.array(*variances).alias("variances"),
+        overall_variance.alias("overall_variance"),
+    )
+
+
 def gaussian_bayes_predictions(training: DataFrame, tested: DataFrame) -> DataFrame:
-    """``prediction`` for each document of the count table ``tested``, learned from ``label`` in ``training``.
+    """Replace the ``words`` of the ``tested`` documents by a ``prediction``, learned from ``label`` in ``training``.
 
     Ties go to the smallest label.
     """
-    keys = [name for name in training.columns if name not in ("word", "count")]
-    sizes = class_sizes(training.select(*keys).distinct(), "label")
+    keys = [name for name in tested.columns if name != "words"]
+    sizes = class_sizes(training, "label")
     if not sizes:
         return tested.select(*keys, F.col("label").alias("prediction")).limit(0)
-    documents, classes = sum(sizes.values()), range(len(sizes))
+    features = materialize(_feature_moments(count_words(explode_words(training)), sizes))
+    smoothing = VARIANCE_SMOOTHING * (features.agg(F.max("overall_variance")).first()[0] or 1.0)
+    variances = F.transform("variances", lambda variance: variance + smoothing)
 
-    def moments(value, size: int):
-        total = F.sum(value)
-        return total / size, (F.sum(value * value) * size - total * total) / size**2
+    at_zero = F.zip_with("means", variances, lambda mean, variance: -(F.log(variance) + mean * mean / variance) / 2)
+    all_zero = features.select(at_zero.alias("at_zero")).agg(vector_sum("at_zero", len(sizes))).first()[0]
+    bases = [math.log(size) + (score or 0.0) for size, score in zip(sizes.values(), all_zero)]
 
-    count = F.col("count").cast("double")
-    by_class = [moments(F.when(F.col("label") == label, count).otherwise(0.0), size) for label, size in sizes.items()]
-    features = training.where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.array(*[mean for mean, _ in by_class]).alias("means"),
-        F.array(*[variance for _, variance in by_class]).alias("variances"),
-        moments(count, documents)[1].alias("overall_variance"),
+    count = F.col("count")
+    correction = F.zip_with("means", variances, lambda mean, variance: count * (mean - count / 2) / variance)
+    corrected = (
+        count_words(explode_words(tested, keep_empty=True))
+        .join(features, "word", "left")
+        .withColumn("correction", correction)
+        .groupBy(*keys)
+        .agg(vector_sum("correction", len(sizes)).alias("correction"))
     )
-    features = materialize(features)
-    smoothing = VARIANCE_SMOOTHING * (features.agg(F.max("overall_variance")).first()[0] or 1.0)
-    means = [F.col("means")[number] for number in classes]
-    variances = [F.col("variances")[number] + smoothing for number in classes]
-
-    at_zero = [F.sum(-(F.log(variance) + mean * mean / variance) / 2) for mean, variance in zip(means, variances)]
-    bases = features.agg(*map(F.zeroifnull, at_zero)).first()
-    scores = [
-        F.log(F.lit(size / documents)) + base + F.zeroifnull(F.sum(count * (mean - count / 2) / variance))
-        for size, base, mean, variance in zip(sizes.values(), bases, means, variances)
-    ]
-    scored = tested.join(features, "word", "left").groupBy(*keys).agg(F.array(*scores).alias("scores"))
-    return scored.select(*keys, F.lit(list(sizes))[vectors.argmax("scores")].alias("prediction"))
+    scores = F.zip_with(constant(bases, "array<double>"), "correction", lambda base, own: base + F.zeroifnull(own))
+    return corrected.select(*keys, F.get(F.lit(list(sizes)), vectors.argmax(scores)).alias("prediction"))

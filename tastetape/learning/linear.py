@@ -6,17 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetape.plans.bounds import class_sizes
-from tastetape.plans.parallel import task_count
-
-
-def sized_for_fitting(examples: DataFrame, least: int = 20_000, most: int = 500_000) -> tuple[DataFrame, int]:
-    """Stored ``examples`` in as many partitions as pay off over many passes, and their number."""
-    size = examples.count()
-    if size == 0:
-        raise ValueError("there is nothing to learn from: the training set is empty")
-    tasks = task_count(examples.sparkSession, size, least, most)
-    enough = examples.rdd.getNumPartitions() >= tasks
-    return examples.coalesce(tasks) if enough else examples.repartition(tasks), size
+from tastetape.plans.parallel import sized_for_fitting
 
 
 def fit_logistic(

@@ -1,93 +1,112 @@
 """Multinomial naive Bayes whose model is a table, so the vocabulary can be of any size.
 
-Training takes a count table and *memberships*: one row per document, with the array ``shares`` of its weight
-in each class. Fractions give soft labels and larger numbers give instance weights. To train a committee of
-models in one pass, lay their shares end to end, with nulls where a member is not to see the document.
+Training documents carry the array ``shares`` of their weight in each class. Fractions give soft labels and larger
+numbers give instance weights. To train a committee of models in one pass, lay their shares end to end, with nulls
+where a member is not to see the document.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
-from tastetape.plans.bounds import small_frame
-from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, store
+from tastetape.plans.bounds import constant, small_frame
+from tastetape.plans.workspace import materialize, store_all
 
 
 def label_shares(label: str, labels: Sequence, weights: Sequence[Column] = ()) -> Column:
     """The ``shares`` of a document with a known label, under each committee member's weight for it."""
-    hits = [F.col(label).eqNullSafe(one).cast("double") for one in labels]
-    shares = [F.nullifzero(weight) * hit for weight in weights or [F.lit(1.0)] for hit in hits]
-    return F.array(*shares).cast("array<double>")
+    hits = F.array(*[F.col(label).eqNullSafe(one).cast("double") for one in labels])
+    if not weights:
+        return hits
+
+    def member_shares(weight: Column) -> Column:
+        return F.transform(hits, lambda hit: F.when(weight != 0, weight * hit))
+
+    return F.flatten(F.transform(F.array(*weights), member_shares))
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``word_counts`` holds the array ``counts`` per ``word``. It and the lists have one entry per share."""
+    """``word_counts`` holds the array ``counts`` per ``word``; its row without a word counts the documents.
+
+    That array and the lists have one entry per share.
+    """
 
     labels: Sequence
     word_counts: DataFrame
     documents: Sequence[float]
     totals: Sequence[float]
-    vocabulary_sizes: Sequence[int]
+    vocabulary_sizes: Sequence[float]
 
     @classmethod
-    def fit(
-        cls, counts: DataFrame, memberships: DataFrame, key: str, labels: Sequence, start: Self | None = None
-    ) -> Self:
-        """Count the documents in ``memberships``, on top of the model ``start`` if there is one."""
-        head = memberships.select("shares").first()
-        width = len(start.documents) if start else len(head["shares"]) if head else len(labels)
-        weighted = counts.join(memberships.select(key, "shares"), key).select("word", "count", "shares")
+    def fit(cls, documents: DataFrame, labels: Sequence, members: int = 1, start: Self | None = None) -> Self:
+        """Count the ``words`` of documents by their ``shares``, on top of the model ``start`` if there is one."""
+        width = len(labels) * members
+        entries = documents.select(F.explode(F.array_append("words", None)), "shares").toDF("word", "counts")
         if start:
-            weighted = weighted.union(start.word_counts.select("word", F.lit(1), "counts"))
-        summed = vector_sum("shares", width, F.col("count")).cast("array<double>").alias("counts")
-        word_counts, (documents,) = together(
-            counts.sparkSession,
-            lambda: materialize(weighted.where(F.col("word").isNotNull()).groupBy("word").agg(summed)),
-            memberships.agg(vector_sum("shares", width)).first,
+            entries = entries.unionByName(start.word_counts)
+        word_counts = materialize(entries.groupBy("word").agg(vector_sum("counts", width).alias("counts")))
+        return cls._of_counts(labels, word_counts, width)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        labels = [row["label"] for row in spark.read.parquet(f"{path}/classes").orderBy("place").collect()]
+        return cls._of_counts(labels, spark.read.parquet(f"{path}/word_counts"), len(labels))
+
+    @classmethod
+    def _of_counts(cls, labels: Sequence, word_counts: DataFrame, width: int) -> Self:
+        is_word = F.col("word").isNotNull()
+        parts = word_counts.select(
+            F.when(~is_word, F.col("counts")).alias("documents"),
+            F.when(is_word, F.col("counts")).alias("totals"),
+            F.transform("counts", lambda count: (is_word & count.isNotNull()).cast("int")).alias("vocabulary_sizes"),
         )
-        seen = F.array(*[F.count(F.col("counts")[place]) for place in range(width)])
-        totals, sizes = word_counts.agg(vector_sum("counts", width), seen).first()
-        earlier = start.documents if start else [0.0] * width
-        documents = [(new or 0.0) + old for new, old in zip(documents, earlier)]
-        return cls(labels, word_counts, documents, [total or 0.0 for total in totals], sizes)
+        sums = parts.agg(*[vector_sum(name, width) for name in parts.columns]).first()
+        return cls(labels, word_counts, *[[value or 0.0 for value in values] for values in sums])
+
+    def save(self, path: str) -> None:
+        """Write ``classes``, with their priors, and ``word_counts``, whose arrays follow the classes' ``place``."""
+        rows = zip(itertools.count(), map(str, self.labels), map(math.exp, self.log_priors))
+        classes = small_frame(self.word_counts.sparkSession, rows, "place int, label string, prior double")
+        store_all({"classes": classes, "word_counts": self.word_counts}, path)
 
     @property
     def log_priors(self) -> list[float]:
-        classes = len(self.labels)
-
-        def member_total(place: int) -> float:
-            first = place - place % classes
-            return sum(self.documents[first : first + classes])
-
-        return [math.log((size + 1) / (member_total(place) + classes)) for place, size in enumerate(self.documents)]
+        """The add-one smoothed log share of each class in its committee member's documents."""
+        members = itertools.batched(self.documents, len(self.labels))
+        return [math.log((size + 1) / (sum(sizes) + len(sizes))) for sizes in members for size in sizes]
 
     def log_probabilities(self) -> DataFrame:
         """The array ``logs`` of each word's add-one smoothed log probabilities."""
-        spaces = [total + size for total, size in zip(self.totals, self.vocabulary_sizes)]
-        logs = [F.log(F.try_divide(F.col("counts")[place] + 1, F.lit(space))) for place, space in enumerate(spaces)]
-        return self.word_counts.select("word", F.array(*logs).cast("array<double>").alias("logs"))
+        spaces = constant([total + size for total, size in zip(self.totals, self.vocabulary_sizes)], "array<double>")
+        logs = F.zip_with("counts", spaces, lambda count, space: F.log(F.try_divide(count + 1, space)))
+        return self.word_counts.where(F.col("word").isNotNull()).select("word", logs.alias("logs"))
 
-    def log_scores(self, counts: DataFrame) -> DataFrame:
-        """Per document, the array ``scores`` of its log probabilities jointly with each class.
+    def log_scores(self, documents: DataFrame) -> DataFrame:
+        """Replace the ``words`` of distinct documents by their ``scores``: the joint log probability with each class.
 
         Words that the model has not seen are ignored.
         """
-        keys = [name for name in counts.columns if name not in ("word", "count")]
-        scores = [
-            prior + F.zeroifnull(
-                F.sum(F.col("count") * F.col("logs")[place])
-            ) for place, prior in enumerate(self.log_priors)
-        ]
-        known = counts.join(self.log_probabilities(), "word", "left")
-        return known.groupBy(*keys).agg(F.array(*scores).cast("array<double>").alias("scores"))
+        keys = [name for name in documents.columns if name != "words"]
+        tokens = documents.select(*keys, F.explode_outer("words").alias("word"))
+        evidence = (
+            tokens.join(self.log_probabilities(), "word", "left")
+            .groupBy(*keys)
+            .agg(vector_sum("logs", len(self.documents)).alias("scores"))
+        )
+        priors = constant(self.log_priors, "array<double>")
+        return evidence.withColumn("scores", F.zip_with(priors, "scores", lambda prior, own: prior + F.zeroifnull(own)))
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Replace ``words`` by the ``predicted`` label and its ``probability``."""
+        return self.decide(self.log_scores(documents))
 
     def decide(self, scored: DataFrame) -> DataFrame:
         """Replace ``scores`` by the ``predicted`` label, the first among ties, and its ``probability``."""
@@ -101,42 +120,46 @@ class NaiveBayes:
         classes = len(self.labels)
         return F.get(F.lit(list(self.labels)), vectors.argmax(F.slice("scores", member * classes + 1, classes)))
 
-    def save(self, path: str) -> None:
-        """Write ``classes``, with their priors, and ``word_counts``, whose arrays follow the classes' ``place``."""
-        spark = self.word_counts.sparkSession
-        priors = map(math.exp, self.log_priors)
-        rows = zip(
-            range(len(self.labels)), map(str, self.labels), priors, self.documents, self.totals, self.vocabulary_sizes
-        )
-        classes = small_frame(
-            spark, rows, "place int, label string, prior double, documents double, total double, words bigint"
-        )
-        together(
-            spark, lambda: store(classes, f"{path}/classes"), lambda: store(self.word_counts, f"{path}/word_counts")
-        )
 
+class SemiSupervisedFit(NamedTuple):
+    """The final model, its ``log_scores`` of the unlabelled documents, and how many times it was refitted."""
 
-def fit_with_unlabelled(
-    counts: DataFrame, key: str, label: str, labels: Sequence, tolerance: float = 1e-4, unlabelled_weight: float = 1.0
-) -> tuple[NaiveBayes, DataFrame, int]:
-    """Expectation-maximisation over a stored count table in which some labels are null (Nigam et al., 2000).
+    model: NaiveBayes
+    scored: DataFrame
+    refits: int
+
+
+def _log_likelihood(model: NaiveBayes, labelled: NaiveBayes, scored: DataFrame, unlabelled_weight: float) -> float:
+    """The likelihood of all documents under ``model``. That of the labelled ones follows from their counts alone."""
+    known = labelled.word_counts.join(model.log_probabilities(), "word").select(vectors.dot("counts", "logs"))
+    unknown = scored.select(unlabelled_weight * vectors.log_sum_exp("scores"))
+    words_part = known.union(unknown).toDF("part").agg(F.zeroifnull(F.sum("part"))).first()[0]
+    return words_part + math.sumprod(labelled.documents, model.log_priors)
 
-    Returns the first model whose likelihood differs from its predecessor's by less than ``tolerance`` of its
-    own, that model's ``log_scores`` of the unlabelled documents, and how many times it was refitted.
+
+def fit_with_unlabelled(
+    documents: DataFrame,
+    key: str,
+    label: str,
+    labels: Sequence,
+    tolerance: float = 1e-4,
+    unlabelled_weight: float = 1.0,
+) -> SemiSupervisedFit:
+    """Expectation-maximisation over stored documents of which some have a null label (Nigam et al., 2000).
+
+    It stops at the first model whose likelihood differs from its predecessor's by less than ``tolerance`` of its own.
+    The labelled documents are counted only once.
     """
-    memberships = counts.select(key, label).distinct().withColumn("shares", label_shares(label, labels))
-    model = known = NaiveBayes.fit(counts, materialize(memberships), key, labels)
-    unlabelled = counts.where(F.col(label).isNull()).drop(label)
-    previous, refits = None, 0
-    while True:
+    # Unlabelled documents have shares of 0 here, which brings their words into the vocabulary from the start.
+    labelled = NaiveBayes.fit(documents.withColumn("shares", label_shares(label, labels)), labels)
+    unlabelled = documents.where(F.col(label).isNull()).select(key, "words")
+    shares = F.transform(vectors.softmax("scores"), lambda share: share * unlabelled_weight)
+
+    model, previous = labelled, math.inf
+    for refits in itertools.count():
         scored = materialize(model.log_scores(unlabelled))
-        labelled_part = known.word_counts.join(model.log_probabilities(), "word").select(vectors.dot("counts", "logs"))
-        parts = labelled_part.union(scored.select(unlabelled_weight * vectors.log_sum_exp("scores"))).toDF("part")
-        likelihood = parts.agg(F.zeroifnull(F.sum("part"))).first()[0] + math.sumprod(known.documents, model.log_priors)
-        if previous is not None and (
-            likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood)
-        ):
-            return model, scored, refits
-        shares = F.transform(vectors.softmax("scores"), lambda share: share * unlabelled_weight)
-        model = NaiveBayes.fit(unlabelled, scored.withColumn("shares", shares), key, labels, start=known)
-        previous, refits = likelihood, refits + 1
+        likelihood = _log_likelihood(model, labelled, scored, unlabelled_weight)
+        if likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood):
+            return SemiSupervisedFit(model, scored, refits)
+        model = NaiveBayes.fit(unlabelled.join(scored.withColumn("shares", shares), key), labels, start=labelled)
+        previous = likelihood

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws
+from tastetape.functions.vectors import sparse_vector
 from tastetape.learning.datasets import STAR_CLASSES
 from tastetape.learning.linear import fit_logistic
 from tastetape.operators.lexicon import Lexicon
@@ -17,7 +18,7 @@ from tastetape.sources.tables import distinct_reviews, read_table
 def softmax_within(rows: DataFrame, group: str, score: str) -> DataFrame:
     """Add ``probability``, proportional to ``exp(score)`` within each group, by aggregating rather than sorting."""
     peaks = materialize(rows.groupBy(group).agg(F.max(score).alias("_peak")))
-    weighed = rows.join(peaks, group).withColumn("_odds", F.exp(F.col(score) - F.col("_peak")))
+    weighed = materialize(rows.join(peaks, group).withColumn("_odds", F.exp(F.col(score) - F.col("_peak"))))
     totals = materialize(weighed.groupBy(group).agg(F.sum("_odds").alias("_total")))
     return weighed.join(totals, group).select(*rows.columns, (F.col("_odds") / F.col("_total")).alias("probability"))
 
@@ -25,45 +26,56 @@ def softmax_within(rows: DataFrame, group: str, score: str) -> DataFrame:
 def _favourite_groups(reviews: DataFrame) -> DataFrame:
     """The distinct reviews of the users who rated exactly one of several highest."""
     rated = reviews.where(F.col("user_id").isNotNull() & F.col("stars").isin(*STAR_CLASSES))
-    by_stars = distinct_reviews(rated).groupBy("user_id", "stars").count().groupBy("user_id")
-    users = by_stars.agg(F.sum("count").cast("int").alias("group_size"), F.max(F.struct("stars", "count")).alias("top"))
-    users = materialize(users.where((F.col("group_size") >= 2) & (F.col("top.count") == 1)))
-    return distinct_reviews(rated.join(users, "user_id")).select(
-        *["review_id", "user_id", "group_size"],
+    users = (
+        distinct_reviews(rated)
+        .groupBy("user_id", "stars")
+        .count()
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("group_size"), F.max(F.struct("stars", "count")).alias("top"))
+        .where((F.col("group_size") >= 2) & (F.col("top.count") == 1))
+    )
+    return distinct_reviews(rated.join(materialize(users), "user_id")).select(
+        "review_id",
+        "user_id",
+        F.col("group_size").cast("int"),
         (F.col("stars") == F.col("top.stars")).alias("is_favourite"),
         draws.choice({"train": 0.8, "test": 0.2}, "ranking split", "user_id").alias("split"),
         "text",
     )
 
 
-def _differences(counts: DataFrame) -> DataFrame:
+def _differences(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per rival, the favourite's word counts minus its own, or for a random half the reverse with label 0.
 
     A group's pairs together weigh 1, so a prolific user counts no more than any other.
     """
-    keys = ["review_id", "user_id", "group_size"]
-    rivals = counts.where(~F.col("is_favourite"))
-    favourites = counts.where("is_favourite").select("user_id", "word", "count")
-    ahead = rivals.select(*keys).distinct().join(favourites, "user_id")
-    signed = ahead.unionByName(rivals.select(*keys, "word", (-F.col("count")).alias("count")))
+    favourites = documents.where("is_favourite").select("user_id", F.col("words").alias("winning"))
     label = draws.integer_below(2, "pair direction", "review_id")
-    pairs = signed.groupBy("review_id", label.alias("label"), (1 / (F.col("group_size") - 1)).alias("weight"), "word")
-    return pairs.agg(F.sum(F.col("count") * (2 * label - 1)).alias("count"))
+    sign = 2.0 * label - 1
+    rivals = documents.where(~F.col("is_favourite")).join(favourites, "user_id")
+    pairs = rivals.select(
+        label.alias("label"),
+        (1 / (F.col("group_size") - 1)).alias("weight"),
+        F.concat("winning", "words").alias("words"),
+        F.concat(F.array_repeat(sign, F.size("winning")), F.array_repeat(-sign, F.size("words"))).alias("signs"),
+    )
+    located = vocabulary.feature_map.translate(pairs, "words", "places")
+    return located.select("label", "weight", sparse_vector(vocabulary.features, "places", "signs").alias("features"))
 
 
 @job
 def favourite_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell from the text which of a user's reviews carries their highest rating."""
     reviews = _favourite_groups(read_table(spark, data_dir, "reviews"))
-    counts = materialize(Lexicon.read(spark, data_dir).word_counts(reviews, "text", keep_empty=True))
-    training = counts.where(F.col("split") == "train")
+    documents = materialize(Lexicon.read(spark, data_dir).with_words(reviews, "text"))
+    training = documents.where(F.col("split") == "train")
     vocabulary = Vocabulary.fit(training)
-    pairs = materialize(vocabulary.vectorise(_differences(training)))
-    documents = vocabulary.vectorise(counts)
-    if pairs.isEmpty():
+    if vocabulary.size == 0:
         scored = documents.withColumn("score", F.lit(0.0))
     else:
-        model = fit_logistic(pairs, prior_variance=1.0, fitIntercept=False, weightCol="weight", family="binomial")
-        scored = model.transform(documents).withColumn("score", vector_to_array("rawPrediction")[1])
+        pairs = materialize(_differences(training, vocabulary))
+        model = fit_logistic(pairs, fitIntercept=False, weightCol="weight", family="binomial")
+        predicted = model.transform(vocabulary.vectorise(documents))
+        scored = predicted.withColumn("score", vector_to_array("rawPrediction")[1])
     scored = materialize(scored.select("review_id", "user_id", "group_size", "is_favourite", "split", "score"))
     return softmax_within(scored, "user_id", "score").drop("score")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 
@@ -76,9 +76,8 @@ def useful_votes_ridge(
     coefficients = moments.ridge(penalty)
     fitted = sum(F.col(name) * slope for name, slope in zip(FEATURES, coefficients)) + coefficients[-1]
     residuals = reviews.select("review_id", (F.col("useful") - fitted).alias("residual"))
-    squares = store(
-        residuals, output_folder(spark, output_dir, "residuals")
-    ).agg(F.sum(F.pow("residual", 2))).first()[0]
+    residuals = store(residuals, output_table(spark, output_dir, "residuals"))
+    squares = residuals.agg(F.sum(F.pow("residual", 2))).first()[0]
     freedom = moments.rows - len(TERMS)
     rows = [(*term, freedom, squares / freedom if freedom > 0 else None) for term in zip(TERMS, coefficients)]
     return small_frame(spark, rows, "term string, coefficient double, degrees_of_freedom bigint, mse double")

@@ -6,47 +6,62 @@ from pyspark.sql import functions as F
 
 from tastetape.evaluation.measures import accuracy
 from tastetape.functions import vectors
-from tastetape.learning.datasets import NEWS_CUTOFF, before, content_counts
+from tastetape.learning.boosting import boost_stumps
+from tastetape.learning.datasets import NEWS_CUTOFF, before, content_words
 from tastetape.learning.linear import fit_logistic
 from tastetape.learning.naive_bayes import NaiveBayes, fit_with_unlabelled, label_shares
-from tastetape.operators.lexicon import Lexicon
-from tastetape.operators.vocabulary import Corpus, Vocabulary
-from tastetape.plans.bounds import class_sizes, small_frame
+from tastetape.operators.lexicon import Lexicon, as_word_sets
+from tastetape.operators.vocabulary import Corpus
+from tastetape.plans.bounds import class_sizes, constant, small_frame
 from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.workspace import materialize, output_folder, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
 
+def _section_documents(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    """The stored ``words``, ``section`` and ``is_early`` of the articles that have the ``required`` columns."""
+    articles = read_table(spark, data_dir, "news_articles").dropna(subset=["article_id", *required])
+    articles = articles.withColumn("is_early", before("published_at", NEWS_CUTOFF))
+    return materialize(content_words(articles, Lexicon.read(spark, data_dir), "section", "is_early"))
+
+
 @job
-def naive_bayes_sections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train naive Bayes on the earlier labelled articles, save it, and predict the section of all others."""
-    articles = read_table(spark, data_dir, "news_articles").withColumn("is_early", before("published_at", NEWS_CUTOFF))
-    counts = materialize(
-        content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True)
-    )
-    trains = (F.col("is_early") & F.col("section").isNotNull() & F.col("word").isNotNull()).eqNullSafe(True)
-    training = materialize(counts.where(trains).select("article_id", "section").distinct())
+def naive_bayes_sections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, normal_length: int | None = None
+) -> DataFrame:
+    """Train naive Bayes on the earlier labelled articles, save it, and predict the section of all others.
+
+    With ``normal_length``, every training article counts as if it had that many words.
+    """
+    documents = _section_documents(spark, data_dir)
+    trains = (F.col("is_early") & F.col("section").isNotNull() & (F.size("words") > 0)).eqNullSafe(True)
+    training = documents.where(trains)
     sections = list(class_sizes(training, "section"))
     if not sections:
         return small_frame(spark, [], "article_id bigint, section string, predicted string, probability double")
-    model = NaiveBayes.fit(
-        counts, training.withColumn("shares", label_shares("section", sections)), "article_id", sections
-    )
+    weights = [normal_length / F.size("words")] if normal_length else []
+    model = NaiveBayes.fit(training.withColumn("shares", label_shares("section", sections, weights)), sections)
     model.save(output_folder(spark, output_dir, "section-bayes"))
-    return model.decide(model.log_scores(counts.where(~trains).drop("is_early")))
+    return model.predict(documents.where(~trains).drop("is_early"))
+
+
+@job
+def predict_sections(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give every article a section under a model that ``naive_bayes_sections`` saved."""
+    documents = content_words(read_table(spark, data_dir, "news_articles"), Lexicon.read(spark, data_dir), "section")
+    return NaiveBayes.load(spark, model_dir).predict(documents)
 
 
 @job
-def naive_bayes_semi_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_semi_supervised(spark: SparkSession, data_dir: str, unlabelled_weight: float = 1.0) -> DataFrame:
     """Give the articles without a section one, learning from their own text as well as from the labelled."""
-    articles = read_table(spark, data_dir, "news_articles")
-    counts = materialize(content_counts(articles, Lexicon.read(spark, data_dir), "section"))
-    sections = list(class_sizes(counts, "section"))
+    documents = _section_documents(spark, data_dir).where(F.size("words") > 0)
+    sections = list(class_sizes(documents, "section"))
     if not sections:
         return small_frame(spark, [], "article_id bigint, predicted string, probability double, rounds int")
-    model, scored, refits = fit_with_unlabelled(counts, "article_id", "section", sections)
-    return model.decide(scored).withColumn("rounds", F.lit(refits))
+    fit = fit_with_unlabelled(documents, "article_id", "section", sections, unlabelled_weight=unlabelled_weight)
+    return fit.model.decide(fit.scored).withColumn("rounds", F.lit(fit.refits))
 
 
 @job
@@ -61,39 +76,53 @@ def maxent_sections(
 
     Writes the ``model``, its ``vocabulary`` and ``sections``, and a test ``report``.
     """
-    folder = output_folder(spark, output_dir, "section-maxent")
-    articles = read_table(spark, data_dir, "news_articles").dropna(subset=["section", "published_at"])
-    articles = articles.withColumn("is_early", before("published_at", NEWS_CUTOFF))
-    counts = materialize(
-        content_counts(articles, Lexicon.read(spark, data_dir), "section", "is_early", keep_empty=True)
-    )
+    documents, is_early = _section_documents(spark, data_dir, "section", "published_at"), F.col("is_early")
     corpus, sections = together(
         spark,
-        lambda: Corpus.encoded(counts, Vocabulary.fit(counts.where("is_early"))),
-        lambda: list(class_sizes(counts.where("is_early"), "section")),
-    )
-    names = F.lit(sections).cast("array<string>")
-    examples = corpus.vectors.withColumn(
-        "label", F.nullifzero(F.array_position(names, F.col("section"))).cast("int") - 1
+        lambda: Corpus.of(documents, is_training=is_early),
+        lambda: list(class_sizes(documents.where(is_early), "section")),
     )
-    model = fit_logistic(examples.where("is_early"), prior_variance, l1_share, family="multinomial")
+    names = constant(sections, "array<string>")
+    label = F.nullifzero(F.array_position(names, F.col("section"))).cast("int") - 1
+    examples = corpus.vectors.withColumn("label", label)
+    model = fit_logistic(examples.where(is_early), prior_variance, l1_share, family="multinomial")
 
-    chances = F.col("probabilities")
-    own = F.get(chances, "label")
-    tested = model.transform(examples.where(~F.col("is_early"))).withColumn(
-        "probabilities", vector_to_array("probability")
-    )
-    tested = tested.withColumns(
-        {
-            "predicted": F.get(names, vectors.argmax(chances)),
-            "true_rank": F.when(own.isNotNull(), F.size(F.filter(chances, lambda chance: chance > own))),
-        }
+    scored = model.transform(examples.where(~is_early)).withColumn("probabilities", vector_to_array("probability"))
+    own = F.get("probabilities", "label")
+    tested = scored.select(
+        "article_id",
+        "section",
+        F.get(names, vectors.argmax("probabilities")).alias("predicted"),
+        "probabilities",
+        F.when(own.isNotNull(), F.size(F.filter("probabilities", lambda chance: chance > own))).alias("true_rank"),
     )
+
+    folder = output_folder(spark, output_dir, "section-maxent")
+    tables = {
+        "vocabulary": corpus.vocabulary.table,
+        "sections": small_frame(spark, enumerate(sections), "label int, section string"),
+        "report": tested.agg(accuracy("section", "predicted"), F.avg("true_rank").alias("mean_true_rank")),
+    }
     together(
         spark,
         lambda: model.write().session(spark).overwrite().save(f"{folder}/model"),
-        lambda: corpus.vocabulary.save(f"{folder}/vocabulary"),
-        lambda: store(small_frame(spark, enumerate(sections), "label int, section string"), f"{folder}/sections"),
-        lambda: store(tested.agg(accuracy(), F.avg("true_rank").alias("mean_true_rank")), f"{folder}/report"),
+        lambda: store_all(tables, folder),
     )
-    return tested.select("article_id", "section", "predicted", "probabilities", "true_rank")
+    return tested
+
+
+@job
+def boosted_sections(spark: SparkSession, data_dir: str, stumps: int = 100) -> DataFrame:
+    """Boost one-word stumps over all sections of the earlier articles, and predict each later article's section.
+
+    ``support`` is the weighted vote for the predicted section against the rest, from 0 to 1.
+    """
+    documents = as_word_sets(_section_documents(spark, data_dir, "section", "published_at"))
+    training = documents.where("is_early")
+    sections = list(class_sizes(training, "section"))
+    if not sections:
+        return small_frame(spark, [], "article_id bigint, section string, predicted string, support double")
+    model = boost_stumps(training.withColumnRenamed("section", "label"), sections, stumps)
+    scored = documents.where(~F.col("is_early")).withColumn("supports", model.support())
+    predicted = F.get(constant(sections, "array<string>"), vectors.argmax("supports")).alias("predicted")
+    return scored.select("article_id", "section", predicted, F.array_max("supports").alias("support"))

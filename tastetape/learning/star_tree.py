@@ -1,7 +1,7 @@
 """A readable decision tree from a review's votes and length to its stars."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastetape.learning.datasets import VOTE_FEATURES, vote_features
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.workspace import materialize, output_folder
+from tastetape.plans.workspace import materialize, output_table
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -30,14 +30,11 @@ class Leaf(NamedTuple):
     def expected_errors(self) -> float:
         """The upper end of the Wilson interval for its errors, which is harsh on small leaves."""
         z, wrong = NormalDist().inv_cdf(1 - PRUNING_CONFIDENCE), self.size - self.correct
-        return (wrong + z * z / 2 + z * math.sqrt(wrong * self.correct / self.size + z * z / 4)) / (
-            1 + z * z / self.size
-        )
+        reach = z * math.sqrt(wrong * self.correct / self.size + z * z / 4)
+        return (wrong + z * z / 2 + reach) / (1 + z * z / self.size)
 
 
-def pruned_leaves(
-    nodes: dict[int, Row], features: Sequence[str], node: int = 0, conditions: tuple = ()
-) -> Iterator[Leaf]:
+def pruned_leaves(nodes: dict[int, Row], features: Sequence[str], node: int = 0, conditions: tuple = ()) -> list[Leaf]:
     """The leaves of a saved Spark ML tree, once every split that is not expected to save errors is undone."""
     row = nodes[node]
     counts = [int(count) for count in row["impurityStats"]]
@@ -48,9 +45,8 @@ def pruned_leaves(
         for child, sign in ((row["leftChild"], "<="), (row["rightChild"], ">")):
             below += pruned_leaves(nodes, features, child, (*conditions, f"{name} {sign} {threshold}"))
     disagree = len({leaf.predicted for leaf in below}) > 1
-    yield from below if disagree and sum(
-        leaf.expected_errors() for leaf in below
-    ) < whole.expected_errors() else [whole]
+    saves_errors = sum(leaf.expected_errors() for leaf in below) < whole.expected_errors()
+    return below if disagree and saves_errors else [whole]
 
 
 @job
@@ -63,7 +59,7 @@ def review_stars_tree(spark: SparkSession, data_dir: str, output_dir: str | None
     grower = DecisionTreeClassifier(
         labelCol="stars", impurity="entropy", maxDepth=depth, maxBins=64, minInstancesPerNode=2, seed=123
     )
-    path = output_folder(spark, output_dir, "star-tree")
+    path = output_table(spark, output_dir, "tree")
     grower.fit(examples).write().overwrite().save(path)
     # The depth bounds the number of nodes.
     nodes = {row["id"]: row for row in spark.read.parquet(f"{path}/data").collect()}

@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastetape.functions import draws
+from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
-from tastetape.operators.batches import as_matrix, list_lengths, rows_as_lists
+from tastetape.functions.batches import as_matrix, list_lengths, rows_as_lists
 from tastetape.plans.parallel import task_count
 
 PROMOTION = 1.2
@@ -51,10 +51,10 @@ def fit_winnow(documents: DataFrame, key: str, trains: Sequence[Column]) -> Data
         F.array(*[F.when(seen, 2 * F.col("label") - 1).otherwise(0) for seen in trains]).alias("targets"),
         _features().alias("features"),
     )
-    learned = turns.repartition(shards, "shard").groupBy("shard").applyInArrow(
-        _learn_shard, "word string, exponents array<double>"
-    )
-    return learned.groupBy("word").agg(vector_sum("exponents", len(trains), F.lit(1 / shards)).alias("exponents"))
+    by_shard = turns.repartitionById(shards, F.col("shard")).groupBy("shard")
+    learned = by_shard.applyInArrow(_learn_shard, "word string, exponents array<double>")
+    mixed = vectors.divide(vector_sum("exponents", len(trains)), F.lit(shards))
+    return learned.groupBy("word").agg(mixed.alias("exponents"))
 
 
 def winnow_predictions(documents: DataFrame, exponents: DataFrame, model: Column) -> DataFrame:

@@ -4,13 +4,14 @@ Spark ML's trees spell out every feature for every row, which a large vocabulary
 level per pass from counts of the words that documents do have, and any number of trees share the passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tastetape.functions.aggregates import class_counts
 from tastetape.functions.information import split_gain
 from tastetape.plans.bounds import constant
 
@@ -26,48 +27,49 @@ class WordTree:
     present: Self | None = None
     absent: Self | None = None
 
-    def route(self, at_leaf) -> Column:
+    def route(self, at_leaf: Callable[[Self], object]) -> Column:
         """The value of ``at_leaf(node)`` for the leaf that a row's ``words`` lead to."""
         if self.word is None:
             return F.lit(at_leaf(self))
-        return F.when(F.array_contains("words", self.word), self.present.route(at_leaf)).otherwise(
-            self.absent.route(at_leaf)
-        )
+        has_word = F.array_contains("words", self.word)
+        return F.when(has_word, self.present.route(at_leaf)).otherwise(self.absent.route(at_leaf))
 
     def predict(self, labels: Sequence) -> Column:
+        """The heaviest label of a row's leaf."""
         return self.route(lambda leaf: labels[leaf.weights.index(max(leaf.weights))])
 
+    def split(self, word: str, inside: list[float]) -> list[Self]:
+        """Make this leaf ask for ``word``, whose documents have the class weights ``inside``; return the branches."""
+        self.word = word
+        self.present = WordTree(inside)
+        self.absent = WordTree([total - part for total, part in zip(self.weights, inside)])
+        return [self.present, self.absent]
 
-def grow_word_trees(documents: DataFrame, labels: Sequence, weights: Sequence[Column], depth: int) -> list[WordTree]:
-    """One tree per entry of ``weights``, from stored documents with a ``label`` and distinct ``words``."""
 
-    def class_weights(weight: Column) -> Column:
-        return F.array(
-            *[F.zeroifnull(F.sum(F.when(F.col("label") == label, weight.cast("double")))) for label in labels]
-        )
+def _best_questions(placed: DataFrame, labels: Sequence, nodes: list[WordTree]) -> list[Row]:
+    """For each numbered ``node`` that is worth splitting, the best ``word`` and the class weights ``inside``."""
+    overall = constant([node.weights for node in nodes], "array<array<double>>")[F.col("node")]
+    questions = (
+        placed.withColumn("word", F.explode("words"))
+        .groupBy("node", "word")
+        .agg(class_counts("label", labels, F.col("weight")).alias("inside"))
+        .withColumn("gain", split_gain("inside", overall))
+    )
+    best = F.min_by(F.struct("word", "inside", "gain"), F.struct(-F.col("gain"), "word")).alias("best")
+    chosen = questions.groupBy("node").agg(best).select("node", "best.*")
+    return chosen.where(F.col("gain") >= MIN_GAIN).collect()
+
 
-    trees = [WordTree(totals) for totals in documents.agg(*map(class_weights, weights)).first()]
-    frontier = list(trees)
+def grow_word_trees(documents: DataFrame, labels: Sequence, weights: Sequence[Column], depth: int) -> list[WordTree]:
+    """One tree per entry of ``weights``, from stored documents with a ``label`` and distinct ``words``."""
+    totals = documents.agg(*[class_counts("label", labels, weight) for weight in weights]).first()
+    trees = frontier = [WordTree(class_weights) for class_weights in totals]
     for _ in range(depth):
         numbers = {node: number for number, node in enumerate(frontier)}
-        visits = [
-            F.struct(tree.route(lambda leaf: numbers.get(leaf, -1)).alias("node"), weight.alias("weight"))
-            for tree, weight in zip(trees, weights)
-        ]
-        placed = documents.select("label", "words", F.inline(F.array(*visits))).where("node >= 0 AND weight > 0")
-        by_word = placed.withColumn("word", F.explode("words")).groupBy("node", "word")
-        overall = constant([node.weights for node in frontier], "array<array<double>>")[F.col("node")]
-        places = range(len(labels))
-        gain = split_gain([F.col("inside")[place] for place in places], [overall[place] for place in places])
-        questions = by_word.agg(class_weights(F.col("weight")).alias("inside")).withColumn("gain", gain)
-        best = F.min_by(F.struct("word", "inside"), F.struct(-F.col("gain"), "word"))
-
-        parents, frontier = frontier, []
-        for number, (word, inside) in questions.where(F.col("gain") >= MIN_GAIN).groupBy("node").agg(best).collect():
-            node = parents[number]
-            node.word, node.present = word, WordTree(inside)
-            node.absent = WordTree([total - part for total, part in zip(node.weights, inside)])
-            frontier += [node.present, node.absent]
+        visits = F.arrays_zip(F.array(*[tree.route(numbers.get) for tree in trees]), F.array(*weights))
+        placed = documents.select("label", "words", F.inline(visits).alias("node", "weight"))
+        questions = _best_questions(placed.where(F.col("node").isNotNull() & (F.col("weight") > 0)), labels, frontier)
+        frontier = [branch for row in questions for branch in frontier[row["node"]].split(row["word"], row["inside"])]
         if not frontier:
             break
     return trees

@@ -1,15 +1,19 @@
 """Word vectors learned from running text, and document vectors made from them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.functions import draws, vectors
+from tastetape.functions.aggregates import vector_sum
 from tastetape.operators.lexicon import explode_words
+from tastetape.operators.vocabulary import smoothed_idf, word_statistics
+from tastetape.plans.bounds import constant
 from tastetape.plans.parallel import task_count
 from tastetape.plans.workspace import materialize
 
@@ -22,62 +26,91 @@ class WordVectors:
     """A table of ``word``, ``vector`` and the ``weight`` that one occurrence has in a document's mean."""
 
     table: DataFrame
-
-    @classmethod
-    def fit(
-        cls,
-        sentences: DataFrame,
-        dimensions: int,
-        min_count: int,
-        window: int = 5,
-        passes: int = 1,
-        seed: int = 123,
-        max_cells: int = MAX_VECTOR_CELLS,
-    ) -> Self:
-        """Skip-gram vectors for the words that the arrays ``words`` hold at least ``min_count`` times.
-
-        If that many vectors would not fit into a task, words share vectors by hash; none is left out.
-        """
-        frequent = explode_words(sentences.select("words")).groupBy("word").count()
-        frequent = materialize(frequent.where(F.col("count") >= min_count))
-        distinct, occurrences = frequent.agg(F.count("*"), F.sum("count")).first()
-        slots = max_cells // dimensions
-
-        def slot(word: Column) -> Column:
-            return word if distinct <= slots else F.pmod(F.xxhash64(word), F.lit(slots)).cast("string")
-
-        if distinct == 0:
-            table = frequent.select("word", F.array().cast("array<double>").alias("vector"))
-        else:
-            tasks = task_count(sentences.sparkSession, occurrences, least=125_000, most=50_000_000)
-            learned = Word2Vec(
-                vectorSize=dimensions,
-                minCount=min_count,
-                windowSize=window,
-                maxIter=passes,
-                numPartitions=tasks,
-                seed=seed,
-                inputCol="slots",
-            ).fit(sentences.select(F.transform("words", slot).alias("slots")))
-            joined = frequent.join(learned.getVectors().toDF("slot", "vector"), slot(F.col("word")) == F.col("slot"))
-            table = joined.select("word", vector_to_array("vector").alias("vector"))
-        return cls(table.withColumn("weight", F.lit(1.0)))
+    dimensions: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(spark.read.parquet(path))
+        table = spark.read.parquet(path)
+        first = table.first()
+        return cls(table, len(first["vector"]) if first else 1)
 
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(path)
 
-    def weighted(self, weights: DataFrame) -> Self:
-        """The same vectors under the ``weight`` that ``weights`` gives each ``word``."""
-        return replace(self, table=self.table.drop("weight").join(weights.select("word", "weight"), "word"))
-
-    def embed(self, counts: DataFrame) -> DataFrame:
-        """``word_count`` and the mean ``vector`` for each document of a count table with a known word."""
-        keys = [name for name in counts.columns if name not in ("word", "count")]
-        known = counts.join(self.table.withColumn("vector", array_to_vector("vector")), "word")
-        mean = Summarizer.mean(F.col("vector"), F.col("count") * F.col("weight"))
-        means = known.groupBy(*keys).agg(F.sum("count").alias("word_count"), mean.alias("vector"))
-        return means.withColumn("vector", vector_to_array("vector"))
+    def embed(self, documents: DataFrame) -> DataFrame:
+        """Replace ``words`` by the ``word_count`` and the mean ``vector`` of the known ones.
+
+        Rows that agree in all other columns form one document; documents without a known word drop out.
+        """
+        keys = [name for name in documents.columns if name != "words"]
+        tokens = explode_words(documents).join(self.table, "word")
+        sums = tokens.groupBy(*keys).agg(
+            F.count("*").alias("word_count"),
+            F.sum("weight").alias("total_weight"),
+            vector_sum("vector", self.dimensions, "weight").alias("vector"),
+        )
+        return sums.withColumn("vector", vectors.divide("vector", F.col("total_weight"))).drop("total_weight")
+
+
+def skip_gram_vectors(
+    sentences: DataFrame,
+    dimensions: int,
+    min_count: int,
+    window: int = 5,
+    seed: int = 123,
+    max_cells: int = MAX_VECTOR_CELLS,
+) -> WordVectors:
+    """Vectors that predict a word's neighbours, for the ``words`` that occur at least ``min_count`` times.
+
+    If that many vectors would not fit into a task, words share vectors by hash; none is left out.
+    """
+    counts = explode_words(sentences.select("words")).groupBy("word").count()
+    frequent = materialize(counts.where(F.col("count") >= min_count)).withColumn("weight", F.lit(1.0))
+    distinct, occurrences = frequent.agg(F.count("*"), F.sum("count")).first()
+    if distinct == 0:
+        return WordVectors(frequent.select("word", F.array().cast("array<double>").alias("vector"), "weight"), 1)
+    slots = max_cells // dimensions
+
+    def slot(word: Column) -> Column:
+        return word if distinct <= slots else F.pmod(F.xxhash64(word), F.lit(slots)).cast("string")
+
+    tasks = task_count(sentences.sparkSession, occurrences, least=125_000, most=50_000_000)
+    learner = Word2Vec(vectorSize=dimensions, minCount=min_count, windowSize=window, numPartitions=tasks, seed=seed)
+    learned = learner.setInputCol("slots").fit(sentences.select(F.transform("words", slot).alias("slots")))
+    joined = frequent.join(learned.getVectors().toDF("slot", "vector"), slot(F.col("word")) == F.col("slot"))
+    return WordVectors(joined.select("word", vector_to_array("vector").alias("vector"), "weight"), dimensions)
+
+
+def _orthonormal(table: DataFrame, dimensions: int) -> WordVectors:
+    """Stored word vectors on new axes that are at right angles and of length 1. Axes without any spread become zero."""
+    products = F.flatten(F.transform("vector", lambda one: F.transform("vector", lambda other: one * other)))
+    cells = table.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
+    gram = np.zeros((dimensions, dimensions))
+    for place, total in cells:
+        gram.flat[place] = total
+    spreads, axes = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(spreads > 1e-12 * spreads.max(), spreads, np.inf))
+    basis = constant((axes / lengths).T.tolist(), "array<array<double>>")
+    turned = F.transform(basis, lambda axis: vectors.dot(axis, "vector"))
+    return WordVectors(table.withColumn("vector", turned), dimensions)
+
+
+def latent_vectors(
+    documents: DataFrame, key: str, dimensions: int, min_count: int, passes: int = 4, seed: int = 123
+) -> WordVectors:
+    """Latent semantic vectors (Deerwester et al., 1990) for the ``words`` that occur at least ``min_count`` times.
+
+    They span the directions in which the stored documents' TF-IDF weights differ most, and are found by subspace
+    iteration: each document takes the mean of its words' vectors, and each word then the sum of its documents'.
+    Words and documents both stay tables, so neither is limited in number.
+    """
+    frequent = word_statistics(documents).where(F.col("term_count") >= min_count)
+    start = F.transform(F.lit(list(range(dimensions))), lambda axis: draws.uniform(f"{seed} start", "word", axis) - 0.5)
+    rarity = 1 + smoothed_idf(documents.count())
+    model = WordVectors(materialize(frequent.select("word", start.alias("vector"), rarity.alias("weight"))), dimensions)
+    weights = model.table.drop("vector")
+    for _ in range(passes):
+        tokens = explode_words(documents.join(model.embed(documents.select(key, "words")), key)).join(weights, "word")
+        sums = tokens.groupBy("word", "weight").agg(vector_sum("vector", dimensions, "weight").alias("vector"))
+        model = _orthonormal(materialize(sums), dimensions)
+    return model

@@ -12,14 +12,14 @@ from tastetape.evaluation.measures import accuracy, class_report
 from tastetape.functions.aggregates import collect_in_order
 from tastetape.functions.text import ASCII_LETTERS, word_ngrams
 from tastetape.learning.gaussian_bayes import gaussian_bayes_predictions
-from tastetape.learning.linear import balanced_weight, fit_logistic, positive_probability, sized_for_fitting
+from tastetape.learning.linear import balanced_weight, fit_logistic, positive_probability
 from tastetape.markets.prices import index_moves
 from tastetape.news.meaning import calendar_day_vectors
 from tastetape.operators.calendar import time_split
-from tastetape.operators.lexicon import Lexicon, count_words, explode_words
+from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
-from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.parallel import concurrently
+from tastetape.operators.vocabulary import Corpus
+from tastetape.plans.parallel import concurrently, sized_for_fitting
 from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
@@ -32,13 +32,18 @@ GRAM_SIZES = (1, 2, 3)
 SVM_COST = 0.1
 
 
-def headline_days(articles: DataFrame, index_prices: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One document per trading day, made of its first headlines and labelled by the index's next move."""
+def first_headlines(articles: DataFrame, per_day: int) -> DataFrame:
+    """The earliest headlines of the market sections on each ``trade_date``, by ``place``."""
     relevant = F.col("section").isin(*MARKET_SECTIONS) & F.col("headline").isNotNull()
     dated = distinct_articles(articles.where(relevant & F.col("published_at").isNotNull())).select(
         F.col("published_at").cast("date").alias("trade_date"), "published_at", "article_id", "headline"
     )
-    first = top_k_per_group(dated, ["trade_date"], ["published_at", "article_id"], HEADLINES_PER_DAY, "place")
+    return top_k_per_group(dated, ["trade_date"], ["published_at", "article_id"], per_day, "place")
+
+
+def headline_days(articles: DataFrame, index_prices: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One document per trading day, made of its first headlines and labelled by the index's next move."""
+    first = first_headlines(articles, HEADLINES_PER_DAY)
     days = first.groupBy("trade_date").agg(collect_in_order("headline", "place").alias("headlines"))
     days = lexicon.with_words(days.withColumn("text", F.array_join("headlines", " ")), "text", ASCII_LETTERS)
     day, gap = F.col("trade_date"), F.lit(GAP_DAY).cast("date")
@@ -59,6 +64,15 @@ def daily_headline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_days(articles, index_prices, Lexicon.read(spark, data_dir))
 
 
+@job
+def daily_headline_columns(spark: SparkSession, data_dir: str, columns: int = HEADLINES_PER_DAY) -> DataFrame:
+    """Lay each day's first market headlines out side by side, as ``headline_1`` and so on, for a spreadsheet."""
+    first = first_headlines(read_table(spark, data_dir, "news_articles"), columns)
+    places = list(range(1, columns + 1))
+    wide = first.groupBy("trade_date").pivot("place", places).agg(F.max("headline"))
+    return wide.toDF("news_date", *[f"headline_{place}" for place in places])
+
+
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
@@ -67,15 +81,17 @@ def _testing(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
-def _vectorised(counts: DataFrame) -> DataFrame:
-    return materialize(Vocabulary.fit(_training(counts)).vectorise(counts))
+def _vectorised(days: DataFrame) -> DataFrame:
+    """The days as counts of the training days' n-grams, with ``rises`` as the 0 or 1 that Spark ML wants."""
+    corpus = Corpus.of(days, is_training=F.col("split") == "train")
+    return corpus.vectors.withColumn("rises", (F.col("label") == 1).cast("int"))
 
 
-def svm_direction(counts: DataFrame) -> DataFrame:
+def svm_direction(documents: DataFrame) -> DataFrame:
     """Margins of a linear support vector machine in which rises and falls weigh the same."""
-    days = _vectorised(counts)
+    days = _vectorised(documents)
     days = days.withColumn("class_weight", F.when(F.col("split") == "train", balanced_weight(_training(days))))
-    examples, size = sized_for_fitting(_training(days).withColumn("rises", (F.col("label") == 1).cast("int")))
+    examples, size = sized_for_fitting(_training(days))
     machine = LinearSVC(
         labelCol="rises", weightCol="class_weight", regParam=1 / (SVM_COST * size), standardization=False, tol=1e-4
     )
@@ -84,10 +100,10 @@ def svm_direction(counts: DataFrame) -> DataFrame:
     return scored.select("trade_date", "split", "label", "class_weight", "margin", prediction)
 
 
-def forest_direction(counts: DataFrame, trees: int) -> DataFrame:
+def forest_direction(documents: DataFrame, trees: int) -> DataFrame:
     """The chance of a rise under a random forest of shallow entropy trees."""
-    days = _vectorised(counts)
-    examples, _ = sized_for_fitting(_training(days).withColumn("rises", (F.col("label") == 1).cast("int")))
+    days = _vectorised(documents)
+    examples, _ = sized_for_fitting(_training(days))
     forest = RandomForestClassifier(labelCol="rises", numTrees=trees, maxDepth=3, impurity="entropy", seed=123)
     scored = forest.fit(examples).transform(days).withColumn("probability_up", positive_probability())
     prediction = F.when(F.col("probability_up") > 0.5, 1).otherwise(-1).alias("prediction")
@@ -97,14 +113,14 @@ def forest_direction(counts: DataFrame, trees: int) -> DataFrame:
 def _compare_gram_sizes(
     spark: SparkSession, data_dir: str, output_dir: str | None, predict: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
-    """Run ``predict`` on the n-gram counts of each size, and write the ``predictions`` and a test ``report``."""
+    """Run ``predict`` on the days' n-grams of each size, and write the ``predictions`` and a test ``report``."""
     days = daily_headline_dataset(spark, data_dir).where(F.col("split") != "gap")
     tokens = F.array_remove(F.split("document", " "), "").alias("words")
     days = materialize(days.select("trade_date", "split", "label", tokens))
 
     def predictions_for(size: int) -> DataFrame:
-        grams = explode_words(days.withColumn("words", word_ngrams("words", size)), keep_empty=True)
-        return predict(count_words(grams), size).select(F.lit(size).alias("gram_size"), "*")
+        grams = days.withColumn("words", word_ngrams("words", size))
+        return predict(grams, size).select(F.lit(size).alias("gram_size"), "*")
 
     folder = output_folder(spark, output_dir, "market-direction")
     predictions = reduce(DataFrame.union, concurrently(spark, predictions_for, GRAM_SIZES))
@@ -117,15 +133,15 @@ def _compare_gram_sizes(
 @job
 def market_direction_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the index's next move from headline n-grams with linear support vector machines."""
-    return _compare_gram_sizes(spark, data_dir, output_dir, lambda counts, _: svm_direction(counts))
+    return _compare_gram_sizes(spark, data_dir, output_dir, lambda days, _: svm_direction(days))
 
 
 @job
 def market_direction_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the index's next move from headline n-grams with small random forests."""
 
-    def predict(counts: DataFrame, gram_size: int) -> DataFrame:
-        return forest_direction(counts, trees=20 if gram_size == 1 else 5)
+    def predict(days: DataFrame, gram_size: int) -> DataFrame:
+        return forest_direction(days, trees=20 if gram_size == 1 else 5)
 
     return _compare_gram_sizes(spark, data_dir, output_dir, predict)
 
@@ -134,8 +150,8 @@ def market_direction_forest(spark: SparkSession, data_dir: str, output_dir: str
 def market_direction_gaussian_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the index's next move from headline n-grams with Gaussian naive Bayes."""
 
-    def predict(counts: DataFrame, _: int) -> DataFrame:
-        return gaussian_bayes_predictions(_training(counts).drop("split"), _testing(counts).drop("split"))
+    def predict(days: DataFrame, _: int) -> DataFrame:
+        return gaussian_bayes_predictions(_training(days), _testing(days).drop("split"))
 
     return _compare_gram_sizes(spark, data_dir, output_dir, predict)
 
@@ -155,9 +171,8 @@ def market_direction_from_vectors(
         recent = F.collect_list("vector").over(Window.orderBy("trade_date").rowsBetween(1 - length, 0))
         runs = days.withColumn("recent", recent).where(F.size("recent") == length)
         features = array_to_vector(F.flatten("recent")).alias("features")
-        examples = materialize(
-            runs.select("trade_date", time_split([], "trade_date").alias("split"), "label", features)
-        )
+        split = time_split([], "trade_date").alias("split")
+        examples = materialize(runs.select("trade_date", split, "label", features))
         path = f"{folder}/model-{length}"
         fit_logistic(_training(examples)).write().session(spark).overwrite().save(path)
         scored = LogisticRegressionModel.read().session(spark).load(path).transform(examples)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastetape.evaluation.measures import regression_errors
 from tastetape.markets.prices import index_series, read_scaled_series, scale_series
 from tastetape.news.sentiment import headline_sentiment_daily
-from tastetape.operators.calendar import time_split
+from tastetape.operators.calendar import min_max_unscaled, time_split
 from tastetape.plans.bounds import small_frame
 from tastetape.plans.parallel import together
 from tastetape.plans.workspace import materialize, output_folder, store
@@ -56,7 +56,7 @@ def roll_forecast(spark: SparkSession, model_dir: str, days_ahead: int = 5) -> D
     for step in range(1, days_ahead + 1):
         scaled = float(weights.dot(prices + sentiments) + intercept)
         prices, sentiments = [*prices[1:], scaled], [*sentiments[1:], 0.0]
-        rows.append((state["trade_date"], step, None, state["low"] + scaled * (state["high"] - state["low"])))
+        rows.append((state["trade_date"], step, None, min_max_unscaled(scaled, state["low"], state["high"])))
     return small_frame(spark, rows, _FORECAST)
 
 
@@ -89,7 +89,7 @@ def index_forecast(
         "trade_date",
         F.lit(0).alias("days_ahead"),
         F.col("price").alias("actual"),
-        (bounds["low"] + F.col("prediction") * (bounds["high"] - bounds["low"])).alias("predicted"),
+        min_max_unscaled(F.col("prediction"), bounds["low"], bounds["high"]).alias("predicted"),
     )
     together(
         spark,

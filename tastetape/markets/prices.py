@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastetape.operators.calendar import min_max_scaled
-from tastetape.plans.parallel import together
+from tastetape.plans.parallel import for_costly_groups, together
 from tastetape.registry import job
 from tastetape.sources.files import read_csv
 from tastetape.sources.filesystem import Folder
@@ -52,7 +52,8 @@ def scale_series(series: DataFrame) -> DataFrame:
 def read_scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled series of the index and of every stock."""
     stocks = closing_prices(read_table(spark, data_dir, "stock_prices")).withColumnRenamed("close_price", "price")
-    return scale_series(stocks.unionByName(index_series(read_table(spark, data_dir, "index_prices"))))
+    series = stocks.unionByName(index_series(read_table(spark, data_dir, "index_prices")))
+    return scale_series(for_costly_groups(series, "symbol"))
 
 
 def index_moves(index_prices: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tastetape.functions.text import matches, strip_accents
 from tastetape.markets.prices import closing_prices
 from tastetape.operators.calendar import roll_forward
 from tastetape.operators.lexicon import Lexicon
-from tastetape.operators.membership import WordList
+from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import top_k
 from tastetape.plans.parallel import spread, together
 from tastetape.plans.workspace import materialize, output_folder

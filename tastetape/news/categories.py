@@ -12,11 +12,11 @@ from tastetape.sources.tables import distinct_articles, read_table
 
 
 def group_similar_names(names: DataFrame, name: str) -> DataFrame:
-    """Add ``component`` to distinct names. Two are linked if they share a token and neither has more than
-    twice the other's tokens.
+    """Add ``component`` to distinct names, following chains of links.
 
-    The linked pairs are never listed. Names with the same token and length all link to one of them, and each
-    length links only to the next shorter one, which connects exactly the same groups.
+    Two names are linked if they share a token and neither has more than twice the other's tokens. The linked pairs
+    are never listed. Names with the same token and length all link to one of them, and each length links only to the
+    next shorter one, which connects exactly the same groups.
     """
     tokens = matches(F.regexp_replace(F.lower(name), r"(?U)[^\p{L}\p{N}_\s]", ""), r"(?U)\S+")
     uses = names.select(name, F.size(tokens).alias("length"), F.explode(F.array_distinct(tokens)).alias("token"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import collect_in_order
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.summaries import histogram
-from tastetape.plans.workspace import output_folder, store
+from tastetape.plans.parallel import computed_once
+from tastetape.plans.workspace import output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
@@ -17,25 +17,23 @@ BOILERPLATE = r"\A(?:Supported by)?(?:AdvertisementSupported by)?"
 def clean_articles(articles: DataFrame, lexicon: Lexicon, shortest: int = 21, longest: int = 1_199) -> DataFrame:
     """The dated articles of usable length, without boilerplate, and with the lemmas of their words."""
     dated = distinct_articles(articles.where(F.col("published_at").isNotNull() & F.col("content").isNotNull()))
-    cleaned = dated.select(
+    cleaned = dated.withColumn("content", F.regexp_replace("content", BOILERPLATE, ""))
+    documents = computed_once(lexicon.with_words(cleaned.withColumn("text", F.col("content")), "text"), "words")
+    return lexicon.lemmatise(documents.where(F.size("words").between(shortest, longest))).select(
         "article_id",
         F.col("published_at").cast("date").alias("news_date"),
         "headline",
-        F.regexp_replace("content", BOILERPLATE, "").alias("content"),
+        "content",
+        F.size("words").alias("content_length"),
+        F.col("words").alias("lemmas"),
     )
-    tokens = lexicon.lemmatise(lexicon.tokens(cleaned.select("article_id", "content"), "content"))
-    lemmas = tokens.groupBy("article_id").agg(
-        F.count("*").cast("int").alias("content_length"), collect_in_order("word", "position").alias("lemmas")
-    )
-    # Both sides are already partitioned by article, so this join moves nothing.
-    return cleaned.join(lemmas.where(F.col("content_length").between(shortest, longest)).hint("merge"), "article_id")
 
 
 @job
 def news_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of cleaned, lemmatised news."""
+    """Rebuild ``processed_news``, the table of cleaned, lemmatised articles."""
     cleaned = clean_articles(read_table(spark, data_dir, "news_articles"), Lexicon.read(spark, data_dir))
-    return store(cleaned, output_folder(spark, output_dir, "processed-news"))
+    return store(cleaned, output_table(spark, output_dir, "processed_news"))
 
 
 @job

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
-from tastetape.functions.aggregates import collect_in_order, vector_sum
-from tastetape.learning.word_vectors import WordVectors
+from tastetape.functions.aggregates import vector_sum
+from tastetape.learning.word_vectors import WordVectors, latent_vectors
 from tastetape.operators.calendar import roll_forward
-from tastetape.operators.lexicon import Lexicon, count_words, explode_words
+from tastetape.operators.lexicon import Lexicon, explode_words
 from tastetape.operators.ranking import number_rows, top_k_per_group
-from tastetape.operators.vocabulary import smoothed_idf, word_statistics
 from tastetape.plans.bounds import constant, small_frame
-from tastetape.plans.parallel import spread, task_count, together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.parallel import computed_once, spread, task_count, together
+from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
@@ -24,9 +23,9 @@ DIMENSIONS = 10
 
 
 def lemma_lists(articles: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    """``article_id`` and the lemmas of ``text`` as ``words``, for each distinct article with a word."""
-    tokens = lexicon.lemmatise(lexicon.tokens(distinct_articles(articles).select("article_id", text), text))
-    return tokens.groupBy("article_id").agg(collect_in_order("word", "position").alias("words"))
+    """``article_id`` and the lemmas of ``text`` as ``words``, for each distinct article."""
+    documents = lexicon.with_words(distinct_articles(articles).select("article_id", text), text)
+    return computed_once(lexicon.lemmatise(documents), "words")
 
 
 def window_cooccurrence(documents: DataFrame, window: int = 10) -> DataFrame:
@@ -34,21 +33,21 @@ def window_cooccurrence(documents: DataFrame, window: int = 10) -> DataFrame:
 
     ``lift`` is a pair's weight over what the two words' total weights would give by chance.
     """
-    starts = documents.select("words", F.posexplode("words").alias("position", "word"))
-    meetings = starts.select(
-        "word", F.posexplode(F.slice("words", F.col("position") + 2, window)).alias("gap", "other")
+    following = F.slice("words", F.col("position") + 2, window)
+    pairs = materialize(
+        documents.select("words", F.posexplode("words").alias("position", "word"))
+        .select("word", F.posexplode(following).alias("gap", "other"))
+        .where(F.col("word") != F.col("other"))
+        .groupBy(F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b"))
+        .agg(F.count("*").alias("pair_count"), F.sum(1 / (F.col("gap") + 1)).alias("weight"))
     )
-    pairs = meetings.where(F.col("word") != F.col("other"))
-    pairs = pairs.groupBy(F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b"))
-    pairs = materialize(pairs.agg(F.count("*").alias("pair_count"), F.sum(1 / (F.col("gap") + 1)).alias("weight")))
 
     ends = pairs.select(F.explode(F.array("word_a", "word_b")).alias("word"), "weight")
     totals = materialize(ends.groupBy("word").agg(F.sum("weight").alias("total")))
     overall = totals.agg(F.zeroifnull(F.sum("total"))).first()[0]
     joined = pairs.join(totals.toDF("word_a", "total_a"), "word_a").join(totals.toDF("word_b", "total_b"), "word_b")
-    return joined.select(
-        *pairs.columns, (F.col("weight") * overall / (F.col("total_a") * F.col("total_b"))).alias("lift")
-    )
+    lift = F.col("weight") * overall / (F.col("total_a") * F.col("total_b"))
+    return joined.select(*pairs.columns, lift.alias("lift"))
 
 
 def factorise_cooccurrence(pairs: DataFrame, words: DataFrame, dimensions: int, seed: int = 123) -> DataFrame:
@@ -78,9 +77,7 @@ def nearest_words(embeddings: DataFrame, probes: list[dict], neighbours: int) ->
     """The words nearest to each of a few probes, given by ``probe``, ``target`` and their ``own`` words."""
     listed = constant(probes, "array<struct<probe: string, target: array<double>, own: array<string>>>")
     compared = embeddings.select("word", "vector", F.inline(listed)).where(~F.array_contains("own", F.col("word")))
-    scored = compared.select(
-        "probe", F.col("word").alias("neighbour"), vectors.cosine("vector", "target").alias("similarity")
-    )
+    scored = compared.withColumns({"neighbour": F.col("word"), "similarity": vectors.cosine("vector", "target")})
     order = [F.round("similarity", 9).desc_nulls_last(), "neighbour"]
     best = top_k_per_group(scored, ["probe"], order, neighbours, "neighbour_rank").dropna()
     return best.select("probe", "neighbour_rank", "neighbour", "similarity")
@@ -100,7 +97,7 @@ def headline_word_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     headlines = materialize(lemma_lists(articles, "headline", Lexicon.read(spark, data_dir)))
     words = explode_words(headlines).groupBy("word").agg(F.count("*").alias("occurrences"))
     learned = factorise_cooccurrence(window_cooccurrence(headlines), words, DIMENSIONS)
-    return store(learned, output_folder(spark, output_dir, "headline-word-vectors"))
+    return store(learned, output_table(spark, output_dir, "word_vectors"))
 
 
 @job
@@ -119,21 +116,15 @@ def daily_headline_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def article_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a vector for every article: the mean of skip-gram lemma vectors, rare lemmas weighing more."""
+    """Learn a vector for every article: the mean of its lemmas' latent semantic vectors, rare lemmas weighing more.
+
+    The model is saved as ``word_vectors``, with the ``lexicon`` that new text is to be split by.
+    """
     lexicon, folder = Lexicon.read(spark, data_dir), output_folder(spark, output_dir, "article-vectors")
     articles = materialize(lemma_lists(read_table(spark, data_dir, "news_articles"), "content", lexicon))
-    counts, learned = together(
-        spark,
-        lambda: materialize(count_words(explode_words(articles))),
-        lambda: WordVectors.fit(articles, DIMENSIONS, min_count=10, window=10, passes=2),
-    )
-    rarity = word_statistics(counts).withColumn("weight", 1 + smoothed_idf(articles.count()))
-    together(
-        spark,
-        lambda: learned.weighted(rarity).save(f"{folder}/word_vectors"),
-        lambda: store(lexicon.table.drop("embedding"), f"{folder}/lexicon"),
-    )
-    embedded = WordVectors.load(spark, f"{folder}/word_vectors").embed(counts)
+    learned = latent_vectors(articles, "article_id", DIMENSIONS, min_count=10)
+    store_all({"word_vectors": learned.table, "lexicon": lexicon.table.drop("embedding")}, folder)
+    embedded = WordVectors.load(spark, f"{folder}/word_vectors").embed(articles)
     return embedded.withColumn("word_count", F.col("word_count").cast("int"))
 
 
@@ -141,9 +132,9 @@ def article_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 def embed_texts(spark: SparkSession, model_dir: str, texts: Sequence[str]) -> DataFrame:
     """Give new texts their vectors under a model that ``article_vectors`` saved."""
     lexicon = Lexicon(spark.read.parquet(f"{model_dir}/lexicon"))
-    documents = small_frame(spark, [(text, text) for text in set(texts)], "text string, content string")
-    counts = count_words(lexicon.lemmatise(lexicon.tokens(documents, "content")))
-    return WordVectors.load(spark, f"{model_dir}/word_vectors").embed(counts)
+    listed = small_frame(spark, [(text, text) for text in set(texts)], "text string, content string")
+    documents = lexicon.lemmatise(lexicon.with_words(listed, "content"))
+    return WordVectors.load(spark, f"{model_dir}/word_vectors").embed(documents)
 
 
 @job

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastetape.functions.dates import leading_date, written_date
 from tastetape.functions.html import Selector, descendants, elements, find_all, find_first
 from tastetape.plans.parallel import spread
-from tastetape.plans.workspace import materialize, output_folder
+from tastetape.plans.workspace import materialize, output_table
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -40,9 +40,17 @@ def _dateline(element: Column) -> Column:
 
 
 RULES = {
-    "gazette": PageRule(Selector("h1", "itemprop", "headline"), Selector("time"), _machine_date, Selector("article")),
+    "gazette": PageRule(
+        headline=Selector("h1", "itemprop", "headline"),
+        date=Selector("time"),
+        read_date=_machine_date,
+        body=Selector("article"),
+    ),
     "courier": PageRule(
-        _STORY_TITLE, Selector("span", "class", "dateline"), _dateline, Selector("div", "class", "story-body")
+        headline=_STORY_TITLE,
+        date=Selector("span", "class", "dateline"),
+        read_date=_dateline,
+        body=Selector("div", "class", "story-body"),
     ),
 }
 
@@ -111,7 +119,9 @@ def symbol_dictionary(files: DataFrame) -> DataFrame:
     def entry(row: Column) -> Column:
         cells = F.filter(descendants(page, row), lambda cell: cell["parent"] == row["position"])
         return F.struct(
-            even.accepts(row).alias("is_even"), row["position"].alias("place"), cells["text"].alias("cells")
+            even.accepts(row).alias("is_even"),
+            row["position"].alias("place"),
+            cells["text"].alias("cells"),
         )
 
     rows = F.transform(F.filter(page, lambda row: odd.accepts(row) | even.accepts(row)), entry)
@@ -124,12 +134,12 @@ def symbol_dictionary(files: DataFrame) -> DataFrame:
 
 @job
 def news_page_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract the downloaded articles and write them as JSON lines by publisher, year and month."""
+    """Extract the downloaded ``articles`` and write them as JSON lines by publisher, year and month."""
     articles = materialize(extract_articles(read_table(spark, data_dir, "crawl_files")))
     folders = ["publisher", "year", "month"]
     dated = articles.withColumns({"year": F.year("news_date"), "month": F.month("news_date")})
     writer = dated.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders)
-    writer.json(output_folder(spark, output_dir, "news-pages"))
+    writer.json(output_table(spark, output_dir, "articles"))
     return articles
 
 

@@ -1,69 +1,61 @@
-"""Finding words that belong together by the collocation score of Mikolov et al. (2013), and joining them.
-
-The operators work on token tables whose positions have no gaps. Their windows span one document.
-"""
+"""Finding words that belong together by the collocation score of Mikolov et al. (2013), and joining them."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions.text import words
-from tastetape.operators.lexicon import explode_words
+from tastetape.operators.lookup import WordList
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
 
-def _in_order(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy("position")
-
+def _following_words() -> Column:
+    return F.slice("words", 2, F.size("words"))
 
-def _adjacent(tokens: DataFrame, key: str) -> DataFrame:
-    return tokens.withColumn("right_word", F.lead("word").over(_in_order(key))).withColumnRenamed("word", "left_word")
 
-
-def find_phrases(tokens: DataFrame, key: str, discount: int = 5, threshold: float = 100.0) -> DataFrame:
-    """The pairs of adjacent words whose score exceeds ``threshold``."""
-    pairs = _adjacent(tokens, key).groupBy("left_word", "right_word").agg(F.count("*").alias("pair_count"))
-    pairs = materialize(pairs)
+def find_phrases(documents: DataFrame, discount: int = 5, threshold: float = 100.0) -> DataFrame:
+    """The pairs of adjacent ``words`` whose score exceeds ``threshold``."""
+    adjacent = documents.select(F.inline(F.arrays_zip("words", _following_words()))).toDF("left_word", "right_word")
+    pairs = materialize(adjacent.groupBy("left_word", "right_word").agg(F.count("*").alias("pair_count")))
     # A document's last word pairs with null, so the pairs also hold every word's count.
     singles = materialize(pairs.groupBy("left_word").agg(F.sum("pair_count"), F.count("right_word").alias("partners")))
     entries = singles.agg(F.count("*") + F.zeroifnull(F.sum("partners"))).first()[0]
-    scored = pairs.where(F.col("pair_count") > discount)
+
+    counted = pairs.where(F.col("pair_count") > discount)
     for side in ("left", "right"):
-        scored = scored.join(singles.drop("partners").toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
-    score = (F.col("pair_count") - discount) * float(entries) / (
-        F.col("left_count").cast("double") * F.col("right_count")
-    )
-    return scored.select("left_word", "right_word", "pair_count", score.alias("score")).where(
-        F.col("score") > threshold
-    )
+        counted = counted.join(singles.drop("partners").toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
+    by_chance = F.col("left_count").cast("double") * F.col("right_count")
+    scored = counted.withColumn("score", (F.col("pair_count") - discount) * float(entries) / by_chance)
+    return scored.where(F.col("score") > threshold).select("left_word", "right_word", "pair_count", "score")
 
 
-def merge_phrases(tokens: DataFrame, key: str, phrases: DataFrame) -> DataFrame:
-    """The token table with each phrase as one word, chosen from left to right.
+def merge_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The documents with each phrase as one word, chosen from left to right.
 
-    Where phrases overlap in a chain, that takes every other one, which a window can tell without a scan.
+    Every word gets a joint to the next: '_' in a phrase and otherwise a space. Where phrases overlap in a chain, one
+    regular expression over the string of joints keeps every other one.
     """
-    marks = phrases.select("left_word", "right_word", F.lit(True).alias("is_phrase"))
-    marked = _adjacent(tokens, key).join(marks, ["left_word", "right_word"], "left")
-    before_chain = F.max(F.when(F.col("is_phrase").isNull(), F.col("position")).otherwise(-1)).over(_in_order(key))
-    marked = marked.withColumn("merges", (F.col("position") - before_chain) % 2 == 1)
-    kept = marked.withColumn("absorbed", F.lag("merges", 1, False).over(_in_order(key))).where(~F.col("absorbed"))
-    word = F.when(F.col("merges"), F.concat_ws("_", "left_word", "right_word")).otherwise(F.col("left_word"))
-    return kept.withColumns({"word": word, "position": F.row_number().over(_in_order(key)) - 1}).select(*tokens.columns)
+    listed = WordList(phrases.select(F.concat_ws(" ", "left_word", "right_word")))
+    pairs = F.zip_with("words", _following_words(), lambda left, right: F.concat(left, F.lit(" "), right))
+    paired = documents.withColumn("joints", pairs)
+    marked = listed.rewrite(paired, "joints", lambda _, is_phrase: F.when(is_phrase, "_"))
+    chosen = F.regexp_replace(F.array_join("joints", "", null_replacement=" "), "__", "_ ")
+    text = F.array_join(F.zip_with("words", F.split(chosen, ""), lambda word, joint: F.concat(word, joint)), "")
+    return marked.withColumn("words", F.array_remove(F.split(text, " "), "")).drop("joints")
 
 
 @job
 def news_phrase_detection(spark: SparkSession, data_dir: str, passes: int = 2) -> DataFrame:
     """Find the fixed two-word phrases of the news, then join them and look again for longer ones."""
     articles = distinct_articles(read_table(spark, data_dir, "news_articles"))
-    tokens = explode_words(articles.select("article_id", words("content").alias("words")))
+    documents = articles.select(words("content").alias("words"))
     found = []
     for number in range(1, passes + 1):
-        phrases = find_phrases(tokens, "article_id")
+        phrases = materialize(find_phrases(documents))
         found.append(phrases.select(F.lit(number).alias("pass_no"), "*"))
         if number < passes:
-            tokens = merge_phrases(tokens, "article_id", materialize(phrases))
+            documents = merge_phrases(documents, phrases)
     return reduce(DataFrame.union, found)

@@ -17,20 +17,29 @@ FRAGMENT_LENGTH = 3
 
 
 def polarity_name(valence: Column) -> Column:
+    """'positive', 'negative' or 'neutral', by the sign."""
     return F.when(valence > 0, "positive").when(valence < 0, "negative").otherwise("neutral")
 
 
-def score_headlines(articles: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
-    """``news_date``, ``score``, ``polarity`` and the given ``columns`` of each distinct dated article."""
-    dated = distinct_articles(articles.where(F.col("published_at").isNotNull())).select(
+def squashed(valence: Column) -> Column:
+    """A summed valence as a score between -1 and 1."""
+    return valence / F.sqrt(valence * valence + SQUASH)
+
+
+def dated_headlines(articles: DataFrame, *columns: str) -> DataFrame:
+    """``article_id``, ``news_date``, the given ``columns`` and the ``text`` to score of each distinct article."""
+    return distinct_articles(articles.where(F.col("published_at").isNotNull())).select(
         "article_id",
         F.col("published_at").cast("date").alias("news_date"),
         F.when(F.length("headline") > FRAGMENT_LENGTH, F.col("headline")).alias("text"),
         *columns,
     )
-    valence = F.col("valence")
-    scores = {"score": valence / F.sqrt(valence * valence + SQUASH), "polarity": polarity_name(valence)}
-    return lexicon.valences(dated, "text").withColumns(scores)
+
+
+def score_headlines(articles: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+    """``news_date``, ``score``, ``polarity`` and the given ``columns`` of each distinct dated article."""
+    scores = {"score": squashed(F.col("valence")), "polarity": polarity_name(F.col("valence"))}
+    return lexicon.valences(dated_headlines(articles, *columns), "text").withColumns(scores)
 
 
 @job
@@ -55,7 +64,8 @@ def sentiment_buckets_vs_index(spark: SparkSession, data_dir: str, bucket_days:
     days = index.join(headline_sentiment_daily(spark, data_dir), F.col("trade_date") == F.col("news_date"), "left")
     days = days.withColumn("bucket", F.floor(F.datediff("trade_date", start) / bucket_days))
     all_buckets = spark.range(0, (last - first).days // bucket_days + 1 if first else 0, numPartitions=1)
-    buckets = days.unionByName(all_buckets.toDF("bucket"), allowMissingColumns=True).groupBy("bucket").agg(
+    days = days.unionByName(all_buckets.toDF("bucket"), allowMissingColumns=True)
+    buckets = days.groupBy("bucket").agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("headlines", *POLARITIES)],
         F.avg("index_value").alias("mean_index"),
     )

@@ -24,11 +24,29 @@ def roll_forward(
     return events.join(materialize(mapping), [*keys, day])
 
 
+def calendar_gaps(rows: DataFrame, day: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """``first_day``, ``last_day`` and ``days`` of every run of days without a row, between two days that have one."""
+    days = rows.select(*keys, day.alias("day")).dropna(subset="day").distinct()
+    steps = days.withColumn("previous", F.lag("day").over(Window.partitionBy(*keys).orderBy("day")))
+    missing = F.datediff("day", "previous") - 1
+    return steps.where(missing > 0).select(
+        *keys,
+        F.date_add("previous", 1).alias("first_day"),
+        F.date_sub("day", 1).alias("last_day"),
+        missing.alias("days"),
+    )
+
+
 def min_max_scaled(value: Column, low: Column, high: Column) -> Column:
     """``value`` on the scale from 0 at ``low`` to 1 at ``high``; 0 if they are equal."""
     return F.when(high == low, 0.0).otherwise(F.try_divide(value - low, high - low))
 
 
+def min_max_unscaled(scaled: Column | float, low: float, high: float) -> Column | float:
+    """A scaled value back in its own units."""
+    return low + scaled * (high - low)
+
+
 def time_split(keys: Sequence[str], day: str, train_percent: int = 80) -> Column:
     """'train' for the first ``train_percent`` of each series' rows, rounded down, and 'test' after."""
     series = Window.partitionBy(*keys)

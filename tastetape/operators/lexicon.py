@@ -1,8 +1,11 @@
 """Text operators backed by the lexicon table: stopwords, lemmas, sentiment and pretrained vectors.
 
-Two shapes of table recur throughout the library. A *token table* has one row per word occurrence, with
-``position`` and ``word``. A *count table* has one row per document and word, with ``word`` and ``count``.
-Both carry along whichever other columns describe the document.
+Three shapes of table recur throughout the library, and all carry along whichever other columns describe the text:
+
+- *Documents* have one row per text, with its ``words`` as an array. Most work on them needs no shuffle.
+- A *token table* has one row per word occurrence, with ``position`` and ``word``.
+- A *count table* has one row per ``word`` with its ``count``. It suits pooled texts that no row could hold, such
+  as all reviews of a business.
 """
 
 from collections.abc import Sequence
@@ -15,10 +18,15 @@ from pyspark.sql import functions as F
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.functions.text import WORD, words
-from tastetape.operators.membership import WordList
+from tastetape.operators.lookup import WordList, WordMap
 from tastetape.sources.tables import read_table
 
 
+def as_word_sets(documents: DataFrame) -> DataFrame:
+    """The documents with each of their ``words`` once, for methods that look only at presence."""
+    return documents.withColumn("words", F.array_distinct("words"))
+
+
 def explode_words(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The token table of the array column ``words``; an empty document may keep one row with a null word."""
     # The outer form keeps Spark from adding a size filter that would tokenise every text a second time.
@@ -35,7 +43,7 @@ def count_words(tokens: DataFrame) -> DataFrame:
 class Lexicon:
     """One row per word, with ``lemma``, ``word_class``, ``is_stop``, ``valence`` and ``embedding``.
 
-    Lookups are plain joins without hints: Spark broadcasts the lexicon while its files are small.
+    Joins with it carry no hints: Spark broadcasts the lexicon while its files are small.
     """
 
     def __init__(self, table: DataFrame):
@@ -54,10 +62,6 @@ class Lexicon:
         """Replace the column ``text`` by ``words``: its lower-cased words without stopwords, in order."""
         return self.stopwords.remove(documents.withColumn("words", words(text, pattern)).drop(text), "words")
 
-    def word_sets(self, documents: DataFrame, text: str) -> DataFrame:
-        """Like ``with_words`` with each word once, for methods that look only at presence."""
-        return self.with_words(documents, text).withColumn("words", F.array_distinct("words"))
-
     def tokens(self, documents: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
         """The token table of ``text``; positions count after stopwords are removed."""
         return explode_words(self.with_words(documents, text), keep_empty)
@@ -66,19 +70,21 @@ class Lexicon:
         """The count table of ``text``. Rows that agree in all other columns form one document."""
         return count_words(self.tokens(documents, text, keep_empty))
 
-    def lemmatise(self, tokens: DataFrame, drop_classes: Sequence[str] = ()) -> DataFrame:
-        """Replace each word by its lemma if it has one, leaving out words of the given classes."""
-        entries = self.table.select("word", F.col("lemma").alias("_lemma"), F.col("word_class").alias("_class"))
-        joined = tokens.join(entries, "word", "left")
-        if drop_classes:
-            joined = joined.where(F.col("_class").isNull() | ~F.col("_class").isin(*drop_classes))
-        return joined.withColumn("word", F.coalesce("_lemma", "word")).select(*tokens.columns)
+    def lemmatise(self, documents: DataFrame, drop_classes: Sequence[str] = ()) -> DataFrame:
+        """Replace each of the ``words`` by its lemma if it has one, leaving out words of the given classes."""
+        lemma = F.when(F.col("word_class").isin(*drop_classes), "").otherwise(F.col("lemma"))
+        lemmas = WordMap(self.table.withColumn("lemma", lemma), "word", "lemma")
+        replaced = F.zip_with("_lemmas", "words", lambda known, word: F.coalesce(known, word))
+        kept = F.array_remove(replaced, "") if drop_classes else replaced
+        return lemmas.translate(documents, "words", "_lemmas").withColumn("words", kept).drop("_lemmas")
+
+    def charged_words(self) -> DataFrame:
+        """The rows of the words that have a sentiment ``valence``."""
+        return self.table.where(F.col("valence").isNotNull() & ~F.isnan("valence"))
 
     def valences(self, documents: DataFrame, text: str, skip_stopwords: bool = False) -> DataFrame:
         """Replace ``text`` by ``valence``, the summed sentiment of its words. Rows must be distinct."""
-        entries = self.table.where(F.col("valence").isNotNull() & ~F.isnan("valence"))
-        if skip_stopwords:
-            entries = entries.where(~F.col("is_stop"))
+        entries = self.charged_words().where(~F.col("is_stop")) if skip_stopwords else self.charged_words()
         others = [name for name in documents.columns if name != text]
         tokens = documents.select(*others, F.explode_outer(words(text)).alias("word"))
         scored = tokens.join(entries.select("word", "valence"), "word", "left")

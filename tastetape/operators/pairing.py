@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetape.operators.ranking import number_rows
+from tastetape.plans.parallel import for_costly_groups
 from tastetape.plans.workspace import materialize
 
 
@@ -43,9 +44,7 @@ def compare_in_tiles(
         return compare(tile[on_left].reset_index(drop=True), tile[~on_left].reset_index(drop=True))
 
     tile_key = [group, "_left", "_right"]
-    # Tiles are small but costly, so the task count is fixed rather than left to shrink with their bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInPandas(compare_tile, schema)
+    return for_costly_groups(tiles, *tile_key).groupBy(*tile_key).applyInPandas(compare_tile, schema)
 
 
 def matrix_cells(axis: DataFrame, key: str, upper_only: bool = False) -> DataFrame:

@@ -45,11 +45,12 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int,
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0, data_type: str = "bigint") -> Numbered:
-    """Number all rows without gaps.
+    """Number all rows without gaps, and store them.
 
-    Tasks number their own sorted range; only the size of each range is brought together.
+    Tasks number their own sorted range; only the size of each range is brought together. With an empty ``order`` the
+    rows are numbered as they lie, which takes no shuffle.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), name: place}))
     sizes = dict(ranges.groupBy("_range").count().collect())

@@ -1,23 +1,32 @@
-"""Vocabularies as tables, and the Spark ML feature vectors made from them."""
+"""Vocabularies as tables, and the word ids and Spark ML feature vectors made from them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import collect_in_order
-from tastetape.functions.vectors import sparse_vector
+from tastetape.functions import vectors
+from tastetape.operators.lookup import WordMap
 from tastetape.operators.ranking import Order, number_rows
 from tastetape.plans.workspace import materialize
 
 MAX_FEATURES = 2**18
 
 
-def word_statistics(counts: DataFrame) -> DataFrame:
-    """``term_count`` and ``doc_count`` for every word of a count table."""
-    by_word = counts.where(F.col("word").isNotNull()).groupBy("word")
-    return by_word.agg(F.sum("count").alias("term_count"), F.count("*").alias("doc_count"))
+def word_statistics(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``term_count`` and ``doc_count`` for every ``word`` of the documents, separately for each value of ``keys``.
+
+    Each document lists its words and then its distinct words, so one small aggregation gives both counts.
+    """
+    twice = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "word")
+    entries = documents.withColumn("length", F.size("words")).select(*keys, "length", twice)
+    is_occurrence = F.col("place") < F.col("length")
+    return entries.groupBy(*keys, "word").agg(
+        F.count_if(is_occurrence).alias("term_count"), F.count_if(~is_occurrence).alias("doc_count")
+    )
 
 
 def smoothed_idf(documents: int) -> Column:
@@ -27,10 +36,11 @@ def smoothed_idf(documents: int) -> Column:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of any size that gives each ``word`` a dense ``word_id``.
+    """A table of any size that gives each ``word`` a dense ``word_id`` and a ``feature``.
 
     Spark ML keeps a number per feature in memory, so at most ``max_features`` features are used. Beyond that
-    no word is dropped: the words with the highest ids share the upper half of the features.
+    no word is dropped, as ``CountVectorizer`` would: the words with the highest ids share the upper half of the
+    features.
     """
 
     table: DataFrame
@@ -47,16 +57,16 @@ class Vocabulary:
         return cls(numbered.rows.withColumn("feature", feature.cast("int")), numbered.total, max_features)
 
     @classmethod
-    def fit(cls, counts: DataFrame, min_documents: int = 1, max_features: int = MAX_FEATURES) -> Self:
-        """The words that occur in at least ``min_documents`` documents of a count table."""
-        statistics = word_statistics(counts).where(F.col("doc_count") >= min_documents)
+    def fit(cls, documents: DataFrame, min_documents: int = 1, max_features: int = MAX_FEATURES) -> Self:
+        """The words that occur in at least ``min_documents`` documents."""
+        statistics = word_statistics(documents).where(F.col("doc_count") >= min_documents)
         return cls.of(statistics, max_features=max_features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         table = spark.read.parquet(path)
         size, features = table.agg(F.count("*"), F.max("feature") + 1).first()
-        return cls(table, size, features if size and features < size else max(size, MAX_FEATURES))
+        return cls(table, size, features or MAX_FEATURES)
 
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(path)
@@ -66,49 +76,48 @@ class Vocabulary:
         """The length of the feature vectors."""
         return max(1, min(self.size, self.max_features))
 
-    def encode(self, tokens: DataFrame) -> DataFrame:
-        """One row per document of a token table: its ``word_ids`` in order, and its ``unknown_words``."""
-        keys = [name for name in tokens.columns if name not in ("position", "word")]
-        return tokens.join(self.table.select("word", "word_id"), "word", "left").groupBy(*keys).agg(
-            collect_in_order("word_id", "position").alias("word_ids"),
-            (F.count("word") - F.count("word_id")).cast("int").alias("unknown_words"),
-        )
-
-    def vectorise(self, counts: DataFrame) -> DataFrame:
-        """One row per document of a count table, with sparse ``features`` and their ``word_count``.
-
-        Unknown words are ignored, but their document stays. Counts are multiplied by ``idf`` if the
-        vocabulary has it.
-        """
-        keys = [name for name in counts.columns if name not in ("word", "count")]
-        factor = F.col("idf") if "idf" in self.table.columns else F.lit(1.0)
-        known = counts.join(self.table.select("word", "feature", factor.alias("_factor")), "word", "left")
-        known = known.withColumn("_value", F.col("count") * F.col("_factor"))
-        if self.size > self.max_features:
-            sums = [F.sum(name).alias(name) for name in ("count", "_value")]
-            known = known.groupBy(*keys, "feature").agg(*sums)
-        is_known = F.col("feature").isNotNull()
-        documents = known.groupBy(*keys).agg(
-            F.sum(F.when(is_known, F.col("count")).otherwise(0)).alias("word_count"),
-            F.sort_array(F.collect_list(F.when(is_known, F.struct("feature", "_value")))).alias("_entries"),
-        )
-        features = sparse_vector(self.features, F.col("_entries.feature"), F.col("_entries._value"))
-        return documents.select(*keys, "word_count", features.alias("features"))
+    @property
+    def shares_features(self) -> bool:
+        """Whether some feature stands for several words."""
+        return self.size > self.max_features
+
+    @cached_property
+    def id_map(self) -> WordMap:
+        return WordMap(self.table, "word", "word_id", rank="word_id")
+
+    @cached_property
+    def feature_map(self) -> WordMap:
+        return WordMap(self.table, "word", "feature", rank="word_id")
+
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """Replace ``words`` by the ``word_ids`` of the known ones, in order, and the number of ``unknown_words``."""
+        known = F.array_compact("word_ids")
+        translated = self.id_map.translate(documents, "words", "word_ids").drop("words")
+        return translated.withColumns({"word_ids": known, "unknown_words": F.size("word_ids") - F.size(known)})
+
+    def decode(self, documents: DataFrame) -> DataFrame:
+        """Replace ``word_ids`` by their ``words``."""
+        spellings = WordMap(self.table, "word_id", "word", rank="word_id")
+        return spellings.translate(documents, "word_ids", "words").drop("word_ids")
+
+    def vectorise(self, documents: DataFrame) -> DataFrame:
+        """Add the ``word_count`` of the known ``words``, and their counts as sparse ``features``."""
+        located = self.feature_map.translate(documents, "words", "features")
+        counted = located.withColumn("features", vectors.sparse_vector(self.features, "features"))
+        word_count = vectors.total(F.unwrap_udt("features")["values"]).cast("bigint")
+        return counted.select(*documents.columns, word_count.alias("word_count"), "features")
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """A count table with its vocabulary and feature vectors, each stored once for the passes of a fit."""
+    """A vocabulary, and documents as feature ``vectors`` that are stored once for the passes of a fit."""
 
-    counts: DataFrame
     vocabulary: Vocabulary
     vectors: DataFrame
 
     @classmethod
-    def of(cls, counts: DataFrame, min_documents: int = 1) -> Self:
-        counts = materialize(counts)
-        return cls.encoded(counts, Vocabulary.fit(counts, min_documents))
-
-    @classmethod
-    def encoded(cls, counts: DataFrame, vocabulary: Vocabulary) -> Self:
-        return cls(counts, vocabulary, materialize(vocabulary.vectorise(counts)))
+    def of(cls, documents: DataFrame, min_documents: int = 1, is_training: Column | None = None) -> Self:
+        """Vectorise stored documents. If ``is_training`` picks some, only their words make the vocabulary."""
+        training = documents if is_training is None else documents.where(is_training)
+        vocabulary = Vocabulary.fit(training, min_documents)
+        return cls(vocabulary, materialize(vocabulary.vectorise(documents).drop("words")))

@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: enough tasks for heavy row work, and independent jobs side by side."""
+"""Using the cluster well: enough tasks for heavy row work, none of it done twice, and independent jobs side by side."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -6,14 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 9
+AMPLE_SPLITS_PER_CORE = 4
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan by ``keys`` if it has fewer splits than the cluster has cores; leave large scans be."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    """Deal a small scan out to all cores before heavy row work, by ``keys`` if given; leave a large scan be.
+
+    A split reads only whole row groups, so among a few splits most may be empty.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan if splits >= AMPLE_SPLITS_PER_CORE * cores else scan.repartition(max(cores, splits), *keys)
 
 
 def by_document(documents: DataFrame, key: str) -> DataFrame:
@@ -23,15 +28,36 @@ def by_document(documents: DataFrame, key: str) -> DataFrame:
     return documents.repartition(tasks, key)
 
 
+def for_costly_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into a fixed number of tasks. Adaptive execution goes by bytes, and would merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Shield a costly column from later filters on it, which Spark would push down by computing it a second time."""
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     """Tasks for an iterative fit: all cores once each gets ``least`` rows, and never over ``most`` each."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
     return max(1, busy, math.ceil(rows / most))
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """``[work(item) for item in items]``, with the Spark jobs of the items running at the same time."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def sized_for_fitting(examples: DataFrame, least: int = 20_000, most: int = 500_000) -> tuple[DataFrame, int]:
+    """Stored ``examples`` in as many partitions as pay off over many passes, and their number."""
+    size = examples.count()
+    if size == 0:
+        raise ValueError("there is nothing to learn from: the training set is empty")
+    tasks = task_count(examples.sparkSession, size, least, most)
+    if examples.rdd.getNumPartitions() >= tasks:
+        return examples.coalesce(tasks), size
+    return examples.repartition(tasks), size
+
+
+def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
+    """``[work(item) for item in items]``, with the Spark jobs of several items running at the same time."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

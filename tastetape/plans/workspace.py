@@ -27,10 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None, name: str) -> str:
-    """The folder the caller asked for, or else a new one on shared storage."""
+    """The folder the caller asked for, or else a new one on shared storage.
+
+    Jobs write only to named tables inside it, so whatever else the folder holds is left alone.
+    """
     return requested or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def output_table(spark: SparkSession, requested: str | None, name: str) -> str:
+    """The path of the table ``name`` in the output folder of a job that writes nothing else."""
+    return f"{output_folder(spark, requested, name)}/{name}"
+
+
 @functools.cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return Folder(spark, parent).temporary_child("scratch").path
@@ -47,10 +55,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_all(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
-    """Store each table under its name in ``folder``, all at the same time."""
+def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store each table under its name in ``folder``, all at the same time, and return readers by name."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.functions.aggregates import class_counts
 from tastetape.functions.information import LN2, js_term, kl_term, xlogx
-from tastetape.operators.lexicon import Lexicon, explode_words
-from tastetape.operators.ranking import number_rows, top_k_per_group
+from tastetape.operators.cooccurrence import shared_documents
+from tastetape.operators.lexicon import Lexicon, as_word_sets, explode_words
+from tastetape.operators.ranking import top_k_per_group
+from tastetape.operators.vocabulary import Vocabulary
 from tastetape.plans.bounds import class_sizes, constant
-from tastetape.plans.parallel import spread, together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
@@ -20,20 +22,30 @@ MIN_LINKING_DOCUMENTS = 6
 MIN_LINK_WEIGHT = 0.05
 
 
-def _document_frequencies(word_sets: DataFrame) -> DataFrame:
-    return materialize(explode_words(word_sets.select("words")).groupBy("word").count())
+def _stored_word_sets(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
+    """The distinct ``words`` of each distinct article that has the given text."""
+    articles = distinct_articles(read_table(spark, data_dir, "news_articles").where(F.col(text).isNotNull()))
+    return materialize(as_word_sets(Lexicon.read(spark, data_dir).with_words(articles.select(text), text)))
 
 
-def shared_documents(word_sets: DataFrame) -> DataFrame:
-    """``count_both`` for each ``word_a`` and greater ``word_b`` that some array of distinct ``words`` holds.
+def _section_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored count table of all contents of each section."""
+    articles = read_table(spark, data_dir, "news_articles").where(F.col("section").isNotNull())
+    contents = distinct_articles(articles).select("section", "content")
+    return materialize(Lexicon.read(spark, data_dir).word_counts(contents, "content"))
 
-    Pairs go from the array straight into the task's partial counts; only those counts are shuffled.
-    """
-    ordered = word_sets.select(F.sort_array("words").alias("words"))
-    firsts = ordered.select("words", F.posexplode_outer("words").alias("place", "word_a")).dropna(subset="place")
-    later = F.slice("words", F.col("place") + 2, F.size("words"))
-    pairs = firsts.select("word_a", F.explode(later).alias("word_b"))
-    return pairs.groupBy("word_a", "word_b").agg(F.count("*").alias("count_both"))
+
+def _document_frequencies(word_sets: DataFrame) -> DataFrame:
+    return explode_words(word_sets).groupBy("word").agg(F.count("*").alias("doc_count"))
+
+
+def _word_pairs(word_sets: DataFrame, words: DataFrame) -> DataFrame:
+    """Every two rows of ``words`` that have ``shared`` documents, as the structs ``a`` and ``b``, both ways round."""
+    vocabulary = Vocabulary.of(words, order=[F.desc("doc_count"), "word"])
+    entries = vocabulary.table.select("word_id", F.struct(*words.columns))
+    both_ways = F.stack(F.lit(2), "id_a", "id_b", "id_b", "id_a").alias("id_a", "id_b")
+    pairs = shared_documents(word_sets, vocabulary).select(both_ways, "shared")
+    return pairs.join(entries.toDF("id_a", "a"), "id_a").join(entries.toDF("id_b", "b"), "id_b")
 
 
 def log_likelihood_ratio(count_a: Column, count_b: Column, both: Column, documents: int) -> Column:
@@ -52,68 +64,54 @@ def log_likelihood_ratio(count_a: Column, count_b: Column, both: Column, documen
 @job
 def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more or less often than by chance two words share a headline."""
-    articles = read_table(spark, data_dir, "news_articles").where(F.col("headline").isNotNull())
-    word_sets = materialize(
-        Lexicon.read(spark, data_dir).word_sets(distinct_articles(articles).select("headline"), "headline")
-    )
-    frequencies, documents = together(spark, lambda: _document_frequencies(word_sets), word_sets.count)
-    pairs = shared_documents(spread(word_sets))
-    for side in "ab":
-        pairs = pairs.join(frequencies.toDF(f"word_{side}", f"count_{side}"), f"word_{side}")
-    counts = ["count_a", "count_b", "count_both"]
-    return pairs.select("word_a", "word_b", *counts, log_likelihood_ratio(*map(F.col, counts), documents).alias("g2"))
+    word_sets = _stored_word_sets(spark, data_dir, "headline")
+    pairs = _word_pairs(word_sets, _document_frequencies(word_sets)).where(F.col("a.word") < F.col("b.word"))
+    counts = [F.col("a.doc_count"), F.col("b.doc_count"), F.col("shared")]
+    scored = pairs.select("a.word", "b.word", *counts, log_likelihood_ratio(*counts, word_sets.count()))
+    return scored.toDF("word_a", "word_b", "count_a", "count_b", "count_both", "g2")
 
 
 @job
 def word_link_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None, links: int = 10) -> DataFrame:
     """Link each specific word to the rare words that its articles most often contain too.
 
-    The words that are too common to link are written as a list, which makes a stoplist for the corpus.
+    The words that are too common to link are written as ``common_words``, which makes a stoplist for the corpus.
     """
-    articles = distinct_articles(read_table(spark, data_dir, "news_articles").where(F.col("content").isNotNull()))
-    word_sets = materialize(
-        Lexicon.read(spark, data_dir).word_sets(articles.select("article_id", "content"), "content")
-    )
-    frequencies, documents = together(spark, lambda: _document_frequencies(word_sets), word_sets.count)
-    words = frequencies.withColumn("excess", F.log(documents / F.col("count")) - IDF_CUTOFF)
-    specific, _ = together(
-        spark,
-        lambda: number_rows(words.where(F.col("excess") > 0), ["word"], "id").rows,
-        lambda: store(
-            words.where(F.col("excess") < 0).select("word"), output_folder(spark, output_dir, "common-words")
-        ),
+    word_sets = _stored_word_sets(spark, data_dir, "content")
+    excess = F.log(word_sets.count() / F.col("doc_count")) - IDF_CUTOFF
+    words = materialize(_document_frequencies(word_sets).withColumn("excess", excess))
+    store(words.where(F.col("excess") < 0).select("word"), output_table(spark, output_dir, "common_words"))
+
+    pairs = _word_pairs(word_sets, words.where(F.col("excess") > 0))
+    weighted = pairs.where(F.col("a.doc_count") >= MIN_LINKING_DOCUMENTS).select(
+        "a.word",
+        F.col("b.word").alias("linked_word"),
+        F.col("shared").alias("shared_articles"),
+        (F.col("b.excess") / F.col("a.excess") * F.col("shared") / F.col("a.doc_count")).alias("weight"),
     )
-
-    id_sets = explode_words(word_sets).join(specific, "word").groupBy("article_id").agg(
-        F.collect_list("id").alias("words")
-    )
-    pairs = shared_documents(spread(materialize(id_sets)))
-    ways = [
-        F.struct(F.col(f"word_{one}").alias("id"), F.col(f"word_{other}").alias("linked_id"))
-        for one, other in ("ab", "ba")
-    ]
-    targets = specific.select("id", "word", "excess").toDF("linked_id", "linked_word", "linked_excess")
-    weight = F.col("linked_excess") / F.col("excess") * F.col("shared_articles") / F.col("count")
-    weighted = (
-        pairs.select(F.inline(F.array(*ways)), F.col("count_both").alias("shared_articles"))
-        .join(specific.where(F.col("count") >= MIN_LINKING_DOCUMENTS), "id")
-        .join(targets, "linked_id")
-        .withColumn("weight", weight)
-        .withColumn("rounded", F.rint(F.col("weight") * 1e9))
-        .where(F.col("rounded") >= round(MIN_LINK_WEIGHT * 1e9))
-    )
-    best = top_k_per_group(weighted, ["word"], [F.desc("rounded"), "linked_word"], links, "link_rank")
+    billionths = F.rint(F.col("weight") * 1e9)
+    strong = weighted.where(billionths >= round(MIN_LINK_WEIGHT * 1e9))
+    best = top_k_per_group(strong, ["word"], [billionths.desc(), "linked_word"], links, "link_rank")
     return best.select("word", "link_rank", "linked_word", "shared_articles", "weight")
 
 
+@job
+def section_word_profiles(spark: SparkSession, data_dir: str, limit: int = 100, pseudo_count: float = 1.0) -> DataFrame:
+    """List each section's commonest words with their probability, smoothed by ``pseudo_count`` for every word."""
+    counts = _section_word_counts(spark, data_dir).withColumnRenamed("count", "occurrences")
+    distinct = counts.select("word").distinct().count()
+    sizes = counts.groupBy("section").agg((F.sum("occurrences") + pseudo_count * distinct).alias("size"))
+    leading = top_k_per_group(counts, ["section"], [F.desc("occurrences"), "word"], limit, "word_rank")
+    probability = ((F.col("occurrences") + pseudo_count) / F.col("size")).alias("probability")
+    return leading.join(sizes, "section").select("section", "word_rank", "word", "occurrences", probability)
+
+
 @job
 def section_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how different the add-one smoothed word distributions of every two sections are."""
-    articles = read_table(spark, data_dir, "news_articles").where(F.col("section").isNotNull())
-    contents = distinct_articles(articles).select("section", "content")
-    counts = materialize(Lexicon.read(spark, data_dir).word_counts(contents, "content"))
+    counts = _section_word_counts(spark, data_dir)
     totals = class_sizes(counts, "section", weight="count")
-    profile = F.array(*[F.sum(F.when(F.col("section") == name, F.col("count")).otherwise(0)) for name in totals])
+    profile = class_counts("section", list(totals), F.col("count"))
     # Most words are rare and have the same counts as many others, so each profile is worked out once.
     profiles = counts.groupBy("word").agg(profile.cast("array<bigint>").alias("profile")).groupBy("profile").count()
     profiles = materialize(profiles)

@@ -8,62 +8,73 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import vector_sum
+from tastetape.functions import vectors
+from tastetape.functions.aggregates import class_counts, vector_sum
+from tastetape.functions.batches import list_lengths, rows_as_lists, slices
 from tastetape.functions.information import entropy_bits, normal_quantile, split_gain
-from tastetape.learning.datasets import STAR_CLASSES, VOTE_FEATURES, polar_reviews, vote_features
-from tastetape.operators.batches import list_lengths, rows_as_lists
-from tastetape.operators.lexicon import Lexicon, explode_words
-from tastetape.operators.ranking import top_k, top_k_per_group, with_history
-from tastetape.plans.bounds import class_sizes, small_frame
-from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.learning.datasets import STAR_CLASSES, VOTE_FEATURES, content_words, polar_review_words, vote_features
+from tastetape.operators.lexicon import Lexicon, as_word_sets, count_words, explode_words
+from tastetape.operators.ranking import Order, top_k, top_k_per_group, with_history
+from tastetape.plans.bounds import class_sizes, constant, small_frame
+from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
-from tastetape.sources.tables import distinct_articles, read_table
+from tastetape.sources.tables import read_table
 
 ALL_CLASSES = "(all)"
 # Rates are kept this far from 0 and 1, where the normal quantile is infinite.
 RATE_MARGIN = 0.0005
 MIN_INDUCTION_DOCUMENTS = 20
+MIN_SPLIT_ROWS = 2
 _MATRIX_ROWS = 2_048
 
 
-def _by_gain(*ties: str) -> list:
+def _by_gain(*ties: str) -> Order:
     """Best first. Gains are rounded so that the order of a sum cannot decide a tie."""
     return [F.round("gain", 9).desc(), *ties]
 
 
-def _elements(array: str, length: int) -> list[Column]:
-    return [F.col(array)[place] for place in range(length)]
+def _overall(sizes: Mapping) -> Column:
+    return constant(list(sizes.values()), "array<bigint>")
 
 
-def class_presence(presence: DataFrame, labels: Sequence) -> DataFrame:
-    """Per ``word``, the array ``inside`` of how many documents of each ``label`` have a row for it."""
-    inside = F.array(*[F.count_if(F.col("label") == label) for label in labels]).cast("array<bigint>")
-    return presence.groupBy("word").agg(inside.alias("inside"), F.count("*").alias("doc_count"))
+def class_presence(documents: DataFrame, labels: Sequence) -> DataFrame:
+    """Per ``word``, its ``doc_count`` and the array ``inside`` of how many documents of each ``label`` hold it."""
+    inside = class_counts("label", labels).cast("array<bigint>")
+    by_word = explode_words(as_word_sets(documents)).groupBy("word")
+    return by_word.agg(inside.alias("inside"), F.count("*").alias("doc_count"))
 
 
-def information_gains(presence: DataFrame, sizes: Mapping) -> DataFrame:
-    """Each word's ``gain`` for the ``target`` '(all)' and for each class against the rest."""
-    documents, inside = sum(sizes.values()), _elements("inside", len(sizes))
-    gains = {ALL_CLASSES: split_gain(inside, list(sizes.values()))} | {
-        str(label): split_gain([count, F.col("doc_count") - count], [size, documents - size])
-        for count, (label, size) in zip(inside, sizes.items())
-    }
-    targets = F.array(*[F.struct(F.lit(name).alias("target"), gain.alias("gain")) for name, gain in gains.items()])
-    return class_presence(presence, list(sizes)).select("word", "doc_count", F.inline(targets))
+def information_gains(documents: DataFrame, sizes: Mapping) -> DataFrame:
+    """Each word's ``gain`` for the ``target`` '(all)' and for each class against the rest.
+
+    ``sizes`` gives the number of documents of each ``label``.
+    """
+    total = sum(sizes.values())
+
+    def table(target: Column, inside: Column, overall: Column) -> Column:
+        return F.struct(target.alias("target"), inside.alias("inside"), overall.alias("overall"))
+
+    def against_the_rest(own: Column, count: Column) -> Column:
+        return table(own["name"], F.array(count, F.col("doc_count") - count), F.array(own["size"], total - own["size"]))
+
+    classes = [{"name": str(label), "size": size} for label, size in sizes.items()]
+    by_class = F.zip_with(constant(classes, "array<struct<name: string, size: bigint>>"), "inside", against_the_rest)
+    tables = F.array_prepend(by_class, table(F.lit(ALL_CLASSES), F.col("inside"), _overall(sizes)))
+    counts = class_presence(documents, list(sizes)).select("word", "doc_count", F.inline(tables))
+    return counts.select("word", "doc_count", "target", split_gain("inside", "overall").alias("gain"))
 
 
-def binormal_separation(presence: DataFrame, positives: int, negatives: int) -> DataFrame:
+def binormal_separation(documents: DataFrame, positives: int, negatives: int) -> DataFrame:
     """The distance between the normal quantiles of a word's rates under labels 1 and 0 (Forman, 2003)."""
 
-    def quantile(count: str, size: int) -> Column:
-        rate = F.col(count) / size if size else F.lit(0.5)
+    def quantile(count: Column, size: int) -> Column:
+        rate = count / size if size else F.lit(0.5)
         return normal_quantile(F.least(F.greatest(rate, F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN)))
 
-    counts = class_presence(presence, [1, 0]).select("word", *_elements("inside", 2)).toDF(
-        "word", "positive", "negative"
-    )
-    return counts.withColumn("separation", F.abs(quantile("positive", positives) - quantile("negative", negatives)))
+    positive, negative = F.col("inside")[0], F.col("inside")[1]
+    separation = F.abs(quantile(positive, positives) - quantile(negative, negatives))
+    counts = class_presence(documents, [1, 0])
+    return counts.select("word", positive.alias("positive"), negative.alias("negative"), separation.alias("separation"))
 
 
 def conjunction_gains(documents: DataFrame, sizes: Mapping, ranked_words: Sequence[str], beam: int) -> DataFrame:
@@ -75,97 +86,84 @@ def conjunction_gains(documents: DataFrame, sizes: Mapping, ranked_words: Sequen
     beam = min(beam, len(names))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros((beam, len(names), len(labels)), np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _MATRIX_ROWS):
-                part = batch.slice(start, _MATRIX_ROWS)
-                word = pc.index_in(pc.list_flatten(part["words"]), names).fill_null(len(names)).to_numpy()
-                has = np.zeros((part.num_rows, len(names) + 1), np.float32)
-                has[np.repeat(np.arange(part.num_rows), list_lengths(part["words"])), word] = 1
-                for place, label in enumerate(labels):
-                    members = has[part["label"].to_numpy(zero_copy_only=False) == label, :-1]
-                    both[:, :, place] += (members[:, :beam].T @ members).astype(np.int64)
-        first, second = np.nonzero(np.triu(both.any(axis=2), 1))
-        inside = rows_as_lists(both[first, second])
+        both = np.zeros((len(labels), beam, len(names)), np.int64)
+        for part in slices(batches, _MATRIX_ROWS):
+            word = pc.index_in(pc.list_flatten(part["words"]), names).fill_null(len(names)).to_numpy()
+            has = np.zeros((part.num_rows, len(names) + 1), np.float32)
+            has[np.repeat(np.arange(part.num_rows), list_lengths(part["words"])), word] = 1
+            for place, label in enumerate(labels):
+                members = has[part["label"].to_numpy(zero_copy_only=False) == label, :-1]
+                both[place] += (members[:, :beam].T @ members).astype(np.int64)
+        first, second = np.nonzero(np.triu(both.any(axis=0), 1))
+        inside = rows_as_lists(both[:, first, second].T)
         yield pa.record_batch({"first": names.take(first), "second": names.take(second), "inside": inside})
 
-    counted = documents.select("label", "words").mapInArrow(count, "first string, second string, inside array<bigint>")
-    pair = [F.least("first", "second").alias("word_a"), F.greatest("first", "second").alias("word_b")]
-    inside = _elements("inside", len(labels))
-    return counted.groupBy(*pair).agg(vector_sum("inside", len(labels)).alias("inside")).select(
-        "word_a",
-        "word_b",
-        sum(inside, F.lit(0)).cast("bigint").alias("doc_count"),
-        split_gain(inside, list(sizes.values())).alias("gain"),
+    pairs = (
+        documents.select("label", "words")
+        .mapInArrow(count, "first string, second string, inside array<bigint>")
+        .groupBy(F.least("first", "second").alias("word_a"), F.greatest("first", "second").alias("word_b"))
+        .agg(vector_sum("inside", len(labels)).alias("inside"))
     )
+    doc_count = vectors.total("inside").cast("bigint")
+    return pairs.withColumns({"doc_count": doc_count, "gain": split_gain("inside", _overall(sizes))}).drop("inside")
 
 
-def best_numeric_splits(rows: DataFrame, label: str, classes: Sequence, features: Sequence[str]) -> DataFrame:
-    """Per feature, the split with the best gain ratio among those of at least average gain (Quinlan, 1993)."""
-    below = [f"below_{place}" for place in range(len(classes))]
-    values = rows.unpivot(label, list(features), "feature", "value").groupBy("feature", "value")
-    values = materialize(
-        values.agg(*[F.count_if(F.col(label) == one).alias(name) for one, name in zip(classes, below)])
-    )
-    overall = list(
-        values.where(F.col("feature") == features[0]).agg(*[F.zeroifnull(F.sum(name)) for name in below]).first()
-    )
+def _candidate_splits(rows: DataFrame, label: str, classes: Sequence, features: Sequence[str]) -> DataFrame:
+    """``gain`` and ``gain_ratio`` of the ``split_point`` between every two consecutive values of each ``feature``."""
+    cells = rows.unpivot(label, list(features), "feature", "value")
+    values = materialize(cells.groupBy("feature", "value").agg(class_counts(label, classes).alias("counts")))
+    overall = values.where(F.col("feature") == features[0]).agg(vector_sum("counts", len(classes))).first()[0]
+    overall = constant(overall, "array<double>")
 
-    totals = {name: F.col(name) for name in below}
+    totals = {f"below_{place}": F.col("counts")[place] for place in range(len(classes))}
     splits = with_history(values, ["feature"], ["value"], totals, previous={"lower": F.col("value")})
-    left, right = sum(totals.values()), sum(overall) - sum(totals.values())
-    gain = split_gain(list(totals.values()), overall)
-    candidates = splits.where((left >= 2) & (right >= 2)).select(
+    below = F.array(*totals)
+    sides = F.array(vectors.total(below), vectors.total(overall) - vectors.total(below))
+    scored = splits.where(F.array_min(sides) >= MIN_SPLIT_ROWS).withColumn("gain", split_gain(below, overall))
+    return scored.select(
         "feature",
         ((F.col("lower") + F.col("value")) / 2).alias("split_point"),
-        gain.alias("gain"),
-        (gain / entropy_bits([left, right])).alias("gain_ratio"),
+        "gain",
+        (F.col("gain") / entropy_bits(sides)).alias("gain_ratio"),
     )
-    candidates = materialize(candidates)
+
+
+def best_numeric_splits(rows: DataFrame, label: str, classes: Sequence, features: Sequence[str]) -> DataFrame:
+    """Per feature, the split with the best gain ratio among those of at least average gain (Quinlan, 1993)."""
+    candidates = materialize(_candidate_splits(rows, label, classes, features))
     bar = (candidates.agg(F.avg("gain")).first()[0] or 0.0) - 1e-14
     merit = F.struct(F.round("gain_ratio", 13), F.round("gain", 13), -F.col("split_point"))
     best = F.max_by(F.struct("split_point", "gain", "gain_ratio"), F.when(F.col("gain") >= bar, merit))
     listed = small_frame(rows.sparkSession, [(name,) for name in features], "feature string")
-    by_feature = candidates.unionByName(listed, allowMissingColumns=True).groupBy("feature")
-    return by_feature.agg(F.count("gain").alias("candidates"), best.alias("best")).select(
-        "feature", "candidates", "best.*"
+    return (
+        candidates.unionByName(listed, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(F.count("gain").alias("candidates"), best.alias("best"))
+        .select("feature", "candidates", "best.*")
     )
 
 
-def _polar_word_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    reviews = polar_reviews(read_table(spark, data_dir, "reviews")).select("label", "text")
-    documents = materialize(Lexicon.read(spark, data_dir).word_sets(reviews, "text"))
-    return documents, class_sizes(documents, "label")
-
-
 @job
 def word_information_gain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 100
 ) -> DataFrame:
-    """Select the words that say most about an article's section, and store the counts pruned to them."""
-    articles = read_table(spark, data_dir, "news_articles").where(F.col("section").isNotNull())
-    labelled = distinct_articles(articles).select("article_id", F.col("section").alias("label"), "content")
-    counts, sizes = together(
-        spark,
-        lambda: materialize(Lexicon.read(spark, data_dir).word_counts(labelled, "content")),
-        lambda: class_sizes(labelled, "label"),
-    )
-    best = materialize(
-        top_k_per_group(information_gains(counts, sizes), ["target"], _by_gain("word"), limit, "word_rank")
-    )
-    pruned = counts.join(best.where(F.col("target") == ALL_CLASSES), "word", "left_semi")
-    store(pruned.select(*counts.columns), output_folder(spark, output_dir, "pruned-counts"))
+    """Select the words that say most about an article's section, and store the articles' ``pruned_counts`` of them."""
+    articles = read_table(spark, data_dir, "news_articles").withColumnRenamed("section", "label").dropna(subset="label")
+    documents = materialize(content_words(articles, Lexicon.read(spark, data_dir), "label"))
+    gains = information_gains(documents, class_sizes(documents, "label"))
+    best = materialize(top_k_per_group(gains, ["target"], _by_gain("word"), limit, "word_rank"))
+    selected = explode_words(documents).join(best.where(F.col("target") == ALL_CLASSES), "word", "left_semi")
+    store(count_words(selected), output_table(spark, output_dir, "pruned_counts"))
     return best.select("target", "word_rank", "word", "gain", "doc_count")
 
 
 @job
 def word_binormal_separation(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Select the words that tell five-star reviews from poor ones by bi-normal separation."""
-    documents, sizes = _polar_word_sets(spark, data_dir)
-    scored = binormal_separation(explode_words(documents), sizes.get(1, 0), sizes.get(0, 0))
-    return scored.where(F.col("separation") > threshold).toDF(
-        "word", "positive_reviews", "negative_reviews", "separation"
-    )
+    documents = polar_review_words(spark, data_dir)
+    sizes = class_sizes(documents, "label")
+    selected = binormal_separation(documents, sizes.get(1, 0), sizes.get(0, 0)).where(F.col("separation") > threshold)
+    return selected.withColumnsRenamed({"positive": "positive_reviews", "negative": "negative_reviews"})
 
 
 @job
@@ -173,13 +171,13 @@ def conjunction_induction(
     spark: SparkSession, data_dir: str, narrow_beam: int = 300, wide_beam: int = 1_000, limit: int = 100
 ) -> DataFrame:
     """Pair up the review words that say most about the verdict, and keep the pairs that say most."""
-    documents, sizes = _polar_word_sets(spark, data_dir)
-    words = information_gains(explode_words(documents), sizes).where(F.col("target") == ALL_CLASSES)
+    documents = polar_review_words(spark, data_dir)
+    sizes = class_sizes(documents, "label")
+    words = class_presence(documents, list(sizes)).withColumn("gain", split_gain("inside", _overall(sizes)))
     wanted = wide_beam if sum(sizes.values()) >= MIN_INDUCTION_DOCUMENTS else 0
     ranked = [row["word"] for row in words.orderBy(*_by_gain("word")).limit(wanted).collect()]
-    best = top_k(
-        conjunction_gains(documents, sizes, ranked, narrow_beam), _by_gain("word_a", "word_b"), limit, "pair_rank"
-    )
+    pairs = conjunction_gains(documents, sizes, ranked, narrow_beam)
+    best = top_k(pairs, _by_gain("word_a", "word_b"), limit, "pair_rank")
     return best.select("pair_rank", "word_a", "word_b", F.col("doc_count").alias("review_total"), "gain")
 
 

@@ -1,21 +1,22 @@
 """Scoring candidate words by what they could add to a classifier that is already fitted.
 
-The input is a count table whose documents carry two arrays with one entry per class: ``truth``, the true
-class shares, and ``model``, the classifier's probabilities.
+Beside their ``words``, the documents carry two arrays with one entry per class: ``truth``, the true class shares, and
+``model``, the classifier's probabilities.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.functions import vectors
 from tastetape.functions.information import logistic
-from tastetape.learning.datasets import polar_reviews
+from tastetape.learning.datasets import polar_review_words
 from tastetape.learning.linear import fit_logistic, positive_probability
-from tastetape.operators.lexicon import Lexicon
+from tastetape.operators.lexicon import as_word_sets, explode_words
+from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import number_rows, top_k
-from tastetape.operators.vocabulary import Corpus, Vocabulary, word_statistics
+from tastetape.operators.vocabulary import Vocabulary, word_statistics
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
-from tastetape.sources.tables import read_table
 
 _SURE = 1e-9
 _BANDS_PER_LOGIT = 8
@@ -28,10 +29,10 @@ def two_class(share_of_one: Column) -> Column:
     return F.array(1.0 - share_of_one, share_of_one)
 
 
-def gradient_gains(counts: DataFrame, classes: int = 2, limit: int = 1_000) -> DataFrame:
+def gradient_gains(documents: DataFrame, limit: int = 1_000) -> DataFrame:
     """The words with the highest ``gain``: the model's absolute error, summed over their ``occurrences``."""
-    error = sum(F.abs(F.col("truth")[place] - F.col("model")[place]) for place in range(classes))
-    words = counts.groupBy("word").agg(F.sum("count").alias("occurrences"), F.sum(F.col("count") * error).alias("gain"))
+    errors = documents.select("words", vectors.minkowski("truth", "model", 1).alias("error"))
+    words = explode_words(errors).groupBy("word").agg(F.count("*").alias("occurrences"), F.sum("error").alias("gain"))
     best = top_k(words, [F.round("gain", 6).desc(), "word"], limit, "word_rank")
     return best.select("word", "word_rank", "occurrences", "gain")
 
@@ -40,25 +41,23 @@ def _best_weight(prior_variance: float) -> Column:
     """The weight at which the penalised likelihood of a word's ``bands`` peaks, by bisection of its slope."""
 
     def halve(weight: Column, step: Column) -> Column:
-        expected = F.aggregate(
-            "bands", F.lit(0.0), lambda seen, band: seen + band["size"] * logistic(band["logit"] + weight)
-        )
+        expected = vectors.total(F.transform("bands", lambda band: band["size"] * logistic(band["logit"] + weight)))
         slope = F.col("true") - expected - weight / prior_variance
         return weight + F.signum(slope) * _LARGEST_WEIGHT / F.pow(2, step)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(0.0), halve)
 
 
-def likelihood_gains(counts: DataFrame, documents: int, classes: int = 2, prior_variance: float = 10.0) -> DataFrame:
-    """What giving each word's presence a weight per class would gain, the rest of the model staying fixed.
-
-    ``kl_gain`` is the closed form of Della Pietra et al. (1997), per document. ``expected_gain`` is the rise in
-    the penalised conditional log-likelihood (McCallum, 2003). Its weight is found from a bounded histogram of
-    the model's logits, so no word's documents are gathered, and the gain is then summed over the documents.
-    """
-    cells = counts.select("word", "model", F.posexplode("truth").alias("class", "true"))
+def _class_cells(documents: DataFrame) -> DataFrame:
+    """One row per document, ``class`` and distinct ``word``, with the ``true`` share and the model's ``chance``."""
+    classes = documents.select("words", "model", F.posexplode("truth").alias("class", "true"))
     chance = F.least(F.greatest(F.col("model")[F.col("class")], F.lit(_SURE)), F.lit(1 - _SURE))
-    cells = cells.withColumn("chance", chance).withColumn("logit", F.log(F.col("chance") / (1 - F.col("chance"))))
+    scored = classes.withColumns({"chance": chance, "logit": F.log(chance / (1 - chance))})
+    return explode_words(as_word_sets(scored))
+
+
+def _candidate_weights(cells: DataFrame, prior_variance: float) -> DataFrame:
+    """Per ``word`` and ``class``, the best ``weight``, and the ``size``, ``true`` and ``said`` sums of its cells."""
     bands = cells.groupBy("word", "class", F.floor(F.col("logit") * _BANDS_PER_LOGIT)).agg(
         F.count("*").alias("size"),
         F.avg("logit").alias("logit"),
@@ -69,17 +68,30 @@ def likelihood_gains(counts: DataFrame, documents: int, classes: int = 2, prior_
         F.collect_list(F.struct("size", "logit")).alias("bands"),
         *[F.sum(name).alias(name) for name in ("size", "true", "said")],
     )
-    features = materialize(features.withColumn("weight", _best_weight(prior_variance)).drop("bands"))
+    return features.withColumn("weight", _best_weight(prior_variance)).drop("bands")
 
+
+def likelihood_gains(documents: DataFrame, prior_variance: float = 10.0) -> DataFrame:
+    """What giving each word's presence a weight per class would gain, the rest of the model staying fixed.
+
+    ``kl_gain`` is the closed form of Della Pietra et al. (1997), per document. ``expected_gain`` is the rise in
+    the penalised conditional log-likelihood. Its weight is found from a bounded histogram of the model's logits, so
+    no word's documents are gathered, and the gain is then summed over the stored documents.
+    """
+    cells, size = _class_cells(documents), documents.count()
+    features = materialize(_candidate_weights(cells, prior_variance))
     weight = F.col("weight")
-    rises = cells.join(features.select("word", "class", "weight"), ["word", "class"]).groupBy("word")
-    rises = rises.agg(F.sum(weight * F.col("true") - F.log1p(F.col("chance") * F.expm1(weight))).alias("rise"))
+    rises = (
+        cells.join(features.select("word", "class", "weight"), ["word", "class"])
+        .groupBy("word")
+        .agg(F.sum(weight * F.col("true") - F.log1p(F.col("chance") * F.expm1(weight))).alias("rise"))
+    )
 
     # One ghost document, spread over all words and classes, keeps the shares away from zero.
-    ghost = 1 / max(features.count(), classes)
-    true, said = ((F.col(name) + ghost) / (documents + 1) for name in ("true", "said"))
+    ghost = 1 / max(features.count(), 2)
+    true, said = ((F.col(name) + ghost) / (size + 1) for name in ("true", "said"))
     tilt = F.log(true * (1 - said) / (said * (1 - true)))
-    kl_gain = F.when(tilt > 0, tilt * true - F.log1p(F.col("said") / documents * F.expm1(tilt))).otherwise(0.0)
+    kl_gain = F.when(tilt > 0, tilt * true - F.log1p(F.col("said") / size * F.expm1(tilt))).otherwise(0.0)
     words = features.groupBy("word").agg(
         F.max("size").alias("doc_count"),
         F.sum(kl_gain).alias("kl_gain"),
@@ -92,15 +104,12 @@ def likelihood_gains(counts: DataFrame, documents: int, classes: int = 2, prior_
 @job
 def word_expected_gain(spark: SparkSession, data_dir: str, base_words: int = 50) -> DataFrame:
     """Rank review words by what they would add to a sentiment classifier that knows only the commonest words."""
-    reviews = polar_reviews(read_table(spark, data_dir, "reviews")).drop("is_test")
-    counts = materialize(Lexicon.read(spark, data_dir).word_counts(reviews, "text", keep_empty=True))
-    commonest = word_statistics(counts).orderBy(F.desc("term_count"), "word").limit(base_words)
-    base = Corpus.encoded(counts, Vocabulary.of(commonest))
-    judged = fit_logistic(base.vectors).transform(base.vectors)
-    judged = materialize(judged.select("review_id", two_class(positive_probability()).alias("model")))
-
-    candidates = counts.dropna(subset="word").join(base.vocabulary.table, "word", "left_anti").join(judged, "review_id")
-    gains = likelihood_gains(candidates.withColumn("truth", two_class(F.col("label"))), judged.count())
-    order = [F.round("expected_gain", 9).desc(), "word"]
-    ranked = number_rows(gains, order, "word_rank", start=1).rows
+    documents = polar_review_words(spark, data_dir)
+    base = Vocabulary.of(word_statistics(documents).orderBy(F.desc("term_count"), "word").limit(base_words))
+    examples = materialize(base.vectorise(documents.select("label", "words")))
+    shares = {"truth": two_class(F.col("label")), "model": two_class(positive_probability())}
+    scored = fit_logistic(examples).transform(examples).withColumns(shares)
+
+    gains = likelihood_gains(WordList(base.table.select("word")).remove(scored, "words"))
+    ranked = number_rows(gains, [F.round("expected_gain", 9).desc(), "word"], "word_rank", start=1).rows
     return ranked.select("word_rank", "word", F.col("doc_count").alias("review_total"), "kl_gain", "expected_gain")

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastetape.plans.workspace import materialize
 from tastetape.sources.stored import SnapshotTable
 from tastetape.sources.tables import SCHEMAS
 
-# A copy may arrive at any later time, so the ids seen are never forgotten. RocksDB keeps them off the heap,
-# and a changelog saves only the new ones with each batch.
+# The state is the set of ids seen so far. RocksDB keeps it off the heap, and a changelog saves only the new ids with
+# each batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +26,19 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int |
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def first_arrivals(feed: DataFrame, key: str, memory_days: int | None) -> DataFrame:
+    """Each ``key`` of a stream once.
+
+    By default no key is ever forgotten, since a copy may come at any later time. If copies are known to come within
+    ``memory_days``, older keys are dropped, which bounds the state. The clock is the time of processing, so no row
+    is ever too late to count.
+    """
+    if memory_days is None:
+        return feed.dropDuplicates([key])
+    stamped = feed.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", f"{memory_days} days")
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived")
+
+
 @contextlib.contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open; a query copies them as it starts."""
@@ -61,7 +73,7 @@ def add_counts(
             # The rows must still flow, or the stream would not remember their ids.
             batch.write.format("noop").mode("append").save()
             return
-        counts, stored = count_batch(materialize(batch)), table.read()
+        counts, stored = count_batch(batch), table.read()
         if stored is not None:
             counts = counts.unionByName(stored).groupBy(*keys).agg(F.sum("count").alias("count"))
         table.publish(counts)

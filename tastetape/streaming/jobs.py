@@ -1,6 +1,7 @@
 """The streaming jobs. Each keeps its results and its checkpoint under ``output_dir``.
 
-By default a job stops once it has caught up, which suits a scheduler; ``follow`` keeps it running.
+By default a job stops once it has caught up, which suits a scheduler; ``follow`` keeps it running. Jobs that count
+each id once remember all ids, or with ``memory_days`` only those of the latest days.
 """
 
 import datetime
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.dates import feed_time
-from tastetape.learning.datasets import before, content_counts, polarity
+from tastetape.learning.datasets import before, content_words, polarity
 from tastetape.markets.tweets import FEATURED_SYMBOLS, cashtags
 from tastetape.news.sentiment import BUCKET_DAYS, score_headlines
 from tastetape.operators.lexicon import Lexicon
@@ -21,8 +22,8 @@ from tastetape.registry import job
 from tastetape.sources.files import CSV_OPTIONS, read_csv
 from tastetape.sources.filesystem import Folder
 from tastetape.sources.stored import SnapshotTable
-from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
-from tastetape.streaming.feeds import add_counts, read_feed, run_feed
+from tastetape.sources.tables import read_table
+from tastetape.streaming.feeds import add_counts, first_arrivals, read_feed, run_feed
 from tastetape.topics.model import TopicModel
 
 
@@ -31,6 +32,19 @@ def _stored_or_empty(spark: SparkSession, table: SnapshotTable, schema: str) ->
     return small_frame(spark, [], schema) if stored is None else stored
 
 
+def _word_probabilities(model: DataFrame) -> DataFrame:
+    """The add-one smoothed ``probability`` of each word under each of the two labels of a stored sentiment model."""
+    is_word = F.col("word").isNotNull()
+    labels = model.groupBy("label").agg(
+        F.sum(F.when(~is_word, F.col("count"))).alias("label_reviews"),
+        F.sum(F.when(is_word, F.col("count"))).alias("total"),
+    )
+    distinct = model.agg(F.count_distinct("word")).first()[0]
+    words = model.where(is_word).withColumnRenamed("count", "occurrences").join(F.broadcast(labels), "label")
+    probability = (F.col("occurrences") + 1) / (F.col("total") + distinct)
+    return words.select("label", "word", "occurrences", "label_reviews", probability.alias("probability"))
+
+
 @job
 def stream_featured_tweets(
     spark: SparkSession, feed_path: str, output_dir: str, files_per_batch: int | None = None, follow: bool = False
@@ -55,6 +69,7 @@ def stream_headline_counts(
     output_dir: str,
     files_per_batch: int | None = None,
     follow: bool = False,
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Keep the ``counts`` of positive, neutral and negative headlines per five-day bucket as articles arrive.
 
@@ -67,7 +82,7 @@ def stream_headline_counts(
         return score_headlines(articles, lexicon).groupBy(bucket_start.alias("bucket_start"), "polarity").count()
 
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch).where(F.col("published_at").isNotNull())
-    fresh = distinct_articles(feed.select("article_id", "published_at", "headline"))
+    fresh = first_arrivals(feed.select("article_id", "published_at", "headline"), "article_id", memory_days)
     writer = fresh.writeStream.foreachBatch(add_counts(table, ["bucket_start", "polarity"], count_batch))
     run_feed(spark, writer, output_dir, follow)
     counts = _stored_or_empty(spark, table, "bucket_start date, polarity string, count bigint")
@@ -82,6 +97,7 @@ def stream_sentiment_model(
     output_dir: str,
     files_per_batch: int | None = None,
     follow: bool = False,
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Keep a naive Bayes ``model`` of review sentiment up to date as reviews arrive.
 
@@ -94,26 +110,11 @@ def stream_sentiment_model(
         counted = F.when(F.col("position") == 0, F.array("word", F.lit(None))).otherwise(F.array("word"))
         return tokens.select("label", F.explode(counted).alias("word")).groupBy("label", "word").count()
 
-    feed = read_feed(spark, feed_path, "reviews", files_per_batch)
-    fresh = distinct_reviews(feed.select("review_id", polarity().alias("label"), "text").dropna())
-    run_feed(
-        spark, fresh.writeStream.foreachBatch(add_counts(table, ["label", "word"], count_batch)), output_dir, follow
-    )
-
-    model = _stored_or_empty(spark, table, "label int, word string, count bigint")
-    is_word = F.col("word").isNotNull()
-    labels = model.groupBy("label").agg(
-        F.sum(F.when(~is_word, F.col("count"))).alias("label_reviews"),
-        F.sum(F.when(is_word, F.col("count"))).alias("total"),
-    )
-    distinct = model.agg(F.count_distinct("word")).first()[0]
-    return model.where(is_word).join(F.broadcast(labels), "label").select(
-        "label",
-        "word",
-        F.col("count").alias("occurrences"),
-        "label_reviews",
-        ((F.col("count") + 1) / (F.col("total") + distinct)).alias("probability"),
-    )
+    feed = read_feed(spark, feed_path, "reviews", files_per_batch).withColumn("label", polarity())
+    fresh = first_arrivals(feed.select("review_id", "label", "text").dropna(), "review_id", memory_days)
+    writer = fresh.writeStream.foreachBatch(add_counts(table, ["label", "word"], count_batch))
+    run_feed(spark, writer, output_dir, follow)
+    return _word_probabilities(_stored_or_empty(spark, table, "label int, word string, count bigint"))
 
 
 @job
@@ -122,7 +123,7 @@ def train_feed_topics(
 ) -> None:
     """Save a topic model of the news fetched before a day, for ``stream_article_topics`` to go on from there."""
     articles = read_table(spark, data_dir, "news_articles").where(before("fetched_at", fetched_before))
-    corpus = Corpus.of(content_counts(articles, Lexicon.read(spark, data_dir)), min_documents=2)
+    corpus = Corpus.of(materialize(content_words(articles, Lexicon.read(spark, data_dir))), min_documents=2)
     TopicModel.fit(corpus, topics).save(model_dir)
 
 
@@ -136,6 +137,7 @@ def stream_article_topics(
     fetched_since: datetime.date | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Append the topic ``mixtures`` of arriving articles under a saved topic model, each article once.
 
@@ -144,17 +146,13 @@ def stream_article_topics(
     lexicon, model, path = Lexicon.read(spark, data_dir), TopicModel.load(spark, model_dir), f"{output_dir}/mixtures"
 
     def append(batch: DataFrame, number: int) -> None:
-        mixtures = model.infer(content_counts(materialize(batch), lexicon, keep_empty=True))
+        mixtures = model.infer(lexicon.with_words(batch, "content")).drop("words")
         store(mixtures.withColumn("top_topic", vectors.argmax("mixture")), f"{path}/batch={number}")
 
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch)
     feed = feed.where(~before("fetched_at", fetched_since)) if fetched_since else feed
-    run_feed(
-        spark,
-        distinct_articles(feed.select("article_id", "content")).writeStream.foreachBatch(append),
-        output_dir,
-        follow,
-    )
+    fresh = first_arrivals(feed.select("article_id", "content"), "article_id", memory_days)
+    run_feed(spark, fresh.writeStream.foreachBatch(append), output_dir, follow)
     reader = spark.read.schema("article_id bigint, word_count bigint, mixture array<double>, top_topic int")
     stored = reader.parquet(*([path] if Folder(spark, path).exists() else []))
     return stored.select("article_id", F.col("word_count").cast("int"), "mixture", "top_topic")

@@ -1,4 +1,4 @@
-"""A maximum entropy Markov tagger (McCallum et al., 2000).
+"""A maximum entropy Markov tagger.
 
 A logistic model predicts each tag from the token, its shape, its neighbours and the tag before it. Features are
 hashed, so the model's size does not depend on the corpus.
@@ -6,60 +6,45 @@ hashed, so the model's size does not depend on the corpus.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions.aggregates import collect_in_order
+from tastetape.functions.batches import as_lists, flat_values, list_lengths, slices
 from tastetape.learning.linear import fit_logistic
-from tastetape.operators.batches import as_lists, flat_values, list_lengths
 from tastetape.plans.bounds import class_sizes, constant, small_frame
-from tastetape.plans.parallel import by_document, together
+from tastetape.plans.parallel import together
 from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 from tastetape.tagging.decoding import best_paths
+from tastetape.tagging.features import AFFIX_LENGTH, BEFORE_START, at_offset, word_shape
 from tastetape.tagging.markup import spans, token_rows
-from tastetape.tagging.token_files import AFFIX_LENGTH, AFTER_END, BEFORE_START
 
 HASHED_FEATURES = 2**14
 _PREVIOUS_TAG = "previous tag="
-
-
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("passage_id").orderBy("token_no")
-
-
-def _shape(token: Column) -> Column:
-    """'Vusk' is 'Aa', and '3.50' is '0.0'."""
-    for pattern, sign in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\p{N}+", "0")):
-        token = F.regexp_replace(token, pattern, sign)
-    return token
+_PASSAGES_AT_ONCE = 1_024
 
 
 def _with_cues(tokens: DataFrame) -> DataFrame:
     """Add ``cues``: the named features of a token that do not depend on any tag."""
     word, shape = F.col("word"), F.col("shape")
-
-    def nearby(value: Column, offset: int) -> Column:
-        return F.lead(value, offset, BEFORE_START if offset < 0 else AFTER_END).over(_in_order())
-
     cues = {
         "word": word,
         "shape": shape,
         "prefix": F.left(word, F.lit(AFFIX_LENGTH)),
         "suffix": F.right(word, F.lit(AFFIX_LENGTH)),
-        **{f"word{offset:+}": nearby(word, offset) for offset in (-2, -1, 1, 2)},
-        **{f"shape{offset:+}": nearby(shape, offset) for offset in (-1, 1)},
+        **{f"word{offset:+}": at_offset(word, offset) for offset in (-2, -1, 1, 2)},
+        **{f"shape{offset:+}": at_offset(shape, offset) for offset in (-1, 1)},
     }
     named = F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in cues.items()])
-    described = tokens.withColumns({"word": F.lower("token"), "shape": _shape(F.col("token"))})
+    described = tokens.withColumns({"word": F.lower("token"), "shape": word_shape("token")})
     return described.select(*tokens.columns, named.alias("cues"))
 
 
@@ -67,15 +52,45 @@ def _hasher(features: int) -> HashingTF:
     return HashingTF(inputCol="cues", outputCol="features", numFeatures=features)
 
 
+def _log_chances(scores: np.ndarray) -> np.ndarray:
+    below_peak = scores - scores.max(axis=-1, keepdims=True)
+    return below_peak - np.log(np.exp(below_peak).sum(axis=-1, keepdims=True))
+
+
+class _Weights(NamedTuple):
+    """The classifier as tasks need it. ``previous_tags`` are the features of each tag and, last, of the start."""
+
+    features: np.ndarray
+    intercepts: np.ndarray
+    previous_tags: list[int]
+
+    def best_tags(self, tokens: pa.StructArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the chance of each token's tag, from the sparse vectors of passages of these lengths."""
+        sizes = list_lengths(tokens.field("indices"))
+        parts = self.features[flat_values(tokens.field("indices"))] * flat_values(tokens.field("values"))[:, None]
+        own = np.add.reduceat(parts, sizes.cumsum() - sizes) + self.intercepts
+        after = self.features[self.previous_tags]
+        states, _ = best_paths(
+            lengths,
+            opening=lambda at: _log_chances(own[at] + after[-1]),
+            step=lambda at: _log_chances(own[at, None] + after[:-1]),
+        )
+        previous = np.roll(states, 1)
+        previous[lengths.cumsum() - lengths] = -1
+        return states, np.exp(_log_chances(own + after[previous])[np.arange(len(states)), states])
+
+
 @dataclass(frozen=True)
 class FeatureTagger:
+    """The classifier, and the tags that its class numbers stand for."""
+
     tags: list[str]
     classifier: LogisticRegressionModel
 
     @classmethod
     def fit(cls, tokens: DataFrame, features: int = HASHED_FEATURES) -> Self:
         """Learn from a token table with the true tags in ``bio``."""
-        previous = F.concat(F.lit(_PREVIOUS_TAG), F.lag("bio", 1, BEFORE_START).over(_in_order()))
+        previous = F.concat(F.lit(_PREVIOUS_TAG), at_offset("bio", -1))
         cued = _with_cues(tokens).withColumn("cues", F.array_append("cues", previous))
         examples = materialize(_hasher(features).transform(cued).select("bio", "features"))
         tags = list(class_sizes(examples, "bio"))
@@ -94,31 +109,26 @@ class FeatureTagger:
     def tag(self, tokens: DataFrame) -> DataFrame:
         """Add the likeliest sequence of ``predicted_tag``, and as ``confidence`` each tag's chance after the last."""
         hasher, tags = _hasher(self.classifier.numFeatures), np.array(self.tags, object)
-        slots = [hasher.indexOf(_PREVIOUS_TAG + tag) for tag in (*self.tags, BEFORE_START)]
-        after = self.classifier.coefficientMatrix.toArray()[:, slots].T
-
-        scored = self.classifier.transform(hasher.transform(_with_cues(tokens)))
-        entry = F.struct(F.struct(*tokens.columns).alias("row"), vector_to_array("rawPrediction").alias("scores"))
-        passages = scored.groupBy("passage_id").agg(collect_in_order(entry, "token_no").alias("entries"))
-        passages = passages.select("entries.row", "entries.scores")
-
-        def normalised(scores: np.ndarray) -> np.ndarray:
-            return scores - np.logaddexp.reduce(scores, axis=-1, keepdims=True)
+        weights = _Weights(
+            features=self.classifier.coefficientMatrix.toArray().T,
+            intercepts=self.classifier.interceptVector.toArray(),
+            previous_tags=[hasher.indexOf(_PREVIOUS_TAG + tag) for tag in (*self.tags, BEFORE_START)],
+        )
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lengths, own = list_lengths(batch["scores"]), flat_values(batch["scores"]).reshape(-1, len(tags))
-                states, _ = best_paths(
-                    lengths,
-                    lambda at: normalised(own[at] + after[-1]),
-                    lambda at: normalised(own[at, None] + after[:-1]),
-                )
-                previous = np.roll(states, 1)
-                previous[lengths.cumsum() - lengths] = -1
-                chances = np.exp(normalised(own + after[previous])[np.arange(len(states)), states])
+            for batch in slices(batches, _PASSAGES_AT_ONCE):
+                lengths = list_lengths(batch["features"])
+                states, chances = weights.best_tags(batch["features"].flatten(), lengths)
                 columns = [batch["row"], as_lists(tags[states], lengths), as_lists(chances, lengths)]
                 yield pa.record_batch(columns, names=["row", "predicted_tag", "confidence"])
 
+        entry = F.struct(F.struct(*tokens.columns).alias("row"), F.unwrap_udt("features").alias("features"))
+        passages = (
+            hasher.transform(_with_cues(tokens))
+            .groupBy("passage_id")
+            .agg(collect_in_order(entry, "token_no").alias("entries"))
+            .select("entries.row", "entries.features")
+        )
         rows = passages.schema["row"].dataType.simpleString()
         decoded = passages.mapInArrow(decode, f"row {rows}, predicted_tag array<string>, confidence array<double>")
         return decoded.select(F.inline(F.arrays_zip(*decoded.columns))).select("row.*", "predicted_tag", "confidence")
@@ -133,20 +143,22 @@ def feature_tagger(
     The ``spans`` whose least certain tag reaches ``min_confidence`` are written beside the ``model``.
     """
     folder = output_folder(spark, output_dir, "feature-tagger")
-    passages = read_table(spark, data_dir, "tagged_passages").drop("second_markup")
-    training, tested = (
-        token_rows(
-            by_document(passages.where(F.col("is_test") == side), "passage_id")
-        ).drop("label") for side in (False, True)
-    )
-    tagger = FeatureTagger.fit(training)
+    passages = read_table(spark, data_dir, "tagged_passages")
+    tagger = FeatureTagger.fit(token_rows(passages.where(~F.col("is_test"))))
 
     def tag_and_extract() -> DataFrame:
-        tagged = materialize(tagger.tag(tested.withColumnRenamed("bio", "true_tag")))
-        found = spans(
-            tagged.withColumnRenamed("predicted_tag", "bio"), ["passage_id"], F.min("confidence").alias("confidence")
-        )
+        tested = token_rows(passages.where("is_test")).drop("label").withColumnRenamed("bio", "true_tag")
+        tagged = materialize(tagger.tag(tested))
+        weakest = F.min("confidence").alias("confidence")
+        found = spans(tagged.withColumnRenamed("predicted_tag", "bio"), ["passage_id"], weakest)
         store(found.where(F.col("confidence") >= min_confidence), f"{folder}/spans")
         return tagged
 
     return together(spark, tag_and_extract, lambda: tagger.save(spark, f"{folder}/model"))[0]
+
+
+@job
+def tag_passages(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Tag every passage with a model that ``feature_tagger`` saved. Tags already in the passages are ignored."""
+    tokens = token_rows(read_table(spark, data_dir, "tagged_passages")).drop("label", "bio")
+    return FeatureTagger.load(spark, f"{model_dir}/model").tag(tokens)

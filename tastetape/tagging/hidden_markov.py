@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import collect_in_order
-from tastetape.operators.batches import as_lists, flat_values, list_lengths
+from tastetape.functions.aggregates import class_counts, collect_in_order
+from tastetape.functions.batches import as_lists, flat_values, list_lengths
 from tastetape.plans.bounds import class_sizes, constant, small_frame
-from tastetape.plans.parallel import by_document, spread, together
+from tastetape.plans.parallel import spread, together
 from tastetape.plans.workspace import materialize, output_folder, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
@@ -22,6 +22,14 @@ from tastetape.tagging.markup import label_of, tagged_tokens, token_rows
 _TAGGED = "passage_id bigint, token_count int, log_probability double, predicted array<string>"
 
 
+def _event_counts(passages: DataFrame) -> DataFrame:
+    """How often each ``token`` has each ``label`` after each ``source`` label, which is null at a passage's start."""
+    tokens = passages.select(tagged_tokens("markup").alias("tokens"))
+    tokens = tokens.select("tokens", F.posexplode_outer("tokens").alias("place", "tagged")).dropna(subset="place")
+    source = label_of(F.get("tokens", F.col("place") - 1)["bio"])
+    return tokens.groupBy(source.alias("source"), label_of("tagged.bio").alias("label"), "tagged.token").count()
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Add-one smoothed probabilities. ``emissions`` has an array per ``token``; ``unseen`` is for all others."""
@@ -34,34 +42,27 @@ class HiddenMarkovModel:
 
     @classmethod
     def fit(cls, passages: DataFrame) -> Self:
-        tokens = passages.select(tagged_tokens("markup").alias("tokens"))
-        tokens = tokens.select("tokens", F.posexplode_outer("tokens").alias("place", "tagged")).dropna(subset="place")
-        source = label_of(F.get("tokens", F.col("place") - 1)["bio"]).alias("source")
-        events = materialize(
-            tokens.select(
-                source, label_of("tagged.bio").alias("label"), "tagged.token"
-            ).groupBy("source", "label", "token").count()
-        )
+        """Count the labels and tokens of the passages' ``markup``."""
+        events = materialize(_event_counts(passages))
         sizes = class_sizes(events, "label", weight="count")
+        labels = list(sizes)
         distinct, steps = together(
             passages.sparkSession,
             events.select("token").distinct().count,
             events.groupBy("source", "label").sum("count").collect,
         )
 
-        labels = list(sizes)
+        # The last row is for the start of a passage.
         moves = np.ones((len(labels) + 1, len(labels)))
-        for origin, label, count in steps:
-            moves[-1 if origin is None else labels.index(origin), labels.index(label)] += count
+        for source, label, count in steps:
+            moves[-1 if source is None else labels.index(source), labels.index(label)] += count
         moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
-        chances = [
-            (F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) + 1) / (size + distinct)
-            for label, size in sizes.items()
-        ]
-        emissions = events.groupBy("token").agg(F.array(*chances).cast("array<double>").alias("probabilities"))
-        return cls(
-            labels, moves[-1], moves[:-1], materialize(emissions), [1 / (size + distinct) for size in sizes.values()]
-        )
+
+        unseen = [1 / (size + distinct) for size in sizes.values()]
+        counts = events.groupBy("token").agg(class_counts("label", labels, F.col("count")).alias("counts"))
+        chances = F.zip_with("counts", constant(unseen, "array<double>"), lambda count, unit: (count + 1) * unit)
+        emissions = materialize(counts.select("token", chances.alias("probabilities")))
+        return cls(labels, moves[-1], moves[:-1], emissions, unseen)
 
     def save(self, path: str) -> None:
         """Write ``initial``, ``transitions`` and ``emissions``, in which a null token stands for any unseen one."""
@@ -70,9 +71,8 @@ class HiddenMarkovModel:
             (self.labels[source], self.labels[target], chance)
             for (source, target), chance in np.ndenumerate(self.transitions)
         ]
-        by_token = self.emissions.union(
-            small_frame(spark, [(None, self.unseen)], "token string, probabilities array<double>")
-        )
+        any_other = small_frame(spark, [(None, self.unseen)], "token string, probabilities array<double>")
+        by_token = self.emissions.union(any_other)
         by_label = F.arrays_zip(constant(self.labels, "array<string>"), "probabilities")
         tables = {
             "initial": small_frame(spark, zip(self.labels, self.initial), "label string, probability double"),
@@ -109,4 +109,4 @@ def hmm_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None
     passages = read_table(spark, data_dir, "tagged_passages").drop("second_markup")
     model = HiddenMarkovModel.fit(spread(passages.where(~F.col("is_test"))))
     model.save(output_folder(spark, output_dir, "hidden-markov"))
-    return model.tag(token_rows(by_document(passages.where("is_test"), "passage_id")).drop("label", "bio"))
+    return model.tag(token_rows(passages.where("is_test")).drop("label", "bio"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.aggregates import collect_in_order
 from tastetape.functions.text import matches
+from tastetape.plans.parallel import by_document
 
 OUTSIDE = "O"
 _TAG = r"<([^<> ]+)>"
@@ -16,9 +17,8 @@ def tagged_tokens(markup: Column | str) -> Column:
     def tag_stretch(stretch: Column, opener: Column) -> Column:
         def tagged(token: Column, place: Column) -> Column:
             inside = F.concat(F.when(place == 0, "B-").otherwise("I-"), opener)
-            return F.struct(
-                token.alias("token"), F.when(opener.startswith("/"), OUTSIDE).otherwise(inside).alias("bio")
-            )
+            bio = F.when(opener.startswith("/"), OUTSIDE).otherwise(inside)
+            return F.struct(token.alias("token"), bio.alias("bio"))
 
         return F.transform(matches(stretch, "[^ ]+"), tagged)
 
@@ -30,17 +30,21 @@ def label_of(bio: Column | str) -> Column:
     return F.when(F.length(bio) == 1, OUTSIDE).otherwise(F.substr(bio, F.lit(3)))
 
 
-def token_rows(passages: DataFrame, *columns: str) -> DataFrame:
-    """One row per token of ``markup``: ``passage_id``, ``token_no``, ``token``, ``label`` and ``bio``."""
-    tokens = passages.select("passage_id", *columns, F.posexplode(tagged_tokens("markup")).alias("token_no", "tagged"))
-    return tokens.select(
-        "passage_id", *columns, "token_no", "tagged.token", label_of("tagged.bio").alias("label"), "tagged.bio"
-    )
+def token_rows(passages: DataFrame) -> DataFrame:
+    """One row per token of ``markup``: ``passage_id``, ``token_no``, ``token``, ``label`` and ``bio``.
+
+    Whole passages are shuffled first, so that windows and groups over their tokens move nothing.
+    """
+    whole = by_document(passages.select("passage_id", "markup"), "passage_id")
+    tokens = whole.select("passage_id", F.posexplode(tagged_tokens("markup")).alias("token_no", "tagged"))
+    return tokens.select("passage_id", "token_no", "tagged.token", label_of("tagged.bio").alias("label"), "tagged.bio")
 
 
 def spans(tokens: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
-    """One row per span of a token table: ``label``, ``first_token``, ``last_token``, ``text`` and the aggregates
-    ``extras``. A span starts at a 'B-' tag or wherever the label changes."""
+    """One row per span of a token table: ``label``, ``first_token``, ``last_token``, ``text`` and ``extras``.
+
+    A span starts at a 'B-' tag or wherever the label changes. ``extras`` are aggregates over its tokens.
+    """
     in_order = Window.partitionBy(*keys).orderBy("token_no")
     starts = F.col("bio").startswith("B-") | ~F.lag("label").over(in_order).eqNullSafe(F.col("label"))
     marked = tokens.withColumn("label", label_of("bio")).withColumn("start", F.when(starts, F.col("token_no")))

@@ -21,9 +21,8 @@ def paired_taggings(passages: DataFrame) -> DataFrame:
     """The token table of ``markup`` as the truth and ``second_markup`` as the prediction, where their tokens agree."""
     twice = by_document(passages.select("passage_id", "markup", "second_markup").dropna(), "passage_id")
     both = F.struct(tagged_tokens("markup").alias("truth"), tagged_tokens("second_markup").alias("prediction"))
-    parsed = twice.select("passage_id", F.inline(F.array(both))).where(
-        F.col("truth.token") == F.col("prediction.token")
-    )
+    same_tokens = F.col("truth.token") == F.col("prediction.token")
+    parsed = twice.select("passage_id", F.inline(F.array(both))).where(same_tokens)
     tokens = parsed.select("passage_id", F.posexplode(F.arrays_zip("truth", "prediction")).alias("token_no", "pair"))
     return tokens.select(
         *["passage_id", "token_no", "pair.truth.token"],
@@ -82,9 +81,8 @@ def score_fields(tokens: DataFrame, ignored: str | None = r"[^\p{L}\p{N}_]") ->
     totals = _totals(fields.select("label", F.inline(modes)), "mode", counts)
     scored = totals.select("*", *precision_recall_f1(*reversed(counts), silent_precision=0.0))
     is_total = F.col("label") == ALL_LABELS
-    return scored.withColumn(
-        "macro_f1", F.when(is_total, F.avg(F.when(~is_total, F.col("f1"))).over(Window.partitionBy("mode")))
-    )
+    macro_f1 = F.avg(F.when(~is_total, F.col("f1"))).over(Window.partitionBy("mode"))
+    return scored.withColumn("macro_f1", F.when(is_total, macro_f1))
 
 
 @job

@@ -1,41 +1,20 @@
-"""Token features, and the text files that carry them: a token per line and an empty line after each passage."""
+"""The text files that carry token features to a tagger: a token per line and an empty line after each passage."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetape.functions.aggregates import collect_in_order
-from tastetape.plans.parallel import by_document
-from tastetape.plans.workspace import output_folder
+from tastetape.plans.workspace import output_table
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
-from tastetape.tagging.markup import OUTSIDE, token_rows
+from tastetape.tagging.features import token_features
+from tastetape.tagging.markup import token_rows
 
-AFFIX_LENGTH = 3
-BEFORE_START, AFTER_END = "<START>", "<END>"
 # How the characters that would break a line or a field are written.
 _ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
 
-def token_features(tokens: DataFrame) -> DataFrame:
-    """Add each token's shape, its neighbours, its first mention and the last label seen before it."""
-    token, in_order = F.col("token"), Window.partitionBy("passage_id").orderBy("token_no")
-    earlier, is_long = in_order.rowsBetween(Window.unboundedPreceding, -1), F.length(token) > AFFIX_LENGTH
-    neighbours = F.lag(token, 1, BEFORE_START).over(in_order), F.lead(token, 1, AFTER_END).over(in_order)
-    last_label = F.last(F.nullif("label", F.lit(OUTSIDE)), ignorenulls=True).over(earlier)
-    return tokens.withColumns(
-        {
-            "prefix": F.when(is_long, F.left(token, F.lit(AFFIX_LENGTH))),
-            "suffix": F.when(is_long, F.right(token, F.lit(AFFIX_LENGTH))),
-            "is_capitalised": token.rlike(r"\A\p{Lu}"),
-            "digit_count": F.regexp_count(token, F.lit("[0-9]")),
-            "context": F.concat_ws("_&_", *neighbours),
-            "first_mention_no": F.min("token_no").over(Window.partitionBy("passage_id", "token")),
-            "last_label": F.coalesce(last_label, F.lit(OUTSIDE)),
-        }
-    )
-
-
 def write_token_files(tokens: DataFrame, path: str) -> None:
     """Write all columns of a token table as tab-separated fields; a null is an empty field."""
 
@@ -69,8 +48,8 @@ def read_token_files(spark: SparkSession, path: str, schema: StructType) -> Data
 
 @job
 def tagged_token_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the tagged passages as tagger input files, and return the tokens and features that the files hold."""
-    passages = by_document(read_table(spark, data_dir, "tagged_passages").select("passage_id", "markup"), "passage_id")
-    features, path = token_features(token_rows(passages)), output_folder(spark, output_dir, "tagger-input")
+    """Write the tagged passages as ``tagger_input`` files, and return the tokens and features that the files hold."""
+    features = token_features(token_rows(read_table(spark, data_dir, "tagged_passages")))
+    path = output_table(spark, output_dir, "tagger_input")
     write_token_files(features, path)
     return read_token_files(spark, path, features.schema).select(F.inline_outer("tokens"))

@@ -4,6 +4,9 @@ The input is an *assignment table*: ``doc_id``, ``position``, ``word`` and ``top
 Results are per topic, and are built from sums so that no topic is ever gathered in one task.
 """
 
+from functools import reduce
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,83 +18,108 @@ from tastetape.plans.parallel import together
 from tastetape.plans.workspace import materialize
 
 TOP_WORDS = 20
+TITLE_PHRASES = 3
 WORD_SMOOTHING = 0.01
 
 
-def _tallies(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts by topic, document and word, and ``occurrences`` and ``documents`` by topic and word."""
-    cells = materialize(assignments.groupBy("topic", "doc_id", "word").count())
-    words = cells.groupBy("topic", "word").agg(F.sum("count").alias("occurrences"), F.count("*").alias("documents"))
-    return cells, materialize(words)
+class Tallies(NamedTuple):
+    """The stored counts of an assignment table that the word diagnostics share.
+
+    ``cells`` counts by topic, document and word. ``topic_words`` has ``occurrences`` and ``documents`` by topic and
+    word, and ``leading`` the same for each topic's commonest words, by ``word_rank``.
+    """
 
+    cells: DataFrame
+    topic_words: DataFrame
+    leading: DataFrame
 
-def _leading(topic_words: DataFrame, limit: int) -> DataFrame:
-    return top_k_per_group(topic_words, ["topic"], [F.desc("occurrences"), "word"], limit, "word_rank")
+    @classmethod
+    def of(cls, assignments: DataFrame, top_words: int = TOP_WORDS) -> Self:
+        cells = materialize(assignments.groupBy("topic", "doc_id", "word").count())
+        sums = [F.sum("count").alias("occurrences"), F.count("*").alias("documents")]
+        topic_words = materialize(cells.groupBy("topic", "word").agg(*sums))
+        leading = top_k_per_group(topic_words, ["topic"], [F.desc("occurrences"), "word"], top_words, "word_rank")
+        return cls(cells, topic_words, materialize(leading))
 
 
 def _entropy(count: str) -> Column:
     return F.log(F.sum(count)) - F.sum(xlogx(F.col(count))) / F.sum(count)
 
 
-def word_diagnostics(assignments: DataFrame, top_words: int = TOP_WORDS) -> DataFrame:
+def word_diagnostics(tallies: Tallies) -> DataFrame:
     """How specific each topic is: its spread over documents and its distance from the corpus at large."""
-    cells, topic_words = _tallies(assignments)
-    corpus = materialize(topic_words.groupBy("word").agg(F.sum("occurrences").alias("overall")))
+    corpus = materialize(tallies.topic_words.groupBy("word").agg(F.sum("occurrences").alias("overall")))
     distinct, tokens = corpus.agg(F.count("*"), F.zeroifnull(F.sum("overall"))).first()
 
+    spread = (
+        tallies.cells.groupBy("topic", "doc_id")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("topic")
+        .agg(F.sum("count").alias("tokens"), _entropy("count").alias("document_entropy"))
+    )
     count, size = F.col("occurrences"), F.sum("occurrences")
-    shape = topic_words.join(corpus, "word").groupBy("topic").agg(
-        size.alias("tokens"),
+    compared = tallies.topic_words.join(corpus, "word")
+    shape = compared.groupBy("topic").agg(
         (F.log(F.lit(distinct)) - _entropy("occurrences")).alias("uniform_dist"),
         (F.sum(count * F.log(count / F.col("overall"))) / size + F.log(tokens / size)).alias("corpus_dist"),
         (F.pow(size, 2) / F.sum(F.pow(count, 2))).alias("effective_words"),
     )
-    by_document = cells.groupBy("topic", "doc_id").agg(F.sum("count").alias("count"))
-    spread = by_document.groupBy("topic").agg(_entropy("count").alias("document_entropy"))
-    shares = {
-        name: F.col(name) / F.sum(name).over(Window.partitionBy("topic")) for name in ("occurrences", "documents")
-    }
-    top = _leading(topic_words, top_words).withColumns(shares).groupBy("topic").agg(
-        F.avg(F.length("word")).alias("word_length"), F.sum(js_term(count, F.col("documents"))).alias("token_doc_diff")
-    )
-    return shape.join(spread, "topic").join(top, "topic").select(
-        *["topic", "tokens", "document_entropy", "uniform_dist", "corpus_dist"],
-        *["effective_words", "word_length", "token_doc_diff"],
+    topic = Window.partitionBy("topic")
+    shares = {name: F.col(name) / F.sum(name).over(topic) for name in ("occurrences", "documents")}
+    leading = tallies.leading.withColumns(shares)
+    top = leading.groupBy("topic").agg(
+        F.avg(F.length("word")).alias("word_length"),
+        F.sum(js_term(count, F.col("documents"))).alias("token_doc_diff"),
     )
+    return spread.join(shape, "topic").join(top, "topic")
 
 
-def coherence_and_exclusivity(assignments: DataFrame, top_words: int = TOP_WORDS) -> DataFrame:
-    """Whether a topic's leading words share documents (Mimno et al., 2011), and whether they are its own."""
-    cells, topic_words = _tallies(assignments)
-    leading, distinct = together(
-        assignments.sparkSession,
-        lambda: materialize(_leading(topic_words, top_words)),
-        topic_words.select("word").distinct().count,
+def word_length_scores(tallies: Tallies) -> DataFrame:
+    """The summed standard scores of the lengths of each topic's leading words, among those of all topics."""
+    length = F.length("word")
+    mean, spread = tallies.leading.agg(F.avg(length), F.stddev_samp(length)).first()
+    score = F.try_divide(length - F.lit(mean), F.lit(spread))
+    return tallies.leading.groupBy("topic").agg(F.sum(score).alias("word_length_score"))
+
+
+def _coherence(tallies: Tallies) -> DataFrame:
+    """Every pair of leading words first scores as if it never met; the pairs that do meet then add the difference."""
+    later_words = F.count("*").over(Window.partitionBy("topic")) - F.col("word_rank")
+    apart = later_words * F.log(WORD_SMOOTHING / (F.col("documents") + WORD_SMOOTHING))
+    later_ranks = F.slice("ranks", F.col("place") + 2, F.size("ranks"))
+    meetings = (
+        tallies.cells.join(tallies.leading, ["topic", "word"])
+        .groupBy("topic", "doc_id")
+        .agg(F.sort_array(F.collect_list("word_rank")).alias("ranks"))
+        .select("topic", "ranks", F.posexplode("ranks").alias("place", "first"))
+        .select("topic", "first", F.explode(later_ranks).alias("second"))
+        .groupBy("topic", "first", "second")
+        .agg(F.log1p(F.count("*") / WORD_SMOOTHING).alias("part"))
     )
+    parts = meetings.select("topic", "part").union(tallies.leading.select("topic", apart))
+    return parts.groupBy("topic").agg(F.sum("part").alias("coherence"))
+
+
+def _exclusivity(tallies: Tallies) -> DataFrame:
+    topic_words, leading = tallies.topic_words, tallies.leading
+    distinct = topic_words.select("word").distinct().count()
     sizes = topic_words.groupBy("topic").agg((F.sum("occurrences") + WORD_SMOOTHING * distinct).alias("size"))
     unseen = sizes.agg(F.zeroifnull(F.sum(WORD_SMOOTHING / F.col("size")))).first()[0]
-    elsewhere = topic_words.join(leading, "word", "left_semi").join(sizes, "topic").groupBy("word")
-    elsewhere = elsewhere.agg((F.sum(F.col("occurrences") / F.col("size")) + unseen).alias("in_all_topics"))
-
-    # Every pair first scores as if it never met; the pairs that do meet then add the difference.
-    later_words = F.count("*").over(Window.partitionBy("topic")) - F.col("word_rank")
-    apart = F.log(WORD_SMOOTHING / (F.col("documents") + WORD_SMOOTHING))
-    probability = (F.col("occurrences") + WORD_SMOOTHING) / F.col("size")
-    words = leading.withColumn("apart", later_words * apart).join(sizes, "topic").join(elsewhere, "word")
-    topics = words.groupBy("topic").agg(
-        collect_in_order("word", "word_rank").alias("top_words"),
-        F.sum("apart").alias("apart"),
-        F.avg(probability / F.col("in_all_topics")).alias("exclusivity"),
+    everywhere = (
+        topic_words.join(leading, "word", "left_semi")
+        .join(sizes, "topic")
+        .groupBy("word")
+        .agg((F.sum(F.col("occurrences") / F.col("size")) + unseen).alias("in_all_topics"))
     )
+    own_share = (F.col("occurrences") + WORD_SMOOTHING) / F.col("size") / F.col("in_all_topics")
+    words = leading.join(sizes, "topic").join(everywhere, "word")
+    return words.groupBy("topic").agg(F.avg(own_share).alias("exclusivity"))
 
-    present = cells.join(leading, ["topic", "word"]).groupBy("topic", "doc_id")
-    present = present.agg(F.sort_array(F.collect_list("word_rank")).alias("ranks"))
-    firsts = present.select("topic", "ranks", F.posexplode("ranks").alias("place", "first"))
-    pairs = firsts.select("topic", "first", F.explode(F.slice("ranks", F.col("place") + 2, top_words)).alias("second"))
-    meetings = pairs.groupBy("topic", "first", "second").count().groupBy("topic")
-    meetings = meetings.agg(F.sum(F.log1p(F.col("count") / WORD_SMOOTHING)).alias("met"))
-    coherence = (F.col("apart") + F.zeroifnull("met")).alias("coherence")
-    return topics.join(meetings, "topic", "left").select("topic", "top_words", coherence, "exclusivity")
+
+def coherence_and_exclusivity(tallies: Tallies) -> DataFrame:
+    """Whether a topic's leading words share documents, and whether they are its own."""
+    listed = tallies.leading.groupBy("topic").agg(collect_in_order("word", "word_rank").alias("top_words"))
+    return listed.join(_coherence(tallies), "topic").join(_exclusivity(tallies), "topic")
 
 
 def allocation_diagnostics(assignments: DataFrame, topics: int, concentration: float = 5.0) -> DataFrame:
@@ -100,16 +128,12 @@ def allocation_diagnostics(assignments: DataFrame, topics: int, concentration: f
     A document's proportions are smoothed by ``concentration``, spread evenly over all ``topics``.
     """
     document = Window.partitionBy("doc_id")
-    uses = assignments.groupBy("doc_id", "topic").count().select(
-        "topic",
-        (
-            (F.col("count") + concentration / topics) / (F.sum("count").over(document) + concentration)
-        ).alias("proportion"),
-        F.row_number().over(document.orderBy(F.desc("count"), "topic")).alias("place"),
-    )
+    proportion = (F.col("count") + concentration / topics) / (F.sum("count").over(document) + concentration)
+    place = F.row_number().over(document.orderBy(F.desc("count"), "topic"))
+    uses = assignments.groupBy("doc_id", "topic").count().withColumns({"proportion": proportion, "place": place})
 
-    def reaching(proportion: float) -> Column:
-        return F.count_if(F.col("proportion") >= proportion)
+    def reaching(level: float) -> Column:
+        return F.count_if(F.col("proportion") >= level)
 
     return uses.groupBy("topic").agg(
         F.count("*").alias("documents"),
@@ -123,16 +147,36 @@ def leading_phrases(assignments: DataFrame, limit: int = TOP_WORDS) -> DataFrame
     """Each topic's commonest runs of two or more consecutive words."""
     in_order = Window.partitionBy("doc_id").orderBy("position")
     continues, goes_on = (shift("topic").over(in_order).eqNullSafe(F.col("topic")) for shift in (F.lag, F.lead))
-    in_runs = assignments.withColumns({"continues": continues, "goes_on": goes_on}).where("continues OR goes_on")
-    runs = in_runs.withColumn("run", F.count_if(~F.col("continues")).over(in_order)).groupBy("doc_id", "run", "topic")
-    phrases = runs.agg(F.array_join(collect_in_order("word", "position"), " ").alias("phrase"))
-    counts = materialize(phrases.groupBy("topic", "phrase").agg(F.count("*").alias("occurrences")))
+    counts = materialize(
+        assignments.withColumns({"continues": continues, "goes_on": goes_on})
+        .where(F.col("continues") | F.col("goes_on"))
+        .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
+        .groupBy("doc_id", "run", "topic")
+        .agg(F.array_join(collect_in_order("word", "position"), " ").alias("phrase"))
+        .groupBy("topic", "phrase")
+        .agg(F.count("*").alias("occurrences"))
+    )
     totals = counts.groupBy("topic").agg(F.sum("occurrences").alias("runs"))
     best = top_k_per_group(counts, ["topic"], [F.desc("occurrences"), "phrase"], limit, "phrase_rank")
     weight = (F.col("occurrences") / F.col("runs")).alias("weight")
     return best.join(totals, "topic").select("topic", "phrase_rank", "phrase", "occurrences", weight)
 
 
+def full_report(assignments: DataFrame, topics: int) -> DataFrame:
+    """One row per topic of a stored assignment table, with all diagnostics and its commonest phrases as a title."""
+    tallies = Tallies.of(assignments)
+    title = collect_in_order("phrase", "phrase_rank").alias("top_phrases")
+    parts = together(
+        assignments.sparkSession,
+        lambda: coherence_and_exclusivity(tallies),
+        lambda: word_diagnostics(tallies),
+        lambda: word_length_scores(tallies),
+        lambda: allocation_diagnostics(assignments, topics),
+        lambda: leading_phrases(assignments, TITLE_PHRASES).groupBy("topic").agg(title),
+    )
+    return reduce(lambda report, part: report.join(part, "topic", "left"), parts)
+
+
 def transition_matrix(documents: DataFrame, sequence: str, order: Order) -> DataFrame:
     """The add-one smoothed chance that each ``topic`` follows each other within a ``sequence`` of documents."""
     followed = with_history(documents, [sequence], order, previous={"from_topic": F.col("topic")})

@@ -14,14 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.functions.batches import as_lists, flat_values, list_lengths
 from tastetape.functions.text import list_entries
-from tastetape.operators.batches import as_lists, flat_values, list_lengths
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.operators.vocabulary import Vocabulary
 from tastetape.plans.bounds import class_sizes, small_frame
-from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, output_folder, store
+from tastetape.plans.parallel import spread
+from tastetape.plans.workspace import materialize, output_folder, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 
@@ -39,7 +39,7 @@ class LabelledTopics(NamedTuple):
 
 
 class _SharedOut(NamedTuple):
-    """The label shares of a batch, and the expected count of every word entry under each of its labels."""
+    """The label shares of a batch, and how much of every word occurrence each of its labels gets."""
 
     shares: np.ndarray
     label: np.ndarray
@@ -48,18 +48,19 @@ class _SharedOut(NamedTuple):
 
 
 def _share_out(batch: pa.RecordBatch, labels: pa.Array, topics: np.ndarray) -> _SharedOut:
-    label_counts, word_counts = list_lengths(batch["labels"]), list_lengths(batch["counts"])
+    """The expectation step. An *entry* is a word occurrence, and a *slot* is one label of one document."""
+    label_counts, word_counts = list_lengths(batch["labels"]), list_lengths(batch["features"])
     first_slot = label_counts.cumsum() - label_counts
     choices = np.repeat(label_counts, word_counts)
     entry = np.repeat(np.arange(len(choices)), choices)
     slot = np.arange(len(entry)) + (np.repeat(first_slot, word_counts) - choices.cumsum() + choices)[entry]
     label = pc.index_in(pc.list_flatten(batch["labels"]), labels).to_numpy()[slot]
 
-    fit, counts = topics[label, flat_values(batch["features"])[entry]], flat_values(batch["counts"])
+    fit = topics[label, flat_values(batch["features"])[entry]]
     shares = np.ones(label_counts.sum())
     for _ in range(_SHARE_UPDATES):
         joint = shares[slot] * fit
-        expected = joint * (counts / np.bincount(entry, joint))[entry]
+        expected = joint / np.bincount(entry, joint)[entry]
         shares = np.bincount(slot, expected) + LABEL_SMOOTHING
     return _SharedOut(shares / np.repeat(np.add.reduceat(shares, first_slot), label_counts), label, entry, expected)
 
@@ -68,71 +69,76 @@ def _expected_counts(documents: DataFrame, labels: pa.Array, topics: Broadcast,
     """``weight`` by ``label_id`` and by ``unit``, which is 'feature' or 'word_id'."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = []
         for batch in batches:
             shared = _share_out(batch, labels, topics.value)
             ids = flat_values(batch[f"{unit}s"]).astype(np.int64)[shared.entry]
             cells = pa.table({"label_id": shared.label, unit: ids, "weight": shared.expected})
-            yield from cells.group_by(["label_id", unit], use_threads=False).aggregate([("weight", "sum")]).to_batches()
+            by_cell = pa.concat_tables([*sums, cells]).group_by(["label_id", unit], use_threads=False)
+            sums = [by_cell.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})]
+        for table in sums:
+            yield from table.to_batches()
 
-    sums = documents.mapInArrow(add_up, f"label_id int, {unit} bigint, weight_sum double")
-    return sums.groupBy("label_id", unit).agg(F.sum("weight_sum").alias("weight"))
+    by_task = documents.mapInArrow(add_up, f"label_id int, {unit} bigint, weight double")
+    return by_task.groupBy("label_id", unit).agg(F.sum("weight").alias("weight"))
 
 
-def fit_labelled_topics(counts: DataFrame, key: str, passes: int = 8) -> LabelledTopics:
-    """Learn from a count table whose documents carry a non-empty array of distinct ``labels``."""
-    spark, counts = counts.sparkSession, materialize(counts)
-    sizes = class_sizes(counts.select(key, "labels").distinct().select(F.explode("labels").alias("label")), "label")
-    labels = pa.array(list(sizes), pa.string())
-    vocabulary = Vocabulary.fit(counts, max_features=MAX_MATRIX_CELLS // max(len(labels), 1))
-    entries = counts.join(vocabulary.table, "word").groupBy(key, "labels")
-    entries = entries.agg(F.collect_list(F.struct("word_id", "feature", "count")).alias("entries"))
-    lists = [F.col(f"entries.{name}").alias(f"{name}s") for name in ("word_id", "feature", "count")]
-    documents = materialize(entries.select(key, "labels", *lists))
-
-    topics = spark.sparkContext.broadcast(np.ones((len(labels), vocabulary.features)))
-    for _ in range(passes - 1):
+def _learn_topics(documents: DataFrame, labels: pa.Array, features: int, passes: int) -> Broadcast:
+    """The matrix of each label's feature probabilities."""
+    context = documents.sparkSession.sparkContext
+    topics = context.broadcast(np.ones((len(labels), features)))
+    for _ in range(passes):
         cells = _expected_counts(documents, labels, topics, "feature").toArrow()
-        weights = np.full(topics.value.shape, WORD_SMOOTHING)
+        weights = np.full((len(labels), features), WORD_SMOOTHING)
         weights[cells["label_id"].to_numpy(), cells["feature"].to_numpy()] += cells["weight"].to_numpy()
         topics.unpersist()
-        topics = spark.sparkContext.broadcast(weights / weights.sum(axis=1, keepdims=True))
+        topics = context.broadcast(weights / weights.sum(axis=1, keepdims=True))
+    return topics
+
 
+def _label_shares(documents: DataFrame, key: str, labels: pa.Array, topics: Broadcast) -> DataFrame:
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = as_lists(_share_out(batch, labels, topics.value).shares, list_lengths(batch["labels"]))
             yield batch.select([key, "labels"]).append_column("shares", shares)
 
     mixed = documents.mapInArrow(mix, f"{documents.select(key, 'labels').schema.toDDL()}, shares array<double>")
-    label_shares = mixed.select(key, F.inline(F.arrays_zip("labels", "shares"))).toDF(key, "label", "share")
-
-    cells = materialize(_expected_counts(documents, labels, topics, "word_id"))
-    names = small_frame(
-        spark,
-        [(number, *pair) for number, pair in enumerate(sizes.items())],
-        "label_id int, label string, documents bigint",
-    )
+    return mixed.select(key, F.inline(F.arrays_zip("labels", "shares")).alias("label", "share"))
+
+
+def fit_labelled_topics(documents: DataFrame, key: str, passes: int = 8) -> LabelledTopics:
+    """Learn from stored documents that have ``words`` and a non-empty array of distinct ``labels``."""
+    documents = documents.where(F.size("words") > 0)
+    sizes = class_sizes(documents.select(F.explode("labels").alias("label")), "label")
+    labels = pa.array(list(sizes), pa.string())
+    vocabulary = Vocabulary.fit(documents, max_features=MAX_MATRIX_CELLS // max(len(labels), 1))
+    encoded = vocabulary.id_map.translate(spread(documents), "words", "word_ids")
+    encoded = materialize(vocabulary.feature_map.translate(encoded, "words", "features").drop("words"))
+    topics = _learn_topics(encoded.select("labels", "features"), labels, vocabulary.features, passes - 1)
+
+    # The last pass counts by word rather than by feature, and its sums stay a table.
+    cells = materialize(_expected_counts(encoded, labels, topics, "word_id"))
+    numbered = [(number, label, size) for number, (label, size) in enumerate(sizes.items())]
+    names = small_frame(documents.sparkSession, numbered, "label_id int, label string, documents bigint")
     totals = cells.groupBy("label_id").agg(F.sum("weight").alias("total")).join(names, "label_id")
     probability = (F.col("weight") + WORD_SMOOTHING) / (F.col("total") + WORD_SMOOTHING * vocabulary.size)
+    # ``class_sizes`` has checked that the labels are few.
     named = cells.join(F.broadcast(totals), "label_id").join(vocabulary.table, "word_id")
-    return LabelledTopics(
-        named.select("label", "documents", "word", "weight", probability.alias("probability")), label_shares
-    )
+    label_words = named.select("label", "documents", "word", "weight", probability.alias("probability"))
+    return LabelledTopics(label_words, _label_shares(encoded.drop("word_ids"), key, labels, topics))
 
 
 @job
 def category_labelled_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which review words belong to which business category, and list each category's leading ones."""
+    """Learn which review words belong to which business category, and list each category's leading ones.
+
+    Writes all ``label_words`` and every review's ``label_shares``.
+    """
     businesses = read_table(spark, data_dir, "businesses")
     labelled = businesses.select("business_id", F.array_distinct(list_entries("categories")).alias("labels"))
     reviews = read_table(spark, data_dir, "reviews").join(labelled.where(F.size("labels") > 0), "business_id")
     texts = distinct_reviews(reviews).select("review_id", "labels", "text")
-    learned = fit_labelled_topics(Lexicon.read(spark, data_dir).word_counts(texts, "text"), "review_id")
-
-    folder = output_folder(spark, output_dir, "category-topics")
-    label_words, _ = together(
-        spark,
-        lambda: store(learned.label_words, f"{folder}/label_words"),
-        lambda: store(learned.label_shares, f"{folder}/label_shares"),
-    )
+    learned = fit_labelled_topics(materialize(Lexicon.read(spark, data_dir).with_words(texts, "text")), "review_id")
+    label_words = store_all(learned._asdict(), output_folder(spark, output_dir, "category-topics"))["label_words"]
     leading = top_k_per_group(label_words, ["label"], [F.desc("probability"), "word"], 20, "word_rank")
     return leading.select("label", "word_rank", F.col("documents").alias("label_reviews"), "word", "probability")

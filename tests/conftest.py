@@ -8,7 +8,9 @@ from tests.support import data_folder, table_rows, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The suite compiles thousands of query plans, which overflow the JVM's default code cache.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

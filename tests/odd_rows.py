@@ -6,6 +6,7 @@ NOON = datetime(2018, 3, 12, 12)
 # This time does not exist in the tests' session zone.
 CLOCK_CHANGE = datetime(2018, 3, 11, 2, 30)
 CENTRE = {"latitude": 36.18, "longitude": -115.13, "is_open": 1}
+ODD_LABEL = 99
 
 
 def _numbered(key: str, rows: list[dict], as_text: bool = False, **shared) -> list[dict]:
@@ -133,5 +134,5 @@ ODD_ROWS = {
     "tagged_passages": _numbered("passage_id", PASSAGES, is_test=False),
     "documents": _numbered("doc_id", DOCUMENTS),
     "pages": _numbered("page_id", [{}, {"html": ""}]),
-    "embeddings": _numbered("vec_id", [{"embedding": vector} for vector in VECTORS], label=99),
+    "embeddings": _numbered("vec_id", [{"embedding": vector} for vector in VECTORS], label=ODD_LABEL),
 }

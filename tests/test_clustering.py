@@ -1,14 +1,17 @@
 import itertools
 import random
 from collections import Counter
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tastetape.clustering import centres, linkage, merging, names, quality
+from tastetape.clustering import centres, linkage, merging, names, quality, samples
 from tastetape.plans.bounds import small_frame
-from tests.support import records, stored_rows, table_rows, write_tables
+from tests.odd_rows import ODD_LABEL
+from tests.support import grouped, records, stored_rows, table_rows, write_tables
 
 
 def merge_one_pair_at_a_time(items, score, threshold: float) -> dict:
@@ -22,41 +25,42 @@ def merge_one_pair_at_a_time(items, score, threshold: float) -> dict:
     return {item: min(cluster) for cluster in clusters for item in cluster}
 
 
-@pytest.mark.parametrize("task_clusters", [1_000, 24])
-def test_average_linkage_equals_merging_one_pair_at_a_time(spark, task_clusters):
+@pytest.mark.parametrize(
+    "link, combine, task_rows",
+    [
+        (linkage.average_linkage, np.mean, 1_000),
+        (linkage.average_linkage, np.mean, 24),
+        (linkage.single_linkage, np.max, 7),
+    ],
+    ids=["average in one task", "average across tasks", "single across tasks"],
+)
+def test_linkage_equals_merging_one_pair_at_a_time(spark, link, combine, task_rows):
     points = np.random.default_rng(8).normal(size=(70, 3))
     points[50:60] = points[49]
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    rows = [
-        (item, "hot" if item < 60 else "small", vector) for item, vector in enumerate([*points.tolist(), [0.0] * 3])
-    ]
-    found = linkage.average_linkage(
-        small_frame(spark, rows, "item int, area string, vector array<double>"), "area", "item", 0.8, task_clusters
-    )
+    vectors = [*points.tolist(), [0.0] * 3]
+    rows = [(item, "hot" if item < 60 else "small", vector) for item, vector in enumerate(vectors)]
+    frame = small_frame(spark, rows, "item int, area string, vector array<double>")
+    found = link(frame, "area", "item", 0.8, task_rows)
 
     expected = {}
     for items in (range(60), range(60, 70)):
-        expected |= merge_one_pair_at_a_time(items, lambda a, b: (units[a] @ units[b].T).mean(), 0.8)
+        expected |= merge_one_pair_at_a_time(items, lambda a, b: combine(units[a] @ units[b].T), 0.8)
     sizes = Counter(expected.values())
-    assert sorted(found.drop("area").collect()) == [
-        (item, name, sizes[name]) for item, name in sorted(expected.items())
-    ]
+    assert sorted(found.drop("area").collect()) == sorted((item, name, sizes[name]) for item, name in expected.items())
 
 
 @pytest.mark.parametrize("name, combine", [("mean", fmean), ("min", min), ("max", max)])
 def test_scored_pairs_merge_like_one_pair_at_a_time(spark, name, combine):
     chance = random.Random(9)
-    scores = {
-        pair: chance.random() ** 0.5 for pair in itertools.combinations(range(12), 2) if pair[1] - pair[0] in (3, 6)
-    }
+    scores = {(a, b): chance.random() ** 0.5 for a, b in itertools.combinations(range(12), 2) if b - a in (3, 6)}
 
     def score(first: list[int], second: list[int]) -> float:
         return combine([scores.get((min(a, b), max(a, b)), 0.0) for a in first for b in second])
 
     pairs = small_frame(spark, [(*pair, value) for pair, value in scores.items()], "a int, b int, score double")
-    assert dict(merging.merge_scored_pairs(pairs, 0.5, name).collect()) == merge_one_pair_at_a_time(
-        range(12), score, 0.5
-    )
+    found = dict(merging.merge_scored_pairs(pairs, 0.5, name).collect())
+    assert found == merge_one_pair_at_a_time(range(12), score, 0.5)
 
 
 def test_the_outline_filter_loses_no_similar_name(spark):
@@ -67,12 +71,9 @@ def test_the_outline_filter_loses_no_similar_name(spark):
     def shared(a: int, b: int) -> int:
         return sum(count * bags[b][part] for part, count in bags[a].items())
 
-    kernels = {
-        (a, b): shared(a, b) / (shared(a, a) * shared(b, b)) ** 0.5 for a, b in itertools.combinations(range(120), 2)
-    }
-    rows = small_frame(
-        spark, [(key, "hot", name) for key, name in enumerate(spellings)], "id int, area string, name string"
-    )
+    pairs = itertools.combinations(range(120), 2)
+    kernels = {(a, b): shared(a, b) / (shared(a, a) * shared(b, b)) ** 0.5 for a, b in pairs}
+    rows = small_frame(spark, enumerate(spellings), "id int, name string").withColumn("area", F.lit("hot"))
     found = names.similar_names(rows, "area", "id", 0.6, block_names=32).collect()
     expected = {pair: kernel for pair, kernel in kernels.items() if round(kernel, 9) >= 0.6}
     assert len(found) == len(expected) > 20
@@ -104,10 +105,9 @@ def test_misspelt_records_join_their_place(spark, data_dir, tmp_path):
 def test_kmeans_assigns_articles_to_the_written_centres(spark, data_dir, tmp_path):
     rows = records(centres.article_kmeans(spark, data_dir, str(tmp_path)))
     vectors = dict(centres.article_points(spark, data_dir).select("article_id", "vector").collect())
-    points, clusters = np.array([vectors[row["article_id"]] for row in rows]), np.array(
-        [row["cluster"] for row in rows]
-    )
-    written = np.array([row["centre"] for row in sorted(stored_rows(tmp_path), key=lambda row: row["cluster"])])
+    points = np.array([vectors[row["article_id"]] for row in rows])
+    clusters = np.array([row["cluster"] for row in rows])
+    written = np.array([row["centre"] for row in sorted(stored_rows(tmp_path / "centres"), key=itemgetter("cluster"))])
     distances = np.linalg.norm(points[:, None] - written, axis=2)
     assert (distances.argmin(axis=1) == clusters).all()
     assert [row["distance"] for row in rows] == pytest.approx(distances.min(axis=1))
@@ -128,3 +128,34 @@ def test_cluster_scores_of_the_bagga_and_baldwin_examples(spark, predicted, expe
     items = small_frame(spark, zip("xxxxxyyzzzzz", predicted), "truth string, said string")
     for row in quality.score_clustering(items, "truth", "said").collect():
         assert (row["precision_score"], row["recall_score"]) == pytest.approx(expected[row["measure"]])
+
+
+def test_clusters_stay_whole_until_the_training_share_is_reached(spark, like_a_cluster):
+    sizes = {"hot": 40, "single": 1, None: 5} | {f"small {number}": 3 for number in range(20)}
+    items = small_frame(spark, enumerate(Counter(sizes).elements()), "item int, area string")
+    rows = records(samples.split_whole_clusters(items, "area", min_size=2, train_percent=70, seed=1))
+    clusters = grouped(rows, "area", "split", "cluster_size")
+    assert len(clusters) == 21
+    assert all(len(members) == size == sizes[area] for (area, _, size), members in clusters.items())
+    training = [size for _, split, size in clusters if split == "train"]
+    assert sum(training) - max(training) < 70 <= sum(training) < 100
+
+
+def test_businesses_without_neighbours_are_left_out_of_the_splits(spark, odd_dir):
+    businesses = table_rows(odd_dir, "businesses")
+    sizes = Counter(row["postal_code"] for row in businesses if row["postal_code"])
+    expected = {row["business_id"]: sizes[row["postal_code"]] for row in businesses if sizes[row["postal_code"]] > 1}
+    found = samples.business_cluster_splits(spark, odd_dir).select("business_id", "cluster_size")
+    assert dict(found.collect()) == expected
+
+
+def test_sampled_pairs_are_labelled_rightly_and_have_their_share(spark, odd_dir):
+    items = {row["vec_id"]: row for row in table_rows(odd_dir, "embeddings")}
+    pairs = records(samples.embedding_training_pairs(spark, odd_dir, same_share=0.25))
+    assert len(pairs) > len(items) and fmean(row["is_same"] for row in pairs) == pytest.approx(0.25, abs=0.06)
+    for row in pairs:
+        a, b = items[row["vec_a"]], items[row["vec_b"]]
+        assert a is not b and row["is_same"] == (a["label"] == b["label"])
+        if ODD_LABEL not in (a["label"], b["label"]):
+            lengths = np.linalg.norm([a["embedding"], b["embedding"]], axis=1)
+            assert row["cosine"] == pytest.approx(np.dot(a["embedding"], b["embedding"]) / lengths.prod())

@@ -4,31 +4,28 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tastetape.corpus import encoding, features, importing
-from tastetape.operators.membership import WordList
+from tastetape.corpus import encoding, exporting, features, importing, languages, segments
+from tastetape.operators.lookup import WordList
 from tastetape.plans.bounds import small_frame
-from tests.support import assert_same_rows, distinct_rows, stored_rows, write_tables
+from tests.support import assert_same_rows, distinct_rows, records, stored_rows, write_tables
 
 
 def test_lines_are_imported_with_offsets_steps_and_dense_ids(spark, tmp_path):
-    lines = ["b\tx\t🙂 The it's, ÜBER\tab e-mail... drop", "a\ty\t", "no label\there"]
+    lines = ["b\tx\t🙂 The it's, ÜBER\tab drop e-mail...", "a\ty\t", "no label\there"]
+    stopwords, unwanted = (WordList(small_frame(spark, [(word,)], "word string")) for word in ("the", "drop"))
     imported = importing.import_lines(
         small_frame(spark, [(line,) for line in lines], "value string"),
-        WordList(small_frame(spark, [("the",)], "word string")),
+        stopwords,
         str(tmp_path),
         text_step=lambda rows: rows.withColumn("text", F.replace("text", F.lit("mail"), F.lit("book"))),
-        token_step=lambda tokens: tokens.where("word != 'drop'"),
+        token_step=lambda documents: unwanted.blank(documents, "words"),
     )
-    assert sorted(imported.collect()) == [("a", "y", [], []), ("b", "x", ["it's", "über", "e-book"], [6, 12, 20])]
+    expected = [("a", "y", [], []), ("b", "x", ["it's", "über", "e-book"], [6, 12, 25])]
+    assert sorted(imported.collect()) == expected
+    assert sorted(importing.read_line_corpus(spark, str(tmp_path)).collect()) == expected
     assert spark.read.text(f"{tmp_path}/rejected").collect() == [(lines[2],)]
-    words = {row["word_id"]: row["word"] for row in stored_rows(tmp_path / "vocabulary")}
-    labels = {row["label_id"]: row["label"] for row in stored_rows(tmp_path / "labels")}
-    stored = {
-        row["instance_id"]: (labels[row["label_id"]], [words[number] for number in row["word_ids"]])
-        for row in stored_rows(tmp_path / "instances")
-    }
-    assert stored == {0: ("y", []), 1: ("x", ["it's", "über", "e-book"])}
-    assert (sorted(words), sorted(labels)) == ([0, 1, 2], [0, 1])
+    for table, key, size in (("instances", "instance_id", 2), ("vocabulary", "word_id", 3), ("labels", "label_id", 2)):
+        assert sorted(row[key] for row in stored_rows(tmp_path / table)) == list(range(size))
 
 
 def test_folders_give_labels_and_headers_are_skipped(spark, tmp_path):
@@ -37,25 +34,71 @@ def test_folders_give_labels_and_headers_are_skipped(spark, tmp_path):
     for name, text in texts.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text(text)
-    assert sorted(importing.import_folder_corpus(spark, str(tmp_path)).collect()) == [
-        (1, "a b+c", 3, 2), (2, "d", 2, 2)
-    ]
+    imported = importing.import_folder_corpus(spark, [str(tmp_path)])
+    assert sorted(imported.collect()) == [(1, "a b+c", 3, 2), (2, "d", 2, 2)]
+    listed = importing.import_folder_corpus(spark, [f"{tmp_path}/a b+c/1.txt"], label_pattern=r"\.(\w+)\z")
+    assert listed.collect() == [(1, "txt", 3, 2)]
 
 
 def test_sparse_lines_are_summed_scaled_and_summarised(spark, tmp_path):
     (tmp_path / "lines").write_text("+1 a:0.25 a:0.25 u:v:-2 bare # one\n1 a:0\n# only a comment\n\n-1 a:1\n")
-    moments = importing.import_sparse_vectors(spark, str(tmp_path / "lines"), str(tmp_path / "matrix"))
+    moments = importing.import_sparse_vectors(spark, str(tmp_path / "lines"), str(tmp_path))
     expected = [("-1", "a", 1, 1, None), ("1", "a", 1, 0.25, 0.125), ("1", "bare", 1, 0.5, 0.5), ("1", "u:v", 1, -1, 2)]
     assert sorted(moments.collect()) == expected
     first = {row["feature"]: row["value"] for row in stored_rows(tmp_path / "matrix") if row["comment"] == "one"}
     assert first == {"a": 0.5, "u:v": -2, "bare": 1}
 
 
+@pytest.mark.parametrize(
+    "line, separator, expected",
+    [("box w=2.5 open", "=", {"w": 2.5, "open": 1}), ("nest 3\t-0.5 n/a", "", {"V0": 3, "V1": -0.5, "V2": None})],
+)
+def test_features_by_name_or_by_position(spark, line, separator, expected):
+    matrix = importing.parse_vector_lines(small_frame(spark, [(line,)], "value string"), separator)
+    assert dict(matrix.select("feature", "value").collect()) == expected
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_an_exported_matrix_imports_as_itself(spark, odd_dir, tmp_path, by_name):
+    cells = records(exporting.article_matrix_export(spark, odd_dir, str(tmp_path), by_name=by_name, binary=by_name))
+    labels = {row["section"]: str(row["label_id"]) for row in stored_rows(tmp_path / "labels")}
+    expected = [
+        {
+            "comment": str(cell["article_id"]),
+            "label": labels[cell["section"]],
+            "feature": cell["word"] if by_name else str(cell["word_id"] + 1),
+            "value": 1.0 if by_name else float(cell["occurrences"]),
+        }
+        for cell in cells
+    ]
+    assert_same_rows(importing.parse_vector_lines(spark.read.text(f"{tmp_path}/lines")).drop("instance"), expected)
+
+
+def test_documents_are_cut_into_lines_matches_and_brackets(spark, tmp_path):
+    text = '\n---\n1) one "a" "b\ntwo (x (🙂) y)() z)\n\n* *\nthree (open\nend'
+    folder = write_tables(tmp_path, documents=[{"doc_id": 1, "text": text}, {"doc_id": 2}, {"doc_id": 3, "text": ""}])
+    assert sorted(segments.document_segments(spark, folder).collect()) == [
+        (1, "brackets", 0, "(x (🙂) y)"),
+        (1, "brackets", 1, "()"),
+        (1, "brackets", 2, "(open\nend"),
+        (1, "lines", 0, '1) one "a" "b\ntwo (x (🙂) y)() z)'),
+        (1, "lines", 1, "three (open\nend"),
+        (1, "match", 0, "a"),
+    ]
+
+
+def test_each_language_loses_only_its_own_stopwords(spark, tmp_path):
+    documents = [{"doc_id": key, "lang": lang, "text": "The die DIE x"} for key, lang in enumerate(["en", "de", None])]
+    (tmp_path / "extra.txt").write_text("X y\n")
+    folder = write_tables(tmp_path, documents=[*documents, {"doc_id": 9, "lang": "fr"}])
+    found = languages.language_word_frequencies(spark, folder, [str(tmp_path / "extra.txt")])
+    assert set(found.collect()) == {("en", 1, "die", 2), ("de", 1, "the", 1), (None, 1, "die", 2), (None, 2, "the", 1)}
+
+
 def test_pages_become_plain_and_xml_text(spark, tmp_path):
     folder = write_tables(tmp_path, pages=[{"page_id": 1, "html": "<p>🙂 &amp; b</p>"}, {"page_id": 2}])
-    assert sorted(importing.html_to_text(spark, folder).collect()) == [
-        (1, "🙂 & b", 5, "🙂 &amp; b"), (2, None, None, None)
-    ]
+    texts = importing.html_to_text(spark, folder)
+    assert sorted(texts.collect()) == [(1, "🙂 & b", 5, "🙂 &amp; b"), (2, None, None, None)]
 
 
 def test_bulk_loaded_documents_decode_to_their_kept_words(spark, tmp_path):
@@ -69,9 +112,8 @@ def test_bulk_loaded_documents_decode_to_their_kept_words(spark, tmp_path):
 
 def test_counts_become_the_same_shuffled_sequence_in_any_layout(spark):
     bag = {"a": 9, "b": 7, "c": 1}
-    counts = small_frame(
-        spark, [(1, *entry) for entry in bag.items()] + [(2, "z", 0)], "doc int, word string, count int"
-    )
+    cells = [(1, word, count) for word, count in bag.items()]
+    counts = small_frame(spark, [*cells, (2, "z", 0)], "doc int, word string, count int")
     (row,) = encoding.shuffled_sequences(counts, "doc").collect()
     assert (Counter(row["tokens"]), row["token_count"], row["distinct_words"]) == (bag, 17, 3)
     assert sum(one != other for one, other in zip(row["tokens"], row["tokens"][1:])) > 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastetape.dining import collaborative, content, documents, friends, loading, profile, search, sentiment
-from tastetape.dining.factorisation import RatingModel
+from tastetape.dining.factorisation import RatingModel, Residuals
 from tastetape.plans.bounds import small_frame
 from tastetape.sources.tables import read_table
 from tests.support import assert_same_rows, distinct_rows, grouped, records, stored_rows, table_rows, word_splitter
@@ -55,9 +55,11 @@ def test_a_rebuild_replaces_the_area_table(spark, data_dir, odd_dir):
 
 
 def test_the_network_export_is_one_file_that_is_replaced(spark, data_dir, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
     friends.friend_network_export(spark, data_dir, str(tmp_path))
     edges = friends.friend_network_export(spark, odd_dir, str(tmp_path))
-    (file,) = tmp_path.glob("*.json")
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    (file,) = tmp_path.glob("edges/*.json")
     assert_same_rows(edges, [json.loads(line) for line in file.read_text().splitlines()])
 
 
@@ -68,10 +70,9 @@ def test_prolific_friends_give_the_same_recommendations(spark, data_dir):
 
 
 def test_content_recommendations_for_one_user(spark, data_dir):
-    user_id, expected = next(
-        iter(grouped(records(content.content_recommendations(spark, data_dir)), "user_id").items())
-    )
-    assert_same_rows(content.content_recommendations(spark, data_dir, user_id), expected)
+    by_user = grouped(records(content.content_recommendations(spark, data_dir)), "user_id")
+    user_id = min(by_user)
+    assert_same_rows(content.content_recommendations(spark, data_dir, user_id), by_user[user_id])
 
 
 def test_rating_matrix_numbers_everyone(spark, odd_dir, tmp_path):
@@ -108,9 +109,26 @@ def test_slabs_find_the_same_picks_as_scoring_everything(spark):
         small_frame(spark, businesses, "business_number int, business_bias double, business_factors array<double>"),
     )
     picks = model.recommend(5, first_slab=3).orderBy("user_number", "pick_rank").collect()
-    assert [
-        row["business_number"] for row in picks
-    ] == np.argsort(-(tastes @ traits.T + biases))[:, :5].ravel().tolist()
+    expected = np.argsort(-(tastes @ traits.T + biases))[:, :5]
+    assert [row["business_number"] for row in picks] == expected.ravel().tolist()
+
+
+def test_a_business_dealt_out_to_stand_ins_is_predicted_as_well_as_a_whole_one(spark):
+    chance = np.random.default_rng(12)
+    tastes, traits = chance.choice([-1.0, 1.0], 300), chance.choice([-1.0, 1.0], 40)
+    pairs = [(user, place) for user in range(300) for place in range(40) if place == 0 or chance.random() < 0.2]
+    rows = [(f"{user}-{place}", user, place, 3 + 2 * tastes[user] * traits[place]) for user, place in pairs]
+    ratings = small_frame(spark, rows, "review_id string, user_number int, business_number int, rating double")
+
+    def error_on_busiest(residuals: Residuals) -> float:
+        predicted = records(residuals.factorise(2, 4, 0.05).predict(ratings.where("business_number = 0")))
+        assert len(predicted) == 300
+        return fmean(abs(row["prediction"] - row["rating"]) for row in predicted)
+
+    dealt_out = Residuals.of(ratings, most=100)
+    sizes = [size for _, size in dealt_out.ratings.groupBy("business_number").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 130
+    assert error_on_busiest(dealt_out) == pytest.approx(error_on_busiest(Residuals.of(ratings)), abs=0.05)
 
 
 def test_the_saved_rating_model_recommends_well_liked_businesses(spark, data_dir, tmp_path):
@@ -132,9 +150,8 @@ def test_business_topics_group_similar_documents_and_reload(spark, data_dir, tmp
     rows = records(documents.business_topic_model(spark, data_dir, str(tmp_path)))
     assert all(len(row["mixture"]) == 20 and sum(row["mixture"]) == pytest.approx(1) for row in rows)
     weights = documents.business_tfidf(spark, data_dir).toPandas()
-    assert {row["business_id"]: row["word_count"] for row in rows} == dict(
-        weights.groupby("business_id").term_count.sum()
-    )
+    word_counts = dict(weights.groupby("business_id")["term_count"].sum())
+    assert {row["business_id"]: row["word_count"] for row in rows} == word_counts
     matrix = weights.pivot(index="business_id", columns="word", values="tfidf").fillna(0)
     matrix = matrix.loc[[row["business_id"] for row in rows]].to_numpy()
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -148,9 +165,8 @@ def test_sentiment_follows_the_stars_and_reloads(spark, data_dir, tmp_path):
     rows = records(sentiment.review_sentiment_scores(spark, data_dir, str(tmp_path)))
     reviews = distinct_rows(data_dir, "reviews")
     by_business = grouped((row for row in reviews if row["business_id"]), "business_id")
-    assert {row["business_id"]: row["reviews_scored"] for row in rows} == {
-        key: len(of) for key, of in by_business.items()
-    }
+    sizes = {business_id: len(own) for business_id, own in by_business.items()}
+    assert {row["business_id"]: row["reviews_scored"] for row in rows} == sizes
     labels = Counter(row["stars"] == 5 for row in reviews if row["stars"] in (0, 1, 2, 5))
     assert rows[0]["holdout_accuracy"] > max(labels.values()) / labels.total() + 0.05
     stars = [fmean(review["stars"] or 0 for review in by_business[row["business_id"]]) for row in rows]

@@ -36,14 +36,11 @@ def test_regression_errors_by_hand(spark):
 
 
 def test_splits_have_their_shares_whatever_the_input_order(spark, data_dir, tmp_path):
-    rows = sorted(
-        records(sampling.review_splits(spark, data_dir, str(tmp_path / "sets"))), key=lambda row: row["row_index"]
-    )
+    rows = records(sampling.review_splits(spark, data_dir, str(tmp_path)).orderBy("row_index"))
     reviews = distinct_rows(data_dir, "reviews")
     reviews.sort(key=lambda row: (row["review_date"] is None, row["review_date"], row["review_id"]))
-    assert [(row["row_index"], row["review_id"]) for row in rows] == list(
-        enumerate(row["review_id"] for row in reviews)
-    )
+    assert [row["row_index"] for row in rows] == list(range(len(reviews)))
+    assert [row["review_id"] for row in rows] == [row["review_id"] for row in reviews]
     assert [row["ordered_split"] for row in rows].index("test") == len(rows) * 4 // 5
     assert [row for row in rows if row["is_tenth"]] == rows[::10]
     assert_near_shares([row["random_split"] for row in rows], {"train": 0.8, "valid": 0.1, "test": 0.1})
@@ -51,13 +48,13 @@ def test_splits_have_their_shares_whatever_the_input_order(spark, data_dir, tmp_
     users = grouped(rows, "user_id", "user_split")
     assert len(users) == len(grouped(rows, "user_id"))
     assert_near_shares([split for _, split in users], {"train": 0.8, "test": 0.2})
-    written = {row["review_id"]: row["split"] for row in stored_rows(tmp_path / "sets")}
+    written = {row["review_id"]: row["split"] for row in stored_rows(tmp_path / "splits")}
     assert written == {row["review_id"]: row["random_split"] for row in rows}
     assert_same_rows(sampling.review_splits(spark, write_tables(tmp_path, reviews=reviews[::-1])), rows)
 
 
 def test_resampling_has_its_shares_whatever_the_input_order(spark, data_dir, tmp_path):
-    rows = records(sampling.article_resampling(spark, data_dir, str(tmp_path / "report")))
+    rows = records(sampling.article_resampling(spark, data_dir, str(tmp_path)))
     changed = [row["noisy_section"] != row["section"] for row in rows]
     expectations = [
         (changed, 0.1 * 7 / 8),
@@ -69,7 +66,7 @@ def test_resampling_has_its_shares_whatever_the_input_order(spark, data_dir, tmp
     ]
     for values, mean in expectations:
         assert abs(sum(values) - mean * len(rows)) <= 5 * math.sqrt(mean * len(rows))
-    assert stored_rows(tmp_path / "report")[0]["changed_share"] == pytest.approx(fmean(changed))
+    assert stored_rows(tmp_path / "label_noise")[0]["changed_share"] == pytest.approx(fmean(changed))
     articles = table_rows(data_dir, "news_articles")
     lengths = {row["article_id"]: len(row["headline"] or "") for row in articles}
     drawn = [lengths[row["article_id"]] for row in rows]
@@ -85,9 +82,8 @@ def test_length_summaries_and_their_quartiles(spark, odd_dir):
         lengths = sorted(len(review["text"]) for review in by_stars[row["stars"]])
         size = len(lengths)
         assert (row["review_total"], row["min_length"], row["max_length"]) == (size, lengths[0], lengths[-1])
-        assert (row["mean_length"], row["sd_length"]) == pytest.approx(
-            (fmean(lengths), stdev(lengths) if size > 1 else None)
-        )
+        assert row["mean_length"] == pytest.approx(fmean(lengths))
+        assert row["sd_length"] == pytest.approx(stdev(lengths) if size > 1 else None)
         for percent in (25, 50, 75):
             near = [
                 value for place, value in enumerate(lengths, 1) if abs(place - size * percent / 100) <= size / 1e3 + 1

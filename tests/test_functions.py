@@ -12,7 +12,7 @@ from tastetape.plans.bounds import small_frame
 
 
 def check(spark, function, cases: list[tuple], data_type: str = "string"):
-    inputs = small_frame(spark, [case[:1] for case in cases], f"x {data_type}")
+    inputs = small_frame(spark, [case[:1] for case in cases], f"x {data_type}").coalesce(1)
     assert [value for (value,) in inputs.select(function(F.col("x"))).collect()] == [case[1] for case in cases]
 
 
@@ -76,9 +76,20 @@ def test_vector_arithmetic(spark):
         vectors.cosine("a", F.array(F.lit(0.0), F.lit(0.0))),
         *[vectors.minkowski("a", "b", order) for order in (1, 2, math.inf)],
         vectors.unit("a"),
-        vectors.sparse_vector(9, F.lit([2, 5]), F.col("a")),
     )
-    assert list(row.first()) == [0.8, None, 7, 5, 4, [0.6, 0.8], SparseVector(9, {2: 3, 5: 4})]
+    assert list(row.first()) == [0.8, None, 7, 5, 4, [0.6, 0.8]]
+
+
+def test_sparse_vectors_add_up_repeated_indices(spark):
+    entries = [([5, 2, None, 5], [1.5, 3.0, 9.0, 2.5]), ([], []), ([None], [1.0])]
+    rows = small_frame(spark, entries, "places array<int>, amounts array<double>").coalesce(1)
+    built = rows.select(vectors.sparse_vector(9, "places", "amounts"), vectors.sparse_vector(9, "places")).collect()
+    zero = SparseVector(9, {})
+    assert built == [(SparseVector(9, {2: 3, 5: 4}), SparseVector(9, {2: 1, 5: 2})), (zero, zero), (zero, zero)]
+
+
+def test_running_totals_start_afresh_in_each_row(spark):
+    check(spark, vectors.running_totals, [([1, 2, 3], [1, 3, 6]), ([], []), ([4, 0], [4, 4])], "array<int>")
 
 
 def test_log_space_sums_survive_extreme_scores(spark):
@@ -91,8 +102,8 @@ def test_log_space_sums_survive_extreme_scores(spark):
 
 def test_information_measures(spark):
     row = spark.range(1).select(
-        information.entropy_bits([1, 1, 2, 0]),
-        information.split_gain([F.lit(4), F.lit(0)], [4, 4]),
+        information.entropy_bits(F.lit([1, 1, 2, 0])),
+        information.split_gain(F.lit([4, 0]), F.lit([4, 4])),
         information.kl_term(F.lit(0.5), F.lit(0.0)),
         information.normal_quantile(F.lit(0.0005)),
     )
@@ -102,10 +113,12 @@ def test_information_measures(spark):
 def test_draws_follow_their_distributions(spark):
     rows = spark.range(20_000).select(
         draws.poisson(F.lit(1.0), "a", "id"),
+        draws.bootstrap_copies("a", "id"),
         draws.choice({"x": 3, "y": 1}, "b", "id"),
         draws.integer_below(4, "c", "id"),
     )
-    copies, names, numbers = zip(*rows.collect())
+    copies, plain_copies, names, numbers = zip(*rows.collect())
+    assert plain_copies == copies
     assert (fmean(copies), pvariance(copies), copies.count(0) / 20_000) == pytest.approx((1, 1, 0.368), abs=0.04)
     assert names.count("x") == pytest.approx(15_000, abs=300)
     assert Counter(numbers) == pytest.approx(dict.fromkeys(range(4), 5_000), abs=300)

@@ -26,18 +26,28 @@ from tests.support import (
 )
 
 
-def test_committee_members_equal_models_trained_alone(spark):
-    cells = [(1, 0, "win", 2), (1, 0, "puck", 1), (2, 1, "win", 1), (2, 1, "vote", 3), (3, 1, "speech", 1)]
-    counts = small_frame(spark, cells, "doc int, label int, word string, count int")
-    documents, weights = counts.select("doc", "label").distinct(), [
-        F.col("doc") * 1.0, (F.col("doc") < 3).cast("double")
+def section_articles(folder, listed: list[tuple]) -> str:
+    """A data folder with one article for each section, content and year."""
+    articles = [
+        {"article_id": key, "section": section, "content": content, "published_at": datetime(year, 1, 1)}
+        for key, (section, content, year) in enumerate(listed)
     ]
+    return write_tables(folder, news_articles=articles, lexicon=[])
+
+
+def labelled_words(spark, *texts: tuple[int, str]):
+    rows = [(doc, label, text.split()) for doc, (label, text) in enumerate(texts, 1)]
+    return small_frame(spark, rows, "doc int, label int, words array<string>")
+
+
+def test_committee_members_equal_models_trained_alone(spark):
+    documents = labelled_words(spark, (0, "win win puck"), (1, "win vote vote vote"), (1, "speech"))
+    weights = [F.col("doc") * 1.0, (F.col("doc") < 3).cast("double")]
 
     def scores(members) -> np.ndarray:
-        model = NaiveBayes.fit(
-            counts, documents.withColumn("shares", label_shares("label", (0, 1), members)), "doc", (0, 1)
-        )
-        return np.array([row["scores"] for row in model.log_scores(counts).orderBy("doc").collect()])
+        weighed = documents.withColumn("shares", label_shares("label", (0, 1), members))
+        model = NaiveBayes.fit(weighed, (0, 1), len(members))
+        return np.array([row["scores"] for row in model.log_scores(documents).orderBy("doc").collect()])
 
     together = scores(weights)
     assert together == pytest.approx(np.hstack([scores([weight]) for weight in weights]))
@@ -45,6 +55,16 @@ def test_committee_members_equal_models_trained_alone(spark):
     assert together[2, 2:] == pytest.approx([math.log(1 / 2)] * 2)
 
 
+def test_a_length_normalised_model_predicts_the_same_once_saved(spark, tmp_path):
+    listed = [("A", "x " * 6, 2017), ("B", "y", 2017), (None, "x new", 2019)]
+    folder, model_dir = section_articles(tmp_path, listed), str(tmp_path / "model")
+    predicted = records(sections.naive_bayes_sections(spark, folder, model_dir, normal_length=2))
+    joint = (1 / 3 + 1) * 3 / 4, (2 + 1) * 1 / 4
+    expected = {"article_id": 2, "section": None, "predicted": "A", "probability": joint[0] / sum(joint)}
+    assert_same_rows(predicted, [expected])
+    assert_same_rows(sections.predict_sections(spark, folder, model_dir).where("section IS NULL"), predicted)
+
+
 def test_without_training_articles_nothing_is_predicted(spark, tmp_path):
     folder = write_tables(tmp_path, news_articles=[{"article_id": 1, "content": "a", "section": "S"}], lexicon=[])
     assert sections.naive_bayes_sections(spark, folder).collect() == []
@@ -91,11 +111,7 @@ def test_maximum_entropy_predicts_later_sections(spark, data_dir, tmp_path):
 
 def test_maximum_entropy_reaches_its_optimum_and_leaves_a_new_section_unranked(spark, tmp_path):
     listed = [("A", "x x", 2017), ("B", "y", 2017), ("B", None, 2017), ("C", "x new", 2019)]
-    articles = [
-        {"article_id": key, "section": section, "content": content, "published_at": datetime(year, 1, 1)}
-        for key, (section, content, year) in enumerate(listed)
-    ]
-    (row,) = sections.maxent_sections(spark, write_tables(tmp_path, news_articles=articles, lexicon=[])).collect()
+    (row,) = sections.maxent_sections(spark, section_articles(tmp_path, listed)).collect()
 
     def chances(counts: np.ndarray) -> np.ndarray:
         return np.exp(counts @ weights) / np.exp(counts @ weights).sum(axis=-1, keepdims=True)
@@ -109,13 +125,20 @@ def test_maximum_entropy_reaches_its_optimum_and_leaves_a_new_section_unranked(s
 
 def test_trees_and_stumps_learn_a_rule_of_two_words(spark):
     texts = [(1, "good")] * 5 + [(0, "good not")] * 3 + [(0, "meh")] * 5 + [(0, "")]
-    documents = small_frame(spark, [(label, text.split()) for label, text in texts], "label int, words array<string>")
+    documents = labelled_words(spark, *texts)
     tree, unweighted = grow_word_trees(documents, (0, 1), [F.lit(1.0), F.lit(0.0)], depth=4)
     assert (tree.word, tree.present.word, tree.absent.word, unweighted.word) == ("good", "not", None, None)
-    verdicts = documents.select("label", tree.predict((0, 1)), boost_stumps(documents, 30).support() > 0.5).collect()
+    support = boost_stumps(documents, [1], 30).support()[0]
+    verdicts = documents.select("label", tree.predict((0, 1)), support > 0.5).collect()
     assert all(label == by_tree == by_stumps for label, by_tree, by_stumps in verdicts)
 
 
+def test_boosted_stumps_predict_later_sections(spark, data_dir):
+    rows = records(sections.boosted_sections(spark, data_dir))
+    assert share_right(rows, "section", "predicted") >= largest_share(rows, "section") + 0.2
+    assert all(0 < row["support"] <= 1 for row in rows)
+
+
 def test_trained_classifiers_beat_the_baselines(spark, data_dir):
     by_trainer = grouped(records(ensembles.classifier_trials(spark, data_dir)), "trainer")
     labelled = sum(row["stars"] in (0, 1, 2, 5) for row in distinct_rows(data_dir, "reviews"))
@@ -151,9 +174,7 @@ def test_held_out_favourites_get_more_than_an_even_share(spark, tmp_path):
 
     verdicts = [(5, "superb meal"), (3, "plain meal"), (3, None), (0, "invalid stars")]
     reviews = [review(user, place, *verdict) for user in range(80) for place, verdict in enumerate(verdicts)]
-    reviews += [
-        review(80, 0, 5, "tied"), review(80, 1, 5, "tied"), review(81, 0, 5, "alone"), review(81, 0, 5, "alone")
-    ]
+    reviews += [review(80, 0, 5, "tied"), review(80, 1, 5, "tied")] + [review(81, 0, 5, "alone")] * 2
     rows = records(preferences.favourite_review_ranking(spark, write_tables(tmp_path, reviews=reviews, lexicon=[])))
     groups = grouped(rows, "user_id", "split")
     assert len(groups) == 80 and {row["group_size"] for row in rows} == {3}
@@ -190,7 +211,7 @@ def test_ridge_equals_the_normal_equations(spark, odd_dir, tmp_path):
     rows, misses = records(regression.useful_votes_ridge(spark, odd_dir, str(tmp_path))), target - design @ expected
     assert [row["coefficient"] for row in rows] == pytest.approx(expected, rel=1e-9)
     assert rows[0]["mse"] == pytest.approx(misses @ misses / (len(target) - 5))
-    assert sorted(row["residual"] for row in stored_rows(tmp_path)) == pytest.approx(sorted(misses))
+    assert sorted(row["residual"] for row in stored_rows(tmp_path / "residuals")) == pytest.approx(sorted(misses))
 
 
 def test_lasso_meets_the_conditions_of_its_optimum(spark, data_dir):

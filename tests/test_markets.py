@@ -3,6 +3,7 @@ import re
 import unicodedata
 from collections import Counter
 from datetime import date, timedelta
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
@@ -97,9 +98,7 @@ def test_the_chance_of_a_rise_is_monotone_in_the_price(spark, data_dir, tmp_path
 
 def test_the_forecast_beats_the_training_mean_and_rolls_on(spark, data_dir, tmp_path):
     by_horizon = grouped(records(forecast.index_forecast(spark, data_dir, str(tmp_path))), "days_ahead")
-    values = [
-        row["index_value"] for row in sorted(table_rows(data_dir, "index_prices"), key=lambda row: row["trade_date"])
-    ]
+    values = [row["index_value"] for row in sorted(table_rows(data_dir, "index_prices"), key=itemgetter("trade_date"))]
     targets, tested = values[15:], by_horizon[0]
     cut = len(targets) * 4 // 5
     assert sorted(row["actual"] for row in tested) == sorted(targets[cut:])
@@ -152,9 +151,8 @@ def test_gaussian_bayes_equals_the_dense_computation(spark, data_dir):
         for label in (-1, 1):
             own = counts[trains & (labels == label)]
             variance = own.var(axis=0) + 1e-9 * counts[trains].var(axis=0).max()
-            scores.append(
-                np.log(len(own)) - (np.log(variance) + (counts - own.mean(axis=0)) ** 2 / variance).sum(1) / 2
-            )
+            misfit = np.log(variance) + (counts - own.mean(axis=0)) ** 2 / variance
+            scores.append(np.log(len(own)) - misfit.sum(axis=1) / 2)
         expected += [
             {"gram_size": size, "trade_date": day["trade_date"], "label": day["label"], "prediction": 1 if up else -1}
             for day, up in zip(days, scores[1] > scores[0])

@@ -7,10 +7,19 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tastetape.news import meaning, pages, phrases, search_results
-from tastetape.operators.lexicon import explode_words
+from tastetape.news import meaning, pages, phrases, search_results, sentiment, tone
+from tastetape.operators.lexicon import Lexicon
 from tastetape.plans.bounds import small_frame
-from tests.support import assert_same_rows, distinct_rows, records, split_words, stored_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    distinct_rows,
+    grouped,
+    records,
+    split_words,
+    stored_rows,
+    table_rows,
+    write_tables,
+)
 
 
 def crawl(tmp_path, kind: str, *files: tuple[str, str | None]) -> str:
@@ -50,7 +59,7 @@ def test_articles_are_extracted_by_publisher(spark, tmp_path):
         (1, "courier", "T", date(2019, 10, 6), "in stillin"),
         (2, "gazette", "Bare", None, ""),
     ]
-    assert list((tmp_path / "out" / "publisher=gazette" / "year=2018" / "month=3").glob("*.json"))
+    assert list(tmp_path.glob("out/articles/publisher=gazette/year=2018/month=3/*.json"))
 
 
 def test_live_pages_are_split_into_blocks(spark, tmp_path):
@@ -87,14 +96,39 @@ def merge_from_the_left(words: list[str], known) -> list[str]:
 
 
 def test_overlapping_phrases_merge_from_the_left(spark):
-    known = {("a", "a"), ("a", "b"), ("b", "c")}
-    texts = [list(letters) for letters in itertools.product("abc", repeat=5)]
-    tokens = explode_words(small_frame(spark, enumerate(texts), "id int, words array<string>"))
-    merged = phrases.merge_phrases(tokens, "id", small_frame(spark, known, "left_word string, right_word string"))
-    expected = [
-        (key, *token) for key, text in enumerate(texts) for token in enumerate(merge_from_the_left(text, known))
-    ]
-    assert sorted(merged.collect()) == expected
+    known = {("a", "a"), ("a", "b"), ("b", "_")}
+    texts = [list(letters) for length in (0, 1, 5) for letters in itertools.product("ab_", repeat=length)]
+    documents = small_frame(spark, enumerate(texts), "id int, words array<string>")
+    merged = phrases.merge_phrases(documents, small_frame(spark, known, "left_word string, right_word string"))
+    assert sorted(merged.collect()) == [(key, merge_from_the_left(text, known)) for key, text in enumerate(texts)]
+
+
+def test_sentiment_rules_by_hand(spark):
+    expected = {
+        "good": 2,
+        "not good": 2 * -0.74,
+        "isn't a very good day": (2 + 0.293) * -0.74,
+        "not one two three good": 2,
+        "slightly, then bad": -1 + 0.293 * 0.95,
+        "good but bad": 2 * 0.5 - 1 * 1.5,
+        "a BAD day!!!!!!": -1 - 0.733 - 4 * 0.292,
+        "BAD DAY": -1,
+        "good bad bad!": 0,
+        "": 0,
+        None: 0,
+    }
+    charged = [("good", False, 2), ("bad", False, -1)]
+    entries = small_frame(spark, charged, "word string, is_stop boolean, valence double")
+    texts = small_frame(spark, [(text, text) for text in expected], "headline string, text string")
+    scored = tone.rule_valences(texts, Lexicon(entries))
+    assert dict(scored.select("headline", "rule_valence").collect()) == pytest.approx(expected)
+
+
+def test_plain_headline_scores_average_to_the_daily_sentiment(spark, odd_dir):
+    scored = records(tone.headline_rule_sentiment(spark, odd_dir))
+    means = {day: np.mean([row["plain_score"] for row in rows]) for day, rows in grouped(scored, "news_date").items()}
+    daily = sentiment.headline_sentiment_daily(spark, odd_dir).select("news_date", "mean_score")
+    assert means == pytest.approx(dict(daily.collect()))
 
 
 def test_phrase_detection_equals_plain_counting(spark, data_dir):
@@ -135,9 +169,8 @@ def test_article_vectors_gather_sections_and_extend_to_new_text(spark, data_dir,
     articles = {row["article_id"]: row for row in table_rows(data_dir, "news_articles")}
     rows = records(meaning.article_vectors(spark, data_dir, str(tmp_path)))
     rows = [row for row in rows if articles[row["article_id"]]["section"]]
-    vectors, sections = np.array([row["vector"] for row in rows]), [
-        articles[row["article_id"]]["section"] for row in rows
-    ]
+    vectors = np.array([row["vector"] for row in rows])
+    sections = [articles[row["article_id"]]["section"] for row in rows]
     similarity, same = cosines(vectors - vectors.mean(axis=0)), np.equal.outer(sections, sections)
     assert vectors.shape[1] == 10 and similarity[same].mean() > similarity[~same].mean() + 0.1
     text = articles[rows[0]["article_id"]]["content"] + " neverseenbefore"

@@ -1,5 +1,7 @@
 import itertools
 import random
+import string
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tastetape.operators.calendar import roll_forward
 from tastetape.operators.components import connected_components
-from tastetape.operators.membership import WordList
+from tastetape.operators.cooccurrence import shared_documents
+from tastetape.operators.lookup import WordList, WordMap
 from tastetape.operators.neighbours import nearest_neighbours
 from tastetape.operators.pairing import compare_in_tiles
 from tastetape.operators.ranking import number_rows, top_k_per_group, with_history
@@ -61,14 +64,37 @@ def test_word_list_gives_the_same_when_joined(spark, inline_limit):
     assert words(listed.keep(rows, "words")) == [list("aba"), list("aba"), [], []]
     assert words(listed.remove(rows, "words")) == [list("xx"), list("xx"), ["x"], []]
     assert words(listed.blank(rows, "words"))[0] == [None, "x", None, "x", None]
-    assert words(listed.exclude(rows.withColumn("words", F.get("words", 0)), "words")) == ["x"]
+
+
+@pytest.mark.parametrize("limit", [2, 100], ids=["rare words joined", "all broadcast"])
+def test_word_map_translates_in_place(spark, like_a_cluster, limit):
+    numbers = {word: number for number, word in enumerate("abcde")}
+    texts = [list("eaxeb"), list("eaxeb"), ["x"], [], ["d", None], *map(list, itertools.product("acx", repeat=2))]
+    table = small_frame(spark, numbers.items(), "word string, number int")
+    rows = small_frame(spark, enumerate(texts), "id int, words array<string>")
+    found = WordMap(table, "word", "number", rank="number", limit=limit).translate(rows, "words", "numbers")
+    assert sorted(found.collect()) == [(key, text, list(map(numbers.get, text))) for key, text in enumerate(texts)]
+
+
+def test_shared_documents_equal_listing_every_pair(spark, like_a_cluster):
+    chance = random.Random(13)
+    texts = [chance.sample(string.ascii_lowercase, length) for length in [0, 1, 26, *chance.choices(range(8), k=60)]]
+    documents = small_frame(spark, [(text,) for text in texts], "words array<string>")
+    vocabulary = Vocabulary.fit(documents, min_documents=8)
+    ids = dict(vocabulary.table.select("word", "word_id").collect())
+    expected = Counter()
+    for text in texts:
+        expected.update(itertools.combinations(sorted(ids[word] for word in text if word in ids), 2))
+    found = shared_documents(documents, vocabulary, piece_pairs=10)
+    assert 5 < len(ids) < 26
+    assert sorted(found.collect()) == sorted((*pair, count) for pair, count in expected.items())
 
 
 def test_an_oversized_vocabulary_shares_features_and_loses_no_word(spark, tmp_path):
-    cells = [(1, word, count) for count, word in enumerate("gfedcba", 1)] + [(2, None, 0)]
-    counts = small_frame(spark, cells, "doc int, word string, count bigint")
-    Vocabulary.fit(counts, max_features=4).save(str(tmp_path))
-    vectors = {row["doc"]: row for row in Vocabulary.load(spark, str(tmp_path)).vectorise(counts).collect()}
+    words = [word for count, word in enumerate("gfedcba", 1) for _ in range(count)]
+    documents = small_frame(spark, [(1, words), (2, [])], "doc int, words array<string>")
+    Vocabulary.fit(documents, max_features=4).save(str(tmp_path))
+    vectors = {row["doc"]: row for row in Vocabulary.load(spark, str(tmp_path)).vectorise(documents).collect()}
     assert vectors[1]["features"].toArray().tolist() == [7, 6, 5 + 3 + 1, 4 + 2]
     assert (vectors[1]["word_count"], vectors[2]["word_count"], vectors[2]["features"].numNonzeros()) == (28, 0, 0)
 

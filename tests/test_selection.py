@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 
-JUDGED = "word string, count int, truth array<double>, model array<double>"
+SCORED = "words array<string>, truth array<double>, model array<double>"
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +36,9 @@ def holders(odd_dir):
 
 
 def test_binormal_separation_of_known_rates(spark):
-    presence = small_frame(spark, zip([1, 1, 1, 1, 0, 0, 0], "abaccdd"), "label int, word string")
-    found = dict(gains.binormal_separation(presence, 2, 2).select("word", "separation").collect())
+    texts = [(1, ["a", "b", "a"]), (1, ["a", "c"]), (0, ["c", "d"]), (0, ["d"])]
+    documents = small_frame(spark, texts, "label int, words array<string>")
+    found = dict(gains.binormal_separation(documents, 2, 2).select("word", "separation").collect())
     assert found == pytest.approx({"a": 6.58, "b": 3.29, "c": 0, "d": 6.58}, abs=0.005)
 
 
@@ -118,7 +119,8 @@ def test_gain_ratios_equal_brute_force(spark, request, like_a_cluster, folder):
 
 def test_counts_are_pruned_to_the_selected_words(spark, odd_dir, tmp_path):
     chosen = gains.word_information_gain(spark, odd_dir, str(tmp_path), limit=7).where("target = '(all)'").collect()
-    assert Counter(row["word"] for row in stored_rows(tmp_path)) == {row["word"]: row["doc_count"] for row in chosen}
+    stored = Counter(row["word"] for row in stored_rows(tmp_path / "pruned_counts"))
+    assert stored == {row["word"]: row["doc_count"] for row in chosen}
 
 
 def test_words_too_common_to_link_are_listed(spark, odd_dir, tmp_path):
@@ -128,20 +130,21 @@ def test_words_too_common_to_link_are_listed(spark, odd_dir, tmp_path):
         set(split(row["content"])) for row in distinct_rows(odd_dir, "news_articles") if row["content"] is not None
     ]
     common = {word for word, count in Counter(itertools.chain(*texts)).items() if math.log(len(texts) / count) < 3}
-    assert {row["word"] for row in stored_rows(tmp_path)} == common
+    assert {row["word"] for row in stored_rows(tmp_path / "common_words")} == common
 
 
 def test_gradient_gain_by_hand(spark):
-    rows = [("a", 2, [0.0, 1.0], [0.25, 0.75]), ("a", 1, [1.0, 0.0], [1.0, 0.0]), ("b", 1, [1.0, 0.0], [0.0, 1.0])]
-    assert residuals.gradient_gains(small_frame(spark, rows, JUDGED)).collect() == [("b", 1, 1, 2.0), ("a", 2, 3, 1.0)]
+    rows = [(["a", "a"], [0, 1], [0.25, 0.75]), (["a"], [1, 0], [1, 0]), (["b"], [1, 0], [0, 1])]
+    assert residuals.gradient_gains(small_frame(spark, rows, SCORED)).collect() == [("b", 1, 1, 2.0), ("a", 2, 3, 1.0)]
 
 
 def test_expected_gain_equals_a_search_over_weights(spark):
     chance = np.random.default_rng(7)
     said = chance.uniform(0.05, 0.95, size=60)
     truths = {"helpful": chance.random(60) < said**3, "useless": chance.random(60) < said}
-    rows = [(word, 1, [1.0 - y, float(y)], [1 - q, q]) for word, truth in truths.items() for y, q in zip(truth, said)]
-    found = {row["word"]: row for row in residuals.likelihood_gains(small_frame(spark, rows, JUDGED), 200).collect()}
+    rows = [([word], [1.0 - y, float(y)], [1 - q, q]) for word, truth in truths.items() for y, q in zip(truth, said)]
+    rows += [([], [1, 0], [0.5, 0.5])] * 80
+    found = {row["word"]: row for row in residuals.likelihood_gains(small_frame(spark, rows, SCORED)).collect()}
     weights = np.linspace(-6, 6, 60_001)[:, None]
     for word, truth in truths.items():
         rises = (weights * truth - np.log1p(said * np.expm1(weights))).sum(axis=1) - weights[:, 0] ** 2 / 20

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tastetape.learning.datasets import content_counts
+from tastetape.learning.datasets import content_words
 from tastetape.operators.lexicon import Lexicon
 from tastetape.sources.tables import read_table
 from tastetape.streaming import jobs
@@ -33,9 +33,8 @@ def run_interrupted(spark, tmp_path, settings):
 
 def test_tweets_are_appended_once_and_unchanged(run_interrupted):
     text = ' "$QALPO", a\\"b\r\nc\n '
-    kept = {
-        "tweet_id": 1, "lang": "en", "text": text, "created_at": "Sun Feb 25 22:22:12 -0500 2018", "retweet_count": 0
-    }
+    created_at = "Sun Feb 25 22:22:12 -0500 2018"
+    kept = {"tweet_id": 1, "lang": "en", "text": text, "created_at": created_at, "retweet_count": 0}
     others = [kept | {"lang": "de"}, kept | {"text": "$QALPO.B"}, {"tweet_id": 2}]
     result = run_interrupted(jobs.stream_featured_tweets, "tweets", [[kept, *others], [kept]])
     assert result.collect() == [(1, "2018-02-26 03:22:12", text, 0, None)] * 2
@@ -49,6 +48,17 @@ def test_late_articles_count_and_copies_do_not(run_interrupted, odd_dir):
     assert sorted(result.collect()) == [(date(1969, 12, 27), "neutral", 1), (date(1970, 1, 6), "positive", 2)]
 
 
+def test_a_bounded_memory_still_drops_copies_and_counts_old_news(spark, odd_dir, tmp_path):
+    recent = {"article_id": 1, "published_at": datetime(1970, 1, 10)}
+    old = {"article_id": 2, "published_at": datetime(1960, 1, 4)}
+    (tmp_path / "feed").mkdir()
+    for number, rows in enumerate([[recent], [recent, old]]):
+        write_table(tmp_path / "feed" / f"{number}.parquet", "news_articles", rows)
+    folders = str(tmp_path / "feed"), odd_dir, str(tmp_path / "out")
+    result = jobs.stream_headline_counts(spark, *folders, files_per_batch=1, memory_days=1)
+    assert [row["articles"] for row in result.collect()] == [1, 1]
+
+
 def test_the_streamed_model_counts_each_review_once(run_interrupted, odd_dir):
     first = {"review_id": "a", "stars": 5, "text": "Good good food"}
     later = [{"review_id": "b", "stars": 0, "text": "the food"}, {"review_id": "c", "stars": 1, "text": "the"}]
@@ -65,9 +75,7 @@ def test_streamed_mixtures_equal_those_of_the_saved_model(spark, run_interrupted
     rows = records(run_interrupted(jobs.stream_article_topics, "news_articles", [articles[::2], articles], **options))
 
     later = read_table(spark, odd_dir, "news_articles").where("year(fetched_at) >= 2018")
-    inferred = TopicModel.load(spark, model_dir).infer(
-        content_counts(later, Lexicon.read(spark, odd_dir), keep_empty=True)
-    )
+    inferred = TopicModel.load(spark, model_dir).infer(content_words(later, Lexicon.read(spark, odd_dir)))
     expected = dict(inferred.select("article_id", "mixture").collect())
     assert sorted(row["article_id"] for row in rows) == sorted(expected) and None in expected.values()
     assert all(row["mixture"] == pytest.approx(expected[row["article_id"]]) for row in rows)

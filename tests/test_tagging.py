@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from tastetape.plans.bounds import small_frame
-from tastetape.sources.tables import read_table
 from tastetape.tagging import hidden_markov, markup, scoring
 from tastetape.tagging.decoding import best_paths
-from tastetape.tagging.feature_tagger import FeatureTagger, feature_tagger
-from tests.support import assert_same_rows, records, share_right, stored_rows, table_rows
+from tastetape.tagging.feature_tagger import feature_tagger, tag_passages
+from tastetape.tagging.features import token_context_features
+from tastetape.tagging.gazetteer import gazetteer_spans
+from tests.support import assert_same_rows, records, share_right, stored_rows, table_rows, write_tables
 
 
 def labelled_tokens(text: str) -> list[tuple[str, str]]:
@@ -29,13 +30,13 @@ def test_best_paths_equal_trying_every_path():
     chance, lengths = np.random.default_rng(11), np.array([2, 5, 1, 4, 5])
     openings, steps = chance.normal(size=(17, 3)), chance.normal(size=(17, 3, 3))
     states, scores = best_paths(lengths, lambda at: openings[at], lambda at: steps[at])
+
+    def total(first: int, path: tuple[int, ...]) -> float:
+        moves = enumerate(itertools.pairwise(path), first + 1)
+        return openings[first, path[0]] + sum(steps[token][move] for token, move in moves)
+
     for first, length, score in zip(lengths.cumsum() - lengths, lengths, scores):
-        totals = {
-            path: openings[first, path[0]] + sum(
-                steps[first + at][pair] for at, pair in enumerate(itertools.pairwise(path), 1)
-            )
-            for path in itertools.product(range(3), repeat=length)
-        }
+        totals = {path: total(first, path) for path in itertools.product(range(3), repeat=length)}
         assert tuple(states[first : first + length]) == max(totals, key=totals.get)
         assert score == pytest.approx(max(totals.values()))
 
@@ -53,9 +54,8 @@ def test_the_hidden_markov_tagger_finds_the_likeliest_labels(spark, odd_dir, tmp
 
     tested = {row["passage_id"]: labelled_tokens(row["markup"]) for row in passages if row["is_test"]}
     rows = records(hidden_markov.hmm_tagger(spark, odd_dir, str(tmp_path)))
-    assert {row["passage_id"]: row["token_count"] for row in rows} == {
-        key: len(found) for key, found in tested.items() if found
-    }
+    lengths = {passage_id: len(found) for passage_id, found in tested.items() if found}
+    assert {row["passage_id"]: row["token_count"] for row in rows} == lengths
     for row in rows:
         tokens, best = [token for token, _ in tested[row["passage_id"]]], {None: 0.0}
         for token in tokens:
@@ -78,8 +78,38 @@ def test_the_feature_tagger_is_accurate_without_seeing_test_tags(spark, data_dir
     assert min(row["confidence"] for row in stored_rows(tmp_path / "spans")) >= 0.8
     assert scoring.score_segments(tagged).where("level = 'segment' AND label = '(all)'").first()["f1"] > 0.8
 
-    bare = markup.token_rows(read_table(spark, data_dir, "tagged_passages").where("is_test")).drop("label", "bio")
-    assert_same_rows(FeatureTagger.load(spark, f"{tmp_path}/model").tag(bare), records(tagged.drop("true_tag")))
+    tested = [row for row in table_rows(data_dir, "tagged_passages") if row["is_test"]]
+    untagged = [row | {"markup": re.sub(r"<[^<> ]+>", " ", row["markup"])} for row in tested]
+    again = tag_passages(spark, write_tables(tmp_path, tagged_passages=untagged), str(tmp_path))
+    assert_same_rows(again, records(tagged.drop("true_tag")))
+
+
+def test_the_gazetteer_takes_the_longest_name_from_the_left(spark, tmp_path):
+    # Made-up names.
+    training = "<place>New Vusk</place> <org>New Vusk Times</org> <place>Times Row</place> <b>Row</b> <a>Row</a>"
+    tested = ["New Vusk Times Row and New Vusk", "Times Row New", "new vusk", ""]
+    passages = [{"passage_id": key, "is_test": True, "markup": text} for key, text in enumerate(tested)]
+    passages.append({"passage_id": 9, "is_test": False, "markup": training})
+    assert sorted(gazetteer_spans(spark, write_tables(tmp_path, tagged_passages=passages)).collect()) == [
+        (0, 0, 2, "New Vusk Times", "org"),
+        (0, 3, 3, "Row", "a"),
+        (0, 5, 6, "New Vusk", "place"),
+        (1, 0, 1, "Times Row", "place"),
+    ]
+
+
+def test_context_features_by_hand(spark, tmp_path):
+    passages = [{"passage_id": 1, "markup": "mr <person>Vusk</person> , 2 AB Vusk"}, {"passage_id": 2, "markup": ""}]
+    lexicon = [{"word": "vusk", "is_stop": False, "embedding": [1.0, 2.0]}]
+    folder = write_tables(tmp_path, tagged_passages=passages, lexicon=lexicon)
+    rows = records(token_context_features(spark, folder).orderBy("token_no"))
+    assert [row["vector"] for row in rows] == [None, [1, 2], None, None, None, [1, 2]]
+    flags = [[name for name in row["features"] if "=" not in name] for row in rows]
+    assert flags[:5] == [[], ["capitalised"], ["punctuation"], ["has_digit"], ["all_capitals", "capitalised"]]
+    assert rows[5]["features"] == [
+        *["@-1,0=ab_&_vusk", "@-2,-1=2_&_ab", "@0,1=vusk_&_<END>", "@1,2=<END>_&_<END>"],
+        *["capitalised", "first_mention=mr_&_,", "gram=usk", "gram=vus", "near=,", "near=2", "near=ab"],
+    ]
 
 
 def test_a_span_starts_at_a_begin_tag_or_a_new_label(spark):

@@ -32,9 +32,9 @@ def test_news_topics_are_distinct_and_written_out(spark, data_dir, tmp_path):
 
 
 def test_words_that_share_a_feature_split_its_probability(spark):
-    cells = [(doc, word, doc + 1) for doc in range(8) for word in "abcdefg"[: doc + 1]]
-    counts = small_frame(spark, cells, "doc int, word string, count bigint")
-    model = TopicModel.fit(Corpus.encoded(counts, Vocabulary.fit(counts, max_features=4)), topics=2, steps=3)
+    documents = small_frame(spark, [(list("abcdefg"[:size] * size),) for size in range(1, 9)], "words array<string>")
+    vocabulary = Vocabulary.fit(documents, max_features=4)
+    model = TopicModel.fit(Corpus(vocabulary, vocabulary.vectorise(documents)), topics=2, steps=3)
     rows = records(model.topic_words())
     assert len(rows) == 14 and sum(row["probability"] for row in rows) == pytest.approx(2)
 
@@ -59,24 +59,21 @@ def test_the_most_coherent_model_is_chosen_and_saved(spark, odd_dir, tmp_path):
     rows = records(news.topic_count_selection(spark, odd_dir, str(tmp_path), topic_counts=(2, 5)))
     split = word_splitter(odd_dir)
     texts = [split(row["content"]) for row in distinct_rows(odd_dir, "news_articles")]
-    assert [row["coherence"] for row in rows] == pytest.approx(
-        [brute_force_coherence(texts, row["top_words"], 110) for row in rows]
-    )
+    for row in rows:
+        assert row["coherence"] == pytest.approx(brute_force_coherence(texts, row["top_words"], 110))
     best = max(rows, key=lambda row: row["model_coherence"])["topic_count"]
     assert [row["topic"] for row in rows if row["is_best"]] == list(range(best))
     assert TopicModel.load(spark, str(tmp_path)).topics == best
 
 
 def test_later_articles_are_likelier_under_topics_than_under_word_frequencies(spark, data_dir, tmp_path):
-    rows = records(
-        news.topic_heldout_inference(spark, data_dir, str(tmp_path), share_threshold=0.2, topics_per_article=2)
-    )
+    options = {"share_threshold": 0.2, "topics_per_article": 2}
+    rows = records(news.topic_heldout_inference(spark, data_dir, str(tmp_path), **options))
     topics = {}
     for cell in stored_rows(tmp_path / "model" / "topic_words"):
         topics.setdefault(cell["word"], np.zeros(10))[cell["topic"]] = cell["probability"]
-    split, articles = word_splitter(data_dir), [
-        row for row in distinct_rows(data_dir, "news_articles") if row["published_at"]
-    ]
+    split = word_splitter(data_dir)
+    articles = [row for row in distinct_rows(data_dir, "news_articles") if row["published_at"]]
     words = {row["article_id"]: [word for word in split(row["content"]) if word in topics] for row in articles}
     early = {row["article_id"] for row in articles if row["published_at"] < datetime(2018, 6, 1)}
     assert {row["article_id"] for row in rows} == {key for key in words.keys() - early if words[key]}
@@ -151,13 +148,13 @@ def assignments(spark):
 
 
 def test_word_diagnostics_by_hand(assignments):
-    row = diagnostics.word_diagnostics(assignments).where("topic = 0").first()
+    row = diagnostics.word_diagnostics(diagnostics.Tallies.of(assignments)).where("topic = 0").first()
     entropy = -0.75 * math.log(0.75) - 0.25 * math.log(0.25)
     assert list(row)[1:7] == pytest.approx([4, entropy, math.log(4) - entropy, math.log(7 / 4), 1.6, 1])
 
 
 def test_coherence_and_exclusivity_by_hand(assignments):
-    row = diagnostics.coherence_and_exclusivity(assignments).where("topic = 0").first()
+    row = diagnostics.coherence_and_exclusivity(diagnostics.Tallies.of(assignments)).where("topic = 0").first()
     own = [(count + 0.01) / 4.04 for count in (3, 1)]
     assert row["top_words"] == ["a", "b"] and row["coherence"] == pytest.approx(math.log(1.01 / 2.01))
     assert row["exclusivity"] == pytest.approx(np.mean([share / (share + 0.01 / 3.04) for share in own]))
@@ -169,10 +166,21 @@ def test_allocation_and_phrases_by_hand(assignments):
     assert sorted(diagnostics.leading_phrases(assignments).collect()) == [(0, 1, "a a b", 1, 1), (1, 1, "c d", 1, 1)]
 
 
+def test_the_report_on_a_fitted_model_recovers_two_planted_topics(spark, tmp_path):
+    themes = ["a b c d " * 5, "www xxx yyy zzz " * 5] * 60
+    articles = [{"article_id": key, "content": content} for key, content in enumerate([*themes, None])]
+    folder = write_tables(tmp_path, news_articles=articles, lexicon=[])
+    short, long = records(news.news_topic_diagnostics(spark, folder, str(tmp_path), topics=2).orderBy("word_length"))
+    assert (short["top_words"], short["top_phrases"]) == (list("abcd"), [themes[0].strip()])
+    assert (short["tokens"], short["documents"], short["rank_one_share"]) == (1_200, 60, 1)
+    assert (short["coherence"], short["effective_words"]) == pytest.approx((0, 4), abs=1e-9)
+    assert long["word_length_score"] == pytest.approx(4 / math.sqrt(8 / 7)) == -short["word_length_score"]
+    assert len(stored_rows(tmp_path / "assignments")) == 2_400
+
+
 def test_transitions_within_a_sequence_that_spans_partitions(spark, like_a_cluster):
     rows = [("busy", turn, "xy"[turn % 2]) for turn in range(101)] + [("other", 0, "y")]
-    matrix = diagnostics.transition_matrix(
-        small_frame(spark, rows, "who string, turn int, topic string"), "who", ["turn"]
-    )
+    documents = small_frame(spark, rows, "who string, turn int, topic string")
+    matrix = diagnostics.transition_matrix(documents, "who", ["turn"])
     expected = [("x", "x", 0, 1 / 52), ("x", "y", 50, 51 / 52), ("y", "x", 50, 51 / 52), ("y", "y", 0, 1 / 52)]
     assert sorted(matrix.collect()) == expected
