@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ _CONVERTERS = {datetime.date: datetime.date.fromisoformat}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a parameter as an option, with the type of its annotation and its default."""
     kind = parameter.annotation
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
@@ -52,6 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     function, result_path = jobs[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tastetape").setLevel(logging.INFO)
     result = function(build_session(), **options)
     if isinstance(result, DataFrame):
         if result_path:

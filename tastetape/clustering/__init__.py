@@ -1 +1 @@
-"""Clustering articles and businesses, and judging the clusters."""
+"""Clustering articles and businesses, and scoring the clusters."""

@@ -1,16 +1,14 @@
 """Finding the business records that describe one place, by their names."""
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.clustering.kernel import similar_names
 from tastetape.clustering.merging import merge_scored_pairs, with_cluster_sizes
 from tastetape.functions import draws
 from tastetape.functions.text import char_ngrams, jaccard, matches
 from tastetape.learning.linear import fit_logistic, positive_probability
-from tastetape.operators.pairing import compare_in_tiles
 from tastetape.operators.ranking import with_history
 from tastetape.plans.bounds import class_sizes
 from tastetape.plans.parallel import together
@@ -18,67 +16,8 @@ from tastetape.plans.workspace import materialize
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
-BLOCK_NAMES = 1_024
 CANDIDATE_KERNEL = 0.6
 PLAINLY_DIFFERENT_EDITS = 3
-_CHARACTER_CLASSES = 32
-
-
-def _shared_subsequences(left: np.ndarray, right: np.ndarray) -> float:
-    """The ways in which two arrays of code points spell the same one, two or three characters.
-
-    Each match counts alone, with any match before it, and between any match before and any after.
-    """
-    same = np.pad(left[:, None] == right, 1).astype(float)
-    before = same.cumsum(0).cumsum(1)[:-2, :-2]
-    after = same[::-1, ::-1].cumsum(0).cumsum(1)[::-1, ::-1][2:, 2:]
-    return float((same[1:-1, 1:-1] * (1 + before * (1 + after))).sum())
-
-
-def _outline(name: np.ndarray) -> np.ndarray:
-    """A short vector whose dot product with another name's is never below their shared subsequences.
-
-    Characters are folded into classes, which only adds matches, and the counts of all subsequences that start
-    with the same two classes are replaced by their length as a vector, which by Cauchy-Schwarz only adds more.
-    """
-    at = np.eye(_CHARACTER_CLASSES)[name % _CHARACTER_CLASSES]
-    before, after = at.cumsum(0) - at, at.sum(0) - at.cumsum(0)
-    pairs = (before[:, :, None] * at[:, None]).reshape(len(name), -1)
-    return np.concatenate([at.sum(0), np.sqrt(pairs.sum(0) ** 2 + ((pairs.T @ after) ** 2).sum(1))])
-
-
-def similar_names(rows: DataFrame, group: str, key: str, threshold: float, block_names: int = BLOCK_NAMES) -> DataFrame:
-    """Every two rows of a group whose non-empty ``name`` values reach a normalised subsequence ``kernel``.
-
-    One matrix product of outlines rules out most of a tile; the kernel is worked out only for the rest.
-    Returns the keys ``a`` and ``b``, smaller first, with ``name_a`` and ``name_b``.
-    """
-
-    def prepare(frame: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        codes = [np.frombuffer(name.encode("utf-32-le"), np.uint32) for name in frame["name"]]
-        lengths = np.sqrt([_shared_subsequences(name, name) for name in codes])
-        return codes, lengths, np.stack([_outline(name) for name in codes]) / lengths[:, None]
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        codes, lengths, outlines = prepare(left)
-        other_codes, other_lengths, other_outlines = (codes, lengths, outlines) if left is right else prepare(right)
-        possible = outlines @ other_outlines.T >= threshold - 1e-8
-        ours, theirs = (list(zip(frame[key], frame["name"])) for frame in (left, right))
-        found = []
-        for one, other in zip(*np.nonzero(np.triu(possible, 1) if left is right else possible)):
-            kernel = 1.0
-            if ours[one][1] != theirs[other][1]:
-                kernel = _shared_subsequences(codes[one], other_codes[other]) / (lengths[one] * other_lengths[other])
-            if round(kernel, 9) >= threshold:
-                first, second = sorted([ours[one], theirs[other]])
-                found.append((*first, *second, kernel))
-        pairs = pd.DataFrame(found, columns=["a", "name_a", "b", "name_b", "kernel"])
-        pairs[group] = left[group].iat[0]
-        return pairs
-
-    key_type, group_type = (rows.schema[name].dataType.simpleString() for name in (key, group))
-    schema = f"a {key_type}, name_a string, b {key_type}, name_b string, kernel double, {group} {group_type}"
-    return compare_in_tiles(rows.select(group, key, "name"), group, key, compare, schema, block_names)
 
 
 def _named_businesses(businesses: DataFrame) -> DataFrame:
@@ -117,7 +56,7 @@ def group_places(businesses: DataFrame) -> DataFrame:
     """Cluster business records by a pair classifier that teaches itself from the records.
 
     It learns from candidate pairs and from a sample of arbitrary pairs, wherever their bare names plainly agree or
-    plainly differ, and then judges the doubtful pairs too. Clusters merge while the mean probability of the pairs
+    plainly differ, and then scores the doubtful pairs too. Clusters merge while the mean probability of the pairs
     between them exceeds a half.
     """
     named = _named_businesses(businesses)
@@ -134,8 +73,8 @@ def group_places(businesses: DataFrame) -> DataFrame:
     examples = materialize(pairs.select(label, "features")).dropna(subset="label")
 
     if len(class_sizes(examples, "label")) == 2:
-        judged = fit_logistic(examples).transform(_with_pair_features(candidates))
-        scores = judged.withColumn("score", positive_probability())
+        predicted = fit_logistic(examples).transform(_with_pair_features(candidates))
+        scores = predicted.withColumn("score", positive_probability())
     else:
         scores = _with_pair_features(candidates).withColumn("score", (F.col("edits") == 0).cast("double"))
     merged = merge_scored_pairs(scores, threshold=0.5)

@@ -176,7 +176,9 @@ def feature_moments(matrix: DataFrame) -> DataFrame:
     size, nonzero, centre = F.col("instances"), F.col("nonzero"), F.col("centre")
     squares = nonzero * (F.col("spread") + centre * centre * (size - nonzero) / size)
     return present.join(sizes, "label").select(
-        *["label", "feature", "nonzero"],
+        "label",
+        "feature",
+        "nonzero",
         (centre * nonzero / size).alias("mean_value"),
         F.try_divide(squares, size - 1).alias("variance"),
     )

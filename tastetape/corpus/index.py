@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions.aggregates import collect_in_order
-from tastetape.operators.lexicon import Lexicon
+from tastetape.learning.datasets import content_words
+from tastetape.operators.lexicon import Lexicon, as_word_sets, explode_words
 from tastetape.registry import job
-from tastetape.sources.tables import distinct_articles, read_table
+from tastetape.sources.tables import read_table
 
 
 @job
@@ -15,13 +16,12 @@ def inverted_index_segments(spark: SparkSession, data_dir: str, segment_bits: in
 
     No row holds more than ``2 ** segment_bits`` ids, so this form suits words that are in billions of articles.
     """
-    contents = distinct_articles(read_table(spark, data_dir, "news_articles")).select("article_id", "content")
-    counts = Lexicon.read(spark, data_dir).word_counts(contents, "content")
-    return counts.groupBy("word", F.shiftright("article_id", segment_bits).alias("segment")).agg(
-        F.count("*").alias("doc_count"),
-        F.sum("count").alias("term_count"),
-        F.sort_array(F.collect_list("article_id")).alias("article_ids"),
-    )
+    documents = content_words(read_table(spark, data_dir, "news_articles"), Lexicon.read(spark, data_dir))
+    documents, keys = documents.withColumn("segment", F.shiftright("article_id", segment_bits)), ["word", "segment"]
+    article_ids = F.sort_array(F.collect_list("article_id")).alias("article_ids")
+    postings = explode_words(as_word_sets(documents)).groupBy(*keys).agg(F.count("*").alias("doc_count"), article_ids)
+    occurrences = explode_words(documents).groupBy(*keys).agg(F.count("*").alias("term_count"))
+    return postings.join(occurrences, keys).select(*keys, "doc_count", "term_count", "article_ids")
 
 
 @job

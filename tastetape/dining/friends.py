@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tastetape.dining.profile import with_details
 from tastetape.functions.text import list_entries
 from tastetape.operators.ranking import top_k, top_k_per_group, with_history
+from tastetape.plans.parallel import spread
 from tastetape.plans.workspace import materialize, output_table
 from tastetape.registry import job
 from tastetape.sources.files import write_json_lines
 from tastetape.sources.tables import SCHEMAS, distinct_reviews, read_table
 
 GOOD_STARS = 4
-PROLIFIC_LIKES = 2_000
+# A friend is prolific if their followers times the businesses they like exceed this.
+PROLIFIC_PAIRS = 500_000
+MAX_PROLIFIC_FRIENDS = 12
 
 
 def friend_ids() -> Column:
@@ -25,34 +28,50 @@ def _sum_over_friends(links: DataFrame, likes: DataFrame, key: str) -> DataFrame
     return by_business.agg(F.sum("good_reviews").alias("friend_reviews"))
 
 
+def _links(askers: DataFrame, friends: Column | str = "friend_ids") -> DataFrame:
+    return askers.select("user_id", F.explode(friends).alias("friend_id"))
+
+
+def _prolific_friends(askers: DataFrame, likes: DataFrame, least_pairs: int) -> list[str]:
+    """The few friends whose likes would make the most rows if they were copied to every follower."""
+    followers = _links(askers).groupBy("friend_id").agg(F.count("*").alias("followers"))
+    reach = likes.groupBy("friend_id").count().join(followers, "friend_id")
+    pairs = F.col("count") * F.col("followers")
+    heaviest = reach.where(pairs > least_pairs).orderBy(pairs.desc(), "friend_id").limit(MAX_PROLIFIC_FRIENDS)
+    return [row["friend_id"] for row in heaviest.collect()]
+
+
 def _with_prolific_friends(
-    links: DataFrame, likes: DataFrame, prolific: DataFrame, visits: DataFrame, picks: int
+    askers: DataFrame, likes: DataFrame, visits: DataFrame, prolific: list[str], picks: int
 ) -> DataFrame:
     """Friend scores of every business that can still be picked, without copying long lists to each follower.
 
-    Users who follow the same prolific friends share one ranking of those friends' likes. A business that no
-    ordinary friend likes can only be picked from the top of that ranking: from the first ``picks`` places
+    Users who follow the same prolific friends form a circle and share one ranking of those friends' likes. A business
+    that no ordinary friend likes can only be picked from the top of that ranking: from the first ``picks`` places
     plus one for each business that the user has been to. The others are looked up in it.
     """
-    circles = links.join(prolific, "friend_id").groupBy("user_id")
-    circles = circles.agg(F.sort_array(F.collect_list("friend_id")).alias("members"))
-    circles = materialize(circles.withColumn("circle", F.sha2(F.to_json("members"), 256)))
-    members = circles.dropDuplicates(["circle"]).select("circle", F.explode("members").alias("friend_id"))
-    shared = _sum_over_friends(members, likes, "circle").withColumnRenamed("friend_reviews", "shared_reviews")
-    order = [F.desc("shared_reviews"), "business_id"]
-    shared = materialize(with_history(shared, ["circle"], order, totals={"place": F.lit(1)}))
-
-    followers = circles.select("user_id", "circle")
-    last_place = F.zeroifnull("count") + picks - 1
-    places = followers.join(visits.groupBy("user_id").count(), "user_id", "left")
-    places = places.select("user_id", "circle", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
-    leading = places.join(shared, ["circle", "place"]).select("user_id", "business_id")
-
-    ordinary = _sum_over_friends(links.join(prolific, "friend_id", "left_anti"), likes, "user_id")
-    candidates = ordinary.join(leading, ["user_id", "business_id"], "full").join(followers, "user_id", "left")
+    circle = F.array_join(F.array_intersect(F.lit(prolific), "friend_ids"), ",")
+    followers = materialize(askers.select("user_id", circle.alias("circle")).where(F.col("circle") != ""))
+    members = followers.select("circle").distinct().withColumn("friend_id", F.explode(F.split("circle", ",")))
+    # There are fewer than 2 ** MAX_PROLIFIC_FRIENDS circles.
+    shared = _sum_over_friends(F.broadcast(members), likes, "circle")
+    shared = with_history(shared, ["circle"], [F.desc("friend_reviews"), "business_id"], totals={"place": F.lit(1)})
+    shared = materialize(shared.withColumnRenamed("friend_reviews", "shared_reviews"))
+
+    leading = (
+        followers.join(visits.groupBy("user_id").count(), "user_id", "left")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + picks - 1)))
+        .join(shared, ["circle", "place"])
+        .select("user_id", "business_id")
+    )
     score = F.zeroifnull("friend_reviews") + F.zeroifnull("shared_reviews")
-    scored = candidates.join(shared, ["circle", "business_id"], "left")
-    return scored.select("user_id", "business_id", score.alias("friend_reviews"))
+    return (
+        _sum_over_friends(_links(askers, F.array_except("friend_ids", F.lit(prolific))), likes, "user_id")
+        .join(leading, ["user_id", "business_id"], "full")
+        .join(followers, "user_id", "left")
+        .join(shared, ["circle", "business_id"], "left")
+        .select("user_id", "business_id", score.alias("friend_reviews"))
+    )
 
 
 def recommend_from_friends(
@@ -60,29 +79,26 @@ def recommend_from_friends(
     reviews: DataFrame,
     picks: int = 3,
     user_id: str | None = None,
-    prolific_likes: int = PROLIFIC_LIKES,
+    prolific_pairs: int = PROLIFIC_PAIRS,
 ) -> DataFrame:
     """The businesses that each user's friends praised most often and that the user has not reviewed.
 
-    Only friends who are users themselves count. Friends who like more than ``prolific_likes`` businesses
-    take another route to the same result.
+    Only friends who are users themselves count. Prolific friends take another route to the same result.
     """
-    reviews = reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-    askers = users if user_id is None else users.where(F.col("user_id") == user_id)
-    links = askers.select("user_id", F.explode(friend_ids()).alias("friend_id"))
-    involved = users.select("user_id")
+    askers, involved = spread(users, "user_id").select("user_id", friend_ids().alias("friend_ids")), users
     if user_id is not None:
-        ends = links.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
-        involved = involved.join(ends, "user_id", "left_semi")
+        askers = askers.where(F.col("user_id") == user_id)
+        circle = askers.select(F.explode(F.array_append("friend_ids", user_id)).alias("user_id"))
+        involved = users.join(circle, "user_id", "left_semi")
 
-    visits = distinct_reviews(reviews.join(involved, "user_id", "left_semi")).groupBy("user_id", "business_id")
-    visits = materialize(visits.agg(F.count_if(F.col("stars") >= GOOD_STARS).alias("good_reviews")))
+    named = reviews.dropna(subset=["user_id", "business_id"]).join(involved, "user_id", "left_semi")
+    good_reviews = F.count_if(F.col("stars") >= GOOD_STARS).alias("good_reviews")
+    visits = materialize(distinct_reviews(named).groupBy("user_id", "business_id").agg(good_reviews))
     likes = visits.where(F.col("good_reviews") > 0).withColumnRenamed("user_id", "friend_id")
-    prolific = likes.groupBy("friend_id").count().where(F.col("count") > prolific_likes).select("friend_id")
-    if prolific.isEmpty():
-        scores = _sum_over_friends(links, likes, "user_id")
+    if prolific := _prolific_friends(askers, likes, prolific_pairs):
+        scores = _with_prolific_friends(askers, likes, visits, prolific, picks)
     else:
-        scores = _with_prolific_friends(links, likes, materialize(prolific), visits, picks)
+        scores = _sum_over_friends(_links(askers), likes, "user_id")
     fresh = scores.join(visits.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
     best = top_k_per_group(fresh, ["user_id"], [F.desc("friend_reviews"), "business_id"], picks, "pick_rank")
     return best.select("user_id", "pick_rank", "business_id", "friend_reviews")
@@ -108,6 +124,12 @@ def hub_edges(users: DataFrame, hubs: int = 5) -> DataFrame:
     )
 
 
+def _write_hub_edges(users: DataFrame, output_dir: str | None) -> DataFrame:
+    edges, path = hub_edges(users), output_table(users.sparkSession, output_dir, "edges")
+    write_json_lines(edges, path, files=1)
+    return users.sparkSession.read.schema(edges.schema).json(path)
+
+
 @job
 def friend_recommendations(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """Recommend three businesses that friends rated highly, to every user or to the one given."""
@@ -118,17 +140,12 @@ def friend_recommendations(spark: SparkSession, data_dir: str, user_id: str | No
 
 
 @job
-def export_friend_network(
-    spark: SparkSession, users_path: str, output_dir: str | None = None, users_format: str = "parquet"
-) -> DataFrame:
-    """Write the ``edges`` around the five most active users of a user file as one JSON-lines file."""
-    edges = hub_edges(spark.read.schema(SCHEMAS["reviewers"]).format(users_format).load(users_path))
-    path = output_table(spark, output_dir, "edges")
-    write_json_lines(edges, path, files=1)
-    return spark.read.schema(edges.schema).json(path)
+def friend_network_from_dump(spark: SparkSession, users_path: str, output_dir: str | None = None) -> DataFrame:
+    """Write the network around the five most active users straight from a JSON-lines dump of users."""
+    return _write_hub_edges(spark.read.schema(SCHEMAS["reviewers"]).json(users_path), output_dir)
 
 
 @job
 def friend_network_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the network around the five most active users of the data folder, for a chart."""
-    return export_friend_network(spark, f"{data_dir}/reviewers.parquet", output_dir)
+    """Write the ``edges`` around the five most active users as one JSON-lines file, for a network chart."""
+    return _write_hub_edges(read_table(spark, data_dir, "reviewers"), output_dir)

@@ -1,4 +1,4 @@
-"""Loading the JSON-lines dumps of businesses, reviews and check-ins into catalog tables."""
+"""Loading the JSON-lines dumps of businesses, users, reviews and check-ins into catalog tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ def load_businesses(
     return target.replace(rows)
 
 
+@job
+def load_reviewers(
+    spark: SparkSession, input_path: str, database: str | None = None, table: str = "reviewers"
+) -> DataFrame:
+    """Store a user dump with one row per user, in place of the last."""
+    dump = spark.read.schema(SCHEMAS["reviewers"]).json(input_path).where(F.col("user_id").isNotNull())
+    return CatalogTable(spark, database, table).replace(dump.dropDuplicates(["user_id"]))
+
+
 @job
 def load_reviews(
     spark: SparkSession,

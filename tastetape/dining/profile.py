@@ -56,8 +56,16 @@ def area_restaurants(businesses: DataFrame, checkins: DataFrame, area: Area = CI
     visits = checkins.groupBy("business_id").agg(F.nullifzero(F.sum(entries)).alias("num_checkin"))
     food_categories = F.size(F.filter(F.split("categories", ","), is_food)).cast("bigint")
     restaurants = food_businesses(businesses, area).select(
-        *["business_id", "name", "address", "city", "state", "postal_code"],
-        *["latitude", "longitude", "stars", "review_count"],
+        "business_id",
+        "name",
+        "address",
+        "city",
+        "state",
+        "postal_code",
+        "latitude",
+        "longitude",
+        "stars",
+        "review_count",
         food_categories.alias("num_category_restaurants"),
     )
     return restaurants.join(visits, "business_id", "left")
@@ -73,9 +81,17 @@ def area_reviews(businesses: DataFrame, reviews: DataFrame, area: Area = CITY_CE
     reviewed = distinct_reviews(reviews.join(restaurants, "business_id"))
     unreviewed = restaurants.join(reviews.select("business_id").distinct(), "business_id", "left_anti")
     return reviewed.unionByName(unreviewed, allowMissingColumns=True).select(
-        *["business_id", "review_id", "name", "city", "user_id", "stars"],
+        "business_id",
+        "review_id",
+        "name",
+        "city",
+        "user_id",
+        "stars",
         leading_date("review_date").alias("review_date"),
-        *["text", "useful", "funny", "cool"],
+        "text",
+        "useful",
+        "funny",
+        "cool",
     )
 
 

@@ -72,19 +72,25 @@ def keyword_search_tfidf(
 
 @job
 def keyword_search_word_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keywords: str = "breakfast omelet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    keywords: str = "breakfast omelet",
 ) -> DataFrame:
     """Score every business against the keywords by word vectors learned from the reviews.
 
-    Unlike the TF-IDF search, this also finds businesses whose reviews use other words for the same thing.
+    Unlike the TF-IDF search, this also finds businesses whose reviews use other words for the same thing. The
+    ``word_vectors`` and their ``stopwords`` are saved to ``output_dir``, unless ``model_dir`` names some saved earlier.
     """
-    lexicon, folder = Lexicon.read(spark, data_dir), output_folder(spark, output_dir, "review-word-vectors")
+    folder = model_dir or output_folder(spark, output_dir, "review-word-vectors")
+    if not model_dir:
+        Lexicon.read(spark, data_dir).save_stopwords(f"{folder}/stopwords")
+    lexicon = Lexicon(spark.read.parquet(f"{folder}/stopwords"))
     sentences = materialize(lexicon.with_words(review_texts(read_table(spark, data_dir, "reviews")), "text"))
-    together(
-        spark,
-        lambda: skip_gram_vectors(sentences, dimensions=100, min_count=5).save(f"{folder}/word_vectors"),
-        lambda: lexicon.save_stopwords(f"{folder}/stopwords"),
-    )
+    if not model_dir:
+        skip_gram_vectors(sentences, dimensions=100, min_count=5).save(f"{folder}/word_vectors")
+
     model = WordVectors.load(spark, f"{folder}/word_vectors")
     asked = model.embed(keyword_documents(lexicon, [keywords])).first()
     similarity = vectors.cosine("vector", constant(asked and asked["vector"], "array<double>"))

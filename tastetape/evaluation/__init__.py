@@ -1 +1 @@
-"""Judging predictions, dividing data for honest tests, and checking tables before they are used."""
+"""Scoring predictions, dividing data for honest tests, and checking tables before they are used."""

@@ -29,7 +29,10 @@ def sentiment_classification_report(spark: SparkSession, data_dir: str) -> DataF
         "label",
         "support",
         *[F.col("predicted_as")[place].alias(f"as_{name}") for place, name in enumerate(CLASSES)],
-        *["precision_score", "recall_score", "f1", "accuracy"],
+        "precision_score",
+        "recall_score",
+        "f1",
+        "accuracy",
     )
 
 
@@ -41,7 +44,7 @@ def sentiment_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sentiment_accuracy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the lexicon's accuracy falls as reviews with weaker scores are judged too."""
+    """Show how the lexicon's accuracy falls as reviews with weaker scores are included."""
     scored = materialize(_polar_valences(spark, data_dir))
     predictions = scored.withColumn("prediction", (F.col("valence") > 0).cast("int"))
     return accuracy_by_coverage(predictions, [F.abs("valence").desc(), "review_id"])

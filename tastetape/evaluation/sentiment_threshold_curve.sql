@@ -7,7 +7,7 @@ WITH polar AS (
         FROM (SELECT review_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+')) AS word FROM polar)
         JOIN lexicon USING (word) GROUP BY review_id
     ) USING (review_id)
-), judged AS (
+), verdicts AS (
     SELECT threshold::INT AS threshold, label, (s >= threshold)::INT AS flagged
     FROM (SELECT *, unnest(range(-10, 11)) AS threshold FROM scored)
 )
@@ -17,4 +17,4 @@ SELECT threshold, count(*) FILTER (flagged = 1 AND label = 1) AS true_positives,
     count(*) FILTER (flagged = 0 AND label = 0) AS true_negatives,
     avg(label) FILTER (flagged = 1) AS precision_score, avg(flagged) FILTER (label = 1) AS recall_score,
     avg(flagged) FILTER (label = 0) AS false_positive_rate, 100 * avg(flagged) AS flagged_percent
-FROM judged GROUP BY threshold
+FROM verdicts GROUP BY threshold

@@ -114,14 +114,16 @@ def elements(page: Column | str, text_tags: Collection[str], other_tags: Collect
         return pa.array([parse(markup) for markup in pages.to_pylist()], arrow_type)
 
     # The flag keeps the optimiser from copying the call into later filters and parsing pages twice.
-    return parse_pages.asNondeterministic()(page)
+    return parse_pages.asNondeterministic()(F.make_valid_utf8(page))
 
 
 def find_all(among: Column, selector: Selector) -> Column:
+    """The elements that the selector accepts, in page order."""
     return F.filter(among, lambda element: selector.accepts(element))
 
 
 def find_first(among: Column, selector: Selector) -> Column:
+    """The first element that the selector accepts, or null."""
     return F.get(find_all(among, selector), 0)
 
 

@@ -72,9 +72,12 @@ TRAINERS: dict[str, Trainer] = {
 
 
 @job
-def classifier_trials(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Cross-validate naive Bayes, a decision tree, Winnow and two baselines on the same folds of reviews."""
-    fold = draws.integer_below(folds, "trial fold", "review_id")
+def classifier_trials(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 123) -> DataFrame:
+    """Cross-validate naive Bayes, a decision tree, Winnow and two baselines on the same folds of reviews.
+
+    Another ``seed`` repeats the trial on other folds.
+    """
+    fold = draws.integer_below(folds, f"{seed} trial fold", "review_id")
     documents = polar_review_words(spark, data_dir).drop("is_test").withColumn("fold", fold)
     trains = [F.col("fold") != held_out for held_out in range(folds)]
 

@@ -6,6 +6,7 @@ where a member is not to see the document.
 """
 
 import itertools
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from tastetape.functions.aggregates import vector_sum
 from tastetape.plans.bounds import constant, small_frame
 from tastetape.plans.workspace import materialize, store_all
 
+log = logging.getLogger(__name__)
+
 
 def label_shares(label: str, labels: Sequence, weights: Sequence[Column] = ()) -> Column:
     """The ``shares`` of a document with a known label, under each committee member's weight for it."""
@@ -159,6 +162,7 @@ def fit_with_unlabelled(
     for refits in itertools.count():
         scored = materialize(model.log_scores(unlabelled))
         likelihood = _log_likelihood(model, labelled, scored, unlabelled_weight)
+        log.info("Log likelihood after %d refits: %.1f", refits, likelihood)
         if likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood):
             return SemiSupervisedFit(model, scored, refits)
         model = NaiveBayes.fit(unlabelled.join(scored.withColumn("shares", shares), key), labels, start=labelled)

@@ -10,7 +10,7 @@ from tastetape.markets.prices import index_series, read_scaled_series, scale_ser
 from tastetape.news.sentiment import headline_sentiment_daily
 from tastetape.operators.calendar import min_max_unscaled, time_split
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.parallel import together
+from tastetape.plans.parallel import sized_for_fitting, together
 from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
@@ -60,6 +60,18 @@ def roll_forecast(spark: SparkSession, model_dir: str, days_ahead: int = 5) -> D
     return small_frame(spark, rows, _FORECAST)
 
 
+def _final_state(series: DataFrame, days: int) -> DataFrame:
+    """One row with the scaling bounds of the index series, and the date and the window with which it ends."""
+    latest = F.slice(F.sort_array(F.collect_list(F.struct("trade_date", "scaled_price", "sentiment"))), -days, days)
+    return series.agg(
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.max("trade_date").alias("trade_date"),
+        latest["scaled_price"].alias("prices"),
+        latest["sentiment"].alias("sentiments"),
+    )
+
+
 @job
 def index_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = WINDOW_DAYS, days_ahead: int = 5
@@ -68,23 +80,15 @@ def index_forecast(
 
     Writes the ``model``, its ``state`` (scaling bounds and the latest window) and the test ``errors``.
     """
-    folder = output_folder(spark, output_dir, "index-forecast")
     index = scale_series(index_series(read_table(spark, data_dir, "index_prices")))
     series = materialize(with_sentiment(index, headline_sentiment_daily(spark, data_dir)))
-    latest = F.slice(F.sort_array(F.collect_list(F.struct("trade_date", "scaled_price", "sentiment"))), -days, days)
-    state = series.agg(
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-        F.max("trade_date").alias("trade_date"),
-        latest["scaled_price"].alias("prices"),
-        latest["sentiment"].alias("sentiments"),
-    )
-    bounds = store(state, f"{folder}/state").first()
-
     examples = sliding_windows(series, days).join(series.select("trade_date", "price"), "trade_date")
     examples = materialize(examples.withColumn("features", array_to_vector(F.concat("prices", "sentiments"))))
-    regression = LinearRegression(labelCol="target", regParam=1e-4, solver="normal")
-    model = regression.fit(examples.where(F.col("split") == "train"))
+    training, _ = sized_for_fitting(examples.where(F.col("split") == "train"))
+    model = LinearRegression(labelCol="target", regParam=1e-4, solver="normal").fit(training)
+
+    folder = output_folder(spark, output_dir, "index-forecast")
+    bounds = store(_final_state(series, days), f"{folder}/state").first()
     tested = model.transform(examples.where(F.col("split") == "test")).select(
         "trade_date",
         F.lit(0).alias("days_ahead"),

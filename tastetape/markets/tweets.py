@@ -97,7 +97,12 @@ def parse_tweet_archive(
     kept = label_stock_tweets(archive, symbols).select(
         "tweet_id",
         F.concat(feed_time("created_at").cast("string"), F.lit(" +0000")).alias("created_at"),
-        *["category", "text", "favorite_count", "retweet_count", "reply_count", "quote_count"],
+        "category",
+        "text",
+        "favorite_count",
+        "retweet_count",
+        "reply_count",
+        "quote_count",
         "author.followers_count",
         F.substring("day", 1, 7).alias("month"),
         "day",

@@ -13,7 +13,7 @@ from tastetape.learning.word_vectors import WordVectors, latent_vectors
 from tastetape.operators.calendar import roll_forward
 from tastetape.operators.lexicon import Lexicon, explode_words
 from tastetape.operators.ranking import number_rows, top_k_per_group
-from tastetape.plans.bounds import constant, small_frame
+from tastetape.plans.bounds import constant, small_frame, training_size
 from tastetape.plans.parallel import computed_once, spread, task_count, together
 from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
@@ -60,7 +60,7 @@ def factorise_cooccurrence(pairs: DataFrame, words: DataFrame, dimensions: int,
     cells = pairs.join(ids.toDF("word_a", "a"), "word_a").join(ids.toDF("word_b", "b"), "word_b")
     ends = [F.struct(F.col(one).alias("user"), F.col(other).alias("item")) for one, other in ("ab", "ba")]
     cells = materialize(cells.select(F.inline(F.array(*ends)), F.log1p("lift").alias("rating")))
-    blocks = task_count(words.sparkSession, cells.count(), least=100_000, most=5_000_000)
+    blocks = task_count(words.sparkSession, training_size(cells), least=100_000, most=5_000_000)
     factoriser = ALS(rank=dimensions, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
     learned = numbered.join(factoriser.fit(cells).userFactors, "id")
     return learned.select(*words.columns, F.col("features").cast("array<double>").alias("vector"))

@@ -61,7 +61,10 @@ def listed_entries(files: DataFrame) -> DataFrame:
         return F.coalesce(*options).alias(name)
 
     return entries.withColumn("entry", F.from_json("text", _ENTRY)).select(
-        *["file_id", "file_path", "publisher", "is_valid"],
+        "file_id",
+        "file_path",
+        "publisher",
+        "is_valid",
         (F.col("place") + 1).alias("entry_no"),
         *map(value, ("story_id", "url", "time", "headline", "category", "section")),
     )
@@ -94,9 +97,14 @@ def news_index_flatten(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "news-index")
     entries = materialize(listed_entries(read_table(spark, data_dir, "crawl_files")).drop("url"))
     headlines = entries.where(F.col("entry_no").isNotNull()).select(
-        *["file_id", "entry_no", "publisher", "story_id"],
+        "file_id",
+        "entry_no",
+        "publisher",
+        "story_id",
         leading_date("time").alias("news_date"),
-        *["headline", "category", "section"],
+        "headline",
+        "category",
+        "section",
     )
     by_year = headlines.withColumn("year", F.year("news_date")).write.partitionBy("publisher", "year")
     unparsed = entries.where(~F.col("is_valid")).select("file_id", "publisher", "file_path")

@@ -17,8 +17,10 @@ from tastetape.functions.batches import as_lists, flat_values, list_lengths
 from tastetape.operators.vocabulary import Vocabulary
 from tastetape.plans.parallel import spread
 
-PIECE_PAIRS = 2**21
-BLOCKS_PER_TASK = 32
+# A piece fits into a processor's cache, and a block into a task's memory.
+PIECE_PAIRS = 2**17
+PIECES_PER_BLOCK = 32
+BLOCKS_PER_TASK = 16
 _ID_BITS = 31
 
 
@@ -52,7 +54,7 @@ def shared_documents(word_sets: DataFrame, vocabulary: Vocabulary, piece_pairs:
     most_pairs = word_sets.agg(F.zeroifnull(F.sum(F.pow(F.size("words"), 2) / 2))).first()[0]
     cores = word_sets.sparkSession.sparkContext.defaultParallelism
     # Odd, so that a pair's block depends on both its words.
-    blocks = max(math.ceil(most_pairs / piece_pairs), 1) | 1
+    blocks = max(math.ceil(most_pairs / piece_pairs / PIECES_PER_BLOCK), 1) | 1
     tasks = max(min(blocks, cores), blocks // BLOCKS_PER_TASK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,13 +63,13 @@ def shared_documents(word_sets: DataFrame, vocabulary: Vocabulary, piece_pairs:
                 pairs, counts = np.unique(piece, return_counts=True)
                 order = np.argsort(pairs % blocks)
                 numbers, sizes = np.unique(pairs % blocks, return_counts=True)
-                columns = [numbers, as_lists(pairs[order], sizes), as_lists(counts[order], sizes)]
+                columns = [numbers, as_lists(pairs[order], sizes), as_lists(counts[order].astype(np.int32), sizes)]
                 yield pa.record_batch(columns, names=["block", "pairs", "counts"])
 
     return (
         vocabulary.encode(spread(word_sets))
         .select(F.sort_array("word_ids").alias("ids"))
-        .mapInArrow(count, "block bigint, pairs array<bigint>, counts array<bigint>")
+        .mapInArrow(count, "block bigint, pairs array<bigint>, counts array<int>")
         .repartition(tasks, "block")
         .groupBy("block")
         .applyInArrow(_add_up_block, "id_a bigint, id_b bigint, shared bigint")

@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastetape.plans.bounds import training_size
+
 MAX_CONCURRENT_JOBS = 9
 AMPLE_SPLITS_PER_CORE = 4
 
@@ -46,9 +48,7 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
 
 def sized_for_fitting(examples: DataFrame, least: int = 20_000, most: int = 500_000) -> tuple[DataFrame, int]:
     """Stored ``examples`` in as many partitions as pay off over many passes, and their number."""
-    size = examples.count()
-    if size == 0:
-        raise ValueError("there is nothing to learn from: the training set is empty")
+    size = training_size(examples)
     tasks = task_count(examples.sparkSession, size, least, most)
     if examples.rdd.getNumPartitions() >= tasks:
         return examples.coalesce(tasks), size

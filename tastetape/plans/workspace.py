@@ -1,6 +1,7 @@
 """Intermediate tables and default output folders, kept on the cluster's shared storage."""
 
 import functools
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -8,10 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetape.plans.parallel import concurrently
-from tastetape.sources.filesystem import Folder
+from tastetape.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
@@ -31,7 +34,9 @@ def output_folder(spark: SparkSession, requested: str | None, name: str) -> str:
 
     Jobs write only to named tables inside it, so whatever else the folder holds is left alone.
     """
-    return requested or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = requested or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    log.info("Writing %s to %s", name, folder)
+    return folder
 
 
 def output_table(spark: SparkSession, requested: str | None, name: str) -> str:
@@ -40,13 +45,18 @@ def output_table(spark: SparkSession, requested: str | None, name: str) -> str:
 
 
 @functools.cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).temporary_child("scratch").path
+def _scratch_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage, inside a folder that goes away when the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark, shared_folder(spark)).path}/{uuid.uuid4().hex}"
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Free the session's intermediate tables early. Results of earlier jobs must have been stored or read by then."""
+    _scratch_folder(spark, shared_folder(spark)).empty()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Folders on whichever file system Spark is configured for."""
 
 import uuid
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +14,8 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def child(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The full address, which names the file system too."""
@@ -35,9 +34,15 @@ class Folder:
         """Create an empty marker file."""
         self._files.create(self.child(name)._location).close()
 
-    def temporary_child(self, prefix: str) -> Self:
-        """Make a new, uniquely named sub-folder that goes away when the application ends."""
-        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child._location)
-        self._files.deleteOnExit(child._location)
-        return child
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def empty(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.mkdirs(self._location)

@@ -1,6 +1,12 @@
-"""The input tables: one Parquet file or folder called ``<name>.parquet`` each, in a data folder."""
+"""The input tables: one Parquet file or folder called ``<name>.parquet`` each, in a data folder.
+
+In place of a folder, ``database:NAME`` stands for the tables of that database, such as those the dump loaders fill.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+DATABASE_PREFIX = "database:"
 
 SCHEMAS = {
     "businesses": """
@@ -40,6 +46,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema. Timestamps carry no zone and mean UTC."""
+    if str(data_dir).startswith(DATABASE_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(DATABASE_PREFIX)}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

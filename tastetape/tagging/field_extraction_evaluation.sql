@@ -24,7 +24,7 @@ WITH versions AS (
     SELECT passage_id, side, label, min(token_no) AS first_token, max(token_no) AS last_token,
         regexp_replace(string_agg(token, '' ORDER BY token_no), '[^\p{L}\p{N}_]', '', 'g') AS value
     FROM comparable WHERE label <> 'O' GROUP BY passage_id, side, label, span
-), judged AS (
+), verdicts AS (
     SELECT side, label, bool_or(side = 'true') OVER (PARTITION BY passage_id, label, value) AS is_known,
         row_number() OVER (PARTITION BY passage_id, side, label ORDER BY first_token) AS place
     FROM spans
@@ -35,7 +35,7 @@ WITH versions AS (
         coalesce(correct_values / nullif(predicted_values, 0), 0) AS precision_score,
         coalesce(correct_values / nullif(true_values, 0), 1) AS recall_score,
         coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1
-    FROM (SELECT side, label AS name, is_known, unnest(if(place = 1, ['all', 'first'], ['all'])) AS mode FROM judged)
+    FROM (SELECT side, label AS name, is_known, unnest(if(place = 1, ['all', 'first'], ['all'])) AS mode FROM verdicts)
     GROUP BY mode, ROLLUP (name)
 )
 SELECT *, CASE WHEN label = '(all)' THEN avg(f1) FILTER (label <> '(all)') OVER (PARTITION BY mode) END AS macro_f1

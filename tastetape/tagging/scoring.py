@@ -25,7 +25,9 @@ def paired_taggings(passages: DataFrame) -> DataFrame:
     parsed = twice.select("passage_id", F.inline(F.array(both))).where(same_tokens)
     tokens = parsed.select("passage_id", F.posexplode(F.arrays_zip("truth", "prediction")).alias("token_no", "pair"))
     return tokens.select(
-        *["passage_id", "token_no", "pair.truth.token"],
+        "passage_id",
+        "token_no",
+        "pair.truth.token",
         F.col("pair.truth.bio").alias("true_tag"),
         F.col("pair.prediction.bio").alias("predicted_tag"),
     )

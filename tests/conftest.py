@@ -4,6 +4,12 @@ from tastetape.session import build_session
 from tests.odd_rows import ODD_ROWS
 from tests.support import data_folder, table_rows, write_tables
 
+DEFAULT_SCALE = "sf0.01"
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default=DEFAULT_SCALE, help="the data folder that models are trained and tested on")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,9 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_dir(pytestconfig):
     """Enough data for the models to learn from."""
-    return data_folder("sf0.01")
+    return data_folder(pytestconfig.getoption("scale", DEFAULT_SCALE))
 
 
 @pytest.fixture(scope="session")

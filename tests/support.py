@@ -9,6 +9,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -119,3 +120,12 @@ def share_right(rows: list[dict], label: str = "label", prediction: str = "predi
 
 def largest_share(rows: list[dict], label: str = "label") -> float:
     return max(Counter(row[label] for row in rows).values()) / len(rows)
+
+
+def mean_cosines(vectors: np.ndarray, groups: list) -> tuple[float, float]:
+    """The mean cosine of two different vectors from one group, and that of two from different groups."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    members = [units[np.array(groups) == group] for group in set(groups)]
+    total, pairs = sum((own.sum(axis=0) ** 2).sum() for own in members), sum(len(own) ** 2 for own in members)
+    within = (total - len(units)) / (pairs - len(units))
+    return within, ((units.sum(axis=0) ** 2).sum() - total) / (len(units) ** 2 - pairs)

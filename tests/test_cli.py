@@ -1,4 +1,6 @@
 import datetime
+import re
+from pathlib import Path
 
 from tastetape import cli
 from tastetape.registry import all_jobs
@@ -19,3 +21,8 @@ def test_a_job_runs_and_stores_its_result(spark, odd_dir, tmp_path, monkeypatch)
     cli.main(["friend_recommendations", "--data-dir", odd_dir, "--user-id", "odd-900002", "--result", result])
     picks = [(row["pick_rank"], row["business_id"], row["friend_reviews"]) for row in stored_rows(result)]
     assert sorted(picks) == [(1, "odd-900002", 2), (2, "unlisted", 1)]
+
+
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == list(all_jobs())

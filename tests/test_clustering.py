@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastetape.clustering import centres, linkage, merging, names, quality, samples
+from tastetape.clustering.kernel import similar_names
 from tastetape.plans.bounds import small_frame
 from tests.odd_rows import ODD_LABEL
 from tests.support import grouped, records, stored_rows, table_rows, write_tables
@@ -65,7 +66,8 @@ def test_scored_pairs_merge_like_one_pair_at_a_time(spark, name, combine):
 
 def test_the_outline_filter_loses_no_similar_name(spark):
     chance = random.Random(10)
-    spellings = ["".join(chance.choices("abc !é🙂", k=chance.randint(1, 9))) for _ in range(120)]
+    spellings = ["".join(chance.choices("abc !é🙂", k=chance.randint(1, 9))) for _ in range(117)]
+    spellings += ["ab\0", "abc" * 20, "abc" * 19]
     bags = [Counter(part for size in (1, 2, 3) for part in itertools.combinations(name, size)) for name in spellings]
 
     def shared(a: int, b: int) -> int:
@@ -74,7 +76,7 @@ def test_the_outline_filter_loses_no_similar_name(spark):
     pairs = itertools.combinations(range(120), 2)
     kernels = {(a, b): shared(a, b) / (shared(a, a) * shared(b, b)) ** 0.5 for a, b in pairs}
     rows = small_frame(spark, enumerate(spellings), "id int, name string").withColumn("area", F.lit("hot"))
-    found = names.similar_names(rows, "area", "id", 0.6, block_names=32).collect()
+    found = similar_names(rows, "area", "id", 0.6, block_names=32).collect()
     expected = {pair: kernel for pair, kernel in kernels.items() if round(kernel, 9) >= 0.6}
     assert len(found) == len(expected) > 20
     assert {(row["a"], row["b"]): row["kernel"] for row in found} == pytest.approx(expected)
@@ -130,6 +132,14 @@ def test_cluster_scores_of_the_bagga_and_baldwin_examples(spark, predicted, expe
         assert (row["precision_score"], row["recall_score"]) == pytest.approx(expected[row["measure"]])
 
 
+def test_cluster_scores_pooled_over_several_clusterings(spark):
+    predictions = ["aaaaabbbbbbb", "aaaaabbaaaaa", "aaaaaaaaaaaa", "abcdefghijkl"]
+    rows = [(f"{run}{a}", f"{run}{b}") for run, said in enumerate(predictions) for a, b in zip("xxxxxyyzzzzz", said)]
+    scores = quality.score_clustering(small_frame(spark, rows, "truth string, said string"), "truth", "said")
+    expected = {"pairs": 0.5550, "b_cubed": 0.7404, "muc": 0.8059}
+    assert dict(scores.select("measure", "f1").collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_clusters_stay_whole_until_the_training_share_is_reached(spark, like_a_cluster):
     sizes = {"hot": 40, "single": 1, None: 5} | {f"small {number}": 3 for number in range(20)}
     items = small_frame(spark, enumerate(Counter(sizes).elements()), "item int, area string")

@@ -11,7 +11,16 @@ from tastetape.dining import collaborative, content, documents, friends, loading
 from tastetape.dining.factorisation import RatingModel, Residuals
 from tastetape.plans.bounds import small_frame
 from tastetape.sources.tables import read_table
-from tests.support import assert_same_rows, distinct_rows, grouped, records, stored_rows, table_rows, word_splitter
+from tests.support import (
+    assert_same_rows,
+    distinct_rows,
+    grouped,
+    mean_cosines,
+    records,
+    stored_rows,
+    table_rows,
+    word_splitter,
+)
 
 
 def dump(path, rows: list[dict]) -> str:
@@ -47,6 +56,18 @@ def test_checkins_keep_their_lists_whatever_is_inferred(spark, tmp_path, slots):
     assert [row["slots"] for row in table.collect()] == slots
 
 
+def test_loaded_dumps_feed_the_other_jobs(spark, tmp_path):
+    users = dump(tmp_path / "users", [{"user_id": "u", "friends": "v"}, {"user_id": "v"}, {"user_id": "v"}, {}])
+    review = {"review_id": "r", "user_id": "v", "business_id": "b", "stars": 5, "review_date": "2018-03-05"}
+    business = {"business_id": "b", "name": "B", "is_open": 1}
+    loading.load_reviewers(spark, users, "dumps")
+    loading.load_reviews(spark, dump(tmp_path / "reviews", [review]), "dumps")
+    loading.load_businesses(spark, dump(tmp_path / "businesses", [business]), "dumps")
+    picks = friends.friend_recommendations(spark, "database:dumps")
+    assert picks.collect() == [("u", 1, "b", 1, "B", None, None, None)]
+    assert friends.friend_network_from_dump(spark, users).select("source_id").collect() == [("u",), ("v",)]
+
+
 def test_a_rebuild_replaces_the_area_table(spark, data_dir, odd_dir):
     profile.area_restaurants_build(spark, data_dir, "guide", "centre")
     profile.area_restaurants_build(spark, odd_dir, "guide", "centre")
@@ -66,7 +87,7 @@ def test_the_network_export_is_one_file_that_is_replaced(spark, data_dir, odd_di
 def test_prolific_friends_give_the_same_recommendations(spark, data_dir):
     tables = [read_table(spark, data_dir, name) for name in ("reviewers", "reviews")]
     plain = records(friends.recommend_from_friends(*tables))
-    assert_same_rows(friends.recommend_from_friends(*tables, prolific_likes=6), plain)
+    assert_same_rows(friends.recommend_from_friends(*tables, prolific_pairs=6), plain)
 
 
 def test_content_recommendations_for_one_user(spark, data_dir):
@@ -153,11 +174,9 @@ def test_business_topics_group_similar_documents_and_reload(spark, data_dir, tmp
     word_counts = dict(weights.groupby("business_id")["term_count"].sum())
     assert {row["business_id"]: row["word_count"] for row in rows} == word_counts
     matrix = weights.pivot(index="business_id", columns="word", values="tfidf").fillna(0)
-    matrix = matrix.loc[[row["business_id"] for row in rows]].to_numpy()
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    topics = np.array([row["top_topic"] for row in rows])
-    cosines, same = matrix @ matrix.T, topics[:, None] == topics
-    assert cosines[np.triu(same, 1)].mean() > cosines[~same].mean()
+    topics = [row["top_topic"] for row in rows]
+    within, across = mean_cosines(matrix.loc[[row["business_id"] for row in rows]].to_numpy(), topics)
+    assert len(set(topics)) >= 3 and within > across
     assert_same_rows(documents.business_topic_model(spark, data_dir, model_dir=str(tmp_path)), rows)
 
 

@@ -70,6 +70,12 @@ def test_without_training_articles_nothing_is_predicted(spark, tmp_path):
     assert sections.naive_bayes_sections(spark, folder).collect() == []
 
 
+def test_a_model_is_not_saved_without_examples(spark, tmp_path):
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        sections.maxent_sections(spark, section_articles(tmp_path, [("A", "late", 2019)]), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_semi_supervised_bayes_equals_the_dense_computation(spark, odd_dir):
     split = word_splitter(odd_dir)
     articles = [row for row in distinct_rows(odd_dir, "news_articles") if split(row["content"])]
@@ -182,6 +188,11 @@ def test_held_out_favourites_get_more_than_an_even_share(spark, tmp_path):
     assert min(row["probability"] for row in rows if row["is_favourite"] and row["split"] == "test") > 0.7
 
 
+def test_real_favourites_are_picked_more_often_than_by_chance(spark, data_dir):
+    favourites = records(preferences.favourite_review_ranking(spark, data_dir).where("is_favourite AND split = 'test'"))
+    assert fmean(row["probability"] for row in favourites) > fmean(1 / row["group_size"] for row in favourites)
+
+
 def test_every_review_meets_exactly_one_leaf(spark, data_dir):
     leaves = records(star_tree.review_stars_tree(spark, data_dir))
     reviews = pd.DataFrame(distinct_rows(data_dir, "reviews")).query("1 <= stars <= 5")

@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     distinct_rows,
     grouped,
+    mean_cosines,
     records,
     split_words,
     stored_rows,
@@ -171,7 +172,7 @@ def test_article_vectors_gather_sections_and_extend_to_new_text(spark, data_dir,
     rows = [row for row in rows if articles[row["article_id"]]["section"]]
     vectors = np.array([row["vector"] for row in rows])
     sections = [articles[row["article_id"]]["section"] for row in rows]
-    similarity, same = cosines(vectors - vectors.mean(axis=0)), np.equal.outer(sections, sections)
-    assert vectors.shape[1] == 10 and similarity[same].mean() > similarity[~same].mean() + 0.1
+    within, across = mean_cosines(vectors - vectors.mean(axis=0), sections)
+    assert vectors.shape[1] == 10 and within > across + 0.1
     text = articles[rows[0]["article_id"]]["content"] + " neverseenbefore"
     assert meaning.embed_texts(spark, str(tmp_path), [text]).first()["vector"] == pytest.approx(rows[0]["vector"])

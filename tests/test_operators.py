@@ -85,7 +85,7 @@ def test_shared_documents_equal_listing_every_pair(spark, like_a_cluster):
     expected = Counter()
     for text in texts:
         expected.update(itertools.combinations(sorted(ids[word] for word in text if word in ids), 2))
-    found = shared_documents(documents, vocabulary, piece_pairs=10)
+    found = shared_documents(documents, vocabulary, piece_pairs=4)
     assert 5 < len(ids) < 26
     assert sorted(found.collect()) == sorted((*pair, count) for pair, count in expected.items())
 

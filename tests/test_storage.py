@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.workspace import materialize, shared_folder
+from tastetape.plans.workspace import materialize, output_table, release_intermediates, shared_folder, store
 from tastetape.sources.files import read_csv
+from tastetape.sources.filesystem import Folder
 from tastetape.sources.stored import CatalogTable, PartitionedTable, SnapshotTable
 
 
@@ -14,6 +15,14 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_releasing_intermediates_leaves_outputs_alone(spark):
+    session = spark.newSession()
+    intermediate, output = materialize(session.range(3)), store(session.range(3), output_table(session, None, "kept"))
+    release_intermediates(session)
+    assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in (intermediate, output)] == [False, True]
+    assert materialize(output).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -107,8 +107,17 @@ def test_context_features_by_hand(spark, tmp_path):
     flags = [[name for name in row["features"] if "=" not in name] for row in rows]
     assert flags[:5] == [[], ["capitalised"], ["punctuation"], ["has_digit"], ["all_capitals", "capitalised"]]
     assert rows[5]["features"] == [
-        *["@-1,0=ab_&_vusk", "@-2,-1=2_&_ab", "@0,1=vusk_&_<END>", "@1,2=<END>_&_<END>"],
-        *["capitalised", "first_mention=mr_&_,", "gram=usk", "gram=vus", "near=,", "near=2", "near=ab"],
+        "@-1,0=ab_&_vusk",
+        "@-2,-1=2_&_ab",
+        "@0,1=vusk_&_<END>",
+        "@1,2=<END>_&_<END>",
+        "capitalised",
+        "first_mention=mr_&_,",
+        "gram=usk",
+        "gram=vus",
+        "near=,",
+        "near=2",
+        "near=ab",
     ]
 
 

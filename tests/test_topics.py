@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime
+from statistics import correlation, fmean
 
 import numpy as np
 import pytest
@@ -116,6 +117,17 @@ def test_bilingual_topics_pair_words_with_their_translations(spark, tmp_path):
     assert stems == set(map(frozenset, themes))
 
 
+def test_bilingual_topics_rise_and_fall_together_in_real_articles(spark, data_dir):
+    leading, split = grouped(records(news.bilingual_topics(spark, data_dir)), "topic", "side"), word_splitter(data_dir)
+    texts = [{side: split(row[side]) for side in news.SIDES} for row in distinct_rows(data_dir, "news_articles")]
+
+    def shares(topic: int, side: str) -> list[float]:
+        words = {row["word"] for row in leading[topic, side]}
+        return [fmean(word in words for word in text[side]) for text in texts if all(text.values())]
+
+    assert sum(correlation(shares(topic, "content"), shares(topic, "translation")) > 0 for topic in range(10)) > 5
+
+
 def test_labelled_topics_keep_to_their_labels_and_explain_the_reviews(spark, odd_dir, tmp_path):
     rows = records(labelled.category_labelled_topics(spark, odd_dir, str(tmp_path)))
     assert_ranked_probabilities(rows, "label")
