@@ -12,7 +12,7 @@ from tastetape.functions.aggregates import vector_sum
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.pairing import matrix_cells
 from tastetape.plans.bounds import constant, small_frame
-from tastetape.plans.parallel import sized_for_fitting
+from tastetape.plans.fitting import sized_for_fitting
 from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table

@@ -33,6 +33,7 @@ CITY_CENTRE = Area(latitude=36.181271, longitude=-115.134132, margin=0.015)
 
 
 def is_food(category: Column | str) -> Column:
+    """Whether a category, or a list of them, mentions food or restaurants anywhere, as 'Seafood' does."""
     return F.lower(category).rlike("food|restaurant")
 
 
@@ -41,6 +42,7 @@ def open_businesses(businesses: DataFrame) -> DataFrame:
 
 
 def food_businesses(businesses: DataFrame, area: Area) -> DataFrame:
+    """The open businesses in the area that have a food category."""
     return open_businesses(businesses).where(area.holds_business() & is_food("categories"))
 
 

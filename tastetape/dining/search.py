@@ -36,6 +36,7 @@ def keyword_documents(lexicon: Lexicon, keywords: Sequence[str]) -> DataFrame:
 
 
 def keyword_counts(lexicon: Lexicon, keywords: Sequence[str]) -> DataFrame:
+    """The count table of the keyword texts."""
     return count_words(explode_words(keyword_documents(lexicon, keywords)))
 
 

@@ -71,7 +71,8 @@ def _shortlist(weighted: DataFrame, totals: list[float], length: int) -> list[st
     """The words whose stumps would leave the least weight."""
 
     def weight_left(branch: Column) -> Column:
-        return sum(F.sqrt(F.abs(branch[place] * branch[place + 1])) for place in range(0, len(totals), 2))
+        against = F.sequence(F.lit(0), F.lit(len(totals) - 2), F.lit(2))
+        return vectors.total(F.transform(against, lambda place: F.sqrt(F.abs(branch[place] * branch[place + 1]))))
 
     branches = (
         weighted.select("weights", F.explode("words").alias("word"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetape.plans.bounds import class_sizes
-from tastetape.plans.parallel import sized_for_fitting
+from tastetape.plans.fitting import sized_for_fitting
 
 
 def fit_logistic(

@@ -22,6 +22,8 @@ _LEAVES = "leaf_rule string, review_total bigint, predicted bigint, correct bigi
 
 
 class Leaf(NamedTuple):
+    """The way to a leaf, its number of rows, their commonest class and how many of them have it."""
+
     conditions: tuple[str, ...]
     size: int
     predicted: int

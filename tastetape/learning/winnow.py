@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.functions.batches import as_matrix, list_lengths, rows_as_lists
-from tastetape.plans.parallel import task_count
+from tastetape.plans.fitting import task_count
 
 PROMOTION = 1.2
 # A feature that every document has, which lets the threshold be learned like a weight.

@@ -14,7 +14,7 @@ from tastetape.functions.aggregates import vector_sum
 from tastetape.operators.lexicon import explode_words
 from tastetape.operators.vocabulary import smoothed_idf, word_statistics
 from tastetape.plans.bounds import constant
-from tastetape.plans.parallel import task_count
+from tastetape.plans.fitting import task_count
 from tastetape.plans.workspace import materialize
 
 # Skip-gram training holds all vectors in every task.

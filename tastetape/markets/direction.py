@@ -19,7 +19,8 @@ from tastetape.operators.calendar import time_split
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.operators.vocabulary import Corpus
-from tastetape.plans.parallel import concurrently, sized_for_fitting
+from tastetape.plans.fitting import sized_for_fitting
+from tastetape.plans.parallel import concurrently
 from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table

@@ -10,7 +10,8 @@ from tastetape.markets.prices import index_series, read_scaled_series, scale_ser
 from tastetape.news.sentiment import headline_sentiment_daily
 from tastetape.operators.calendar import min_max_unscaled, time_split
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.parallel import sized_for_fitting, together
+from tastetape.plans.fitting import sized_for_fitting
+from tastetape.plans.parallel import together
 from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import read_table

@@ -17,6 +17,7 @@ PRECEDENCE = ("fetched_at", "close_price", "open_price", "volume")
 
 
 def has_price() -> Column:
+    """Whether a quote has a usable close. Spark ranks NaN above every number, so it needs a test of its own."""
     return (F.col("close_price") > 0) & ~F.isnan("close_price")
 
 

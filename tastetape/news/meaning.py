@@ -13,8 +13,9 @@ from tastetape.learning.word_vectors import WordVectors, latent_vectors
 from tastetape.operators.calendar import roll_forward
 from tastetape.operators.lexicon import Lexicon, explode_words
 from tastetape.operators.ranking import number_rows, top_k_per_group
-from tastetape.plans.bounds import constant, small_frame, training_size
-from tastetape.plans.parallel import computed_once, spread, task_count, together
+from tastetape.plans.bounds import constant, small_frame
+from tastetape.plans.fitting import task_count, training_size
+from tastetape.plans.parallel import computed_once, spread, together
 from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table

@@ -80,9 +80,16 @@ class WordList:
         self._inline_limit = inline_limit
 
     @cached_property
-    def _inline(self) -> list[str] | None:
+    def _inline_test(self) -> str | None:
+        """The SQL condition that ``word`` is listed, if the list is short.
+
+        One text reaches Spark much faster than a literal for each word, and bytes need no quoting whatever they hold.
+        """
         rows = collect_if_small(self._words, self._inline_limit)
-        return None if rows is None else [word for (word,) in rows]
+        if rows is None:
+            return None
+        literals = ", ".join(f"CAST(X'{word.encode().hex()}' AS string)" for (word,) in rows)
+        return f"word IN ({literals})" if rows else "false"
 
     @cached_property
     def _marks(self) -> WordMap:
@@ -90,10 +97,11 @@ class WordList:
 
     def rewrite(self, rows: DataFrame, column: str, rule: Callable[[Column, Column], Column]) -> DataFrame:
         """Replace each word of the array ``column`` by ``rule(word, is_listed)``."""
-        if self._inline is not None:
-            return rows.withColumn(column, F.transform(column, lambda word: rule(word, word.isin(self._inline))))
-        marked = self._marks.translate(rows, column, "_marks")
-        rewritten = F.zip_with(column, "_marks", lambda word, mark: rule(word, mark.isNotNull()))
+        if self._inline_test:
+            marked = rows.withColumn("_marks", F.expr(f"transform(`{column}`, word -> {self._inline_test})"))
+        else:
+            marked = self._marks.translate(rows, column, "_marks")
+        rewritten = F.zip_with(column, "_marks", lambda word, mark: rule(word, mark.eqNullSafe(True)))
         return marked.withColumn(column, rewritten).drop("_marks")
 
     def blank(self, rows: DataFrame, column: str) -> DataFrame:
@@ -102,8 +110,8 @@ class WordList:
 
     def remove(self, rows: DataFrame, column: str) -> DataFrame:
         """Take listed words out of the array ``column``."""
-        if self._inline is not None:
-            return rows.withColumn(column, F.filter(column, lambda word: ~word.isin(self._inline)))
+        if self._inline_test:
+            return rows.withColumn(column, F.expr(f"filter(`{column}`, word -> NOT {self._inline_test})"))
         return self.blank(rows, column).withColumn(column, F.array_compact(column))
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:

@@ -17,6 +17,8 @@ _PLACE_MASK = 2**33 - 1
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, and how many there are."""
+
     rows: DataFrame
     total: int
 

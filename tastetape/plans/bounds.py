@@ -18,14 +18,6 @@ def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     return head if len(head) <= limit else None
 
 
-def training_size(examples: DataFrame) -> int:
-    """The number of examples. Having none stops the job, which is better than saving an empty model."""
-    size = examples.count()
-    if size == 0:
-        raise ValueError("there is nothing to learn from: the training set is empty")
-    return size
-
-
 def class_sizes(rows: DataFrame, label: str, weight: str | None = None) -> dict:
     """Rows, or their summed ``weight``, per non-null class in class order.
 

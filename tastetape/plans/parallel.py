@@ -1,6 +1,5 @@
 """Using the cluster well: enough tasks for heavy row work, none of it done twice, and independent jobs side by side."""
 
-import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,8 +7,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.plans.bounds import training_size
-
 MAX_CONCURRENT_JOBS = 9
 AMPLE_SPLITS_PER_CORE = 4
 
@@ -40,21 +37,6 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
-def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Tasks for an iterative fit: all cores once each gets ``least`` rows, and never over ``most`` each."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
-    return max(1, busy, math.ceil(rows / most))
-
-
-def sized_for_fitting(examples: DataFrame, least: int = 20_000, most: int = 500_000) -> tuple[DataFrame, int]:
-    """Stored ``examples`` in as many partitions as pay off over many passes, and their number."""
-    size = training_size(examples)
-    tasks = task_count(examples.sparkSession, size, least, most)
-    if examples.rdd.getNumPartitions() >= tasks:
-        return examples.coalesce(tasks), size
-    return examples.repartition(tasks), size
-
-
 def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """``[work(item) for item in items]``, with the Spark jobs of several items running at the same time."""
     with ThreadPoolExecutor(at_once) as pool:

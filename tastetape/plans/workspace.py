@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names, set up for checkpoints.
+
+    Only a single-machine session may leave it unset.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -79,3 +82,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     hot keys adaptive execution can split.
     """
     return store(rows, scratch_path(rows.sparkSession))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a checkpoint on shared storage, which unlike a table keeps their partitions."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

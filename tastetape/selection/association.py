@@ -1,5 +1,7 @@
 """Which words go together, and how far apart the sections' vocabularies are."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,28 @@ def log_likelihood_ratio(count_a: Column, count_b: Column, both: Column, documen
     return sum(seen * F.log(seen / (size * expected)) for seen, expected in cells)
 
 
+def class_divergences(counts: DataFrame, label: str) -> DataFrame:
+    """Entropy, KL and Jensen-Shannon divergence for every ordered pair of classes of a stored count table."""
+    totals = class_sizes(counts, label, weight="count")
+    profile = class_counts(label, list(totals), F.col("count")).cast("array<bigint>").alias("profile")
+    # Most words are rare and have the same counts as many others, so each profile of counts is worked out once.
+    profiles = materialize(counts.groupBy("word").agg(profile).groupBy("profile").agg(F.count("*").alias("words")))
+    distinct = profiles.agg(F.sum("words")).first()[0]
+    sizes = constant([total + distinct for total in totals.values()], "array<double>")
+
+    places = constant(list(itertools.permutations(range(len(totals)), 2)), "array<array<int>>")
+    cells = profiles.withColumn("chances", F.zip_with("profile", sizes, lambda count, size: (count + 1) / size))
+    cells = cells.withColumn("places", F.explode(places))
+    names = constant(list(totals), f"array<{counts.schema[label].dataType.simpleString()}>")
+    a, b = F.col("places")[0], F.col("places")[1]
+    p, q, words = F.col("chances")[a], F.col("chances")[b], F.col("words")
+    return cells.groupBy(names[a].alias(f"{label}_a"), names[b].alias(f"{label}_b")).agg(
+        F.sum(-words * xlogx(p)).alias("entropy_a"),
+        (F.sum(words * kl_term(p, q)) / LN2).alias("kl_bits"),
+        (F.sum(words * js_term(p, q)) / LN2).alias("js_bits"),
+    )
+
+
 @job
 def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more or less often than by chance two words share a headline."""
@@ -109,26 +133,4 @@ def section_word_profiles(spark: SparkSession, data_dir: str, limit: int = 100,
 @job
 def section_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how different the add-one smoothed word distributions of every two sections are."""
-    counts = _section_word_counts(spark, data_dir)
-    totals = class_sizes(counts, "section", weight="count")
-    profile = class_counts("section", list(totals), F.col("count"))
-    # Most words are rare and have the same counts as many others, so each profile is worked out once.
-    profiles = counts.groupBy("word").agg(profile.cast("array<bigint>").alias("profile")).groupBy("profile").count()
-    profiles = materialize(profiles)
-    distinct = profiles.agg(F.sum("count")).first()[0]
-
-    sections = [
-        {"name": name, "place": place, "size": total + distinct} for place, (name, total) in enumerate(totals.items())
-    ]
-    section = "struct<name: string, place: int, size: double>"
-    pairs = constant(
-        [{"a": a, "b": b} for a in sections for b in sections if a != b], f"array<struct<a: {section}, b: {section}>>"
-    )
-    p, q = ((F.col("profile")[F.col(f"{side}.place")] + 1) / F.col(f"{side}.size") for side in "ab")
-    cells = profiles.select("*", F.inline(pairs)).withColumns({"p": p, "q": q})
-    p, q, words = F.col("p"), F.col("q"), F.col("count")
-    return cells.groupBy(F.col("a.name").alias("section_a"), F.col("b.name").alias("section_b")).agg(
-        F.sum(-words * xlogx(p)).alias("entropy_a"),
-        (F.sum(words * kl_term(p, q)) / LN2).alias("kl_bits"),
-        (F.sum(words * js_term(p, q)) / LN2).alias("js_bits"),
-    )
+    return class_divergences(_section_word_counts(spark, data_dir), "section")

@@ -66,6 +66,14 @@ def test_word_list_gives_the_same_when_joined(spark, inline_limit):
     assert words(listed.blank(rows, "words"))[0] == [None, "x", None, "x", None]
 
 
+@pytest.mark.parametrize("listed", [[], ["", "it's", "a\\", "${x}", "é🙂"]])
+def test_word_lists_may_be_empty_or_hold_any_text(spark, listed):
+    words = WordList(small_frame(spark, [(word,) for word in listed], "word string"))
+    rows = small_frame(spark, [("a", [*listed, "a"])], "word string, words array<string>")
+    assert words.remove(rows, "words").collect() == [("a", ["a"])]
+    assert words.keep(rows, "words").collect() == [("a", listed)]
+
+
 @pytest.mark.parametrize("limit", [2, 100], ids=["rare words joined", "all broadcast"])
 def test_word_map_translates_in_place(spark, like_a_cluster, limit):
     numbers = {word: number for number, word in enumerate("abcde")}

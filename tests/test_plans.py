@@ -34,6 +34,7 @@ def test_cleaning_shuffles_and_splits_each_article_once(spark, odd_dir):
     plan = plan_of(clean_articles(read_table(spark, odd_dir, "news_articles"), Lexicon.read(spark, odd_dir)))
     assert steps(plan).count("Exchange") == 1
     assert plan.count("regexp_extract_all") == 1
+    assert "INSET" in plan
 
 
 def test_a_busy_day_is_trimmed_before_its_shuffle(spark, odd_dir):
