@@ -42,9 +42,11 @@ def first_arrivals(feed: DataFrame, key: str, memory_days: int | None) -> DataFr
 @contextlib.contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    # Every partition has a store that is committed with every batch, so Spark's fixed default suits few clusters.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {name: value for name, value in (STATE_SETTINGS | partitions).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

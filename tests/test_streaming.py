@@ -10,7 +10,7 @@ from tastetape.operators.lexicon import Lexicon
 from tastetape.sources.tables import read_table
 from tastetape.streaming import jobs
 from tastetape.topics.model import TopicModel
-from tests.support import records, table_rows, write_table
+from tests.support import records, table_rows, write_table, write_tables
 
 
 @pytest.fixture
@@ -59,6 +59,15 @@ def test_a_bounded_memory_still_drops_copies_and_counts_old_news(spark, odd_dir,
     assert [row["articles"] for row in result.collect()] == [1, 1]
 
 
+def test_state_defaults_to_a_partition_per_core_and_leaves_the_session_unchanged(spark, odd_dir, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    feed = write_tables(tmp_path / "feed", news_articles=[{"article_id": 1, "published_at": datetime(2018, 1, 1)}])
+    assert jobs.stream_headline_counts(session, feed, odd_dir, str(tmp_path)).count() == 1
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 def test_the_streamed_model_counts_each_review_once(run_interrupted, odd_dir):
     first = {"review_id": "a", "stars": 5, "text": "Good good food"}
     later = [{"review_id": "b", "stars": 0, "text": "the food"}, {"review_id": "c", "stars": 1, "text": "the"}]
