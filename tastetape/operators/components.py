@@ -4,19 +4,23 @@ The number of passes grows with the logarithm of a component's size, not with th
 a node's neighbours are reduced by aggregation, never gathered.
 """
 
+import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetape.plans.workspace import materialize
+from tastetape.plans.workspace import materialize, release
 
+TASK_EDGES = 250_000
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link every node straight to the smallest node that the edges of the same batch connect it to."""
-    for batch in batches:
-        parents = {}
+
+def _contract(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Link every node straight to the smallest node that a run of ``task_edges`` edges connects it to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, seen = {}, 0
 
         def root(node):
             while (parent := parents.setdefault(node, node)) != node:
@@ -24,43 +28,58 @@ def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 node = parent
             return node
 
-        for high, low in zip(batch["high"], batch["low"]):
-            smaller, larger = sorted((root(high), root(low)))
-            parents[larger] = smaller
-        links = [(node, root(node)) for node in parents if root(node) != node]
-        if links:
-            yield pd.DataFrame(links, columns=["high", "low"])
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each node's larger neighbours to its smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    moved = edges.join(materialize(smallest), F.col("low") == F.col("node"), "left")
-    return materialize(moved.select("high", F.coalesce("smallest", "low").alias("low")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Move each node and its smaller neighbours to its smallest neighbour."""
-    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            leaves = [node for node in parents if root(node) != node]
+            return pa.RecordBatch.from_pydict({"high": leaves, "low": [root(node) for node in leaves]}, schema)
+
+        for batch in batches:
+            for high, low in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+                smaller, larger = sorted((root(high), root(low)))
+                parents[larger] = smaller
+            seen += batch.num_rows
+            if seen >= task_edges:
+                yield stars(batch.schema)
+                parents, seen = {}, 0
+        if parents:
+            yield stars(batch.schema)
+
+    tasks = max(1, math.ceil(edges.count() / task_edges))
+    return materialize(edges.coalesce(tasks).mapInArrow(contract, edges.schema))
+
+
+def _alternate(edges: DataFrame) -> DataFrame:
+    """Move each node's larger neighbours to its smallest neighbour, and then the node and its smaller ones."""
+    lowest = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")))
+    large = edges.join(lowest, F.col("low") == F.col("node"), "left")
+    large = materialize(large.select("high", F.coalesce("smallest", "low").alias("low")))
+    smallest = materialize(large.groupBy("high").agg(F.min("low").alias("smallest")))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low"))
+    small = large.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low"))
+    small = materialize(small.distinct())
+    release(lowest, large, smallest)
+    return small
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """True once every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
+
 
+def connected_components(nodes: DataFrame, key: str, links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Add ``component``: the smallest ``key`` that the two-column ``links`` connect each node to.
 
-def connected_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: the smallest ``key`` that the two-column ``links`` connect each node to."""
+    A task holds about ``task_edges`` edges at a time.
+    """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = materialize(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     while True:
-        edges = materialize(edges.distinct().mapInPandas(_contract_batches, edges.schema))
-        if _only_stars(edges):
+        stars = _contract(edges, task_edges)
+        release(edges)
+        if _only_stars(stars):
             break
-        edges = _small_star(_large_star(edges))
-    labelled = nodes.join(edges.toDF(key, "component"), key, "left")
+        edges = _alternate(stars)
+        release(stars)
+    labelled = nodes.join(stars.toDF(key, "component"), key, "left")
     return labelled.withColumn("component", F.coalesce("component", key))

@@ -11,13 +11,13 @@ MAX_CONCURRENT_JOBS = 9
 AMPLE_SPLITS_PER_CORE = 4
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str, splits_per_core: int = AMPLE_SPLITS_PER_CORE) -> DataFrame:
     """Deal a small scan out to all cores before heavy row work, by ``keys`` if given; leave a large scan be.
 
     A split reads only whole row groups, so among a few splits most may be empty.
     """
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan if splits >= AMPLE_SPLITS_PER_CORE * cores else scan.repartition(max(cores, splits), *keys)
+    return scan if splits >= splits_per_core * cores else scan.repartition(max(cores, splits), *keys)
 
 
 def by_document(documents: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Intermediate tables and default output folders, kept on the cluster's shared storage."""
 
+import contextlib
 import functools
 import logging
-import tempfile
+import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +15,25 @@ from tastetape.plans.parallel import concurrently
 from tastetape.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TASTETAPE_LOCAL_DIR"
 
 log = logging.getLogger(__name__)
 
+_intermediates: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+_scope: ContextVar[set[DataFrame]] = ContextVar("scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, set up for checkpoints.
 
-    Only a single-machine session may leave it unset.
+    Only a single-machine session may leave it unset. It then works in ``$TASTETAPE_LOCAL_DIR``, or in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tastetape-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/tastetape"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,7 +61,7 @@ def _scratch_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage, inside a folder that goes away when the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark)).path}/{uuid.uuid4().hex}"
+    return _scratch_folder(spark, shared_folder(spark)).new_path()
 
 
 def release_intermediates(spark: SparkSession) -> None:
@@ -75,13 +82,44 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application.
+    """Compute ``rows`` once into a table that lasts until it is released or the application ends.
 
     The table outlives lost executors and cuts the lineage of loops. It also gives the planner the true size
     of a join side, so Spark broadcasts it only while it is small, and otherwise sees a plain shuffle whose
     hot keys adaptive execution can split.
     """
-    return store(rows, scratch_path(rows.sparkSession))
+    folder = _scratch_folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    path = folder.new_path()
+    table = store(rows, path)
+    _intermediates[table] = folder, path
+    _scope.get(set()).add(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again. Other frames are left alone."""
+    for table in tables:
+        if table in _intermediates:
+            folder, path = _intermediates.pop(table)
+            folder.discard(path)
+
+
+@contextlib.contextmanager
+def intermediates_released() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that this thread materializes within the block, except those passed to the yielded function."""
+    outer, made = _scope.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.discard(table)
+        outer.add(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*made)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

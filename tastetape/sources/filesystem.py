@@ -42,6 +42,17 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        self._issued: dict[str, Folder] = {}
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        child = self.child(uuid.uuid4().hex)
+        self._issued[child.path] = child
+        return child.path
+
+    def discard(self, path: str) -> None:
+        """Remove what was written to a path that ``new_path`` gave out."""
+        self._files.delete(self._issued.pop(path)._location, True)
 
     def empty(self) -> None:
         self._files.delete(self._location, True)

@@ -38,7 +38,10 @@ SCHEMAS = {
         embedding array<float>""",
     "school_records": "record_id bigint, dataset string, raw_line string",
     "tagged_passages": "passage_id bigint, is_test boolean, markup string, second_markup string",
+    "sentiment_modifiers": "word string, role string, strength double",
+    "corpus_files": "file_id bigint, layout string, body string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
