@@ -36,9 +36,7 @@ IDENTITY_TERMS = (
 FEATURE_BITS = 22
 STEM_BYTES = (4, 5, 7)
 SWAPS_PER_SENTENCE = 3
-# Standard deviations by which toxic examples must have a feature more often than the others for it to get a weight.
-MIN_CONTRAST = 2.5
-SPARSITY = 1.0
+SPARSITY = 0.3
 LEARNING_RATE = 0.3
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -132,13 +130,14 @@ def counterfactuals(texts: pa.Array, terms: Sequence[Sequence[str]], seed: int =
 
 
 def _telling_features(examples: Examples) -> np.ndarray:
-    """The features that toxic examples have clearly more often than the others."""
+    """The features that toxic examples have more often than the others, by more than chance gives any of so many."""
     counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
     for owners, features in _presence(examples.texts, np.ones(2**FEATURE_BITS, bool)):
         np.add.at(counts.reshape(-1), examples.labels[owners].astype(np.int64) << FEATURE_BITS | features, np.int32(1))
     features = np.flatnonzero(counts[1] > 1)
     share, seen = examples.labels.mean(), counts[:, features].sum(axis=0)
-    return features[counts[1, features] - seen * share >= MIN_CONTRAST * np.sqrt(seen * share * (1 - share))]
+    by_chance = np.sqrt(2 * np.log(len(features) + 1) * seen * share * (1 - share))
+    return features[counts[1, features] - seen * share >= by_chance]
 
 
 def train_classifier(examples: Examples, terms: Sequence[Sequence[str]], fairness: float, steps: int) -> ToxicityModel:
