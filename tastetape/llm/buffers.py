@@ -1,13 +1,32 @@
 """Arrow string columns as flat NumPy buffers, for the byte-level steps that run inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 2**18
+BATCH_BYTES = 2**22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    A batch is buffered several times over outside the heap, and by default holds ten thousand texts.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def text_udf(return_type: str) -> Callable:
+    """Like ``arrow_udf``, for functions of whole texts."""
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(return_type)
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:

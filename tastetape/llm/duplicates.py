@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.llm.bloom import BloomFilter
+from tastetape.llm.buffers import text_udf
 from tastetape.llm.expressions import bind
 from tastetape.llm.rows import carried, column, identity, read_documents, text_or_empty, unpacked
 from tastetape.llm.survivors import keep_winners
@@ -41,7 +42,7 @@ WINDOW equal AS (PARTITION BY text)
 def shifted_hash(chunk: Column, offset: Column, ignore_case: bool, base: int) -> Column:
     """What a chunk of bytes at ``offset`` adds to the fingerprint of its document."""
 
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def hash_chunks(chunks: pa.Array, offsets: pa.Array) -> pa.Array:
         powers, halves, hashes = [1], np.zeros((2, 0), np.int64), []
         for scalar, start in zip(chunks, offsets.to_pylist()):
@@ -58,7 +59,7 @@ def shifted_hash(chunk: Column, offset: Column, ignore_case: bool, base: int) ->
 
 
 def _ascii_lower(data: Column) -> Column:
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def lower(chunks: pa.Array) -> pa.Array:
         return pa.array((chunk.as_py().lower() for chunk in chunks), pa.binary())
 
@@ -174,7 +175,7 @@ def drop_exact_duplicates(
 
 
 def _folded_sha256(text: str) -> Column:
-    @F.arrow_udf("string")
+    @text_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(data.as_py().lower()).hexdigest() for data in texts], pa.string())
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastetape.functions.draws import uniform
-from tastetape.llm.buffers import SLICE_BYTES, eight_bytes, framed_bytes, scramble, text_slices
+from tastetape.llm.buffers import SLICE_BYTES, eight_bytes, framed_bytes, limit_batches, scramble, text_slices, text_udf
 from tastetape.llm.rows import column, on_all_cores, read_documents, text_or_empty
 from tastetape.llm.training import is_held_out
 from tastetape.plans.bounds import collect_if_small, constant
@@ -84,7 +84,7 @@ class LanguageFilters(NamedTuple):
         if not len(self.languages):
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
 
-        @F.arrow_udf("language string, score double")
+        @text_udf("language string, score double")
         def identify_language(texts: pa.Array) -> pa.Array:
             shares = np.concatenate([self.shares(part) for part in text_slices(texts)])
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -115,6 +115,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _filter_words(examples: DataFrame, min_ratio: float, cells: int) -> pa.Table:
     """The non-zero 64-bit words of the filters, of which there are at most ``cells / 64`` per language."""
+    limit_batches(examples.sparkSession)
     counts = examples.mapInArrow(_count_grams, "language int, gram bigint, uses bigint")
     counts = counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))

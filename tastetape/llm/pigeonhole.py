@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.batches import as_lists, flat_values
 from tastetape.llm.bloom import BloomFilter
-from tastetape.llm.buffers import scramble
+from tastetape.llm.buffers import limit_batches, scramble
 from tastetape.llm.shingles import set_digest, shingle_sets
 from tastetape.plans.workspace import materialize, release
 
@@ -133,6 +133,7 @@ def sets_with_candidates(texts: DataFrame, words: int, threshold: Threshold) ->
         if buffer:
             yield _deal(buffer, shards)
 
+    limit_batches(texts.sparkSession)
     dealt = texts.mapInArrow(deal_subsets, "shard bigint, values array<int>, owners array<bigint>")
     balances = dealt.groupBy("shard").applyInArrow(_settle, "owner bigint, balance bigint")
     kept = balances.groupBy("owner").agg(F.sum("balance").alias("balance")).where("balance >= 0")

@@ -10,9 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastetape.llm.buffers import framed_bytes, places_within, text_slices
+from tastetape.llm.buffers import framed_bytes, places_within, text_slices, text_udf
 from tastetape.llm.rows import text_or_empty
 from tastetape.llm.training import Adam, Examples, sample_examples, score_documents, sigmoid
 from tastetape.registry import job
@@ -102,7 +101,7 @@ class QualityNetwork(NamedTuple):
         It depends on the text alone. Null counts as empty, and an empty text is one chunk of padding.
         """
 
-        @F.arrow_udf("double")
+        @text_udf("double")
         def score_quality(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([self.probabilities(part) for part in text_slices(texts)]))
 

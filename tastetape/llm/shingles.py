@@ -10,10 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tastetape.functions.batches import as_lists
-from tastetape.llm.buffers import framed_bytes, hash_spans, scramble, text_slices, word_bounds
+from tastetape.llm.buffers import framed_bytes, hash_spans, scramble, text_slices, text_udf, word_bounds
 
 # An odd multiplier, the golden ratio of 2^64, which makes a shingle's hash depend on the order of its words.
 _ORDER = 0x9E3779B97F4A7C15
@@ -52,7 +51,7 @@ def set_digest(shingles: np.ndarray) -> tuple[int, int]:
 def shingle_set(text: Column, words: int) -> Column:
     """A struct of the text's ``shingles`` and of their ``digest``."""
 
-    @F.arrow_udf("digest struct<high: bigint, low: bigint>, shingles array<bigint>")
+    @text_udf("digest struct<high: bigint, low: bigint>, shingles array<bigint>")
     def shingle(texts: pa.Array) -> pa.Array:
         sets = list(shingle_sets(texts, words))
         digests = pa.array(map(set_digest, sets), pa.struct({"high": pa.int64(), "low": pa.int64()}))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tastetape.functions.batches import as_lists, flat_values, list_lengths
-from tastetape.llm.buffers import places_within, run_sums, text_slices
+from tastetape.llm.buffers import limit_batches, places_within, run_sums, text_slices
 from tastetape.llm.rows import carried, on_all_cores, text_or_empty, unpacked
 
 TEXT_SLICE_BYTES = 2**22
@@ -101,6 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
                 yield pa.record_batch(list(columns), ["row", "piece", "start", "length", "ids"])
                 done += len(texts)
 
+    limit_batches(docs.sparkSession)
     rows = on_all_cores(docs.select(carried(docs, text), text_or_empty(text).alias("text")))
     results = StructType.fromDDL(_PIECE)
     return unpacked(rows.mapInArrow(cut, StructType([rows.schema["row"], *results])), *results.names)

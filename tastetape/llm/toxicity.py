@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastetape.llm.buffers import eight_bytes, framed_bytes, hash_spans, scramble, text_slices, word_bounds
+from tastetape.llm.buffers import eight_bytes, framed_bytes, hash_spans, scramble, text_slices, text_udf, word_bounds
 from tastetape.llm.rows import text_or_empty
 from tastetape.llm.training import Adam, Examples, sample_examples, score_documents, sigmoid
 from tastetape.registry import job
@@ -105,7 +104,7 @@ class ToxicityModel(NamedTuple):
         It depends on the text alone. Null counts as empty, and an empty text has the lowest score there is.
         """
 
-        @F.arrow_udf("double")
+        @text_udf("double")
         def score_toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(texts))
 
