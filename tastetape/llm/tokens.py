@@ -1,6 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` file, and cutting long ones into pieces."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -12,16 +12,42 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tastetape.functions.batches import as_lists, flat_values, list_lengths
-from tastetape.llm.buffers import limit_batches, places_within, run_sums, text_slices
+from tastetape.llm.buffers import framed_bytes, hash_spans, limit_batches, places_within, run_sums, text_slices
 from tastetape.llm.rows import carried, on_all_cores, text_or_empty, unpacked
 
-TEXT_SLICE_BYTES = 2**22
+TEXT_SLICE_BYTES = 2**23
 WORD_SLICE_BYTES = 2**12
-REMEMBERED_WORDS = 2**20
+REMEMBERED_WORDS = 2**21
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
 
 
+class _WordMemory:
+    """The ids of up to ``limit`` words, in compact arrays. A hash finds a word's slot, and its spelling confirms it."""
+
+    def __init__(self, limit: int):
+        self._limit = limit
+        self._slots = np.zeros(4 * limit, np.int32)
+        # Empty slots point at the empty word, which has no ids.
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+
+    def ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``, of which only the unknown ones are passed to ``encode``."""
+        data, offsets = framed_bytes(words)
+        slots = (hash_spans(data, offsets[:-1], np.diff(offsets)) % len(self._slots)).view(np.int64)
+        places = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        fresh = words.take(unknown)
+        ids = pa.concat_arrays([self._ids, *map(encode, text_slices(fresh, WORD_SLICE_BYTES))])
+        # The words that turn up first are mostly the common ones, so they keep their slots and their room.
+        if len(ids) <= self._limit:
+            newcomers = unknown[self._slots[slots[unknown]] == 0]
+            self._slots[slots[newcomers]] = places[newcomers]
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
+        return ids.take(places)
+
+
 class Encoder:
     """Encodes texts as the tokenizer in the JSON ``definition`` does, without special tokens.
 
@@ -31,8 +57,7 @@ class Encoder:
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._definition = definition
-        self._limit = remembered_words
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory(remembered_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -62,14 +87,9 @@ class Encoder:
         if not self._drops_white_space:
             lists = pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.uint32()))
             return flat_values(lists), list_lengths(lists)
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        fresh = map(self._encode_words, text_slices(coded.dictionary[known:], WORD_SLICE_BYTES))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh])
-        lists = self._ids.take(coded.indices[known:])
-        if len(self._words) > self._limit:
-            # The words that turned up first are mostly the common ones.
-            self._words, self._ids = self._words[: self._limit * 3 // 4], self._ids[: self._limit * 3 // 4]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        lists = self._memory.ids(coded.dictionary, self._encode_words).take(coded.indices)
         return flat_values(lists), run_sums(list_lengths(lists), list_lengths(split))
 
 
@@ -86,7 +106,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"], TEXT_SLICE_BYTES):
