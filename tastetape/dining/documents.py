@@ -50,14 +50,11 @@ def with_tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
 def tfidf_vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """``word_count`` and TF-IDF ``features`` for each document of a count table that has a known word."""
     tfidf = (F.col("count") * F.col("idf")).alias("tfidf")
-    cells = counts.join(vocabulary.table, "word").select(key, "feature", "count", tfidf)
-    if vocabulary.shares_features:
-        # Summed first, so that even the busiest business gathers no more cells than there are features.
-        cells = cells.groupBy(key, "feature").agg(F.sum("count").alias("count"), F.sum("tfidf").alias("tfidf"))
+    cells = counts.join(vocabulary.table, "word").select(key, "word_id", "count", tfidf)
     documents = cells.groupBy(key).agg(
-        F.sum("count").alias("word_count"), F.collect_list(F.struct("feature", "tfidf")).alias("cells")
+        F.sum("count").alias("word_count"), F.collect_list(F.struct("word_id", "tfidf")).alias("cells")
     )
-    features = vectors.sparse_vector(vocabulary.features, "cells.feature", "cells.tfidf")
+    features = vectors.sparse_vector(vocabulary.features, "cells.word_id", "cells.tfidf")
     return documents.select(key, "word_count", features.alias("features"))
 
 

@@ -59,7 +59,7 @@ def _differences(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.concat("winning", "words").alias("words"),
         F.concat(F.array_repeat(sign, F.size("winning")), F.array_repeat(-sign, F.size("words"))).alias("signs"),
     )
-    located = vocabulary.feature_map.translate(pairs, "words", "places")
+    located = vocabulary.id_map.translate(pairs, "words", "places")
     return located.select("label", "weight", sparse_vector(vocabulary.features, "places", "signs").alias("features"))
 
 

@@ -6,19 +6,16 @@ from typing import Self
 import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.operators.lexicon import explode_words
 from tastetape.operators.vocabulary import smoothed_idf, word_statistics
-from tastetape.plans.bounds import constant
+from tastetape.plans.bounds import constant, require_model_fits
 from tastetape.plans.fitting import task_count
-from tastetape.plans.workspace import materialize
-
-# Skip-gram training holds all vectors in every task.
-MAX_VECTOR_CELLS = 2**25
+from tastetape.plans.workspace import materialize, release
 
 
 @dataclass(frozen=True)
@@ -53,32 +50,22 @@ class WordVectors:
 
 
 def skip_gram_vectors(
-    sentences: DataFrame,
-    dimensions: int,
-    min_count: int,
-    window: int = 5,
-    seed: int = 123,
-    max_cells: int = MAX_VECTOR_CELLS,
+    sentences: DataFrame, dimensions: int, min_count: int, window: int = 5, seed: int = 123
 ) -> WordVectors:
-    """Vectors that predict a word's neighbours, for the ``words`` that occur at least ``min_count`` times.
+    """A vector of its own for each of the ``words`` that occur at least ``min_count`` times, predicting its neighbours.
 
-    If that many vectors would not fit into a task, words share vectors by hash; none is left out.
+    Skip-gram training holds all vectors in every task, so their size is checked first.
     """
     counts = explode_words(sentences.select("words")).groupBy("word").count()
     frequent = materialize(counts.where(F.col("count") >= min_count)).withColumn("weight", F.lit(1.0))
     distinct, occurrences = frequent.agg(F.count("*"), F.sum("count")).first()
     if distinct == 0:
         return WordVectors(frequent.select("word", F.array().cast("array<double>").alias("vector"), "weight"), 1)
-    slots = max_cells // dimensions
-
-    def slot(word: Column) -> Column:
-        return word if distinct <= slots else F.pmod(F.xxhash64(word), F.lit(slots)).cast("string")
-
+    require_model_fits(sentences.sparkSession, distinct * dimensions, "a vector for every word")
     tasks = task_count(sentences.sparkSession, occurrences, least=125_000, most=50_000_000)
     learner = Word2Vec(vectorSize=dimensions, minCount=min_count, windowSize=window, numPartitions=tasks, seed=seed)
-    learned = learner.setInputCol("slots").fit(sentences.select(F.transform("words", slot).alias("slots")))
-    joined = frequent.join(learned.getVectors().toDF("slot", "vector"), slot(F.col("word")) == F.col("slot"))
-    return WordVectors(joined.select("word", vector_to_array("vector").alias("vector"), "weight"), dimensions)
+    learned = frequent.join(learner.setInputCol("words").fit(sentences.select("words")).getVectors(), "word")
+    return WordVectors(learned.select("word", vector_to_array("vector").alias("vector"), "weight"), dimensions)
 
 
 def _orthonormal(table: DataFrame, dimensions: int) -> WordVectors:
@@ -108,9 +95,11 @@ def latent_vectors(
     start = F.transform(F.lit(list(range(dimensions))), lambda axis: draws.uniform(f"{seed} start", "word", axis) - 0.5)
     rarity = 1 + smoothed_idf(documents.count())
     model = WordVectors(materialize(frequent.select("word", start.alias("vector"), rarity.alias("weight"))), dimensions)
-    weights = model.table.drop("vector")
+    weights, earlier = model.table.drop("vector"), []
     for _ in range(passes):
         tokens = explode_words(documents.join(model.embed(documents.select(key, "words")), key)).join(weights, "word")
         sums = tokens.groupBy("word", "weight").agg(vector_sum("vector", dimensions, "weight").alias("vector"))
-        model = _orthonormal(materialize(sums), dimensions)
+        sums = materialize(sums)
+        release(*earlier)
+        model, earlier = _orthonormal(sums, dimensions), [sums]
     return model

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.text import words
 from tastetape.operators.lookup import WordList
-from tastetape.plans.workspace import materialize
+from tastetape.plans.workspace import materialize, release
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
@@ -17,7 +17,7 @@ def _following_words() -> Column:
 
 
 def find_phrases(documents: DataFrame, discount: int = 5, threshold: float = 100.0) -> DataFrame:
-    """The pairs of adjacent ``words`` whose score exceeds ``threshold``."""
+    """The stored pairs of adjacent ``words`` whose score exceeds ``threshold``."""
     adjacent = documents.select(F.inline(F.arrays_zip("words", _following_words()))).toDF("left_word", "right_word")
     pairs = materialize(adjacent.groupBy("left_word", "right_word").agg(F.count("*").alias("pair_count")))
     # A document's last word pairs with null, so the pairs also hold every word's count.
@@ -29,7 +29,9 @@ def find_phrases(documents: DataFrame, discount: int = 5, threshold: float = 100
         counted = counted.join(singles.drop("partners").toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
     by_chance = F.col("left_count").cast("double") * F.col("right_count")
     scored = counted.withColumn("score", (F.col("pair_count") - discount) * float(entries) / by_chance)
-    return scored.where(F.col("score") > threshold).select("left_word", "right_word", "pair_count", "score")
+    phrases = materialize(scored.where(F.col("score") > threshold).select(*pairs.columns, "score"))
+    release(pairs, singles)
+    return phrases
 
 
 def merge_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def news_phrase_detection(spark: SparkSession, data_dir: str, passes: int = 2) -
     documents = articles.select(words("content").alias("words"))
     found = []
     for number in range(1, passes + 1):
-        phrases = materialize(find_phrases(documents))
+        phrases = find_phrases(documents)
         found.append(phrases.select(F.lit(number).alias("pass_no"), "*"))
         if number < passes:
             documents = merge_phrases(documents, phrases)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tastetape.functions import vectors
 from tastetape.operators.lookup import WordMap
 from tastetape.operators.ranking import Order, number_rows
+from tastetape.plans.bounds import require_model_fits
 from tastetape.plans.workspace import materialize
 
-MAX_FEATURES = 2**18
-
 
 def word_statistics(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``term_count`` and ``doc_count`` for every ``word`` of the documents, separately for each value of ``keys``.
@@ -36,59 +35,39 @@ def smoothed_idf(documents: int) -> Column:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of any size that gives each ``word`` a dense ``word_id`` and a ``feature``.
-
-    Spark ML keeps a number per feature in memory, so at most ``max_features`` features are used. Beyond that
-    no word is dropped, as ``CountVectorizer`` would: the words with the highest ids share the upper half of the
-    features.
-    """
+    """A table of any size that gives each ``word`` a dense ``word_id``, which is also its feature in a vector."""
 
     table: DataFrame
     size: int
-    max_features: int = MAX_FEATURES
 
     @classmethod
-    def of(cls, statistics: DataFrame, order: Order | None = None, max_features: int = MAX_FEATURES) -> Self:
+    def of(cls, statistics: DataFrame, order: Order | None = None) -> Self:
         """Number the rows of ``word_statistics``, by default commonest first."""
-        numbered = number_rows(statistics, order or [F.desc("term_count"), "word"], "word_id")
-        shared = max_features // 2
-        word_id = F.col("word_id")
-        feature = F.when(word_id < max_features, word_id).otherwise(max_features - shared + word_id % shared)
-        return cls(numbered.rows.withColumn("feature", feature.cast("int")), numbered.total, max_features)
+        return cls(*number_rows(statistics, order or [F.desc("term_count"), "word"], "word_id"))
 
     @classmethod
-    def fit(cls, documents: DataFrame, min_documents: int = 1, max_features: int = MAX_FEATURES) -> Self:
+    def fit(cls, documents: DataFrame, min_documents: int = 1) -> Self:
         """The words that occur in at least ``min_documents`` documents."""
-        statistics = word_statistics(documents).where(F.col("doc_count") >= min_documents)
-        return cls.of(statistics, max_features=max_features)
+        return cls.of(word_statistics(documents).where(F.col("doc_count") >= min_documents))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         table = spark.read.parquet(path)
-        size, features = table.agg(F.count("*"), F.max("feature") + 1).first()
-        return cls(table, size, features or MAX_FEATURES)
+        return cls(table, table.count())
 
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(path)
 
     @property
     def features(self) -> int:
-        """The length of the feature vectors."""
-        return max(1, min(self.size, self.max_features))
-
-    @property
-    def shares_features(self) -> bool:
-        """Whether some feature stands for several words."""
-        return self.size > self.max_features
+        """The length of the feature vectors. Spark ML keeps a number per feature in memory, so it is checked."""
+        require_model_fits(self.table.sparkSession, self.size, "a weight for every word")
+        return max(1, self.size)
 
     @cached_property
     def id_map(self) -> WordMap:
         return WordMap(self.table, "word", "word_id", rank="word_id")
 
-    @cached_property
-    def feature_map(self) -> WordMap:
-        return WordMap(self.table, "word", "feature", rank="word_id")
-
     def encode(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by the ``word_ids`` of the known ones, in order, and the number of ``unknown_words``."""
         known = F.array_compact("word_ids")
@@ -102,7 +81,7 @@ class Vocabulary:
 
     def vectorise(self, documents: DataFrame) -> DataFrame:
         """Add the ``word_count`` of the known ``words``, and their counts as sparse ``features``."""
-        located = self.feature_map.translate(documents, "words", "features")
+        located = self.id_map.translate(documents, "words", "features")
         counted = located.withColumn("features", vectors.sparse_vector(self.features, "features"))
         word_count = vectors.total(F.unwrap_udt("features")["values"]).cast("bigint")
         return counted.select(*documents.columns, word_count.alias("word_count"), "features")

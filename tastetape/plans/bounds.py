@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CLASSES = 10_000
+MODEL_SIZE_SETTING = "spark.tastetape.maxModelNumbers"
+DEFAULT_MODEL_NUMBERS = 2**28
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
@@ -18,6 +20,16 @@ def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     return head if len(head) <= limit else None
 
 
+def require_model_fits(spark: SparkSession, numbers: int, what: str) -> None:
+    """Stop before fitting a model that one process could not hold, rather than quietly fitting a lesser one."""
+    limit = int(spark.conf.get(MODEL_SIZE_SETTING, str(DEFAULT_MODEL_NUMBERS)))
+    if numbers > limit:
+        raise ValueError(
+            f"{what} takes {numbers} numbers, over the {limit} of {MODEL_SIZE_SETTING}: "
+            "prune rare words first, or raise that setting along with the memory of all processes"
+        )
+
+
 def class_sizes(rows: DataFrame, label: str, weight: str | None = None) -> dict:
     """Rows, or their summed ``weight``, per non-null class in class order.
 

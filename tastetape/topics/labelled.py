@@ -1,7 +1,8 @@
 """Labelled topics (Ramage et al., 2009): one topic per label, and a document may use only its own labels.
 
-They are fitted by expectation-maximisation. In each pass the tasks share their documents' words out among
-the labels, and Spark adds up the shares. The matrix that is broadcast between passes has a fixed largest size.
+They are fitted by expectation-maximisation. The topics are a table with a row per *cell*, a label and a word that
+occur together. In each pass the documents join it and share their words out among their labels, and Spark adds up the
+shares, so neither labels nor words are limited in number.
 """
 
 from collections.abc import Iterator
@@ -9,25 +10,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.batches import as_lists, flat_values, list_lengths
+from tastetape.functions.batches import as_lists, list_lengths
 from tastetape.functions.text import list_entries
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.bounds import class_sizes, small_frame
-from tastetape.plans.parallel import spread
-from tastetape.plans.workspace import materialize, output_folder, store_all
+from tastetape.plans.parallel import by_document, together
+from tastetape.plans.workspace import materialize, output_folder, release, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 
 LABEL_SMOOTHING = 0.1
 WORD_SMOOTHING = 0.01
-MAX_MATRIX_CELLS = 2**24
 _SHARE_UPDATES = 5
 
 
@@ -38,94 +35,83 @@ class LabelledTopics(NamedTuple):
     label_shares: DataFrame
 
 
-class _SharedOut(NamedTuple):
-    """The label shares of a batch, and how much of every word occurrence each of its labels gets."""
+def _share_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The expectation step: the label shares of a batch, and how much of its word occurrence each choice gets.
 
-    shares: np.ndarray
-    label: np.ndarray
-    entry: np.ndarray
-    expected: np.ndarray
-
-
-def _share_out(batch: pa.RecordBatch, labels: pa.Array, topics: np.ndarray) -> _SharedOut:
-    """The expectation step. An *entry* is a word occurrence, and a *slot* is one label of one document."""
-    label_counts, word_counts = list_lengths(batch["labels"]), list_lengths(batch["features"])
-    first_slot = label_counts.cumsum() - label_counts
-    choices = np.repeat(label_counts, word_counts)
-    entry = np.repeat(np.arange(len(choices)), choices)
-    slot = np.arange(len(entry)) + (np.repeat(first_slot, word_counts) - choices.cumsum() + choices)[entry]
-    label = pc.index_in(pc.list_flatten(batch["labels"]), labels).to_numpy()[slot]
+    A document has one of its ``choices`` for every word occurrence and label, and their ``place`` counts label first.
+    """
+    label_counts, sizes = batch["label_count"].to_numpy(), list_lengths(batch["choices"])
+    places, _, fit = (field.to_numpy() for field in batch["choices"].flatten().flatten())
+    first_slot, word_counts = label_counts.cumsum() - label_counts, sizes // label_counts
+    entry, slot = np.divmod(places, np.repeat(label_counts, sizes))
+    entry, slot = entry + np.repeat(word_counts.cumsum() - word_counts, sizes), slot + np.repeat(first_slot, sizes)
 
-    fit = topics[label, flat_values(batch["features"])[entry]]
     shares = np.ones(label_counts.sum())
     for _ in range(_SHARE_UPDATES):
         joint = shares[slot] * fit
         expected = joint / np.bincount(entry, joint)[entry]
         shares = np.bincount(slot, expected) + LABEL_SMOOTHING
-    return _SharedOut(shares / np.repeat(np.add.reduceat(shares, first_slot), label_counts), label, entry, expected)
-
-
-def _expected_counts(documents: DataFrame, labels: pa.Array, topics: Broadcast, unit: str) -> DataFrame:
-    """``weight`` by ``label_id`` and by ``unit``, which is 'feature' or 'word_id'."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = []
-        for batch in batches:
-            shared = _share_out(batch, labels, topics.value)
-            ids = flat_values(batch[f"{unit}s"]).astype(np.int64)[shared.entry]
-            cells = pa.table({"label_id": shared.label, unit: ids, "weight": shared.expected})
-            by_cell = pa.concat_tables([*sums, cells]).group_by(["label_id", unit], use_threads=False)
-            sums = [by_cell.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})]
-        for table in sums:
-            yield from table.to_batches()
-
-    by_task = documents.mapInArrow(add_up, f"label_id int, {unit} bigint, weight double")
-    return by_task.groupBy("label_id", unit).agg(F.sum("weight").alias("weight"))
-
-
-def _learn_topics(documents: DataFrame, labels: pa.Array, features: int, passes: int) -> Broadcast:
-    """The matrix of each label's feature probabilities."""
-    context = documents.sparkSession.sparkContext
-    topics = context.broadcast(np.ones((len(labels), features)))
-    for _ in range(passes):
-        cells = _expected_counts(documents, labels, topics, "feature").toArrow()
-        weights = np.full((len(labels), features), WORD_SMOOTHING)
-        weights[cells["label_id"].to_numpy(), cells["feature"].to_numpy()] += cells["weight"].to_numpy()
-        topics.unpersist()
-        topics = context.broadcast(weights / weights.sum(axis=1, keepdims=True))
-    return topics
+    return shares / np.repeat(np.add.reduceat(shares, first_slot), label_counts), expected
+
 
+def _expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, places = np.unique(batch["choices"].flatten().field("cell").to_numpy(), return_inverse=True)
+        yield pa.record_batch({"cell": cells, "weight": np.bincount(places, _share_out(batch)[1])})
 
-def _label_shares(documents: DataFrame, key: str, labels: pa.Array, topics: Broadcast) -> DataFrame:
-    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = as_lists(_share_out(batch, labels, topics.value).shares, list_lengths(batch["labels"]))
-            yield batch.select([key, "labels"]).append_column("shares", shares)
 
-    mixed = documents.mapInArrow(mix, f"{documents.select(key, 'labels').schema.toDDL()}, shares array<double>")
-    return mixed.select(key, F.inline(F.arrays_zip("labels", "shares")).alias("label", "share"))
+def _mixtures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shares = as_lists(_share_out(batch)[0], batch["label_count"].to_numpy())
+        yield batch.select(["number"]).append_column("shares", shares)
+
+
+def _with_choices(documents: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each document's cells with their ``probability`` under ``topics``."""
+    whole = by_document(documents.select("number", "label_count", "cells"), "number")
+    choices = whole.select("number", "label_count", F.posexplode("cells").alias("place", "cell")).join(topics, "cell")
+    choice = F.struct("place", "cell", "probability")
+    return choices.groupBy("number", "label_count").agg(F.collect_list(choice).alias("choices"))
+
+
+def _topics(counts: DataFrame, words: int) -> DataFrame:
+    """The maximisation step: each cell's summed ``weight`` and its smoothed ``probability`` within its label."""
+    cells = counts.groupBy("cell").agg(F.sum("weight").alias("weight"))
+    cells = materialize(cells.withColumn("label_id", F.call_function("div", "cell", F.lit(words))))
+    totals = materialize(cells.groupBy("label_id").agg((F.sum("weight") + WORD_SMOOTHING * words).alias("total")))
+    probability = (F.col("weight") + WORD_SMOOTHING) / F.col("total")
+    topics = materialize(cells.join(totals, "label_id").withColumn("probability", probability).drop("total"))
+    release(cells, totals)
+    return topics
 
 
 def fit_labelled_topics(documents: DataFrame, key: str, passes: int = 8) -> LabelledTopics:
     """Learn from stored documents that have ``words`` and a non-empty array of distinct ``labels``."""
     documents = documents.where(F.size("words") > 0)
-    sizes = class_sizes(documents.select(F.explode("labels").alias("label")), "label")
-    labels = pa.array(list(sizes), pa.string())
-    vocabulary = Vocabulary.fit(documents, max_features=MAX_MATRIX_CELLS // max(len(labels), 1))
-    encoded = vocabulary.id_map.translate(spread(documents), "words", "word_ids")
-    encoded = materialize(vocabulary.feature_map.translate(encoded, "words", "features").drop("words"))
-    topics = _learn_topics(encoded.select("labels", "features"), labels, vocabulary.features, passes - 1)
-
-    # The last pass counts by word rather than by feature, and its sums stay a table.
-    cells = materialize(_expected_counts(encoded, labels, topics, "word_id"))
-    numbered = [(number, label, size) for number, (label, size) in enumerate(sizes.items())]
-    names = small_frame(documents.sparkSession, numbered, "label_id int, label string, documents bigint")
-    totals = cells.groupBy("label_id").agg(F.sum("weight").alias("total")).join(names, "label_id")
-    probability = (F.col("weight") + WORD_SMOOTHING) / (F.col("total") + WORD_SMOOTHING * vocabulary.size)
-    # ``class_sizes`` has checked that the labels are few.
-    named = cells.join(F.broadcast(totals), "label_id").join(vocabulary.table, "word_id")
-    label_words = named.select("label", "documents", "word", "weight", probability.alias("probability"))
-    return LabelledTopics(label_words, _label_shares(encoded.drop("word_ids"), key, labels, topics))
+    words, labels = together(
+        documents.sparkSession,
+        lambda: Vocabulary.fit(documents),
+        lambda: Vocabulary.fit(documents.select(F.col("labels").alias("words"))),
+    )
+    encoded = labels.id_map.translate(words.id_map.translate(documents, "words", "word_ids"), "labels", "label_ids")
+    cells = F.transform("word_ids", lambda word: F.transform("label_ids", lambda label: label * words.size + word))
+    columns = {"number": F.monotonically_increasing_id(), "label_count": F.size("labels"), "cells": F.flatten(cells)}
+    encoded = materialize(encoded.withColumns(columns).select(key, "labels", *columns))
+
+    even_shares = encoded.select(F.explode("cells").alias("cell"), (1 / F.col("label_count")).alias("weight"))
+    topics = _topics(even_shares, words.size)
+    for _ in range(passes - 1):
+        counts = _with_choices(encoded, topics).mapInArrow(_expected_counts, "cell bigint, weight double")
+        topics, earlier = _topics(counts, words.size), topics
+        release(earlier)
+
+    names = labels.table.select("word_id", "word", "doc_count").toDF("label_id", "label", "documents")
+    named = topics.withColumn("word_id", F.col("cell") % words.size).join(words.table, "word_id")
+    named = named.join(names, "label_id")
+    mixed = _with_choices(encoded, topics).mapInArrow(_mixtures, "number bigint, shares array<double>")
+    each_label = F.inline(F.arrays_zip("labels", "shares")).alias("label", "share")
+    shares = encoded.join(mixed, "number").select(key, each_label)
+    return LabelledTopics(named.select("label", "documents", "word", "weight", "probability"), shares)
 
 
 @job

@@ -6,9 +6,14 @@ from statistics import correlation, fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tastetape.operators.vocabulary import Corpus, Vocabulary
+from tastetape.learning.datasets import content_words
+from tastetape.news.phrases import find_phrases, merge_phrases
+from tastetape.operators.lexicon import Lexicon
+from tastetape.operators.vocabulary import Corpus
 from tastetape.plans.bounds import small_frame
+from tastetape.sources.tables import read_table
 from tastetape.topics import diagnostics, labelled, news
 from tastetape.topics.coherence import cv_coherence
 from tastetape.topics.model import TopicModel
@@ -31,13 +36,23 @@ def test_news_topics_are_distinct_and_written_out(spark, data_dir, tmp_path):
     assert Counter(row["topic"] for row in stored_rows(tmp_path / "leading_articles")) == dict.fromkeys(range(15), 100)
     assert sum(row["probability"] for row in stored_rows(tmp_path / "model" / "topic_words")) == pytest.approx(15)
 
-
-def test_words_that_share_a_feature_split_its_probability(spark):
-    documents = small_frame(spark, [(list("abcdefg"[:size] * size),) for size in range(1, 9)], "words array<string>")
-    vocabulary = Vocabulary.fit(documents, max_features=4)
-    model = TopicModel.fit(Corpus(vocabulary, vocabulary.vectorise(documents)), topics=2, steps=3)
-    rows = records(model.topic_words())
-    assert len(rows) == 14 and sum(row["probability"] for row in rows) == pytest.approx(2)
+    lexicon = Lexicon.read(spark, data_dir)
+    documents = content_words(read_table(spark, data_dir, "news_articles"), lexicon)
+    texts = dict(lexicon.lemmatise(merge_phrases(documents, find_phrases(documents)), ["OTHER"]).collect())
+    cells = sorted(stored_rows(tmp_path / "model" / "topic_words"), key=lambda row: row["topic"])
+    chances = {word: [row["probability"] for row in own] for word, own in grouped(cells, "word").items()}
+    mixtures = {row["article_id"]: row["mixture"] for row in stored_rows(tmp_path / "mixtures")}
+    assert mixtures.keys() == {key for key, text in texts.items() if text}
+    fitted = sum(np.log(np.dot([*map(chances.get, texts[key])], shares)).sum() for key, shares in mixtures.items())
+    counts = np.array(list(Counter(word for text in texts.values() for word in text).values()))
+    assert fitted > counts @ np.log(counts / counts.sum())
+
+
+def test_every_document_of_a_large_corpus_takes_part(spark):
+    documents = spark.range(10_000).select(F.array_repeat(F.col("id").cast("string"), 100).alias("words"))
+    weights = TopicModel.fit(Corpus.of(documents), topics=2).lda.topicsMatrix().toArray().sum(axis=1)
+    # The word of a document that was never drawn would keep the prior weight of 1.
+    assert len(weights) == 10_000 and weights.min() > 1.5
 
 
 def brute_force_coherence(texts: list[list[str]], words: list[str], width: int) -> float:
