@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastetape.dining.documents import review_texts
 from tastetape.dining.profile import with_details
 from tastetape.operators.lexicon import Lexicon
-from tastetape.operators.neighbours import nearest_neighbours
+from tastetape.operators.neighbours import PROBES, nearest_neighbours
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
@@ -17,11 +17,11 @@ LIKED_STARS = 3
 
 
 def business_neighbours(
-    reviews: DataFrame, lexicon: Lexicon, reach: float = 1.0, wanted: DataFrame | None = None
+    reviews: DataFrame, lexicon: Lexicon, probes: int = PROBES, wanted: DataFrame | None = None
 ) -> DataFrame:
     """The ten businesses nearest to each one, by the mean word vector of all its reviews."""
     profiles = lexicon.mean_vectors(review_texts(reviews), "text")
-    return nearest_neighbours(profiles, "business_id", NEIGHBOURS, wanted, reach)
+    return nearest_neighbours(profiles, "business_id", NEIGHBOURS, wanted, probes)
 
 
 def recommend_from_neighbours(likes: DataFrame, neighbours: DataFrame, picks: int = 3) -> DataFrame:
@@ -33,23 +33,23 @@ def recommend_from_neighbours(likes: DataFrame, neighbours: DataFrame, picks: in
 
 
 @job
-def similar_businesses(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
+def similar_businesses(spark: SparkSession, data_dir: str, probes: int = PROBES) -> DataFrame:
     """List the ten businesses whose reviews read most like each business's own.
 
-    The search is exact at ``reach`` 1; lower values trade a little recall for less work.
+    Each business searches its own cell and up to ``probes`` others; more of them buy recall with work.
     """
-    return business_neighbours(read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir), reach)
+    return business_neighbours(read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir), probes)
 
 
 @job
 def content_recommendations(
-    spark: SparkSession, data_dir: str, user_id: str | None = None, reach: float = 1.0
+    spark: SparkSession, data_dir: str, user_id: str | None = None, probes: int = PROBES
 ) -> DataFrame:
     """Recommend three businesses like those a user gave three stars or more, to all users or the one given."""
     reviews = read_table(spark, data_dir, "reviews")
     liked = reviews.where(F.col("stars") >= LIKED_STARS).select("user_id", "business_id").dropna()
     likes = materialize((liked if user_id is None else liked.where(F.col("user_id") == user_id)).distinct())
     wanted = None if user_id is None else likes
-    neighbours = materialize(business_neighbours(reviews, Lexicon.read(spark, data_dir), reach, wanted))
+    neighbours = materialize(business_neighbours(reviews, Lexicon.read(spark, data_dir), probes, wanted))
     picks = recommend_from_neighbours(likes, neighbours)
     return with_details(picks, read_table(spark, data_dir, "businesses"), "name")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastetape.dining import collaborative, content, documents, friends, loading, profile, search, sentiment
 from tastetape.dining.factorisation import RatingModel, Residuals
+from tastetape.learning.least_squares import solve_side
 from tastetape.plans.bounds import small_frame
 from tastetape.sources.tables import read_table
 from tests.support import (
@@ -120,7 +121,7 @@ def test_tuning_beats_the_spread_of_the_ratings(spark, data_dir, tmp_path):
     assert best["test_rmse"] < pstdev(row["rating"] for row in stored_rows(tmp_path / "ratings"))
 
 
-def test_slabs_find_the_same_picks_as_scoring_everything(spark):
+def test_blocks_find_the_same_picks_as_scoring_everything(spark):
     chance = np.random.default_rng(4)
     tastes, traits, biases = chance.normal(size=(40, 3)), chance.normal(size=(90, 3)) / 4, chance.normal(size=90)
     users = [(number, 0.5, factors.tolist()) for number, factors in enumerate(tastes)]
@@ -129,27 +130,33 @@ def test_slabs_find_the_same_picks_as_scoring_everything(spark):
         small_frame(spark, users, "user_number int, user_bias double, user_factors array<double>"),
         small_frame(spark, businesses, "business_number int, business_bias double, business_factors array<double>"),
     )
-    picks = model.recommend(5, first_slab=3).orderBy("user_number", "pick_rank").collect()
+    picks = model.recommend(5, block_rows=6).orderBy("user_number", "pick_rank").collect()
     expected = np.argsort(-(tastes @ traits.T + biases))[:, :5]
     assert [row["business_number"] for row in picks] == expected.ravel().tolist()
 
 
-def test_a_business_dealt_out_to_stand_ins_is_predicted_as_well_as_a_whole_one(spark):
+def test_a_business_spread_over_tasks_gets_its_exact_least_squares_solution(spark):
     chance = np.random.default_rng(12)
     tastes, traits = chance.choice([-1.0, 1.0], 300), chance.choice([-1.0, 1.0], 40)
     pairs = [(user, place) for user in range(300) for place in range(40) if place == 0 or chance.random() < 0.2]
     rows = [(f"{user}-{place}", user, place, 3 + 2 * tastes[user] * traits[place]) for user, place in pairs]
     ratings = small_frame(spark, rows, "review_id string, user_number int, business_number int, rating double")
 
-    def error_on_busiest(residuals: Residuals) -> float:
-        predicted = records(residuals.factorise(2, 4, 0.05).predict(ratings.where("business_number = 0")))
+    def error_on_busiest(model: RatingModel) -> float:
+        predicted = records(model.predict(ratings.where("business_number = 0")))
         assert len(predicted) == 300
         return fmean(abs(row["prediction"] - row["rating"]) for row in predicted)
 
-    dealt_out = Residuals.of(ratings, most=100)
-    sizes = [size for _, size in dealt_out.ratings.groupBy("business_number").count().collect()]
-    assert sum(sizes) == len(rows) and max(sizes) < 130
-    assert error_on_busiest(dealt_out) == pytest.approx(error_on_busiest(Residuals.of(ratings)), abs=0.05)
+    spread = Residuals.of(ratings, most=100)
+    assert spread.parts == {"user_number": {}, "business_number": {0: 3}}
+    model = spread.factorise(2, 5, 0.05)
+    assert error_on_busiest(model) <= error_on_busiest(Residuals.of(ratings).factorise(2, 5, 0.05)) + 0.05
+
+    users = model.users.select("user_number", F.col("user_factors").alias("factors"))
+    solved = solve_side(spread.ratings, "business_number", users, {0: 3}, 2, 0.05).where("business_number = 0").first()
+    own = records(spread.ratings.where("business_number = 0").join(users, "user_number"))
+    factors, stars = np.array([row["factors"] for row in own]), [row["rating"] for row in own]
+    assert solved["factors"] == pytest.approx(np.linalg.solve(factors.T @ factors + 15 * np.eye(2), factors.T @ stars))
 
 
 def test_the_saved_rating_model_recommends_well_liked_businesses(spark, data_dir, tmp_path):
