@@ -70,7 +70,7 @@ def article_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def cluster_medoid_distances(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:
     """Score every two labelled clusters of embeddings for merging."""
-    is_usable = (F.size("embedding") == dimensions) & vectors.is_finite("embedding") & vectors.is_nonzero("embedding")
+    is_usable = vectors.is_direction("embedding", dimensions)
     rows = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull() & is_usable)
     points = rows.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     return cluster_distances(points, "vec_id", "label", dimensions)

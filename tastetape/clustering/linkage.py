@@ -2,13 +2,16 @@
 
 The mean cosine between two clusters is the dot product of their mean unit vectors, so under average linkage a cluster
 is just its ``centre`` and ``size``. A group that fits one task is finished there; a larger one is first shrunk by
-merging across many tasks. Under single linkage, tiles of a group are linked separately and then connected.
+merging across many tasks. Under single linkage, tiles of a group are linked separately and then connected. Either way
+a large group is divided into cells, and a point is compared only with the cells that it could have a partner in.
 """
 
+import math
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,12 @@ from tastetape.clustering.merging import apply_merges, mutual_best, with_cluster
 from tastetape.dining.documents import review_texts
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.functions.batches import as_matrix
+from tastetape.operators.cells import Cells, meet_in_cells
 from tastetape.operators.components import connected_components
 from tastetape.operators.lexicon import Lexicon
-from tastetape.operators.pairing import compare_in_tiles
-from tastetape.plans.workspace import materialize
+from tastetape.operators.neighbours import search_cells
+from tastetape.plans.workspace import intermediates_released, materialize, release
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -32,9 +37,14 @@ def _directions(points: DataFrame, group: str, key: str) -> DataFrame:
     return directions.where(F.get("centre", 0).isNotNull())
 
 
-def _scores(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """The dot products of two blocks' centres, without the last digits, which depend on the order of the sums."""
-    return (np.stack(left["centre"].to_numpy()) @ np.stack(right["centre"].to_numpy()).T).round(12)
+def _as_points(rows: DataFrame, key: str, group: str) -> DataFrame:
+    return rows.select(key, "centre", group).toDF("id", "vector", "scope")
+
+
+def _cells(points: DataFrame, cell_rows: int) -> Cells:
+    """Enough cells to divide the largest group into parts of ``cell_rows``."""
+    largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    return Cells.learn(points, math.ceil(largest / cell_rows))
 
 
 def _finish_groups(clusters: DataFrame, group: str, threshold: float) -> DataFrame:
@@ -65,30 +75,27 @@ def _finish_groups(clusters: DataFrame, group: str, threshold: float) -> DataFra
     return clusters.groupBy(group).applyInPandas(follow_chains, f"cluster_id {name_type}, `into` {name_type}")
 
 
-def _best_offers(clusters: DataFrame, group: str, threshold: float, block_rows: int) -> DataFrame:
-    """Each cluster's best partner in every tile, if it is good enough to merge with."""
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        is_diagonal = left is right
-        left, right = left.sort_values("cluster_id"), right.sort_values("cluster_id")
-        scores = _scores(left, right)
-        if is_diagonal:
-            np.fill_diagonal(scores, -np.inf)
-        offers = [
-            pd.DataFrame(
-                {
-                    "cluster_id": own["cluster_id"].to_numpy(),
-                    "partner": other["cluster_id"].to_numpy()[scores.argmax(axis)],
-                    "score": scores.max(axis),
-                }
-            )
-            for own, other, axis in ((left, right, 1), (right, left, 0))
-        ]
-        return pd.concat(offers).loc[lambda frame: frame["score"] >= threshold]
+def _merge_once(
+    clusters: DataFrame, offers: DataFrame, group: str, threshold: float, cells: Cells, tile_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge the clusters that choose each other. Returns the merges, the open clusters and the offers that still stand.
 
-    name_type = clusters.schema["cluster_id"].dataType.simpleString()
-    schema = f"cluster_id {name_type}, partner {name_type}, score double"
-    return materialize(compare_in_tiles(clusters, group, "cluster_id", compare, schema, block_rows))
+    Averaging never raises a cluster's best score. So one without an offer is final, and only those that merged or lost
+    their partner have to search again.
+    """
+    points = cells.assign(_as_points(clusters, "cluster_id", group))
+    searching = points.join(offers.select(F.col("cluster_id").alias("id")), "id", "left_anti")
+    found = search_cells(searching, points, cells, 1, threshold, None, tile_rows).drop("neighbour_rank")
+    offers = materialize(offers.join(clusters, "cluster_id", "left_semi").union(found))
+    merges = mutual_best(offers)
+
+    merging = apply_merges(clusters.join(offers, "cluster_id", "left_semi"), merges).groupBy(group, "cluster_id")
+    dimensions = len(clusters.first()["centre"])
+    sums = merging.agg(F.sum("size").alias("size"), vector_sum("centre", dimensions, "size").alias("centre"))
+    changed = merges.select(F.explode(F.array("cluster_id", "into")).alias("partner"))
+    # Rounding could leave old offers going round in a circle, so a pass without a merge discards them all.
+    standing = offers.limit(0) if merges.isEmpty() else offers.join(changed, "partner", "left_anti")
+    return merges, sums.withColumn("centre", vectors.divide("centre", F.col("size"))), standing.select(*offers.columns)
 
 
 def average_linkage(
@@ -102,18 +109,19 @@ def average_linkage(
     )
     members = directions.join(clusters, [group, "centre"]).select(key, group, "cluster_id")
 
-    small = []
+    small, cells = [], None
+    offers = clusters.select("cluster_id", F.col("cluster_id").alias("partner"), F.lit(0.0).alias("score")).limit(0)
     while not (crowded := clusters.groupBy(group).count().where(F.col("count") > task_clusters)).isEmpty():
-        crowded = materialize(crowded)
-        small.append(clusters.join(crowded, group, "left_anti"))
-        offers = _best_offers(clusters.join(crowded, group, "left_semi"), group, threshold, task_clusters // 2)
-        merges = mutual_best(offers)
-        members = materialize(apply_merges(members, merges))
-        # Averaging never raises a cluster's best score, so one without an offer is final.
-        merging = apply_merges(clusters.join(offers, "cluster_id", "left_semi"), merges).groupBy(group, "cluster_id")
-        dimensions = len(clusters.first()["centre"])
-        sums = merging.agg(F.sum("size").alias("size"), vector_sum("centre", dimensions, "size").alias("centre"))
-        clusters = materialize(sums.withColumn("centre", vectors.divide("centre", F.col("size"))))
+        cells = cells or _cells(_as_points(clusters, "cluster_id", group), task_clusters // 2)
+        earlier = members, clusters, offers
+        with intermediates_released() as keep:
+            crowded = materialize(crowded)
+            small.append(keep(materialize(clusters.join(crowded, group, "left_anti"))))
+            large = clusters.join(crowded, group, "left_semi")
+            merges, clusters, offers = _merge_once(large, offers, group, threshold, cells, task_clusters)
+            state = apply_merges(members, merges), clusters, offers
+            members, clusters, offers = (keep(materialize(table)) for table in state)
+        release(*earlier)
 
     merges = _finish_groups(reduce(DataFrame.unionByName, small, clusters), group, threshold)
     return with_cluster_sizes(apply_merges(members, merges))
@@ -124,24 +132,31 @@ def single_linkage(
 ) -> DataFrame:
     """``cluster_id`` and ``cluster_size`` for each point, following chains of cosines that reach ``threshold``."""
 
-    def link_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def link_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """Link each point to one member of its part of the tile, which takes far fewer rows than its close pairs."""
-        is_close = _scores(left, right) >= threshold
-        names, other_names = left[key].to_numpy(), right[key].to_numpy()
+        is_close = np.zeros((len(visitors), len(residents)), bool)
+        if is_close.size:
+            is_close = (as_matrix(visitors["vector"]) @ as_matrix(residents["vector"]).T).round(12) >= threshold
         unlinked, links = is_close.any(axis=1), []
         while unlinked.any():
             reached = np.flatnonzero(unlinked)[:1]
-            anchor, is_free = names[reached[0]], np.ones(len(right), bool)
+            anchor, is_free = reached[0], np.ones(len(residents), bool)
             while len(reached):
                 unlinked[reached] = False
                 partners = is_close[reached].any(axis=0) & is_free
                 is_free &= ~partners
-                links += [(anchor, name) for name in (*names[reached], *other_names[partners])]
+                links += [(anchor, place) for place in (*reached, *(np.flatnonzero(partners) + len(visitors)))]
                 reached = np.flatnonzero(is_close[:, partners].any(axis=1) & unlinked)
-        return pd.DataFrame(links, columns=["a", "b"])
+        names = pa.concat_arrays([side["id"].combine_chunks() for side in (visitors, residents)])
+        return pa.table([names.take(places) for places in np.array(links, int).reshape(-1, 2).T], ["a", "b"])
 
     directions, name_type = _directions(points, group, key), points.schema[key].dataType.simpleString()
-    links = compare_in_tiles(directions, group, key, link_tile, f"a {name_type}, b {name_type}", block_rows)
+    cells = _cells(_as_points(directions, key, group), block_rows)
+    homes = cells.assign(_as_points(directions, key, group))
+    homes = homes.withColumns({"floor": F.lit(float(threshold)), "home": F.col("cell")})
+    # Of two close points in different cells each could visit the other, and one visit is enough.
+    visitors = homes.union(cells.visits(homes).where("cell > home"))
+    links = meet_in_cells(visitors, homes, link_tile, f"a {name_type}, b {name_type}", block_rows)
     members = connected_components(directions.select(key, group), key, links)
     return with_cluster_sizes(members.withColumnRenamed("component", "cluster_id"))
 

@@ -7,7 +7,7 @@ For mean, weakest and strongest link scores this gives the clusters of merging t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetape.plans.workspace import materialize
+from tastetape.plans.workspace import intermediates_released, materialize, release
 
 
 def mutual_best(offers: DataFrame) -> DataFrame:
@@ -55,7 +55,10 @@ def merge_scored_pairs(scores: DataFrame, threshold: float, linkage: str = "mean
             .groupBy("cluster_id", "partner")
             .agg(F.round(combined, 12).alias("score"))
         )
-        merges = mutual_best(offers.where(F.col("score") > threshold))
-        if merges.isEmpty():
-            return members.drop("cluster_size")
-        members = with_cluster_sizes(apply_merges(members.drop("cluster_size"), merges))
+        with intermediates_released() as keep:
+            merges = mutual_best(offers.where(F.col("score") > threshold))
+            if merges.isEmpty():
+                return members.drop("cluster_size")
+            merged = keep(materialize(with_cluster_sizes(apply_merges(members.drop("cluster_size"), merges))))
+        release(members)
+        members = merged

@@ -1,82 +1,46 @@
 """Finding the business records that describe one place, by their names."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.clustering.kernel import similar_names
 from tastetape.clustering.merging import merge_scored_pairs, with_cluster_sizes
-from tastetape.functions import draws
-from tastetape.functions.text import char_ngrams, jaccard, matches
-from tastetape.learning.linear import fit_logistic, positive_probability
-from tastetape.operators.ranking import with_history
-from tastetape.plans.bounds import class_sizes
-from tastetape.plans.parallel import together
+from tastetape.clustering.name_pairs import fit_pair_classifier, score_pairs
+from tastetape.functions.text import jaccard, matches
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
 CANDIDATE_KERNEL = 0.6
-PLAINLY_DIFFERENT_EDITS = 3
 
 
 def _named_businesses(businesses: DataFrame) -> DataFrame:
-    return businesses.select("business_id", "postal_code", F.lower(F.trim("name")).alias("name"))
+    return businesses.select("business_id", "postal_code", "address", F.lower(F.trim("name")).alias("name"))
 
 
 def _is_comparable() -> Column:
     return (F.col("name") != "") & (F.col("postal_code") != "")
 
 
-def _token_overlap() -> Column:
-    return jaccard(matches("name_a", "[^ ]+"), matches("name_b", "[^ ]+"))
-
-
-def _bare_name(name: str) -> Column:
-    """A name without a leading article, punctuation, spaces or doubled letters."""
-    letters = F.regexp_replace(name, r"\Athe |[^\p{L}\p{N}]", "")
-    return F.regexp_replace(letters, r"(\p{L})\1+", "$1")
-
-
-def _with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add the ``edits`` between two bare names, and the classifier's ``features``."""
-    bare = pairs.withColumns({f"bare_{side}": _bare_name(f"name_{side}") for side in "ab"})
-    lengths, edits = [F.length("bare_a"), F.length("bare_b")], F.col("edits")
-    evidence = [
-        F.zeroifnull(F.try_divide(edits, F.greatest(*lengths))),
-        edits - F.abs(lengths[0] - lengths[1]),
-        _token_overlap(),
-        F.zeroifnull(jaccard(char_ngrams("name_a", 2), char_ngrams("name_b", 2))),
-    ]
-    counted = bare.withColumn("edits", F.levenshtein("bare_a", "bare_b"))
-    return counted.withColumn("features", array_to_vector(F.array(edits, *evidence)))
+def _spellings(named: DataFrame) -> DataFrame:
+    """Each distinct name of a postal code, with its first record as ``member``. Only these are ever compared."""
+    spellings = named.where(_is_comparable()).groupBy("postal_code", "name").agg(F.min("business_id").alias("member"))
+    return materialize(spellings)
 
 
 def group_places(businesses: DataFrame) -> DataFrame:
-    """Cluster business records by a pair classifier that teaches itself from the records.
+    """Cluster business records by a classifier of name pairs, trained as ``name_pairs`` describes.
 
-    It learns from candidate pairs and from a sample of arbitrary pairs, wherever their bare names plainly agree or
-    plainly differ, and then scores the doubtful pairs too. Clusters merge while the mean probability of the pairs
-    between them exceeds a half.
+    It scores the similar names of each postal code. Clusters merge while the mean probability of the pairs between
+    them exceeds a half.
     """
     named = _named_businesses(businesses)
-    spellings = named.where(_is_comparable()).groupBy("postal_code", "name").agg(F.min("business_id").alias("member"))
-    spellings = materialize(spellings)
-    shuffled = [draws.uniform("pair sample", "member")]
-    candidates, sampled = together(
-        businesses.sparkSession,
-        lambda: materialize(similar_names(spellings, "postal_code", "member", CANDIDATE_KERNEL)),
-        lambda: with_history(spellings, ["postal_code"], shuffled, previous={"name_b": F.col("name")}),
-    )
-    pairs = _with_pair_features(candidates.select("name_a", "name_b").union(sampled.select("name", "name_b").dropna()))
-    label = F.when(F.col("edits") == 0, 1).when(F.col("edits") >= PLAINLY_DIFFERENT_EDITS, 0).alias("label")
-    examples = materialize(pairs.select(label, "features")).dropna(subset="label")
-
-    if len(class_sizes(examples, "label")) == 2:
-        predicted = fit_logistic(examples).transform(_with_pair_features(candidates))
-        scores = predicted.withColumn("score", positive_probability())
+    spellings = _spellings(named)
+    candidates = materialize(similar_names(spellings, "postal_code", "member", CANDIDATE_KERNEL))
+    if candidates.isEmpty():
+        scores = candidates.withColumn("score", F.lit(0.0))
     else:
-        scores = _with_pair_features(candidates).withColumn("score", (F.col("edits") == 0).cast("double"))
+        scores = score_pairs(candidates, fit_pair_classifier(named.where(_is_comparable()), candidates))
     merged = merge_scored_pairs(scores, threshold=0.5)
     placed = named.join(materialize(spellings.join(merged, "member", "left")), ["postal_code", "name"], "left")
     cluster_id = F.coalesce("cluster_id", "member", "business_id").alias("cluster_id")
@@ -87,13 +51,23 @@ def group_places(businesses: DataFrame) -> DataFrame:
 def business_name_matches(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """List the businesses of one postal code whose names are so alike that they may be the same place."""
     named = _named_businesses(read_table(spark, data_dir, "businesses")).where(_is_comparable())
-    return similar_names(named, "postal_code", "business_id", threshold).select(
-        F.col("a").alias("business_a"),
-        F.col("b").alias("business_b"),
+    spellings = _spellings(named)
+    unequal = similar_names(spellings, "postal_code", "member", threshold).drop("a", "b")
+    equal = spellings.select("postal_code", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0))
+    measures = {
+        "edit_distance": F.levenshtein("name_a", "name_b"),
+        "jaccard": jaccard(matches("name_a", "[^ ]+"), matches("name_b", "[^ ]+")),
+    }
+    pairs = materialize(unequal.union(equal).withColumns(measures))
+    for side in "ab":
+        records = named.select("postal_code", F.col("name").alias(f"name_{side}"), F.col("business_id").alias(side))
+        pairs = pairs.join(records, ["postal_code", f"name_{side}"])
+    return pairs.where("name_a != name_b OR a < b").select(
+        F.least("a", "b").alias("business_a"),
+        F.greatest("a", "b").alias("business_b"),
         "postal_code",
         "kernel",
-        F.levenshtein("name_a", "name_b").alias("edit_distance"),
-        _token_overlap().alias("jaccard"),
+        *measures,
     )
 
 

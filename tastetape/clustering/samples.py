@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws, vectors
-from tastetape.operators.ranking import with_history
+from tastetape.operators.ranking import number_rows, with_history
 from tastetape.plans.parallel import together
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
@@ -47,6 +47,21 @@ def sample_pairs(items: DataFrame, key: str, cluster: str, same_share: float, se
     return pairs.where(draws.uniform(f"{seed} thinning", F.col("a")[key], is_same) < chance)
 
 
+def sample_item_cluster_pairs(items: DataFrame, key: str, cluster: str, same_share: float, seed: int) -> DataFrame:
+    """Pair each item with a ``candidate`` cluster: its own for about ``same_share`` of them, or else any other.
+
+    An item that is alone in its cluster has no own cluster to join, and with one cluster there is no other.
+    """
+    sizes = items.where(F.col(cluster).isNotNull()).groupBy(cluster).agg(F.count("*").alias("_members"))
+    clusters, count = number_rows(sizes, [cluster], "_number")
+    is_same = (draws.uniform(f"{seed} own cluster", key) < same_share) & (F.col("_members") > 1)
+    step = F.when(F.col("is_same"), 0).otherwise(1 + draws.integer_below(count - 1, f"{seed} other cluster", key))
+    drawn = items.join(clusters, cluster).withColumn("is_same", is_same).where(F.col("is_same") | F.lit(count > 1))
+    drawn = drawn.withColumn("_number", (F.col("_number") + step) % max(count, 1))
+    named = drawn.join(clusters.select("_number", F.col(cluster).alias("candidate")), "_number")
+    return named.select(*items.columns, "candidate", "is_same")
+
+
 @job
 def business_cluster_splits(
     spark: SparkSession, data_dir: str, min_size: int = 2, train_percent: int = 80, seed: int = 123
@@ -58,9 +73,15 @@ def business_cluster_splits(
 
 
 @job
-def embedding_training_pairs(spark: SparkSession, data_dir: str, same_share: float = 0.5, seed: int = 123) -> DataFrame:
-    """Draw pairs of labelled embeddings with their cosine, to train or calibrate a same-cluster classifier."""
-    items = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.col("embedding").cast("array<double>"))
+def embedding_training_pairs(
+    spark: SparkSession, data_dir: str, same_share: float = 0.5, seed: int = 123, dimensions: int = 64
+) -> DataFrame:
+    """Draw pairs of labelled embeddings with their cosine, to train or calibrate a same-cluster classifier.
+
+    Embeddings that are missing, zero, not finite or of another length than ``dimensions`` are in no pair.
+    """
+    usable = read_table(spark, data_dir, "embeddings").where(vectors.is_direction("embedding", dimensions))
+    items = usable.withColumn("embedding", F.col("embedding").cast("array<double>"))
     return sample_pairs(items, "vec_id", "label", same_share, seed).select(
         F.col("a.vec_id").alias("vec_a"),
         F.col("b.vec_id").alias("vec_b"),

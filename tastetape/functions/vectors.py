@@ -70,6 +70,11 @@ def is_nonzero(vector: Column | str) -> Column:
     return F.exists(vector, lambda value: value != 0)
 
 
+def is_direction(vector: Column | str, dimensions: int) -> Column:
+    """Whether a vector has a cosine with others of ``dimensions`` elements."""
+    return (F.size(vector) == dimensions) & is_finite(vector) & is_nonzero(vector)
+
+
 def argmax(values: Column | str) -> Column:
     """The position, from 0, of the first largest element."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -10,6 +10,8 @@ from tastetape.operators.ranking import number_rows
 from tastetape.plans.parallel import for_costly_groups
 from tastetape.plans.workspace import materialize
 
+_CELLS_PER_TASK = 2**20
+
 
 def compare_in_tiles(
     rows: DataFrame,
@@ -56,5 +58,6 @@ def matrix_cells(axis: DataFrame, key: str, upper_only: bool = False) -> DataFra
     numbered, size = number_rows(axis, [key], "_number")
     entries = numbered.select("_number", F.struct(*axis.columns).alias("a"))
     first = F.col("_number") + 1 if upper_only else F.lit(0)
-    cells = entries.where(first < size).select("a", F.explode(F.sequence(first, F.lit(size - 1))).alias("_to"))
+    lines = entries.where(first < size).repartition(size * size // _CELLS_PER_TASK + 1, "_number")
+    cells = lines.select("a", F.explode(F.sequence(first, F.lit(size - 1))).alias("_to"))
     return cells.join(entries.toDF("_to", "b"), "_to").select("a", "b", F.lit(size).alias("axis_size"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tastetape.clustering import centres, linkage, merging, names, quality, samples
 from tastetape.clustering.kernel import similar_names
 from tastetape.plans.bounds import small_frame
-from tests.odd_rows import ODD_LABEL
 from tests.support import grouped, records, stored_rows, table_rows, write_tables
 
 
@@ -85,8 +84,13 @@ def test_the_outline_filter_loses_no_similar_name(spark):
 def test_misspelt_records_join_their_place(spark, data_dir, tmp_path):
     # Made-up misspellings, and look-alikes that are other places.
     places = [
-        ["Golden Lantern House", "The Golden Lantern House", "GOLDEN LANTERN HOUSE ", "Golden Lantrn House"],
+        ["Golden Lantern House", "The Golden Lantern House", "GOLDEN LANTERN HOUSE ", "Golden Lantrn House"]
+        + ["Golden Lantern House Inc"],
         ["Silver Lantern House", "Silver  Lanternn House"],
+        ["Pho 88"],
+        ["Pho 89"],
+        ["Tom's Diner"],
+        ["Tim's Diner"],
         ["Harbour Grill"],
         [None],
         [None],
@@ -166,6 +170,30 @@ def test_sampled_pairs_are_labelled_rightly_and_have_their_share(spark, odd_dir)
     for row in pairs:
         a, b = items[row["vec_a"]], items[row["vec_b"]]
         assert a is not b and row["is_same"] == (a["label"] == b["label"])
-        if ODD_LABEL not in (a["label"], b["label"]):
-            lengths = np.linalg.norm([a["embedding"], b["embedding"]], axis=1)
-            assert row["cosine"] == pytest.approx(np.dot(a["embedding"], b["embedding"]) / lengths.prod())
+        lengths = np.linalg.norm([a["embedding"], b["embedding"]], axis=1)
+        assert row["cosine"] == pytest.approx(np.dot(a["embedding"], b["embedding"]) / lengths.prod())
+
+
+def test_items_are_paired_with_their_own_cluster_or_any_other(spark):
+    items = small_frame(spark, enumerate(["alone", None, *"abc" * 300]), "item int, area string")
+    pairs = records(samples.sample_item_cluster_pairs(items, "item", "area", same_share=0.3, seed=1))
+    assert len(pairs) == 901 and fmean(row["is_same"] for row in pairs) == pytest.approx(0.3, abs=0.06)
+    assert all(row["is_same"] == (row["area"] == row["candidate"] != "alone") for row in pairs)
+    assert len(grouped(pairs, "area", "candidate")) == 3 * 4 + 1
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [(linkage.business_agglomerative_clusters, "aaccef"), (linkage.business_single_link_clusters, "aaaaef")],
+)
+def test_businesses_are_clustered_by_their_reviews_within_postal_codes(spark, tmp_path, job, expected):
+    # Neighbours along the first four are at most 25 degrees apart (cosine 0.906), and the two pairs 45 on average.
+    angles = dict(zip("abcdef", np.radians([0, 20, 45, 65, 150, 0])))
+    folder = write_tables(
+        tmp_path,
+        lexicon=[{"word": key, "is_stop": False, "embedding": [np.cos(at), np.sin(at)]} for key, at in angles.items()],
+        reviews=[{"review_id": key, "business_id": key, "text": f"{key} {key} unknown"} for key in "abcdefg"] * 2,
+        businesses=[{"business_id": key, "postal_code": code} for key, code in zip("abcdefg", "XXXXXYX")],
+    )
+    found = job(spark, folder).select("business_id", "cluster_id", "cluster_size").collect()
+    assert sorted(found) == [(key, name, expected.count(name)) for key, name in zip(angles, expected)]
