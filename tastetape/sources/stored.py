@@ -1,10 +1,12 @@
 """Stored Parquet tables that stay whole when the job that updates them stops half-way."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastetape.plans.workspace import output_folder, store
 from tastetape.sources.filesystem import Folder
@@ -57,6 +59,45 @@ class SnapshotTable:
         return slot.path
 
 
+class CountTable:
+    """A ``count`` per key to which numbered batches add. A batch writes nothing but its own counts.
+
+    Reading sums the batches. To keep that quick, every ``run`` batches are folded into a snapshot of the totals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, run: int = 100):
+        self._spark = spark
+        self._schema = schema
+        self._run = run
+        self._batches = Folder(spark, path).child("batches")
+        self._totals = SnapshotTable(spark, f"{path}/totals-of-{run}")
+
+    def has(self, number: int) -> bool:
+        """Whether the batch of this number is stored whole."""
+        return self._batches.child(f"{number}/_COMPLETE").exists()
+
+    def _unfolded(self) -> list[str]:
+        numbers = itertools.takewhile(self.has, itertools.count((self._totals.version() + 1) * self._run))
+        return [self._batches.child(str(number)).path for number in numbers]
+
+    def _sum(self, batches: list[str]) -> DataFrame:
+        rows, totals = self._spark.read.schema(self._schema).parquet(*batches), self._totals.read()
+        rows = rows if totals is None else rows.unionByName(totals)
+        return rows.groupBy(*rows.drop("count").columns).agg(F.sum("count").alias("count"))
+
+    def read(self) -> DataFrame:
+        """The totals of all complete batches."""
+        return self._sum(self._unfolded())
+
+    def add(self, counts: DataFrame, number: int) -> None:
+        """Store the counts of the next batch. Numbers run from 0 without gaps."""
+        folder = self._batches.child(str(number))
+        counts.write.mode("overwrite").parquet(folder.path)
+        folder.mark("_COMPLETE")
+        if number + 1 >= (self._totals.version() + 2) * self._run:
+            self._totals.publish(self._sum(self._unfolded()[: self._run]))
+
+
 class CatalogTable:
     """A snapshot table that SQL users find as ``database.table``.
 

@@ -1,13 +1,13 @@
 """What the streaming jobs share: the file feed, running it, and stored counts that take each batch once."""
 
 import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastetape.sources.stored import SnapshotTable
+from tastetape.sources.stored import CountTable
 from tastetape.sources.tables import SCHEMAS
 
 # The state is the set of ids seen so far. RocksDB keeps it off the heap, and a changelog saves only the new ids with
@@ -40,44 +40,45 @@ def first_arrivals(feed: DataFrame, key: str, memory_days: int | None) -> DataFr
 
 
 @contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open; a query copies them as it starts."""
-    # Every partition has a store that is committed with every batch, so Spark's fixed default suits few clusters.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in (STATE_SETTINGS | partitions).items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Apply the number of partitions, and the state settings that the session leaves open, while a query starts."""
+    wanted = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def run_feed(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
-    """Resume from ``output_dir/checkpoint`` and work off the waiting files; with ``follow``, keep waiting for more."""
+def run_feed(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool, state_partitions: int | None = None
+) -> None:
+    """Resume from ``output_dir/checkpoint`` and work off the waiting files; with ``follow``, keep waiting for more.
+
+    Every partition of the state is committed with every batch, so their number has nothing to do with the session's
+    shuffle partitions. It is one per core by default, and is fixed by the first run.
+    """
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    with _state_defaults(spark):
+    with _state_settings(spark, state_partitions or spark.sparkContext.defaultParallelism):
         query = (writer if follow else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
 
 
-def add_counts(
-    table: SnapshotTable, keys: Sequence[str], count_batch: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that adds ``count_batch``'s ``count`` per key to ``table``.
-
-    Batch n makes version n of the table, so a batch that is replayed after a stop finds its work done.
-    """
+def add_counts(table: CountTable, count_batch: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that adds the counts of ``count_batch`` to ``table``, once even if a batch is replayed."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        if table.version() >= number:
+        if table.has(number):
             # The rows must still flow, or the stream would not remember their ids.
             batch.write.format("noop").mode("append").save()
-            return
-        counts, stored = count_batch(batch), table.read()
-        if stored is not None:
-            counts = counts.unionByName(stored).groupBy(*keys).agg(F.sum("count").alias("count"))
-        table.publish(counts)
+        else:
+            table.add(count_batch(batch), number)
 
     return handle

@@ -1,7 +1,8 @@
 """The streaming jobs. Each keeps its results and its checkpoint under ``output_dir``.
 
 By default a job stops once it has caught up, which suits a scheduler; ``follow`` keeps it running. Jobs that count
-each id once remember all ids, or with ``memory_days`` only those of the latest days.
+each id once remember all ids, or with ``memory_days`` only those of the latest days, in as many
+``state_partitions`` as there are cores unless told otherwise.
 """
 
 import datetime
@@ -16,22 +17,16 @@ from tastetape.markets.tweets import FEATURED_SYMBOLS, cashtags
 from tastetape.news.sentiment import BUCKET_DAYS, score_headlines
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.vocabulary import Corpus
-from tastetape.plans.bounds import small_frame
 from tastetape.plans.workspace import materialize, store
 from tastetape.registry import job
 from tastetape.sources.files import CSV_OPTIONS, read_csv
 from tastetape.sources.filesystem import Folder
-from tastetape.sources.stored import SnapshotTable
+from tastetape.sources.stored import CountTable
 from tastetape.sources.tables import read_table
 from tastetape.streaming.feeds import add_counts, first_arrivals, read_feed, run_feed
 from tastetape.topics.model import TopicModel
 
 
-def _stored_or_empty(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
-    stored = table.read()
-    return small_frame(spark, [], schema) if stored is None else stored
-
-
 def _word_probabilities(model: DataFrame) -> DataFrame:
     """The add-one smoothed ``probability`` of each word under each of the two labels of a stored sentiment model."""
     is_word = F.col("word").isNotNull()
@@ -58,7 +53,7 @@ def stream_featured_tweets(
     # A fixed line separator keeps the CSV code from rewriting carriage returns inside a text.
     writer = kept.writeStream.format("csv").options(**CSV_OPTIONS, lineSep="\n", path=path)
     run_feed(spark, writer, output_dir, follow)
-    return read_csv(spark, path, kept.schema.toDDL(), lineSep="\n")
+    return read_csv(spark, path, kept.schema.toDDL(), lineSep="\n", multiLine="true")
 
 
 @job
@@ -70,12 +65,14 @@ def stream_headline_counts(
     files_per_batch: int | None = None,
     follow: bool = False,
     memory_days: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the ``counts`` of positive, neutral and negative headlines per five-day bucket as articles arrive.
 
     An article counts once, however late or often it comes.
     """
-    lexicon, table = Lexicon.read(spark, data_dir), SnapshotTable(spark, f"{output_dir}/counts")
+    lexicon = Lexicon.read(spark, data_dir)
+    table = CountTable(spark, f"{output_dir}/counts", "bucket_start date, polarity string, count bigint")
 
     def count_batch(articles: DataFrame) -> DataFrame:
         bucket_start = F.date_sub("news_date", F.pmod(F.unix_date("news_date"), F.lit(BUCKET_DAYS)))
@@ -83,10 +80,9 @@ def stream_headline_counts(
 
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch).where(F.col("published_at").isNotNull())
     fresh = first_arrivals(feed.select("article_id", "published_at", "headline"), "article_id", memory_days)
-    writer = fresh.writeStream.foreachBatch(add_counts(table, ["bucket_start", "polarity"], count_batch))
-    run_feed(spark, writer, output_dir, follow)
-    counts = _stored_or_empty(spark, table, "bucket_start date, polarity string, count bigint")
-    return counts.withColumnRenamed("count", "articles")
+    writer = fresh.writeStream.foreachBatch(add_counts(table, count_batch))
+    run_feed(spark, writer, output_dir, follow, state_partitions)
+    return table.read().withColumnRenamed("count", "articles")
 
 
 @job
@@ -98,12 +94,14 @@ def stream_sentiment_model(
     files_per_batch: int | None = None,
     follow: bool = False,
     memory_days: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a naive Bayes ``model`` of review sentiment up to date as reviews arrive.
 
     The model is the count of each label and word. Its rows without a word count the label's reviews.
     """
-    lexicon, table = Lexicon.read(spark, data_dir), SnapshotTable(spark, f"{output_dir}/model")
+    lexicon = Lexicon.read(spark, data_dir)
+    table = CountTable(spark, f"{output_dir}/model", "label int, word string, count bigint")
 
     def count_batch(reviews: DataFrame) -> DataFrame:
         tokens = lexicon.tokens(reviews.select("label", "text"), "text")
@@ -112,9 +110,9 @@ def stream_sentiment_model(
 
     feed = read_feed(spark, feed_path, "reviews", files_per_batch).withColumn("label", polarity())
     fresh = first_arrivals(feed.select("review_id", "label", "text").dropna(), "review_id", memory_days)
-    writer = fresh.writeStream.foreachBatch(add_counts(table, ["label", "word"], count_batch))
-    run_feed(spark, writer, output_dir, follow)
-    return _word_probabilities(_stored_or_empty(spark, table, "label int, word string, count bigint"))
+    writer = fresh.writeStream.foreachBatch(add_counts(table, count_batch))
+    run_feed(spark, writer, output_dir, follow, state_partitions)
+    return _word_probabilities(materialize(table.read()))
 
 
 @job
@@ -138,6 +136,7 @@ def stream_article_topics(
     files_per_batch: int | None = None,
     follow: bool = False,
     memory_days: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append the topic ``mixtures`` of arriving articles under a saved topic model, each article once.
 
@@ -152,7 +151,7 @@ def stream_article_topics(
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch)
     feed = feed.where(~before("fetched_at", fetched_since)) if fetched_since else feed
     fresh = first_arrivals(feed.select("article_id", "content"), "article_id", memory_days)
-    run_feed(spark, fresh.writeStream.foreachBatch(append), output_dir, follow)
+    run_feed(spark, fresh.writeStream.foreachBatch(append), output_dir, follow, state_partitions)
     reader = spark.read.schema("article_id bigint, word_count bigint, mixture array<double>, top_topic int")
     stored = reader.parquet(*([path] if Folder(spark, path).exists() else []))
     return stored.select("article_id", F.col("word_count").cast("int"), "mixture", "top_topic")

@@ -1,14 +1,23 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastetape.plans.bounds import small_frame
-from tastetape.plans.workspace import materialize, output_table, release_intermediates, shared_folder, store
+from tastetape.plans.workspace import (
+    intermediates_released,
+    materialize,
+    output_table,
+    release,
+    release_intermediates,
+    shared_folder,
+    store,
+)
 from tastetape.sources.files import read_csv
 from tastetape.sources.filesystem import Folder
-from tastetape.sources.stored import CatalogTable, PartitionedTable, SnapshotTable
+from tastetape.sources.stored import CatalogTable, CountTable, PartitionedTable, SnapshotTable
 
 
 def test_intermediates_go_to_the_shared_folder(spark):
@@ -70,3 +79,25 @@ def test_windows_1252_is_decoded(spark, tmp_path):
     (tmp_path / "file.txt").write_bytes('a\tb\tc\n€ “é”\t""\t\n'.encode("windows-1252"))
     rows = read_csv(spark, str(tmp_path), "a string, b string, c string", "windows-1252", sep="\t")
     assert rows.collect() == [("€ “é”", "", None)]
+
+
+def test_a_batch_writes_only_its_own_counts_and_totals_survive_folding(spark, tmp_path):
+    schema = "word string, count bigint"
+    table = CountTable(spark, str(tmp_path), schema, run=2)
+    assert table.read().isEmpty()
+    for number in range(5):
+        assert not table.has(number)
+        table.add(small_frame(spark, [("all", 1), (f"word {number}", 2)], schema), number)
+        assert dict(table.read().collect()) == {"all": number + 1} | {f"word {at}": 2 for at in range(number + 1)}
+    assert spark.read.parquet(f"{tmp_path}/batches/4").count() == 2
+    assert not any("/batches/3/" in path for path in table.read().inputFiles())
+
+
+def test_only_intermediates_are_ever_released(spark, tmp_path):
+    stored = store(spark.range(1), str(tmp_path / "result"))
+    with intermediates_released() as keep:
+        tables = [stored, keep(materialize(stored)), materialize(stored)]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    assert [file.exists() for file in files] == [True, True, False]
+    release(*tables)
+    assert [file.exists() for file in files] == [True, False, False]

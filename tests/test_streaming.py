@@ -14,9 +14,7 @@ from tests.support import records, table_rows, write_table, write_tables
 
 
 @pytest.fixture
-def run_interrupted(spark, tmp_path, settings):
-    settings({"spark.sql.shuffle.partitions": "2"})
-
+def run_interrupted(spark, tmp_path):
     def run(stream, table: str, deliveries: list[list[dict]], **options):
         feed, output = tmp_path / "feed", tmp_path / "out"
         feed.mkdir()
@@ -59,13 +57,18 @@ def test_a_bounded_memory_still_drops_copies_and_counts_old_news(spark, odd_dir,
     assert [row["articles"] for row in result.collect()] == [1, 1]
 
 
-def test_state_defaults_to_a_partition_per_core_and_leaves_the_session_unchanged(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("shuffle_partitions, asked", [(None, 3), ("200", None)])
+def test_state_has_its_own_partitions_and_leaves_the_session_unchanged(
+    spark, odd_dir, tmp_path, shuffle_partitions, asked
+):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     session.conf.unset(setting)
+    if shuffle_partitions:
+        session.conf.set(setting, shuffle_partitions)
     feed = write_tables(tmp_path / "feed", news_articles=[{"article_id": 1, "published_at": datetime(2018, 1, 1)}])
-    assert jobs.stream_headline_counts(session, feed, odd_dir, str(tmp_path)).count() == 1
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert session.conf.get(setting, None) is None
+    assert jobs.stream_headline_counts(session, feed, odd_dir, str(tmp_path), state_partitions=asked).count() == 1
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == (asked or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(setting, None) == shuffle_partitions
 
 
 def test_the_streamed_model_counts_each_review_once(run_interrupted, odd_dir):
