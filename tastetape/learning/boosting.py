@@ -1,27 +1,22 @@
 """AdaBoost over one-word stumps with confidence-rated votes, for any number of classes (Schapire and Singer, 1999).
 
-Every document has a weight per class, and a stump votes on all classes at once. A pass over the data per stump would
-be slow. Instead one pass shortlists the most promising words, and a second adds up the documents' weights by which
-of them they hold. That table has a fixed largest size, and tells exactly how the weights change as stumps on those
-words are added one after another.
+Every document has a weight per class, and a stump votes on all classes at once. Each stump is the best of all words,
+found in one pass over the documents. Their weights follow from the stumps so far, so nothing is stored between passes.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
-from tastetape.functions.batches import as_matrix
 from tastetape.functions.information import logistic
 from tastetape.plans.bounds import constant
+from tastetape.plans.fitting import sized_for_fitting
 
-LONGEST_SHORTLIST = 20
-MAX_TABLE_CELLS = 2**22
 # This share of all weight is added to both sides of a vote, so that a pure branch gets a finite one.
 VOTE_SMOOTHING = 1e-4
 
@@ -54,44 +49,28 @@ class BoostedStumps:
 
         return F.flatten(F.zip_with(F.lit(list(self.labels)), self.margins(), against_and_for))
 
-    def add_stump(self, words: list[str], holds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Add the best stump, given which ``words`` each kind of document holds, and return the kinds' new weights."""
-        shares = weights / weights.sum()
-        present = (holds.T @ shares).reshape(len(words), -1, 2)
-        absent = np.maximum(shares.sum(axis=0).reshape(-1, 2) - present, 0)
-        best = (np.sqrt(present.prod(axis=2)) + np.sqrt(absent.prod(axis=2))).sum(axis=1).argmin()
-        if_present, if_absent = (np.log(side[best] + VOTE_SMOOTHING) @ [-0.5, 0.5] for side in (present, absent))
-        self.base = self.base + if_absent
-        self.votes[words[best]] = self.votes.get(words[best], 0) + if_present - if_absent
-        cast = np.where(holds[:, [best]], if_present, if_absent)
-        return weights * np.exp(cast[:, :, None] * [1, -1]).reshape(weights.shape)
+    def add_stump(self, word: str, present: np.ndarray, absent: np.ndarray) -> np.ndarray:
+        """Add the stump on ``word``, given the summed ``weights`` of its two branches, and return the new total."""
+        branches = np.stack([present, np.maximum(absent, 0)]).reshape(2, -1, 2)
+        votes = np.log(branches / branches.sum() + VOTE_SMOOTHING) @ [-0.5, 0.5]
+        self.base = self.base + votes[1]
+        self.votes[word] = self.votes.get(word, 0) + votes[0] - votes[1]
+        return (branches * np.exp(votes[:, :, None] * [1, -1])).sum(axis=0).ravel()
 
 
-def _shortlist(weighted: DataFrame, totals: list[float], length: int) -> list[str]:
-    """The words whose stumps would leave the least weight."""
-
-    def weight_left(branch: Column) -> Column:
-        against = F.sequence(F.lit(0), F.lit(len(totals) - 2), F.lit(2))
-        return vectors.total(F.transform(against, lambda place: F.sqrt(F.abs(branch[place] * branch[place + 1]))))
-
+def _best_stump(weighted: DataFrame, totals: np.ndarray) -> Row | None:
+    """The ``word`` whose stump would leave the least weight, and the weights ``present`` with it."""
+    pairs = [(branch, place) for branch in ("present", "absent") for place in range(0, len(totals), 2)]
+    weight_left = " + ".join(f"sqrt(abs({branch}[{place}] * {branch}[{place + 1}]))" for branch, place in pairs)
+    overall = constant(totals.tolist(), "array<double>")
     branches = (
         weighted.select("weights", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(vector_sum("weights", len(totals)).alias("present"))
-        .withColumn("absent", vectors.subtract(constant(totals, "array<double>"), "present"))
+        .withColumn("absent", vectors.subtract(overall, "present"))
     )
-    scored = branches.select("word", (weight_left(F.col("present")) + weight_left(F.col("absent"))).alias("loss"))
-    return [row["word"] for row in scored.orderBy("loss", "word").limit(length).collect()]
-
-
-def _weights_by_kind(weighted: DataFrame, words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each combination of ``words`` that occurs, as a row of ones and zeros, and its documents' summed weights."""
-    bit_of = constant({word: 2**place for place, word in enumerate(words)}, "map<string, int>")
-    held = F.array_intersect("words", F.map_keys(bit_of))
-    bits = F.aggregate(held, F.lit(0), lambda so_far, word: so_far + bit_of[word]).alias("bits")
-    kinds = weighted.groupBy(bits).agg(vector_sum("weights", width).alias("weights")).toArrow().sort_by("bits")
-    holds = kinds["bits"].to_numpy()[:, None] >> np.arange(len(words)) & 1
-    return holds.astype(float), as_matrix(kinds["weights"])
+    # Rounded, so that the order of a sum cannot decide a tie.
+    return branches.orderBy(F.expr(weight_left).cast("float"), "word").first()
 
 
 def boost_stumps(documents: DataFrame, labels: Sequence, stumps: int = 100) -> BoostedStumps:
@@ -100,15 +79,11 @@ def boost_stumps(documents: DataFrame, labels: Sequence, stumps: int = 100) -> B
     For two classes it is enough to list one.
     """
     model, width = BoostedStumps(labels, np.zeros(len(labels))), 2 * len(labels)
-    per_pass = min(LONGEST_SHORTLIST, int(math.log2(MAX_TABLE_CELLS / width)))
-    totals = documents.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0]
-    for done in range(0, stumps, per_pass):
-        weighted = documents.withColumn("weights", model.weights())
-        words = _shortlist(weighted, totals, per_pass)
-        if not words:
+    documents, _ = sized_for_fitting(documents.select("label", "words"), least=2_000)
+    totals = np.array(documents.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0])
+    for _ in range(stumps):
+        best = _best_stump(documents.withColumn("weights", model.weights()), totals)
+        if best is None:
             break
-        holds, weights = _weights_by_kind(weighted, words, width)
-        for _ in range(min(per_pass, stumps - done)):
-            weights = model.add_stump(words, holds, weights)
-        totals = weights.sum(axis=0).tolist()
+        totals = model.add_stump(best["word"], np.array(best["present"]), totals - best["present"])
     return model

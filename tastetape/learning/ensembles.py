@@ -49,7 +49,7 @@ def _decision_tree(documents: DataFrame, trains: list[Column]) -> DataFrame:
 
 def _winnow(documents: DataFrame, trains: list[Column]) -> DataFrame:
     word_sets = as_word_sets(documents)
-    return winnow_predictions(word_sets, materialize(fit_winnow(word_sets, "review_id", trains)), F.col("fold"))
+    return winnow_predictions(word_sets, fit_winnow(word_sets, "review_id", trains), F.col("fold"))
 
 
 def _majority(documents: DataFrame, trains: list[Column]) -> DataFrame:
@@ -120,6 +120,11 @@ def bagging_boosting_sentiment(spark: SparkSession, data_dir: str, bags: int = 1
     return scores.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
+def weighted_verdict(scores: list[Column], weights: list[float]) -> Column:
+    """The share of label 1 in the softmax of the two labels' weighted sums of the members' scores."""
+    return logistic(sum(weight * (2 * score - 1) for score, weight in zip(scores, weights, strict=True)))
+
+
 def _with_confidence(combined: DataFrame, members: list[Column]) -> DataFrame:
     """The test rows with the ``confidence`` of a model that learns from the other rows when ``prediction`` is right."""
     # How far each member backs the combined prediction, as a probability and as the logarithm of its doubt.
@@ -132,8 +137,10 @@ def _with_confidence(combined: DataFrame, members: list[Column]) -> DataFrame:
 
 
 @job
-def ensemble_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine naive Bayes with a logistic model, and learn on withheld reviews when to trust the result."""
+def ensemble_confidence(
+    spark: SparkSession, data_dir: str, bayes_weight: float = 0.5, logistic_weight: float = 0.5
+) -> DataFrame:
+    """Combine naive Bayes with a logistic model by weight, and learn on withheld reviews when to trust the result."""
     documents = polar_review_words(spark, data_dir)
     fits = ~F.col("is_test") & (draws.uniform("withheld", "review_id") >= WITHHELD_SHARE)
 
@@ -149,8 +156,8 @@ def ensemble_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bayes, linear = together(spark, bayes_scores, logistic_scores)
     members = [F.col("bayes_score"), F.col("logistic_score")]
-    # The softmax of the two labels' mean scores m and 1 - m.
-    combined = bayes.join(linear, "review_id").withColumn("ensemble_score", logistic(sum(members) - 1))
+    score = weighted_verdict(members, [bayes_weight, logistic_weight])
+    combined = bayes.join(linear, "review_id").withColumn("ensemble_score", score)
     combined = materialize(combined.withColumn("prediction", (F.col("ensemble_score") > 0.5).cast("int")))
     trusted = _with_confidence(combined, members)
     return trusted.select("review_id", "label", *members, "ensemble_score", "prediction", "confidence")

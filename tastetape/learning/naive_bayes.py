@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.plans.bounds import constant, small_frame
-from tastetape.plans.workspace import materialize, store_all
+from tastetape.plans.workspace import materialize, release, store_all
 
 log = logging.getLogger(__name__)
 
@@ -165,5 +165,8 @@ def fit_with_unlabelled(
         log.info("Log likelihood after %d refits: %.1f", refits, likelihood)
         if likelihood == previous or abs(likelihood - previous) < tolerance * abs(likelihood):
             return SemiSupervisedFit(model, scored, refits)
+        if model is not labelled:
+            release(model.word_counts)
         model = NaiveBayes.fit(unlabelled.join(scored.withColumn("shares", shares), key), labels, start=labelled)
+        release(scored)
         previous = likelihood

@@ -1,24 +1,26 @@
-"""Balanced Winnow (Littlestone, 1988), trained on shards in parallel and then mixed (McDonald et al., 2010).
+"""Balanced Winnow (Littlestone, 1988), with the mistakes of a whole pass over the documents applied at once.
 
-Each word has a weight for either class. A mistake multiplies the true class's weights of the document's words
-by a factor and divides the other class's by it, so one exponent per word describes both.
+Each word has a weight for either class. Mistakes multiply the true class's weights of the documents' words by a factor
+and divide the other class's by it, so one exponent per word describes both. The exponents stay a table, and the model
+is the same however many tasks work on it.
 """
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastetape.functions import draws, vectors
+from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
-from tastetape.functions.batches import as_matrix, list_lengths, rows_as_lists
-from tastetape.plans.fitting import task_count
+from tastetape.plans.parallel import by_document
+from tastetape.plans.workspace import materialize, release
 
-PROMOTION = 1.2
+PASSES = 4
+# The factor for a word all of whose documents were misjudged in the same direction.
+PROMOTION = 1.5
+# A word's share of mistakes is taken as if it had this many further documents that were judged rightly.
+DAMPING = 10
 # A feature that every document has, which lets the threshold be learned like a weight.
 _ALWAYS = ""
 
@@ -27,34 +29,42 @@ def _features() -> Column:
     return F.array_append("words", _ALWAYS)
 
 
-def _learn_shard(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("turn")
-    features = pc.list_flatten(shard["features"]).combine_chunks().dictionary_encode()
-    targets = as_matrix(shard["targets"])
-    exponents = np.zeros((len(features.dictionary), targets.shape[1]))
-    by_document = np.split(features.indices.to_numpy(), list_lengths(shard["features"]).cumsum()[:-1])
-    for held, target in zip(by_document, targets):
-        is_wrong = np.sinh(exponents[held]).sum(axis=0) * target <= 0
-        exponents[held] += is_wrong * target * math.log(PROMOTION)
-    return pa.table({"word": features.dictionary, "exponents": rows_as_lists(exponents)})
+def _mistakes(examples: DataFrame, exponents: DataFrame, key: str, models: int) -> DataFrame:
+    """The examples that some model misjudges, with their ``targets`` set to 0 for the other models."""
 
+    def unless_right(target: Column, margin: Column) -> Column:
+        return F.when(target * margin < 1e-9, target).otherwise(0)
 
-def fit_winnow(documents: DataFrame, key: str, trains: Sequence[Column]) -> DataFrame:
-    """The ``exponents`` of each ``word``, one per model; ``trains`` says which documents each model sees.
+    weights = exponents.select("word", F.transform("exponents", lambda exponent: F.sinh(exponent)).alias("weights"))
+    held = by_document(examples, key).select(key, "targets", F.explode("features").alias("word")).join(weights, "word")
+    judged = held.groupBy(key, "targets").agg(vector_sum("weights", models).alias("margins"))
+    missed = judged.select(key, F.zip_with("targets", "margins", unless_right).alias("targets"))
+    return examples.drop("targets").join(missed.where(vectors.is_nonzero("targets")), key)
+
+
+def fit_winnow(documents: DataFrame, key: str, trains: Sequence[Column], passes: int = PASSES) -> DataFrame:
+    """The stored ``exponents`` of each ``word``, one per model; ``trains`` says which documents each model sees.
 
     Documents have a ``label`` of 0 or 1 and distinct ``words``.
     """
-    shards = task_count(documents.sparkSession, documents.count(), least=4_000, most=100_000)
-    turns = documents.select(
-        draws.integer_below(shards, "winnow shard", key).alias("shard"),
-        draws.uniform("winnow order", key).alias("turn"),
-        F.array(*[F.when(seen, 2 * F.col("label") - 1).otherwise(0) for seen in trains]).alias("targets"),
-        _features().alias("features"),
-    )
-    by_shard = turns.repartitionById(shards, F.col("shard")).groupBy("shard")
-    learned = by_shard.applyInArrow(_learn_shard, "word string, exponents array<double>")
-    mixed = vectors.divide(vector_sum("exponents", len(trains)), F.lit(shards))
-    return learned.groupBy("word").agg(mixed.alias("exponents"))
+    models, targets = len(trains), F.array(*[F.when(seen, 2 * F.col("label") - 1).otherwise(0) for seen in trains])
+    examples = documents.select(key, targets.alias("targets"), _features().alias("features"))
+
+    def by_word(rows: DataFrame, *more: Column) -> DataFrame:
+        words = rows.withColumn("word", F.explode("features"))
+        return words.groupBy("word").agg(vector_sum("targets", models).alias("pushes"), *more)
+
+    # With all weights equal, every document counts as a mistake.
+    seen = examples.withColumn("seen", vectors.multiply("targets", "targets"))
+    steps = F.transform(vector_sum("seen", models), lambda count: math.log(PROMOTION) / (count + DAMPING))
+    change = vectors.multiply("pushes", "steps")
+    table = materialize(by_word(seen, steps.alias("steps")).select("word", "steps", change.alias("exponents")))
+    for _ in range(passes - 1):
+        pushed = table.join(by_word(_mistakes(examples, table, key, models)), "word", "left")
+        exponents = F.coalesce(vectors.add("exponents", change), "exponents").alias("exponents")
+        table, earlier = materialize(pushed.select("word", "steps", exponents)), table
+        release(earlier)
+    return table.drop("steps")
 
 
 def winnow_predictions(documents: DataFrame, exponents: DataFrame, model: Column) -> DataFrame:
