@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.aggregates import collect_in_order
 from tastetape.learning.datasets import content_words
-from tastetape.operators.lexicon import Lexicon, as_word_sets, explode_words
+from tastetape.operators.lexicon import Lexicon, explode_words
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -18,10 +18,9 @@ def inverted_index_segments(spark: SparkSession, data_dir: str, segment_bits: in
     """
     documents = content_words(read_table(spark, data_dir, "news_articles"), Lexicon.read(spark, data_dir))
     documents, keys = documents.withColumn("segment", F.shiftright("article_id", segment_bits)), ["word", "segment"]
-    article_ids = F.sort_array(F.collect_list("article_id")).alias("article_ids")
-    postings = explode_words(as_word_sets(documents)).groupBy(*keys).agg(F.count("*").alias("doc_count"), article_ids)
-    occurrences = explode_words(documents).groupBy(*keys).agg(F.count("*").alias("term_count"))
-    return postings.join(occurrences, keys).select(*keys, "doc_count", "term_count", "article_ids")
+    article_ids = F.sort_array(F.collect_set("article_id")).alias("article_ids")
+    postings = explode_words(documents).groupBy(*keys).agg(F.count("*").alias("term_count"), article_ids)
+    return postings.select(*keys, F.size("article_ids").cast("bigint").alias("doc_count"), "term_count", "article_ids")
 
 
 @job

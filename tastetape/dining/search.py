@@ -14,7 +14,7 @@ from tastetape.dining.documents import (
     word_weights,
 )
 from tastetape.dining.profile import with_details
-from tastetape.dining.sentiment import business_sentiment, fit_sentiment
+from tastetape.dining.sentiment import business_sentiment, fit_sentiment, hashed_words, review_examples
 from tastetape.functions import vectors
 from tastetape.learning.word_vectors import WordVectors, skip_gram_vectors
 from tastetape.operators.lexicon import Lexicon, count_words, explode_words
@@ -137,10 +137,14 @@ def keyword_recommendations(
         model.save(f"{folder}/topics")
         return mixtures
 
+    def learn_sentiment() -> DataFrame:
+        examples = review_examples(reviews, hashed_words())
+        return business_sentiment(examples, fit_sentiment(examples))
+
     mixtures, sentiment, _ = together(
         spark,
         learn_topics,
-        lambda: business_sentiment(reviews, fit_sentiment(reviews)),
+        learn_sentiment,
         lambda: lexicon.save_stopwords(f"{folder}/stopwords"),
     )
     profiles = mixtures.join(sentiment.select("business_id", "sentiment_score"), "business_id")

@@ -1,13 +1,14 @@
 """A sentiment model learned from the reviews whose stars leave no doubt, and its verdict on each business."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws
 from tastetape.functions.text import WORD
-from tastetape.learning.datasets import polar_reviews, polarity
+from tastetape.learning.datasets import polarity
 from tastetape.learning.linear import fit_logistic, positive_probability
 from tastetape.plans.workspace import materialize, output_folder
 from tastetape.registry import job
@@ -18,31 +19,34 @@ HOLDOUT_SHARE = 0.2
 HASHED_FEATURES = 2**16
 
 
-def _prepared(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumns(
-        {
-            "filled_text": F.coalesce("text", F.lit("")),
-            "held_out": draws.uniform("sentiment holdout", "review_id") < HOLDOUT_SHARE,
-        }
-    )
+def hashed_words(features: int = HASHED_FEATURES) -> PipelineModel:
+    """The steps from text to features. Words are hashed, so the model's size does not depend on the vocabulary."""
+    tokenizer = RegexTokenizer(inputCol="filled_text", outputCol="words", pattern=WORD, gaps=False)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
+    return PipelineModel([tokenizer, hasher])
+
+
+def review_examples(reviews: DataFrame, steps: PipelineModel) -> DataFrame:
+    """The ``features`` of each distinct review, stored once for both training and scoring."""
+    featured = steps.transform(distinct_reviews(reviews).withColumn("filled_text", F.coalesce("text", F.lit(""))))
+    marks = {
+        "label": polarity(),
+        "held_out": draws.uniform("sentiment holdout", "review_id") < HOLDOUT_SHARE,
+        "has_text": F.col("text").isNotNull(),
+    }
+    return materialize(featured.withColumns(marks).select("business_id", *marks, "features"))
 
 
-def fit_sentiment(reviews: DataFrame, features: int = HASHED_FEATURES) -> PipelineModel:
-    """Logistic regression on hashed words, so the model's size does not depend on the vocabulary."""
-    stages = [
-        RegexTokenizer(inputCol="filled_text", outputCol="words", pattern=WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-    ]
-    training = _prepared(polar_reviews(reviews)).where(~F.col("held_out"))
-    examples = materialize(PipelineModel(stages).transform(training).select("label", "features"))
-    return PipelineModel([*stages, fit_logistic(examples)])
+def fit_sentiment(examples: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression on the labelled examples that are not held out."""
+    return fit_logistic(examples.where(F.col("label").isNotNull() & ~F.col("held_out")).select("label", "features"))
 
 
-def business_sentiment(reviews: DataFrame, model: PipelineModel) -> DataFrame:
+def business_sentiment(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each business's mean probability of a positive review, and the model's accuracy on held-out reviews."""
-    scored = model.transform(_prepared(distinct_reviews(reviews)))
-    scored = scored.withColumn("score", F.when(F.col("text").isNull(), 0.0).otherwise(positive_probability()))
-    is_right = F.when(F.col("held_out"), (F.col("score") > 0.5) == (polarity() == 1))
+    score = F.when(F.col("has_text"), positive_probability()).otherwise(0.0)
+    scored = model.transform(examples).withColumn("score", score)
+    is_right = F.when(F.col("held_out"), (F.col("score") > 0.5) == (F.col("label") == 1))
     totals = materialize(
         scored.groupBy("business_id").agg(
             F.count("*").alias("reviews_scored"),
@@ -67,10 +71,12 @@ def review_sentiment_scores(
     reviews = read_table(spark, data_dir, "reviews")
     folder = output_folder(spark, output_dir, "review-sentiment")
     if model_dir:
-        model = PipelineModel.load(model_dir)
+        *steps, model = PipelineModel.load(model_dir).stages
+        examples = review_examples(reviews, PipelineModel(steps))
     else:
-        model = fit_sentiment(reviews)
-        model.write().overwrite().save(f"{folder}/model")
-    scores = business_sentiment(reviews, model)
+        examples = review_examples(reviews, hashed_words())
+        model = fit_sentiment(examples)
+        PipelineModel([*hashed_words().stages, model]).write().overwrite().save(f"{folder}/model")
+    scores = business_sentiment(examples, model)
     write_json_lines(scores, f"{folder}/scores", files)
     return scores

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.evaluation.measures import accuracy_by_coverage, class_report, threshold_curve
-from tastetape.learning.datasets import polar_reviews
+from tastetape.learning.datasets import polarity
 from tastetape.news.sentiment import polarity_name
 from tastetape.operators.lexicon import Lexicon
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
-from tastetape.sources.tables import distinct_reviews, read_table
+from tastetape.sources.tables import read_table
 
 CLASSES = ("negative", "neutral", "positive")
 
 
 def _polar_valences(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = polar_reviews(read_table(spark, data_dir, "reviews")).drop("is_test")
-    return Lexicon.read(spark, data_dir).valences(reviews, "text")
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", polarity().alias("label"), "text")
+    return Lexicon.read(spark, data_dir).valences(reviews.dropna(subset="label"), "text")
 
 
 @job
 def sentiment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sign of each review's lexicon score with its stars, class by class."""
-    rated = distinct_reviews(read_table(spark, data_dir, "reviews").where(F.col("stars").between(1, 5)))
+    rated = read_table(spark, data_dir, "reviews").where(F.col("stars").between(1, 5))
     scored = Lexicon.read(spark, data_dir).valences(rated.select("review_id", "stars", "text"), "text")
     verdicts = {"label": polarity_name(F.col("stars") - 3), "prediction": polarity_name(F.col("valence"))}
     return class_report(scored.withColumns(verdicts), CLASSES).select(

@@ -13,12 +13,13 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tastetape.functions.text import collapse_space
+from tastetape.functions.text import collapse_space, only_if_matching
 
 # A comment, a script or style element with its content, or any other tag; each may be left unclosed.
 _MARKUP = (
@@ -141,9 +142,12 @@ def decode_entities(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def decode_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([value and _ENTITY.sub(decode, value) for value in texts.to_pylist()], texts.type)
+        has_entity = texts.is_valid()
+        decoded = pa.array([_ENTITY.sub(decode, value) for value in texts.drop_null().to_pylist()], texts.type)
+        return pc.replace_with_mask(texts, has_entity, decoded)
 
-    return decode_texts(text)
+    # Only the texts that have an entity travel to Python.
+    return F.coalesce(decode_texts(only_if_matching(text, "&[#A-Za-z0-9]+;")), text)
 
 
 def plain_text(page: Column | str) -> Column:

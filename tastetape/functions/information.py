@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tastetape.functions import vectors
 
 LN2 = math.log(2)
+_SERIES_TERMS = 55
+_NEWTON_STEPS = 7
 
 
 def xlogx(value: Column) -> Column:
@@ -45,11 +47,19 @@ def js_term(p: Column, q: Column) -> Column:
 
 
 def normal_quantile(probability: Column) -> Column:
-    """The inverse of the standard normal distribution function, from the maths library inside Spark."""
-    inverse_error = F.java_method(
-        F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"), 2.0 * probability - 1.0
-    )
-    return math.sqrt(2) * inverse_error.cast("double")
+    """The inverse of the standard normal distribution function, to ten digits or more from 1e-6 to 1 - 1e-6.
+
+    Pólya's approximation is refined by Newton's method on the power series of the distribution function.
+    """
+    excess = probability - 0.5
+    guess = F.signum(excess) * F.sqrt(-math.pi / 2 * F.log1p(-4 * excess * excess))
+
+    def improve(x: Column, _: Column) -> Column:
+        divisors = F.sequence(F.lit(2 * _SERIES_TERMS + 1), F.lit(3), F.lit(-2))
+        series = x * F.aggregate(divisors, F.lit(1.0), lambda rest, divisor: 1 + rest * x * x / divisor)
+        return x - series + excess * math.sqrt(2 * math.pi) * F.exp(x * x / 2)
+
+    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), guess, improve)
 
 
 def logistic(score: Column) -> Column:

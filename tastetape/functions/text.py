@@ -49,6 +49,11 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
 
 
+def only_if_matching(text: Column | str, pattern: str) -> Column:
+    """The text, computed once, if ``pattern`` occurs in it; otherwise null."""
+    return F.get(F.filter(F.array(text), lambda whole: whole.rlike(pattern)), 0)
+
+
 def strip_accents(text: Column | str) -> Column:
     """The text in Unicode form NFKD without its combining marks."""
 
@@ -56,4 +61,5 @@ def strip_accents(text: Column | str) -> Column:
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFKD")
 
-    return F.regexp_replace(decompose(text), r"\p{M}", "")
+    # ASCII texts stay as they are, and do not travel to Python.
+    return F.coalesce(F.regexp_replace(decompose(only_if_matching(text, r"[^\x00-\x7F]")), r"\p{M}", ""), text)

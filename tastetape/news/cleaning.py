@@ -39,6 +39,6 @@ def news_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def news_length_histogram(spark: SparkSession, data_dir: str, bins: int = 1_000) -> DataFrame:
     """Count the articles by their number of words, in bins of equal width."""
-    contents = distinct_articles(read_table(spark, data_dir, "news_articles")).select("content")
-    lengths = Lexicon.read(spark, data_dir).with_words(contents, "content").select(F.size("words").alias("length"))
+    documents = Lexicon.read(spark, data_dir).with_words(read_table(spark, data_dir, "news_articles"), "content")
+    lengths = distinct_articles(documents.select("article_id", F.size("words").alias("length")))
     return histogram(lengths, "length", bins, at_least=1).withColumnRenamed("rows", "articles")

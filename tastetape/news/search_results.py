@@ -106,7 +106,8 @@ def news_index_flatten(spark: SparkSession, data_dir: str, output_dir: str | Non
         "category",
         "section",
     )
-    by_year = headlines.withColumn("year", F.year("news_date")).write.partitionBy("publisher", "year")
+    dated = headlines.withColumn("year", F.year("news_date")).hint("rebalance", "publisher", "year")
+    by_year = dated.write.partitionBy("publisher", "year")
     unparsed = entries.where(~F.col("is_valid")).select("file_id", "publisher", "file_path")
     together(
         spark,

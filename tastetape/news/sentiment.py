@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.registry import job
-from tastetape.sources.tables import distinct_articles, read_table
+from tastetape.sources.tables import read_table
 
 POLARITIES = ("positive", "neutral", "negative")
 BUCKET_DAYS = 5
@@ -27,8 +27,8 @@ def squashed(valence: Column) -> Column:
 
 
 def dated_headlines(articles: DataFrame, *columns: str) -> DataFrame:
-    """``article_id``, ``news_date``, the given ``columns`` and the ``text`` to score of each distinct article."""
-    return distinct_articles(articles.where(F.col("published_at").isNotNull())).select(
+    """``article_id``, ``news_date``, the given ``columns`` and the ``text`` to score of each dated row."""
+    return articles.where(F.col("published_at").isNotNull()).select(
         "article_id",
         F.col("published_at").cast("date").alias("news_date"),
         F.when(F.length("headline") > FRAGMENT_LENGTH, F.col("headline")).alias("text"),

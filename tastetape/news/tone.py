@@ -1,19 +1,21 @@
 """Lexicon sentiment that heeds negation, degree, contrast and emphasis, after Hutto and Gilbert (2014)."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions.text import WORD, matches
 from tastetape.news.sentiment import dated_headlines, squashed
 from tastetape.operators.lexicon import Lexicon
+from tastetape.plans.bounds import collect_if_small, constant
 from tastetape.registry import job
-from tastetape.sources.tables import read_table
+from tastetape.sources.tables import distinct_articles, read_table
 
-# English words that turn, strengthen or weaken the sentiment of what follows. "t" is what is left of "n't".
-NEGATIONS = ("cannot", "neither", "never", "no", "none", "nor", "not", "nothing", "t", "without")
-INTENSIFIERS = ("absolutely", "completely", "extremely", "highly", "more", "most", "really", "so", "totally", "very")
-SOFTENERS = ("almost", "barely", "hardly", "less", "partly", "scarcely", "slightly", "somewhat")
-CONTRAST = "but"
+# A word; the "t" of "isn't" keeps its apostrophe, which tells it from the "T" of "AT&T".
+TOKEN = rf"(?:(?<=[nN])['’](?=[tT](?!{WORD})))?{WORD}"
+CONTRACTED_NOT = "'t"
+MAX_MODIFIERS = 10_000
 
 # The published effects of each rule on a valence.
 NEGATION_FACTOR = -0.74
@@ -24,31 +26,59 @@ BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
 
 
-def _modifiers() -> dict[str, Column]:
+class Modifiers(NamedTuple):
+    """The words that turn what follows, that strengthen or weaken it by ``degrees``, and that mark a contrast."""
+
+    negations: list[str]
+    degrees: dict[str, float]
+    contrasts: list[str]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """From a short table of ``word``, ``role`` and ``strength``."""
+        rows = collect_if_small(table.dropna(subset="word").fillna(0, "strength"), MAX_MODIFIERS)
+        if rows is None:
+            raise ValueError(f"more than {MAX_MODIFIERS} modifier words")
+        negations, contrasts = ([row.word for row in rows if row.role == role] for role in ("negation", "contrast"))
+        return cls(negations, {row.word: row.strength for row in rows if row.role == "degree"}, contrasts)
+
+
+ENGLISH = Modifiers(
+    negations=["cannot", "neither", "never", "no", "none", "nor", "not", "nothing", "without"],
+    degrees=dict.fromkeys(["completely", "extremely", "highly", "more", "most", "really", "so", "very"], DEGREE_STEP)
+    | dict.fromkeys(["almost", "barely", "hardly", "less", "partly", "scarcely", "slightly", "somewhat"], -DEGREE_STEP),
+    contrasts=["but"],
+)
+
+
+def _effects(modifiers: Modifiers) -> dict[str, Column]:
     """For the token at ``position``, the ``boost`` to add to the size of its valence and the ``factor`` on both."""
     position, token = F.col("position"), F.col("token")
+    negations = constant([*modifiers.negations, CONTRACTED_NOT], "array<string>")
+    degrees = constant(modifiers.degrees, "map<string, double>")
     boost = F.when(F.col("has_lower_case") & (token == F.upper(token)), CAPITALS_STEP).otherwise(0.0)
     factor = F.when(F.col("turn") == 0, 1.0).when(position < F.col("turn"), BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
     for distance, strength in DEGREE_BY_DISTANCE.items():
         earlier = F.get("words", position - distance)
-        degree = F.when(earlier.isin(*INTENSIFIERS), 1).when(earlier.isin(*SOFTENERS), -1).otherwise(0)
-        boost += degree * DEGREE_STEP * strength
-        factor *= F.when(earlier.isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0)
+        boost += F.zeroifnull(F.try_element_at(degrees, earlier)) * strength
+        factor *= F.when(F.array_contains(negations, earlier), NEGATION_FACTOR).otherwise(1.0)
     return {"boost": boost, "factor": factor}
 
 
-def rule_valences(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def rule_valences(texts: DataFrame, lexicon: Lexicon, modifiers: Modifiers = ENGLISH) -> DataFrame:
     """Replace the ``text`` of distinct rows by its plain summed ``valence`` and by its ``rule_valence``."""
+    contrasts = constant(modifiers.contrasts, "array<string>")
     keys = [name for name in texts.columns if name != "text"]
     exclamations = F.least(F.zeroifnull(F.regexp_count("text", F.lit("!"))), F.lit(MAX_EXCLAMATIONS))
     tokens = (
         texts.withColumns({"exclamations": exclamations, "has_lower_case": F.col("text").rlike(r"\p{Ll}")})
-        .withColumn("tokens", matches("text", WORD))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("turn", F.array_position("words", CONTRAST))
+        .withColumn("tokens", matches("text", TOKEN))
+        .withColumn("words", F.transform("tokens", lambda token: F.translate(F.lower(token), "’", "'")))
+        .withColumn("turn", F.zeroifnull(F.array_position("words", F.get(F.array_intersect("words", contrasts), 0))))
         .select("*", F.posexplode_outer("tokens").alias("position", "token"))
-        .withColumns({"word": F.get("words", "position"), **_modifiers()})
+        .withColumn("word", F.ltrim(F.get("words", "position"), F.lit("'")))
         .join(lexicon.charged_words().select("word", "valence"), "word", "left")
+        .withColumns(_effects(modifiers))
     )
     adjusted = (F.col("valence") + F.signum("valence") * F.col("boost")) * F.col("factor")
     sums = tokens.groupBy(*keys, "exclamations").agg(
@@ -63,8 +93,9 @@ def rule_valences(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 @job
 def headline_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every dated headline from -1 to 1, by its words alone and with the rules, under which 'not good' is bad."""
-    headlines = dated_headlines(read_table(spark, data_dir, "news_articles"))
-    return rule_valences(headlines, Lexicon.read(spark, data_dir)).select(
+    headlines = distinct_articles(dated_headlines(read_table(spark, data_dir, "news_articles")))
+    modifiers = Modifiers.of(read_table(spark, data_dir, "sentiment_modifiers"))
+    return rule_valences(headlines, Lexicon.read(spark, data_dir), modifiers).select(
         "article_id",
         "news_date",
         squashed(F.col("valence")).alias("plain_score"),

@@ -83,12 +83,16 @@ class Lexicon:
         return self.table.where(F.col("valence").isNotNull() & ~F.isnan("valence"))
 
     def valences(self, documents: DataFrame, text: str, skip_stopwords: bool = False) -> DataFrame:
-        """Replace ``text`` by ``valence``, the summed sentiment of its words. Rows must be distinct."""
+        """Replace ``text`` by ``valence``, the summed sentiment of its words.
+
+        Rows that agree in all other columns must be copies. They count once, and only their sums are shuffled.
+        """
         entries = self.charged_words().where(~F.col("is_stop")) if skip_stopwords else self.charged_words()
         others = [name for name in documents.columns if name != text]
-        tokens = documents.select(*others, F.explode_outer(words(text)).alias("word"))
+        tokens = documents.select(*others, F.posexplode_outer(words(text)).alias("position", "word"))
         scored = tokens.join(entries.select("word", "valence"), "word", "left")
-        return scored.groupBy(*others).agg(F.coalesce(F.sum("valence"), F.lit(0.0)).alias("valence"))
+        copies = F.count_if(F.zeroifnull("position") == 0)
+        return scored.groupBy(*others).agg((F.zeroifnull(F.sum("valence")) / copies).alias("valence"))
 
     @cached_property
     def dimensions(self) -> int:

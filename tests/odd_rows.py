@@ -132,6 +132,7 @@ ODD_ROWS = {
     "lexicon": [{"word": "b2b_zero", "is_stop": False, "embedding": [0.0] * 16}],
     "school_records": _numbered("record_id", [{"dataset": name, "raw_line": line} for name, line in SCHOOL_LINES]),
     "tagged_passages": _numbered("passage_id", PASSAGES, is_test=False),
+    "sentiment_modifiers": [{"word": "roleless"}, {"word": "weightless", "role": "degree"}],
     "documents": _numbered("doc_id", DOCUMENTS),
     "pages": _numbered("page_id", [{}, {"html": ""}]),
     "embeddings": _numbered("vec_id", [{"embedding": vector} for vector in VECTORS], label=ODD_LABEL),

@@ -110,6 +110,12 @@ def test_information_measures(spark):
     assert list(row.first()) == pytest.approx([1.5, 1.0, math.inf, NormalDist().inv_cdf(0.0005)], rel=1e-12)
 
 
+def test_normal_quantiles_far_into_the_tails(spark):
+    chances = [1e-6, 1e-3, 0.3, 0.5, 0.975, 1 - 1e-6]
+    row = spark.range(1).select(F.transform(F.lit(chances), lambda chance: information.normal_quantile(chance))).first()
+    assert row[0] == pytest.approx([NormalDist().inv_cdf(chance) for chance in chances], rel=1e-10)
+
+
 def test_draws_follow_their_distributions(spark):
     rows = spark.range(20_000).select(
         draws.poisson(F.lit(1.0), "a", "id"),

@@ -110,6 +110,9 @@ def test_sentiment_rules_by_hand(spark):
         "not good": 2 * -0.74,
         "isn't a very good day": (2 + 0.293) * -0.74,
         "not one two three good": 2,
+        "AT&T gets good award": 2,
+        "a T-shirt, good": 2,
+        "CAN’T BE GOOD": 2 * -0.74,
         "slightly, then bad": -1 + 0.293 * 0.95,
         "good but bad": 2 * 0.5 - 1 * 1.5,
         "a BAD day!!!!!!": -1 - 0.733 - 4 * 0.292,
@@ -125,6 +128,18 @@ def test_sentiment_rules_by_hand(spark):
     assert dict(scored.select("headline", "rule_valence").collect()) == pytest.approx(expected)
 
 
+def test_modifier_words_come_from_their_table(spark, tmp_path):
+    roles = [("nix", "negation", None), ("mega", "degree", 0.5), ("yet", "contrast", None)]
+    folder = write_tables(
+        tmp_path,
+        sentiment_modifiers=[dict(zip(("word", "role", "strength"), row)) for row in roles],
+        lexicon=[{"word": "good", "is_stop": False, "valence": 2.0}],
+        news_articles=[{"article_id": 1, "published_at": datetime(2018, 1, 1), "headline": "Yet nix mega good"}],
+    )
+    valence = 2.5 * -0.74 * 1.5
+    assert tone.headline_rule_sentiment(spark, folder).first()[-1] == pytest.approx(valence / (valence**2 + 15) ** 0.5)
+
+
 def test_plain_headline_scores_average_to_the_daily_sentiment(spark, odd_dir):
     scored = records(tone.headline_rule_sentiment(spark, odd_dir))
     means = {day: np.mean([row["plain_score"] for row in rows]) for day, rows in grouped(scored, "news_date").items()}

@@ -58,3 +58,16 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, odd_dir,
     names = steps(plan_of(all_jobs()[name](spark, odd_dir)))
     assert names.count("Exchange") == shuffles
     assert not [step for step in names if re.search("Python|Cartesian|NestedLoop", step)]
+
+
+def test_the_index_scans_and_splits_the_corpus_once(spark, odd_dir):
+    plan = plan_of(all_jobs()["inverted_index_segments"](spark, odd_dir))
+    assert steps(plan).count("Scan") == plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["sentiment_classification_report", "sentiment_threshold_curve", "headline_sentiment_daily"]
+)
+def test_texts_become_scores_before_they_are_shuffled(spark, odd_dir, name):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(all_jobs()[name](spark, odd_dir)))
+    assert shuffled and not any(re.search(r"\b(text|headline)#", columns) for columns in shuffled)
