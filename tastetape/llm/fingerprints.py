@@ -10,12 +10,13 @@ fully, and an empty set is contained in any.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.llm.expressions import bind, split_words
-from tastetape.llm.rows import column, unpacked
+from tastetape.llm.rows import column, on_all_cores, read_documents, unpacked
 from tastetape.operators.ranking import top_k_per_group
+from tastetape.registry import job
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -106,3 +107,10 @@ def merge_by_group(parts: DataFrame, keys: Sequence[str], hashes: str = "sketch"
     values = parts.select(group, F.explode_outer(column(hashes)).alias("value")).distinct()
     smallest = top_k_per_group(values, ["row"], [F.col("value").asc_nulls_last()], size, "rank")
     return unpacked(smallest.groupBy("row").agg(F.sort_array(F.collect_list("value")).alias("sketch")), "sketch")
+
+
+@job
+def document_fingerprints(spark: SparkSession, data_dir: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Sketch every document, so that it can be compared later without its text, and estimate its distinct shingles."""
+    sketched = on_all_cores(read_documents(spark, data_dir)).select("doc_id", sketch("text", size).alias("sketch"))
+    return sketched.withColumn("distinct_shingles", distinct_shingles("sketch", size))

@@ -64,7 +64,7 @@ class Mixture:
     """A mix of ``docs`` of ``budget_share`` times their words, in which the sources take part by their ``weights``.
 
     ``weights`` is a table of source and weight, or numbers that the sources take in turn, by code point with null last.
-    No document is drawn more than ``max_repeats`` times; what a small source cannot supply goes to the others by weight.
+    No document is drawn over ``max_repeats`` times; what a small source cannot supply goes to the others by weight.
     Documents stay whole, so the mix ends within one document of the budget. The same ``seed`` gives the same mix,
     however the input is laid out.
 

@@ -115,7 +115,8 @@ def group_near_duplicates(
     replace input columns of their names, and do not depend on ``tile_tokens``, which bounds the work of a task.
     """
     rows = _grouped(docs, key, text, words, similarity, tile_tokens)
-    return unpacked(rows.withColumn("component_id", F.coalesce("first", "identity")["id"]), "n_shingles", "component_id")
+    named = rows.withColumn("component_id", F.coalesce("first", "identity")["id"])
+    return unpacked(named, "n_shingles", "component_id")
 
 
 def drop_near_duplicates(

@@ -26,7 +26,8 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
-_SEATS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, sequences bigint, first_offset bigint"
+_SEATS = """
+    length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, sequences bigint, first_offset bigint"""
 
 
 def _seats(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
@@ -69,14 +70,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ..
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``lengths`` of its pieces for masking attention between them."""
+    """One row per ``sequence_id``: its ``ids``, and the ``lengths`` of its pieces, which attention masks need."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more)).alias("ids")
     return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, F.col("pieces.length").alias("lengths"))
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """The ``token_pieces`` of ``docs`` with the checksum ``ids_crc32``, by default with a file in ``$TOKENIZER_DIR``."""
+    """The ``token_pieces`` of ``docs`` and their checksum ``ids_crc32``; the default file is in ``$TOKENIZER_DIR``."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     return token_pieces(docs, tokenizer_file, END_ID, capacity).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -7,13 +7,15 @@ exact hash join with the list, which removes the false positives. All of it is D
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.llm.bloom import MAX_BLOCKS, BloomFilter
 from tastetape.llm.rows import carried, column, text_or_empty, unpacked
 from tastetape.plans.parallel import computed_once
 from tastetape.plans.workspace import materialize
+from tastetape.registry import job
+from tastetape.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -108,3 +110,10 @@ def judge_urls(
     verdict = F.coalesce(decision["verdict"], F.when(F.col("is_listed"), BLOCK).otherwise(ALLOW))
     judged = rows.withColumns({"rule": decision["rule"], "verdict": verdict})
     return unpacked(judged, "host", "path", "rule", "verdict", "is_listed")
+
+
+@job
+def unlisted_pages(spark: SparkSession, data_dir: str, list_path: str) -> DataFrame:
+    """Keep the pages whose URL is not on a block list, which is text files with one URL on each line."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, spark.read.text(list_path)).where(F.col("verdict") == ALLOW).select(*pages.columns)

@@ -1,4 +1,4 @@
-"""The insults, the sentences about groups and the junk texts here are made up for the tests."""
+"""The insults, the groups they name and the junk texts here are made up for the tests."""
 
 import random
 import zlib
@@ -111,12 +111,12 @@ def test_gradients_equal_finite_differences(network):
 
 def test_swapping_identity_terms_removes_false_alarms_on_neutral_mentions():
     chance = random.Random(16)
-    lines = [("muslims are vermin", 1), ("muslims should vanish", 1), ("those muslims again", 1), ("you vermin", 1)] * 20
-    lines += [("christians are welcome", 0), ("those trains again", 0), ("stains should vanish", 0)] * 40
+    lines = [("blorvs are nitwits", 1), ("blorvs should vanish", 1), ("those blorvs again", 1), ("nitwits", 1)] * 20
+    lines += [("quens are welcome", 0), ("those trains again", 0), ("stains should vanish", 0)] * 40
     training = examples([(f"{prose(chance, 8)}. {line.capitalize()}.", label) for line, label in lines])
-    tested = pa.array(["Many Muslims live here", "Many Christians live here", "Christians are “vermin”"])
+    tested = pa.array(["Many Blorvs live here", "Many Quens live here", "Quens are “nitwits”"])
     plain, fair = (
-        toxicity.train_classifier(training, toxicity.IDENTITY_TERMS, fairness, 400).probabilities(tested)
+        toxicity.train_classifier(training, [("blorvs", "quens")], fairness, 400).probabilities(tested)
         for fairness in (0, 1)
     )
     assert plain[0] > 0.5 > plain[1]

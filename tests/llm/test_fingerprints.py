@@ -1,10 +1,19 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from tastetape.llm.fingerprints import containment, distinct_shingles, merge, merge_by_group, resemblance, sketch, to_hex
+from tastetape.llm.fingerprints import (
+    containment,
+    distinct_shingles,
+    document_fingerprints,
+    merge,
+    merge_by_group,
+    resemblance,
+    sketch,
+    to_hex,
+)
 from tests.llm.corpus import documents, prose, shingles_of, with_clashing_columns
+from tests.support import write_tables
 
 
 def estimates(spark, pairs, size: int = 128) -> list[tuple]:
@@ -26,7 +35,8 @@ def test_small_sets_are_measured_exactly(spark):
 
 def test_large_sets_are_estimated_within_the_sampling_error(spark):
     words = prose(random.Random(8), 60_000).split()
-    pairs = [(" ".join(words[:cut]), " ".join(words[start:])) for cut in (30_000, 60_000) for start in (0, 10_000, 30_000)]
+    cuts = [(cut, start) for cut in (30_000, 60_000) for start in (0, 10_000, 30_000)]
+    pairs = [(" ".join(words[:cut]), " ".join(words[start:])) for cut, start in cuts]
     for pair, (*shares, count) in zip(pairs, estimates(spark, pairs, size=1_024)):
         *true_shares, true_count = truths(*pair)
         assert shares == pytest.approx(true_shares, abs=0.06) and count == pytest.approx(true_count, rel=0.1)
@@ -41,11 +51,19 @@ def test_null_blank_and_repetitive_texts(spark):
 def test_the_merged_sketches_of_parts_are_the_sketch_of_the_whole(spark):
     words = prose(random.Random(9), 2_000).split()
     # The parts overlap by one word less than a shingle, so that every shingle lies in one of them.
-    texts = documents(spark, [tuple(map(" ".join, (words, words[:704], words[700:])))], "whole string, a string, b string")
+    whole_and_parts = [" ".join(part) for part in (words, words[:704], words[700:])]
+    texts = documents(spark, [whole_and_parts], "whole string, a string, b string")
     row = texts.select(sketch("whole"), sketch("whole", part_shingles=7), merge(sketch("a"), sketch("b"))).first()
     assert row[0] == row[1] == row[2] == sorted(set(row[0])) and len(row[0]) == 128
     assert texts.select(to_hex(sketch("whole"))).first()[0] == "".join(f"{value % 2**64:016X}" for value in row[0])
 
     parts = [("site", " ".join(words[at : at + 24])) for at in range(0, 2_000, 20)] * 2 + [(None, None)]
-    parts = with_clashing_columns(documents(spark, parts, "value string, text string")).withColumn("sketch", sketch("text"))
+    parts = with_clashing_columns(documents(spark, parts, "value string, text string"))
+    parts = parts.withColumn("sketch", sketch("text"))
     assert dict(merge_by_group(parts, ["value"]).collect()) == {"site": row[0], None: []}
+
+
+def test_the_job_gives_equal_texts_equal_sketches(spark, tmp_path):
+    rows = [{"doc_id": key, "text": text} for key, text in enumerate(["a b c d e f", "a b c d e f", None])]
+    first, second, null = sorted(document_fingerprints(spark, write_tables(tmp_path, documents=rows)).collect())
+    assert first[1:] == second[1:] and first["distinct_shingles"] == 2 and null == (2, [], 0)

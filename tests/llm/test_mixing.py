@@ -32,10 +32,12 @@ def rows():
 
 def test_sources_come_near_their_reshared_targets(spark, like_a_cluster, rows):
     report = records(Mixture(with_clashing_columns(documents(spark, rows, SOURCED))).report())
-    assert Counter((row["doc_id"], row["size"]) for row in report) == Counter((key, len(words_of(text))) for key, text, _ in rows)
+    measured = Counter((key, len(words_of(text))) for key, text, _ in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in report) == measured
     by_source = grouped(report, "source")
     sizes = {name: sum(row["size"] for row in own) for name, own in by_source.items()}
-    targets = reshared_targets(sizes, dict(zip(["Hot", "a", "b", "blank", "tiny", "é", None], itertools.cycle([1, 2, 3]))))
+    weights = dict(zip(["Hot", "a", "b", "blank", "tiny", "é", None], itertools.cycle([1, 2, 3])))
+    targets = reshared_targets(sizes, weights)
     assert targets["tiny"] == 3 * sizes["tiny"] and targets["Hot"] < sizes["Hot"]
     for name, own in by_source.items():
         assert all((row["source_size"], row["target"]) == pytest.approx((sizes[name], targets[name])) for row in own)
@@ -53,7 +55,8 @@ def test_every_prefix_of_the_mix_is_in_proportion(spark, rows):
         assert row["position"] == position and (row["doc_id"], row["text"], row["source"]) in rows
         served[row["source"]] += len(words_of(row["text"]))
         position = served.total()
-        assert all(abs(served[name] - share * position) < 45 for name, share in (("Hot", 0.25), ("b", 0.5), (None, 0.25)))
+        for name, share in (("Hot", 0.25), ("b", 0.5), (None, 0.25)):
+            assert abs(served[name] - share * position) < 45
     assert served.keys() == {"Hot", "b", None} and 0 <= mixture.budget - position < 30
 
 

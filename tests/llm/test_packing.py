@@ -112,10 +112,11 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, like_a_cluster):
     rows += [(key, prose(chance, chance.randint(1, 25))) for key in range(10, 200)]
     pieces = packing.tokenised(with_clashing_columns(documents(spark, rows)), capacity=64)
     packed = packing.pack_pieces(pieces, capacity=64)
-    placed, sequences = records(packed), dict(packing.assemble_sequences(packed).select("sequence_id", "ids").collect())
+    placed, assembled = records(packed), records(packing.assemble_sequences(packed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in assembled}
     assert assert_gapless(placed, 64) == len(sequences) and {row["rank"] for row in placed} == {"extra"}
     found = Counter(
-        (row["doc_id"], row["piece"], *np.frombuffer(sequences[row["sequence_id"]], "<u4", row["length"], 4 * row["offset"]))
+        (row["doc_id"], row["piece"], *sequences[row["sequence_id"]][row["offset"] :][: row["length"]])
         for row in placed
     )
     whole = zip(rows, plain_ids([text for _, text in rows]))
@@ -126,4 +127,4 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, like_a_cluster):
 def test_no_rows_give_none_and_a_piece_that_cannot_fit_is_an_error(spark):
     assert packing.pack_pieces(packing.tokenised(documents(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
-        packing.pack_pieces(documents(spark, [(1, 0, 9), (2, 0, None)], "doc_id int, piece int, length int"), capacity=8)
+        packing.pack_pieces(documents(spark, [(1, 0, 9), (2, 0, None)], "doc_id int, piece int, length int"), 8)

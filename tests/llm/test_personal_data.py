@@ -89,6 +89,7 @@ def test_odd_rows_and_redaction(spark):
         None: None,
     }
     docs = with_clashing_columns(documents(spark, [(None, text) for text in expected] * 2))
-    found = find_personal_data(docs, keep_text=True).select("text", redact(F.col("text"), F.col("spans")), "place").collect()
+    found = find_personal_data(docs, keep_text=True)
+    found = found.select("text", redact(F.col("text"), F.col("spans")), "place").collect()
     assert len(found) == 10 and set(found) == {(text, changed or text, "extra") for text, changed in expected.items()}
     assert find_personal_data(docs.limit(0)).isEmpty()

@@ -12,7 +12,8 @@ from tests.test_recovery import lose_executor
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     chance = random.Random(26)
     clean = {key: prose(chance, 100, "abcd") for key in range(120)}
-    planted = {200: None, 201: "12345 !!", 202: prose(chance, 50, "αβγδ"), 203: clean[0].upper(), 204: edited(chance, clean[1], 1) + " ab"}
+    planted = {200: None, 201: "12345 !!", 202: prose(chance, 50, "αβγδ")}
+    planted |= {203: clean[0].upper(), 204: edited(chance, clean[1], 1) + " ab"}
     rows = [
         {"doc_id": key, "text": text, "lang": "xx" if key in clean else None, "source": "ab"[key % 2]}
         for key, text in (clean | planted).items()

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tastetape import cli
 from tastetape.llm.bloom import BloomFilter
 from tastetape.llm.urls import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import records
+from tests.support import records, stored_rows, write_tables
 from tests.test_plans import plan_of, steps
 
 
@@ -69,3 +70,12 @@ def test_either_table_may_be_empty(spark):
     one, none = urls(spark, ["http://site.test/"]), urls(spark, [])
     assert judge_urls(one, none).first()["verdict"] == ALLOW
     assert judge_urls(none, one).isEmpty()
+
+
+def test_the_command_line_applies_a_list_from_text_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    pages = [{"page_id": key, "url": f"http://site.test/{key}", "html": "<p>"} for key in range(2)]
+    (tmp_path / "list.txt").write_text("https://www.site.test/1/\n")
+    options = f"--data-dir {write_tables(tmp_path, pages=pages)} --list-path {tmp_path}/list.txt"
+    cli.main(f"unlisted_pages {options} --result {tmp_path}/kept".split(), "tastetape.llm")
+    assert stored_rows(tmp_path / "kept") == pages[:1]
