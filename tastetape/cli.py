@@ -49,9 +49,9 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names, then store or show its result."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, package: str = __package__) -> None:
+    """Run the job of ``package`` that ``argv`` names, then store or show its result."""
+    jobs = all_jobs(package)
     options = vars(build_parser(jobs).parse_args(argv))
     function, result_path = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -2,7 +2,7 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 _JOBS: dict[str, Callable] = {}
@@ -14,9 +14,16 @@ def job(function: Callable) -> Callable:
     return function
 
 
-def all_jobs() -> dict[str, Callable]:
-    """Every job of the library by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
+def _modules(package: str) -> Iterator[str]:
+    """The modules under ``package``. A subpackage with a command line of its own is a separate tool and is skipped."""
+    for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
+        if not module.ispkg and module.name != "__main__":
+            yield f"{package}.{module.name}"
+        elif module.ispkg and not Path(module.module_finder.path, module.name, "__main__.py").exists():
+            yield from _modules(f"{package}.{module.name}")
+
+
+def all_jobs(package: str = __package__) -> dict[str, Callable]:
+    """Every job of ``package`` by name."""
+    modules = {importlib.import_module(name).__name__ for name in _modules(package)}
+    return {name: function for name, function in sorted(_JOBS.items()) if function.__module__ in modules}
