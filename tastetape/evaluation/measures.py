@@ -93,6 +93,29 @@ def threshold_curve(scored: DataFrame, score: str, thresholds: Sequence[float])
     )
 
 
+def score_bands(scores: DataFrame, classes: DataFrame, bands: int) -> DataFrame:
+    """For each class and each of ``bands`` equal bands of ``score`` from 0 to 1, how often the class ``is_right``.
+
+    ``classes`` has one column, which ``scores`` has too. ``threshold_precision`` covers a band and all higher ones.
+    """
+    (label,) = classes.columns
+    band = F.least(F.floor(F.round(F.col("score") * bands, 9)), F.lit(bands - 1)).cast("int")
+    filled = scores.groupBy(label, band.alias("band")).agg(
+        F.count("*").alias("rows"), F.count_if("is_right").alias("correct"), F.avg("score").alias("mean_score")
+    )
+    grid = classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    upwards = Window.partitionBy(label).orderBy(F.desc("band"))
+    return grid.join(filled, [label, "band"], "left").fillna(0, ["rows", "correct"]).select(
+        label,
+        "band",
+        "rows",
+        "correct",
+        F.try_divide("correct", "rows").alias("band_precision"),
+        "mean_score",
+        F.try_divide(F.sum("correct").over(upwards), F.sum("rows").over(upwards)).alias("threshold_precision"),
+    )
+
+
 def accuracy_by_coverage(predictions: DataFrame, surest_first: Order) -> DataFrame:
     """The accuracy of the surest 1%, 2%, ... 100% of the predictions, and the ``area`` under that curve."""
     ranked, total = number_rows(predictions, surest_first, "place", start=1)

@@ -1,17 +1,39 @@
 """Splits, samples and label disturbances for experiments. The same seed always gives the same rows."""
 
+import itertools
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws
 from tastetape.operators.ranking import number_rows
-from tastetape.plans.bounds import class_sizes, constant
 from tastetape.plans.parallel import spread, together
 from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
 
 
+def split_by_counts(position: Column, counts: Mapping[str, int]) -> Column:
+    """The part that a position from 0 falls in when the parts take their ``counts`` in turn; null past the last."""
+    ends = itertools.accumulate(counts.values())
+    return F.coalesce(*[F.when(position < end, name) for name, end in zip(counts, ends)])
+
+
+def split_by_shares(position: Column, total: int, shares: Mapping[str, float]) -> Column:
+    """Like ``split_by_counts`` for ``total`` rows in proportion to ``shares``, with each boundary rounded down."""
+    sums = list(itertools.accumulate(Fraction(share).limit_denominator(10**9) for share in shares.values()))
+    ends = [0, *(total * so_far // sums[-1] for so_far in sums)]
+    counts = [end - start for start, end in itertools.pairwise(ends)]
+    return split_by_counts(position, dict(zip(shares, counts)))
+
+
+def in_fold_run(fold: Column, first: int | Column, length: int | Column, folds: int) -> Column:
+    """Whether ``fold`` is one of ``length`` consecutive folds from ``first`` on, wrapping round after the last."""
+    return F.pmod(fold - first, F.lit(folds)) < length
+
+
 def resample(
     rows: DataFrame,
     key: str,
@@ -26,15 +48,15 @@ def resample(
     They are a plain sample, its number of copies in a bootstrap and in one by ``weight``, its label perhaps
     hidden, and its label perhaps redrawn from all labels.
     """
-    labels = list(class_sizes(rows, label))
+    labels, label_count = number_rows(rows.select(F.col(label).alias("any_label")).distinct(), ["any_label"], "draw")
     mean_weight = rows.agg(F.avg("weight")).first()[0] or 1.0
 
     def happens(share: float, name: str) -> Column:
         return draws.uniform(f"{seed} {name}", key) < share
 
-    all_labels = constant(labels, f"array<{rows.schema[label].dataType.simpleString()}>")
-    any_label = F.get(all_labels, draws.integer_below(len(labels), f"{seed} label", key))
-    return rows.select(
+    draw = draws.integer_below(label_count, f"{seed} label", key).cast("bigint")
+    any_label = F.col("any_label")
+    return rows.withColumn("draw", draw).join(labels, "draw").select(
         key,
         label,
         happens(sample_share, "sample").alias("in_sample"),
@@ -46,12 +68,25 @@ def resample(
 
 
 @job
-def review_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 123) -> DataFrame:
-    """Assign every review to splits by date, by position, by chance, by user and into ten folds.
+def review_splits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 123,
+    random_shares: Sequence[float] = (0.8, 0.1, 0.1),
+    train_share: float = 0.8,
+    train_count: int | None = None,
+    every: int = 10,
+    folds: int = 10,
+) -> DataFrame:
+    """Assign every review to splits by date, by position, by chance, by user and into folds.
 
-    The reviews are also written to ``splits``, with one folder per part of the random split.
+    ``random_shares`` are those of training, validation and test. ``train_share`` applies to the splits by user and by
+    date, unless ``train_count`` gives the latter a number of reviews. ``is_tenth`` marks one review in ``every``. The
+    reviews are also written to ``splits``, with one folder per part of the random split.
     """
-    random_split = draws.choice({"train": 0.8, "valid": 0.1, "test": 0.1}, f"{seed} split", "review_id")
+    parts = dict(zip(("train", "valid", "test"), random_shares, strict=True))
+    random_split = draws.choice(parts, f"{seed} split", "review_id")
     reviews = distinct_reviews(read_table(spark, data_dir, "reviews"))
     sets = reviews.withColumn("split", random_split).write.mode("overwrite").partitionBy("split")
     keys = reviews.select("review_id", "user_id", "review_date")
@@ -60,15 +95,20 @@ def review_splits(spark: SparkSession, data_dir: str, output_dir: str | None = N
         lambda: number_rows(keys, [F.asc_nulls_last("review_date"), "review_id"], "row_index"),
         lambda: sets.parquet(output_table(spark, output_dir, "splits")),
     )
+    position, shares = F.col("row_index"), {"train": train_share, "test": 1 - train_share}
+    if train_count is None:
+        ordered_split = split_by_shares(position, total, shares)
+    else:
+        ordered_split = split_by_counts(position, {"train": train_count, "test": total})
     return numbered.select(
         "review_id",
         "user_id",
         "row_index",
-        F.when(F.col("row_index") < total * 4 // 5, "train").otherwise("test").alias("ordered_split"),
-        (F.col("row_index") % 10 == 0).alias("is_tenth"),
+        ordered_split.alias("ordered_split"),
+        (position % every == 0).alias("is_tenth"),
         random_split.alias("random_split"),
-        draws.integer_below(10, f"{seed} fold", "review_id").alias("fold"),
-        draws.choice({"train": 0.8, "test": 0.2}, f"{seed} user", "user_id").alias("user_split"),
+        draws.integer_below(folds, f"{seed} fold", "review_id").alias("fold"),
+        draws.choice(shares, f"{seed} user", "user_id").alias("user_split"),
     )
 
 

@@ -1,20 +1,18 @@
 """Predicting an article's section from its words."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.evaluation.measures import accuracy
+from tastetape.evaluation.measures import accuracy, score_bands
 from tastetape.functions import vectors
 from tastetape.learning.boosting import boost_stumps
 from tastetape.learning.datasets import NEWS_CUTOFF, before, content_words
-from tastetape.learning.linear import fit_logistic
 from tastetape.learning.naive_bayes import NaiveBayes, fit_with_unlabelled, label_shares
+from tastetape.learning.text_classifier import TextClassifier
 from tastetape.operators.lexicon import Lexicon, as_word_sets
-from tastetape.operators.vocabulary import Corpus
 from tastetape.plans.bounds import class_sizes, constant, small_frame
 from tastetape.plans.parallel import together
-from tastetape.plans.workspace import materialize, output_folder, store_all
+from tastetape.plans.workspace import materialize, output_folder, store
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 
@@ -74,43 +72,43 @@ def maxent_sections(
 ) -> DataFrame:
     """Train a maximum entropy classifier on the earlier articles and see where it ranks each later one's section.
 
-    Writes the ``model``, its ``vocabulary`` and ``sections``, and a test ``report``.
+    Writes the classifier, which ``label_text_files`` can apply to new text, and a test ``report``.
     """
     documents, is_early = _section_documents(spark, data_dir, "section", "published_at"), F.col("is_early")
-    corpus, sections = together(
-        spark,
-        lambda: Corpus.of(documents, is_training=is_early),
-        lambda: list(class_sizes(documents.where(is_early), "section")),
-    )
-    names = constant(sections, "array<string>")
-    label = F.nullifzero(F.array_position(names, F.col("section"))).cast("int") - 1
-    examples = corpus.vectors.withColumn("label", label)
-    model = fit_logistic(examples.where(is_early), prior_variance, l1_share, family="multinomial")
-
-    scored = model.transform(examples.where(~is_early)).withColumn("probabilities", vector_to_array("probability"))
-    own = F.get("probabilities", "label")
-    tested = scored.select(
+    lexicon = Lexicon.read(spark, data_dir)
+    classifier = TextClassifier.fit(documents.where(is_early), "section", lexicon, prior_variance, l1_share)
+    names = constant(classifier.labels, "array<string>")
+    own = F.get("probabilities", F.array_position(names, F.col("section")).cast("int") - 1)
+    tested = materialize(classifier.with_probabilities(documents.where(~is_early))).select(
         "article_id",
         "section",
         F.get(names, vectors.argmax("probabilities")).alias("predicted"),
         "probabilities",
         F.when(own.isNotNull(), F.size(F.filter("probabilities", lambda chance: chance > own))).alias("true_rank"),
     )
-
     folder = output_folder(spark, output_dir, "section-maxent")
-    tables = {
-        "vocabulary": corpus.vocabulary.table,
-        "sections": small_frame(spark, enumerate(sections), "label int, section string"),
-        "report": tested.agg(accuracy("section", "predicted"), F.avg("true_rank").alias("mean_true_rank")),
-    }
-    together(
-        spark,
-        lambda: model.write().session(spark).overwrite().save(f"{folder}/model"),
-        lambda: store_all(tables, folder),
-    )
+    report = tested.agg(accuracy("section", "predicted"), F.avg("true_rank").alias("mean_true_rank"))
+    together(spark, lambda: classifier.save(folder), lambda: store(report, f"{folder}/report"))
     return tested
 
 
+@job
+def section_score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Show whether naive Bayes's probabilities can be trusted: how often each section is right in each score band."""
+    documents = _section_documents(spark, data_dir, "section", "published_at")
+    training = documents.where(F.col("is_early") & (F.size("words") > 0))
+    sections = list(class_sizes(training, "section"))
+    scores = small_frame(spark, [], "section string, score double, is_right boolean")
+    if sections:
+        model = NaiveBayes.fit(training.withColumn("shares", label_shares("section", sections)), sections)
+        posteriors = F.arrays_zip(constant(sections, "array<string>"), vectors.softmax("scores"))
+        tested = model.log_scores(documents.where(~F.col("is_early")).withColumnRenamed("section", "truth"))
+        scores = tested.select("truth", F.inline(posteriors).alias("section", "score"))
+        scores = scores.withColumn("is_right", F.col("truth") == F.col("section"))
+    listed = small_frame(spark, [(section,) for section in sections], "section string")
+    return score_bands(scores, listed, bands).withColumnRenamed("rows", "articles")
+
+
 @job
 def boosted_sections(spark: SparkSession, data_dir: str, stumps: int = 100) -> DataFrame:
     """Boost one-word stumps over all sections of the earlier articles, and predict each later article's section.

@@ -1,9 +1,13 @@
 """Daily prices: merging the deliveries of quotes, and the clean series that the models read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastetape.operators.calendar import min_max_scaled
+from tastetape.operators.summaries import exact_quantiles
+from tastetape.plans.bounds import small_frame
 from tastetape.plans.parallel import for_costly_groups, together
 from tastetape.registry import job
 from tastetape.sources.files import read_csv
@@ -14,6 +18,7 @@ from tastetape.sources.tables import SCHEMAS, read_table
 INDEX_SYMBOL = "^INDEX"
 # Of several quotes for one day, the greatest in this order counts.
 PRECEDENCE = ("fetched_at", "close_price", "open_price", "volume")
+MEASURES = ("open_price", "close_price", "volume")
 
 
 def has_price() -> Column:
@@ -86,8 +91,26 @@ def merge_price_deliveries(spark: SparkSession, deliveries_path: str, table_path
     applied = Folder(spark, table_path).child("applied")
     for name in sorted(set(Folder(spark, deliveries_path).names()) - set(applied.names())):
         if not name.startswith(("_", ".")):
-            quotes = read_csv(spark, f"{deliveries_path}/{name}", SCHEMAS["stock_prices"], multiLine="false")
+            quotes = read_csv(spark, f"{deliveries_path}/{name}", SCHEMAS["stock_prices"])
             _merge_delivery(quotes, table, f"{table_path}/rejected/{name}")
             applied.mark(name)
     fetched_on = F.col("fetched_at").cast("date").alias("fetched_on")
     return table.read().select("symbol", "trade_date", "open_price", "close_price", "volume", fetched_on)
+
+
+@job
+def quote_quantiles(spark: SparkSession, data_dir: str, shares: Sequence[float]) -> DataFrame:
+    """Find exact quantiles, at any shares from 0 to 1, of the prices and volumes of the current quotes."""
+    quotes = latest_quotes(read_table(spark, data_dir, "stock_prices").where(has_price()))
+    found = exact_quantiles(quotes.unpivot([], list(MEASURES), "measure", "value"), "measure", "value", shares)
+    asked = [(measure, float(share)) for measure in MEASURES for share in dict.fromkeys(shares)]
+    listed = small_frame(spark, asked, "measure string, share double")
+    return listed.join(found, ["measure", "share"], "left").fillna(0, "value_count")
+
+
+@job
+def quote_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the current quotes by every percentile of their opening price, closing price and volume."""
+    found = quote_quantiles(spark, data_dir, [percent / 100 for percent in range(101)])
+    percent = F.round(F.col("share") * 100).cast("int").alias("percent")
+    return found.select("measure", percent, "value_count", "quantile")

@@ -1,17 +1,17 @@
 """Which words go together, and how far apart the sections' vocabularies are."""
 
-import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.aggregates import class_counts
+from tastetape.functions import vectors
 from tastetape.functions.information import LN2, js_term, kl_term, xlogx
 from tastetape.operators.cooccurrence import shared_documents
 from tastetape.operators.lexicon import Lexicon, as_word_sets, explode_words
+from tastetape.operators.pairing import matrix_cells
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.bounds import class_sizes, constant
 from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
@@ -22,6 +22,7 @@ CELL_SMOOTHING = 0.01
 IDF_CUTOFF = 3.0
 MIN_LINKING_DOCUMENTS = 6
 MIN_LINK_WEIGHT = 0.05
+DIVERGENCES = {"kl_bits": kl_term, "js_bits": js_term}
 
 
 def _stored_word_sets(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
@@ -63,25 +64,57 @@ def log_likelihood_ratio(count_a: Column, count_b: Column, both: Column, documen
     return sum(seen * F.log(seen / (size * expected)) for seen, expected in cells)
 
 
-def class_divergences(counts: DataFrame, label: str) -> DataFrame:
-    """Entropy, KL and Jensen-Shannon divergence for every ordered pair of classes of a stored count table."""
-    totals = class_sizes(counts, label, weight="count")
-    profile = class_counts(label, list(totals), F.col("count")).cast("array<bigint>").alias("profile")
+def _class_spectra(counts: DataFrame, label: str, distinct: int) -> DataFrame:
+    """For each class its ``name``, the ``unit`` of its smoothed probabilities, and how many words have each count."""
+    levels = counts.groupBy(F.col(label).alias("name"), "count").agg(F.count("*").alias("words"))
+    unit = (1 / (F.sum(F.col("count") * F.col("words")) + distinct)).alias("unit")
+    return materialize(levels.groupBy("name").agg(unit, F.collect_list(F.struct("count", "words")).alias("spectrum")))
+
+
+def _shared_word_terms(counts: DataFrame, label: str, classes: DataFrame) -> DataFrame:
+    """For two classes, what their shared words add to each divergence beyond what either class's words do alone."""
+    entries = counts.join(classes.select(F.col("name").alias(label), "unit"), label)
+    profile = F.sort_array(F.collect_list(F.struct(F.col(label).alias("name"), "count", "unit"))).alias("profile")
     # Most words are rare and have the same counts as many others, so each profile of counts is worked out once.
-    profiles = materialize(counts.groupBy("word").agg(profile).groupBy("profile").agg(F.count("*").alias("words")))
-    distinct = profiles.agg(F.sum("words")).first()[0]
-    sizes = constant([total + distinct for total in totals.values()], "array<double>")
-
-    places = constant(list(itertools.permutations(range(len(totals)), 2)), "array<array<int>>")
-    cells = profiles.withColumn("chances", F.zip_with("profile", sizes, lambda count, size: (count + 1) / size))
-    cells = cells.withColumn("places", F.explode(places))
-    names = constant(list(totals), f"array<{counts.schema[label].dataType.simpleString()}>")
-    a, b = F.col("places")[0], F.col("places")[1]
-    p, q, words = F.col("chances")[a], F.col("chances")[b], F.col("words")
-    return cells.groupBy(names[a].alias(f"{label}_a"), names[b].alias(f"{label}_b")).agg(
-        F.sum(-words * xlogx(p)).alias("entropy_a"),
-        (F.sum(words * kl_term(p, q)) / LN2).alias("kl_bits"),
-        (F.sum(words * js_term(p, q)) / LN2).alias("js_bits"),
+    profiles = entries.groupBy("word").agg(profile).where(F.size("profile") > 1).groupBy("profile").count()
+    pairs = profiles.withColumn("a", F.explode("profile")).withColumn("b", F.explode("profile"))
+    no_p, no_q = F.col("a.unit"), F.col("b.unit")
+    p, q = no_p * (F.col("a.count") + 1), no_q * (F.col("b.count") + 1)
+    sums = [
+        F.sum(F.col("count") * (term(p, q) - term(p, no_q) - term(no_p, q) + term(no_p, no_q))).alias(name)
+        for name, term in DIVERGENCES.items()
+    ]
+    return pairs.groupBy(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).agg(*sums)
+
+
+def class_divergences(counts: DataFrame, label: str) -> DataFrame:
+    """Entropy, KL and Jensen-Shannon divergence for every ordered pair of classes of a stored count table.
+
+    A sum over all words is that over as many unseen words, plus what the words of either class change, plus what their
+    shared words change again. Only the last needs words, and only for the pairs that share them.
+    """
+    distinct = counts.select("word").distinct().count()
+    classes = _class_spectra(counts, label, distinct)
+    no_p, no_q = F.col("a.unit"), F.col("b.unit")
+
+    def change_by(side: str, term: Callable[[Column], Column]) -> Column:
+        unit = F.col(f"{side}.unit")
+        spectrum = F.col(f"{side}.spectrum")
+        changes = F.transform(spectrum, lambda level: level["words"] * (term((level["count"] + 1) * unit) - term(unit)))
+        return vectors.total(changes)
+
+    def divergence(name: str, term: Callable[[Column, Column], Column]) -> Column:
+        alone = change_by("a", lambda p: term(p, no_q)) + change_by("b", lambda q: term(no_p, q))
+        return F.greatest((distinct * term(no_p, no_q) + alone + F.zeroifnull(name)) / LN2, F.lit(0.0)).alias(name)
+
+    pairs = matrix_cells(classes, "name").withColumns({"name_a": F.col("a.name"), "name_b": F.col("b.name")})
+    shared = _shared_word_terms(counts, label, classes)
+    pairs = pairs.where("name_a != name_b").join(shared, ["name_a", "name_b"], "left")
+    return pairs.select(
+        F.col("name_a").alias(f"{label}_a"),
+        F.col("name_b").alias(f"{label}_b"),
+        (-distinct * xlogx(no_p) - change_by("a", xlogx)).alias("entropy_a"),
+        *[divergence(name, term) for name, term in DIVERGENCES.items()],
     )
 
 

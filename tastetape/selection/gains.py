@@ -14,13 +14,13 @@ from tastetape.functions.batches import list_lengths, rows_as_lists, slices
 from tastetape.functions.information import entropy_bits, normal_quantile, split_gain
 from tastetape.learning.datasets import STAR_CLASSES, VOTE_FEATURES, content_words, polar_review_words, vote_features
 from tastetape.operators.lexicon import Lexicon, as_word_sets, count_words, explode_words
-from tastetape.operators.ranking import Order, top_k, top_k_per_group, with_history
+from tastetape.operators.ranking import top_k, with_history
 from tastetape.plans.bounds import class_sizes, constant, small_frame
 from tastetape.plans.workspace import materialize, output_table, store
 from tastetape.registry import job
+from tastetape.selection.class_gains import ALL_CLASSES, ClassCounts, by_gain
 from tastetape.sources.tables import read_table
 
-ALL_CLASSES = "(all)"
 # Rates are kept this far from 0 and 1, where the normal quantile is infinite.
 RATE_MARGIN = 0.0005
 MIN_INDUCTION_DOCUMENTS = 20
@@ -28,11 +28,6 @@ MIN_SPLIT_ROWS = 2
 _MATRIX_ROWS = 2_048
 
 
-def _by_gain(*ties: str) -> Order:
-    """Best first. Gains are rounded so that the order of a sum cannot decide a tie."""
-    return [F.round("gain", 9).desc(), *ties]
-
-
 def _overall(sizes: Mapping) -> Column:
     return constant(list(sizes.values()), "array<bigint>")
 
@@ -44,26 +39,6 @@ def class_presence(documents: DataFrame, labels: Sequence) -> DataFrame:
     return by_word.agg(inside.alias("inside"), F.count("*").alias("doc_count"))
 
 
-def information_gains(documents: DataFrame, sizes: Mapping) -> DataFrame:
-    """Each word's ``gain`` for the ``target`` '(all)' and for each class against the rest.
-
-    ``sizes`` gives the number of documents of each ``label``.
-    """
-    total = sum(sizes.values())
-
-    def table(target: Column, inside: Column, overall: Column) -> Column:
-        return F.struct(target.alias("target"), inside.alias("inside"), overall.alias("overall"))
-
-    def against_the_rest(own: Column, count: Column) -> Column:
-        return table(own["name"], F.array(count, F.col("doc_count") - count), F.array(own["size"], total - own["size"]))
-
-    classes = [{"name": str(label), "size": size} for label, size in sizes.items()]
-    by_class = F.zip_with(constant(classes, "array<struct<name: string, size: bigint>>"), "inside", against_the_rest)
-    tables = F.array_prepend(by_class, table(F.lit(ALL_CLASSES), F.col("inside"), _overall(sizes)))
-    counts = class_presence(documents, list(sizes)).select("word", "doc_count", F.inline(tables))
-    return counts.select("word", "doc_count", "target", split_gain("inside", "overall").alias("gain"))
-
-
 def binormal_separation(documents: DataFrame, positives: int, negatives: int) -> DataFrame:
     """The distance between the normal quantiles of a word's rates under labels 1 and 0 (Forman, 2003)."""
 
@@ -150,8 +125,8 @@ def word_information_gain(
     """Select the words that say most about an article's section, and store the articles' ``pruned_counts`` of them."""
     articles = read_table(spark, data_dir, "news_articles").withColumnRenamed("section", "label").dropna(subset="label")
     documents = materialize(content_words(articles, Lexicon.read(spark, data_dir), "label"))
-    gains = information_gains(documents, class_sizes(documents, "label"))
-    best = materialize(top_k_per_group(gains, ["target"], _by_gain("word"), limit, "word_rank"))
+    counts = ClassCounts.of(documents)
+    best = materialize(counts.best_overall(limit).unionByName(counts.best_by_class(limit)))
     selected = explode_words(documents).join(best.where(F.col("target") == ALL_CLASSES), "word", "left_semi")
     store(count_words(selected), output_table(spark, output_dir, "pruned_counts"))
     return best.select("target", "word_rank", "word", "gain", "doc_count")
@@ -175,9 +150,9 @@ def conjunction_induction(
     sizes = class_sizes(documents, "label")
     words = class_presence(documents, list(sizes)).withColumn("gain", split_gain("inside", _overall(sizes)))
     wanted = wide_beam if sum(sizes.values()) >= MIN_INDUCTION_DOCUMENTS else 0
-    ranked = [row["word"] for row in words.orderBy(*_by_gain("word")).limit(wanted).collect()]
+    ranked = [row["word"] for row in words.orderBy(*by_gain("word")).limit(wanted).collect()]
     pairs = conjunction_gains(documents, sizes, ranked, narrow_beam)
-    best = top_k(pairs, _by_gain("word_a", "word_b"), limit, "pair_rank")
+    best = top_k(pairs, by_gain("word_a", "word_b"), limit, "pair_rank")
     return best.select("pair_rank", "word_a", "word_b", F.col("doc_count").alias("review_total"), "gain")
 
 

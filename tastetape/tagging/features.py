@@ -50,11 +50,11 @@ def at_first_mention(column: str) -> Column:
     return F.min_by(column, "token_no").over(Window.partitionBy("passage_id", "token"))
 
 
-def token_features(tokens: DataFrame) -> DataFrame:
-    """Add each token's shape, its neighbours, its first mention and the last label seen before it."""
+def token_features(tokens: DataFrame, count_own_label: bool = False) -> DataFrame:
+    """Add each token's shape, its neighbours, its first mention and the last label seen before it, or else at it."""
     token = F.col("token")
     is_long = F.length(token) > AFFIX_LENGTH
-    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _in_order().rowsBetween(Window.unboundedPreceding, 0 if count_own_label else -1)
     last_label = F.last(F.nullif("label", F.lit(OUTSIDE)), ignorenulls=True).over(earlier)
     return tokens.withColumns(
         {

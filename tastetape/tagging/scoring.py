@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastetape.evaluation.measures import precision_recall_f1
 from tastetape.functions.aggregates import collect_in_order
 from tastetape.plans.parallel import by_document
+from tastetape.plans.workspace import materialize
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
 from tastetape.tagging.markup import label_of, spans, tagged_tokens
@@ -61,6 +62,28 @@ def score_segments(tokens: DataFrame) -> DataFrame:
     return totals.select("*", *precision_recall_f1(*reversed(counts)))
 
 
+def score_labels(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """The token F1 of each of ``labels``, their mean ``macro_f1``, and the share of passages without a wrong label.
+
+    Here ``tokens`` have a ``passage_id``, their true ``label`` and the ``predicted`` one.
+    """
+    is_right = F.col("label") == F.col("predicted")
+    passages = tokens.groupBy("passage_id").agg(F.min(is_right.cast("int")).alias("is_right"))
+    passage_accuracy = F.lit(passages.agg(F.avg("is_right")).first()[0]).cast("double")
+    both = F.posexplode(F.array("label", "predicted")).alias("side", "label")
+    sides = tokens.select(both, is_right.alias("is_right"))
+    is_true = F.col("side") == 0
+    counts = sides.groupBy("label").agg(
+        F.count_if(is_true).alias("true_tokens"),
+        F.count_if(~is_true).alias("predicted_tokens"),
+        F.count_if(is_true & F.col("is_right")).alias("correct_tokens"),
+    )
+    f1 = F.zeroifnull(F.try_divide(2 * F.col("correct_tokens"), F.col("true_tokens") + F.col("predicted_tokens")))
+    scored = materialize(labels.join(counts, "label", "left").fillna(0).withColumn("f1", f1))
+    macro_f1 = F.lit(scored.agg(F.avg("f1")).first()[0]).cast("double")
+    return scored.withColumns({"macro_f1": macro_f1, "passage_accuracy": passage_accuracy})
+
+
 def score_fields(tokens: DataFrame, ignored: str | None = r"[^\p{L}\p{N}_]") -> DataFrame:
     """Score spans as field values, wherever in the passage they stand and without their ``ignored`` characters.
 

@@ -89,3 +89,12 @@ def test_length_summaries_and_their_quartiles(spark, odd_dir):
                 value for place, value in enumerate(lengths, 1) if abs(place - size * percent / 100) <= size / 1e3 + 1
             ]
             assert row[f"q{percent}"] in near
+
+
+@pytest.mark.parametrize("options, trained", [({"train_share": 0.29}, 29), ({"train_count": 7}, 7)])
+def test_the_caller_chooses_the_splits(spark, tmp_path, options, trained):
+    folder = write_tables(tmp_path, reviews=[{"review_id": f"{number:02}"} for number in range(100)])
+    rows = records(sampling.review_splits(spark, folder, random_shares=(1, 0, 1), every=25, folds=3, **options))
+    assert sorted(row["row_index"] for row in rows if row["ordered_split"] == "train") == list(range(trained))
+    assert sorted(row["row_index"] for row in rows if row["is_tenth"]) == [0, 25, 50, 75]
+    assert {row["fold"] for row in rows} == {0, 1, 2} and {row["random_split"] for row in rows} == {"train", "test"}

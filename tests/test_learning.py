@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tastetape.learning import ensembles, preferences, regression, sections, star_tree
 from tastetape.learning.boosting import boost_stumps
+from tastetape.learning.curves import sentiment_learning_curve
 from tastetape.learning.naive_bayes import NaiveBayes, label_shares
+from tastetape.learning.text_classifier import label_text_files
+from tastetape.learning.winnow import fit_winnow
 from tastetape.learning.word_trees import grow_word_trees
 from tastetape.plans.bounds import small_frame
 from tests.support import (
@@ -239,3 +242,97 @@ def test_lasso_meets_the_conditions_of_its_optimum(spark, data_dir):
 def test_a_constant_feature_gets_no_lasso_weight(spark):
     rows = small_frame(spark, [(0.1, float(x), 2.0 * x) for x in range(7)], "flat double, x double, y double")
     assert regression.Moments.of(rows, ["flat", "x"], "y").lasso(0.5) == pytest.approx([0, 3.5, 6])
+
+
+def test_every_stump_is_the_best_of_all_words(spark):
+    chance = np.random.default_rng(5)
+    holds = chance.random((200, 60)) < 0.3
+    signs = np.where(holds @ chance.normal(size=60) > 0, 1, -1)
+    texts = [(int(sign > 0), " ".join(f"w{word}" for word in np.flatnonzero(row))) for sign, row in zip(signs, holds)]
+    margins = np.zeros(200)
+    for _ in range(12):
+        weights = np.exp(-signs * margins) / np.exp(-signs * margins).sum()
+        sums = np.array([[(weights * (signs == sign)) @ side for sign in (-1, 1)] for side in (holds, ~holds)])
+        best = np.sqrt(sums.prod(axis=1)).sum(axis=0).argmin()
+        margins += np.where(holds[:, best], *np.log(sums[:, :, best] + 1e-4) @ [-0.5, 0.5])
+    documents = labelled_words(spark, *texts)
+    found = documents.select(boost_stumps(documents, [1], 12).margins()[0]).collect()
+    assert [margin for (margin,) in found] == pytest.approx(margins)
+
+
+def test_winnow_is_the_same_model_however_the_documents_are_divided(spark, settings):
+    chance = np.random.default_rng(6)
+    texts = [(number % 2, " ".join(map(str, {*chance.integers(number % 2 * 5, 30, 8)}))) for number in range(300)]
+    models = []
+    for tasks in (1, 8):
+        settings({"spark.sql.shuffle.partitions": str(tasks)})
+        documents = labelled_words(spark, *texts).withColumn("key", F.xxhash64("words")).repartition(tasks)
+        models.append(records(fit_winnow(documents, "key", [F.lit(True)], passes=3)))
+    assert_same_rows(*models)
+    assert {row["word"]: row["exponents"][0] for row in models[0]}["0"] < 0
+
+
+def test_members_count_by_their_weights(spark):
+    score = spark.range(1).select(ensembles.weighted_verdict([F.lit(0.9), F.lit(0.2)], [1, 3])).first()[0]
+    assert score == pytest.approx(math.exp(0.9 + 0.6) / (math.exp(0.9 + 0.6) + math.exp(0.1 + 2.4)))
+
+
+def test_a_saved_classifier_labels_lines_and_files(spark, tmp_path):
+    listed = [("A", "x x", 2017), ("B", "y", 2017), ("B", None, 2017), ("A", "x new", 2019)]
+    model_dir = str(tmp_path / "saved")
+    (tested,) = sections.maxent_sections(spark, section_articles(tmp_path, listed), model_dir).collect()
+    (tmp_path / "lines.txt").write_text("y X, unseen\nbare\n")
+    rows = records(label_text_files(spark, model_dir, str(tmp_path / "lines.txt"), str(tmp_path)))
+    chances = {(row["instance_name"], row["label"], row["label_rank"]): row["probability"] for row in rows}
+    assert chances.keys() == {("y", "B", 1), ("y", "A", 2), ("bare", "B", 1), ("bare", "A", 2)}
+    assert [chances["y", "A", 2], chances["y", "B", 1]] == pytest.approx(tested["probabilities"])
+    lines = sorted(line.split("\t") for (line,) in spark.read.text(str(tmp_path / "labelled")).collect())
+    assert lines[1][:2] == ["y", "A"] and list(map(float, lines[1][2::2])) == pytest.approx(tested["probabilities"])
+    assert label_text_files(spark, model_dir, str(tmp_path / "lines.txt"), whole_files=True).count() == 2
+
+
+def plain_bayes(training: list[tuple], labels: list):
+    """A function from words to the joint log probability with each label."""
+    counts = {label: Counter(word for own, words in training if own == label for word in words) for label in labels}
+    known, sizes = set().union(*counts.values()), Counter(label for label, words in training if words)
+    spaces = {label: counts[label].total() + len(known) for label in labels}
+
+    def score(label, words: list[str]) -> float:
+        evidence = sum(math.log((counts[label][word] + 1) / spaces[label]) for word in words if word in known)
+        return math.log(sizes[label] + 1) + evidence
+
+    return lambda words: np.array([score(label, words) for label in labels])
+
+
+def test_the_learning_curve_equals_training_run_by_run(spark, odd_dir):
+    split, reviews = word_splitter(odd_dir), sorted(distinct_rows(odd_dir, "reviews"), key=lambda row: row["review_id"])
+    polar = [row for row in reviews if row["stars"] is not None and (row["stars"] <= 2 or row["stars"] == 5)]
+    documents = [(row["stars"] == 5, split(row["text"])) for row in polar]
+    rows = records(sentiment_learning_curve(spark, odd_dir))
+    assert len(rows) == 20
+    for row in rows:
+        trains = [(place - row["first_fold"]) % 5 < row["train_folds"] for place in range(len(documents))]
+        training, tested = ([doc for doc, own in zip(documents, trains) if own == side] for side in (True, False))
+        scores = plain_bayes(training, [False, True])
+        accuracy = fmean((np.diff(scores(words))[0] > 5e-10) == label for label, words in tested)
+        assert (row["train_rows"], row["test_rows"], row["accuracy"]) == (len(training), len(tested), accuracy)
+
+
+def test_score_bands_equal_counting_by_hand(spark, odd_dir):
+    split, early, late = word_splitter(odd_dir), [], []
+    for row in distinct_rows(odd_dir, "news_articles"):
+        if row["section"] is not None and row["published_at"]:
+            side = early if row["published_at"] < datetime(2018, 6, 1) else late
+            side.append((row["section"], split(row["content"])))
+    names = sorted({section for section, words in early if words})
+    scores = plain_bayes(early, names)
+    posteriors = [(section, np.exp(scores(words) - np.logaddexp.reduce(scores(words)))) for section, words in late]
+    rows = records(sections.section_score_calibration(spark, odd_dir))
+    assert len(rows) == 10 * len(names)
+    for row in rows:
+        own = [(truth == row["section"], shares[names.index(row["section"])]) for truth, shares in posteriors]
+        banded = [(is_right, min(int(round(share * 10, 9)), 9)) for is_right, share in own]
+        within = [is_right for is_right, band in banded if band == row["band"]]
+        upwards = [is_right for is_right, band in banded if band >= row["band"]]
+        assert (row["articles"], row["correct"]) == (len(within), sum(within))
+        assert row["threshold_precision"] == (fmean(upwards) if upwards else None)

@@ -9,16 +9,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tastetape.functions.batches import flat_values
 from tastetape.operators.calendar import roll_forward
+from tastetape.operators.cells import Cells
 from tastetape.operators.components import connected_components
 from tastetape.operators.cooccurrence import shared_documents
 from tastetape.operators.lookup import WordList, WordMap
 from tastetape.operators.neighbours import nearest_neighbours
 from tastetape.operators.pairing import compare_in_tiles
 from tastetape.operators.ranking import number_rows, top_k_per_group, with_history
-from tastetape.operators.summaries import filled_correlations, histogram
-from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.bounds import small_frame
+from tastetape.operators.summaries import exact_quantiles, filled_correlations, histogram
+from tastetape.operators.vocabulary import Corpus, Vocabulary
+from tastetape.plans.bounds import MODEL_SIZE_SETTING, small_frame
 
 
 @pytest.fixture
@@ -98,19 +100,25 @@ def test_shared_documents_equal_listing_every_pair(spark, like_a_cluster):
     assert sorted(found.collect()) == sorted((*pair, count) for pair, count in expected.items())
 
 
-def test_an_oversized_vocabulary_shares_features_and_loses_no_word(spark, tmp_path):
-    words = [word for count, word in enumerate("gfedcba", 1) for _ in range(count)]
-    documents = small_frame(spark, [(1, words), (2, [])], "doc int, words array<string>")
-    Vocabulary.fit(documents, max_features=4).save(str(tmp_path))
-    vectors = {row["doc"]: row for row in Vocabulary.load(spark, str(tmp_path)).vectorise(documents).collect()}
-    assert vectors[1]["features"].toArray().tolist() == [7, 6, 5 + 3 + 1, 4 + 2]
-    assert (vectors[1]["word_count"], vectors[2]["word_count"], vectors[2]["features"].numNonzeros()) == (28, 0, 0)
+def test_every_word_of_a_large_vocabulary_has_its_own_feature(spark, tmp_path):
+    words = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda place: (F.col("id") * 100 + place).cast("string"))
+    documents = spark.range(3_000).withColumn("words", words)
+    Vocabulary.fit(documents).save(str(tmp_path))
+    features = Vocabulary.load(spark, str(tmp_path)).vectorise(documents).select(F.unwrap_udt("features")["indices"])
+    assert sorted(flat_values(features.toArrow()[0])) == list(range(300_000))
+
+
+def test_a_model_that_cannot_fit_is_an_error_and_not_a_lesser_model(spark):
+    session = spark.newSession()
+    session.conf.set(MODEL_SIZE_SETTING, "2")
+    with pytest.raises(ValueError, match="takes 3 numbers"):
+        Corpus.of(small_frame(session, [(list("abc"),)], "words array<string>"))
 
 
 def test_components_of_a_long_chain_and_a_star(spark, like_a_cluster):
     chain = random.Random(2).sample(range(200), 200)
     links = [*itertools.pairwise(chain), *((299, leaf) for leaf in range(200, 299)), (300, 300)]
-    found = connected_components(spark.range(302), "id", small_frame(spark, links, "a bigint, b bigint"))
+    found = connected_components(spark.range(302), "id", small_frame(spark, links, "a bigint, b bigint"), task_edges=40)
     assert dict(found.collect()) == {node: 0 if node < 200 else 200 if node < 300 else node for node in range(302)}
 
 
@@ -125,12 +133,11 @@ def test_tiles_bring_every_two_rows_together_once(spark):
     assert sorted(map(tuple, pairs.collect())) == expected
 
 
-def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("tastetape.operators.neighbours.TILE_ROWS", 25)
+def test_nearest_neighbours_equal_brute_force(spark):
     points = np.random.default_rng(3).normal(size=(450, 5))
     points[300:] = points[299]
     items = small_frame(spark, enumerate([*points.tolist(), [0.0] * 5]), "item int, vector array<double>")
-    found = nearest_neighbours(items, "item", 4, cell_rows=20).orderBy("item", "neighbour_rank").collect()
+    found = nearest_neighbours(items, "item", 4, probes=None, cell_rows=6).orderBy("item", "neighbour_rank").collect()
 
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     cosines = (units @ units.T).round(12) - 9 * np.eye(len(points))
@@ -138,6 +145,21 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
     assert [row["similarity"] for row in found] == pytest.approx(-np.sort(-cosines)[:, :4].ravel())
 
 
+def test_few_probes_among_many_cells_still_find_nine_in_ten_neighbours(spark):
+    units = np.random.default_rng(3).normal(size=(6_000, 12))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    items = small_frame(spark, enumerate(units.tolist()), "id int, vector array<double>")
+    found = nearest_neighbours(items, "id", 10, cell_rows=24).toPandas()
+    cosines = units @ units.T - 9 * np.eye(len(units))
+    assert len(found.drop_duplicates(["id", "neighbour_id"])) == 60_000
+    assert found["similarity"].to_numpy() == pytest.approx(cosines[found["id"], found["neighbour_id"]])
+    assert (found["similarity"] >= np.partition(cosines, -10)[found["id"], -10] - 1e-9).mean() >= 0.9
+
+    cells = Cells.learn(items, 250)
+    visits = cells.visits(cells.assign(items).withColumn("floor", F.lit(-1.0)), probes=8)
+    assert visits.count() == 8 * 6_000
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_nearest_neighbours_of_very_few(spark, size):
     items = spark.range(size).withColumn("vector", F.array(F.lit(1.0), F.col("id") * 1.0))
@@ -161,3 +183,14 @@ def test_constant_and_missing_measures_have_no_correlation(spark):
     rows = [(float(target), 0.1 if target else None, None) for target in range(4)]
     found = filled_correlations(small_frame(spark, rows, "y double, flat double, gone double"), "y", ["flat", "gone"])
     assert [(row["filled"], row["correlation"]) for row in found.collect()] == [(1, None), (4, None)]
+
+
+def test_exact_quantiles_equal_those_of_the_sorted_values(spark, like_a_cluster):
+    groups = {"hot": random.Random(4).choices([*range(300), *[7] * 300], k=2_000), "one": [2.5], "two": [1, 3]}
+    rows = [(name, value) for name, values in groups.items() for value in [*values, None, np.nan, np.inf]]
+    shares = [0, 0.001, 0.25, 1 / 3, 0.5, 0.77, 1]
+    found = exact_quantiles(small_frame(spark, rows, "name string, x double"), "name", "x", shares).collect()
+    assert len(found) == 21
+    for name, share, count, quantile in found:
+        assert count == len(groups[name])
+        assert quantile == pytest.approx(np.quantile(groups[name], share, method="weibull"))

@@ -9,11 +9,12 @@ import pytest
 
 from tastetape.plans.bounds import small_frame
 from tastetape.tagging import hidden_markov, markup, scoring
+from tastetape.tagging.comparison import tagger_test_report
 from tastetape.tagging.decoding import best_paths
 from tastetape.tagging.feature_tagger import feature_tagger, tag_passages
-from tastetape.tagging.features import token_context_features
+from tastetape.tagging.features import token_context_features, token_features
 from tastetape.tagging.gazetteer import gazetteer_spans
-from tests.support import assert_same_rows, records, share_right, stored_rows, table_rows, write_tables
+from tests.support import assert_same_rows, grouped, records, share_right, stored_rows, table_rows, write_tables
 
 
 def labelled_tokens(text: str) -> list[tuple[str, str]]:
@@ -129,3 +130,27 @@ def test_a_span_starts_at_a_begin_tag_or_a_new_label(spark):
     assert sorted(markup.spans(tokens, ["id"]).select("text", "label").collect()) == [
         ("0 1", "a"), ("2", "a"), ("3", "b"), ("5", "b")
     ]
+
+
+def test_label_scores_by_hand(spark):
+    rows = [(1, "org", "org"), (1, "O", "O"), (2, "org", "O"), (2, "O", "O")]
+    tokens = small_frame(spark, rows, "passage_id int, label string, predicted string")
+    found = scoring.score_labels(tokens, small_frame(spark, [("O",), ("day",), ("org",)], "label string"))
+    overall = (0.8 + 2 / 3) / 3, 0.5
+    expected = [("O", 2, 3, 2, 0.8, *overall), ("day", 0, 0, 0, 0, *overall), ("org", 2, 1, 1, 2 / 3, *overall)]
+    assert sorted(map(tuple, found.collect())) == [pytest.approx(row) for row in expected]
+
+
+def test_both_taggers_are_reported_on_the_same_tokens(spark, data_dir):
+    reports = grouped(records(tagger_test_report(spark, data_dir)), "tagger")
+    assert reports.keys() == {"hmm", "features"}
+    for rows in reports.values():
+        true, said, right = (sum(row[f"{kind}_tokens"] for row in rows) for kind in ("true", "predicted", "correct"))
+        assert len(rows) == 6 and true == said and right > 0.85 * true and rows[0]["macro_f1"] > 0.6
+
+
+def test_the_last_label_with_and_without_the_tokens_own(spark):
+    passages = small_frame(spark, [(1, "<org>a</org> b <day>c</day>")], "passage_id int, markup string")
+    tokens = markup.token_rows(passages)
+    for count_own, expected in ((False, ["O", "org", "org"]), (True, ["org", "org", "day"])):
+        assert [row["last_label"] for row in records(token_features(tokens, count_own).orderBy("token_no"))] == expected
