@@ -29,7 +29,7 @@ SHARDS_PER_SPLIT = 8
 
 _BAND_BITS = 6
 _SEVERAL_OWNERS = -1
-_ENTRIES = "list bigint, node bigint, segments int, segment int, spare int"
+_ENTRIES = "list bigint, node bigint, segments int, segment int, units int"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -143,7 +143,8 @@ def sets_with_candidates(texts: DataFrame, words: int, threshold: Threshold) ->
 def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """A row for each subset of a set and for each of its one-deletion neighbours.
 
-    The ``list`` of a subset is even; the sets that reach the same subset by a deletion are on the next, odd one.
+    With these, a segment can take two units, so half as many segments do. The ``list`` of a subset is even; the sets
+    that reach the same subset by a deletion are on the next, odd one.
     """
 
     def enumerate_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +152,14 @@ def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
         for node, shingles in (pair for batch in batches for pair in zip(batch["node"].to_pylist(), batch["shingles"])):
             tokens = shingles.values.to_numpy().view(np.uint64)
             for band, units in threshold.bands(len(tokens)):
-                segments, keys = _subsets(tokens, band)
+                segments, keys = _subsets(tokens, band - 1)
                 lists = np.concatenate([keys << 1, (keys[segments] - tokens) << 1 | 1]).view(np.int64)
                 columns = {
                     "list": lists,
                     "node": np.full(len(lists), node),
                     "segments": np.full(len(lists), len(keys), np.int32),
                     "segment": np.concatenate([np.arange(len(keys)), segments]).astype(np.int32),
-                    "spare": np.full(len(lists), 2 * len(keys) - units, np.int32),
+                    "units": np.full(len(lists), units, np.int32),
                 }
                 buffer.append(pa.record_batch(columns))
                 entries += len(lists)
@@ -188,36 +189,33 @@ def build_index(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return index
 
 
+def _cheapest_lists(entries: dict[str, np.ndarray]) -> tuple[np.ndarray, float]:
+    """From one set's entries in one band, the lists to look up and the mean number of sets that share a subset."""
+    lists, segment, segments = entries["list"], entries["segment"], entries["segments"][0]
+    is_whole = lists & 1 == 0
+    first_reads = np.where(is_whole, entries["wholes"] - 1, 0)
+    second_reads = np.where(is_whole, entries["deletions"], entries["wholes"])
+    first, second = (np.bincount(segment, reads, segments) for reads in (first_reads, second_reads))
+    # A second unit needs the first, so where it is the cheaper one, both are priced at their mean.
+    prices = np.column_stack([np.minimum(first, (first + second) / 2), np.maximum(second, (first + second) / 2)])
+    is_spent = np.zeros(prices.shape, bool)
+    is_spent.flat[np.argsort(prices, axis=None, kind="stable")[: entries["units"][0]]] = True
+    same, near = is_spent[segment, 0] & (first_reads > 0), is_spent[segment, 1] & (second_reads > 0)
+    return np.concatenate([lists[same], lists[near] ^ 1]), first.mean()
+
+
+def _allocate(own: pa.Table) -> pa.Table:
+    entries = {name: own[name].to_numpy() for name in own.column_names}
+    bands = (entries["segments"] == segments for segments in np.unique(entries["segments"]))
+    lists, sharing = zip(*(_cheapest_lists({name: values[band] for name, values in entries.items()}) for band in bands))
+    lists = np.concatenate(lists)
+    node, centrality = np.full(len(lists), entries["node"][0]), np.full(len(lists), max(sharing))
+    return pa.table({"node": node, "centrality": centrality, "list": lists})
+
+
 def allocate_probes(index: DataFrame) -> DataFrame:
     """The lists that each ``node`` looks up, and its ``centrality``: with how many sets it shares a typical subset.
 
-    A unit costs the length of the lists it reads. Each set leaves out its ``spare`` dearest units. A second unit needs
-    the first, so where it is the cheaper one, both are priced at their mean.
+    A unit costs the length of the lists it reads, and each set spends its ``units`` on the cheapest.
     """
-    is_whole, wholes, deletions = _is_whole(), F.col("wholes"), F.col("deletions")
-    segments = (
-        index.repartition("node")
-        .groupBy("node", "segments", "spare", "segment")
-        .agg(
-            F.sum(F.when(is_whole, wholes - 1).otherwise(0)).alias("first_cost"),
-            F.sum(F.when(is_whole, deletions).otherwise(wholes)).alias("second_cost"),
-            F.collect_list(F.when(is_whole & (wholes > 1), F.col("list"))).alias("first_lists"),
-            F.collect_list(F.when(deletions > 0, F.col("list").bitwiseXOR(1))).alias("second_lists"),
-        )
-    )
-    mean = (F.col("first_cost") + F.col("second_cost")) / 2
-
-    def unit(level: int, price: Column, lists: str) -> Column:
-        return F.struct(price.alias("price"), "segment", F.lit(level).alias("level"), F.col(lists).alias("lists"))
-
-    units = F.array(
-        unit(1, F.least("first_cost", mean), "first_lists"), unit(2, F.greatest("second_cost", mean), "second_lists")
-    )
-    bands = segments.groupBy("node", "segments", "spare").agg(
-        F.sort_array(F.flatten(F.collect_list(units)), asc=False).alias("units"),
-        (F.sum("first_cost") / F.col("segments")).alias("centrality"),
-    )
-    chosen = F.slice("units", F.col("spare") + 1, F.size("units"))
-    bands = bands.select("node", "centrality", F.flatten(chosen["lists"]).alias("lists"))
-    bands = bands.withColumn("centrality", F.max("centrality").over(Window.partitionBy("node")))
-    return materialize(bands.select("node", "centrality", F.explode("lists").alias("list")))
+    return materialize(index.groupBy("node").applyInArrow(_allocate, "node bigint, centrality double, list bigint"))

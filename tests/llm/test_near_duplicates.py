@@ -88,14 +88,14 @@ def test_every_link_between_classes_is_found(spark, texts, words, similarity):
 
 def test_lookups_avoid_the_subsets_that_boilerplate_makes_common(spark):
     chance = random.Random(4)
-    boilerplate, own_parts = prose(chance, 150), [prose(chance, 50) for _ in range(40)]
+    boilerplate, own_parts = prose(chance, 150), [prose(chance, 50) for _ in range(150)]
     texts = pa.array([f"{boilerplate} {own} {end}" for own in own_parts for end in "xy"])
     sets = [(node, own.view("int64").tolist()) for node, own in enumerate(shingle_sets(texts, 3))]
     index = build_index(documents(spark, sets, "node bigint, shingles array<bigint>"), Threshold.of(0.9))
     lists, probes = grouped(records(index), "list"), records(allocate_probes(index))
     assert max(map(len, lists.values())) > 20
     found = {(probe["node"], entry["node"]) for probe in probes for entry in lists[probe["list"]]}
-    assert {(a, b) for a, b in found if a != b} == {(node, node ^ 1) for node in range(80)}
+    assert {(a, b) for a, b in found if a != b} == {(node, node ^ 1) for node in range(300)}
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
