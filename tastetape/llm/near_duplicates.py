@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tastetape.llm.bloom import BloomFilter
 from tastetape.llm.pigeonhole import Threshold, allocate_probes, build_index, sets_with_candidates
-from tastetape.llm.rows import carried, column, identity, on_all_cores, read_documents, unpacked
+from tastetape.llm.rows import carried, column, for_hot_join, identity, on_all_cores, read_documents, unpacked
 from tastetape.llm.shingles import shingle_set
 from tastetape.llm.survivors import keep_winners
 from tastetape.llm.verification import TILE_TOKENS, centre_labels, links_between_labels, own_labels
 from tastetape.operators.components import connected_components
-from tastetape.plans.workspace import materialize, release
+from tastetape.plans.workspace import intermediates_released, materialize, release
 from tastetape.registry import job
 
 SHINGLE_WORDS = 5
@@ -82,14 +82,14 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, similarity: float
     """Every row with the ``identity`` of the ``first`` row of its group, which is null if it is alone."""
     threshold = Threshold.of(similarity)
     rows, sets = _shingled(docs, key, text, words, threshold)
-    index = build_index(sets, threshold)
-    probes = allocate_probes(index)
-    labels = centre_labels(probes, sets, threshold)
-    bridges = links_between_labels(probes, index, labels, sets, threshold, False, tile_tokens)
-    release(index, probes)
-    links = labels.select("node", F.col("label.node").alias("centre")).union(bridges.select("a", "b"))
-    components = materialize(connected_components(sets.select("digest", "node"), "node", links).drop("node"))
-    release(sets, labels)
+    with intermediates_released() as keep:
+        index = build_index(sets, threshold)
+        probes = allocate_probes(index)
+        labels = centre_labels(probes, sets, threshold)
+        bridges = links_between_labels(probes, index, labels, sets, threshold, False, tile_tokens)
+        links = labels.select("node", F.col("label.node").alias("centre")).union(bridges.select("a", "b"))
+        components = keep(materialize(connected_components(sets.select("digest", "node"), "node", links).drop("node")))
+    release(sets)
 
     # No digest is negative, so a component cannot be taken for a class of equal sets.
     linked = F.struct(F.lit(-1).cast("bigint").alias("high"), F.col("component").alias("low"))
@@ -97,7 +97,7 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, similarity: float
     filled = rows.where("n_shingles > 0").join(components, "digest", "left").withColumn("group", group)
     first = F.min(F.struct(F.col("identity.id").isNull(), "identity"))["identity"].alias("first")
     firsts = filled.groupBy("group").agg(first, F.count("*").alias("members")).where("members > 1")
-    filled = filled.join(materialize(firsts), "group", "left")
+    filled = filled.join(for_hot_join(firsts, "group"), "group", "left")
     return filled.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True)
 
 

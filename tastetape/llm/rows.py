@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.plans.parallel import spread
+from tastetape.plans.parallel import computed_once, spread
 from tastetape.sources.tables import read_table
 
 
@@ -47,6 +47,11 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
     return spread(docs, splits_per_core=1)
 
 
+def for_hot_join(summary: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key`` that is shuffled anew when it is joined on it. Only then can Spark split a hot key."""
+    return computed_once(summary, key)
+
+
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The id, the text and any further ``columns`` of the table ``documents``."""
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *columns)

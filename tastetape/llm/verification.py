@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tastetape.functions.batches import flat_values, list_lengths
 from tastetape.llm.bloom import BloomFilter
 from tastetape.llm.pigeonhole import Threshold
+from tastetape.llm.rows import for_hot_join
 from tastetape.plans.parallel import for_costly_groups
-from tastetape.plans.workspace import materialize, release
+from tastetape.plans.workspace import materialize
 
 TILE_TOKENS = 2**16
 
@@ -31,27 +32,23 @@ def own_labels(probes: DataFrame, sets: DataFrame) -> DataFrame:
 
 def centre_labels(probes: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Like ``own_labels``, but a set that is similar to the most central set on its lists takes that set's label."""
-    centres = materialize(probes.groupBy("list").agg(F.max(_own_label()).alias("centre")))
+    centres = for_hot_join(probes.groupBy("list").agg(F.max(_own_label()).alias("centre")), "list")
     choices = probes.join(centres, "list").groupBy("node", "centrality").agg(F.max("centre").alias("centre"))
     others = sets.select(F.col("node").alias("centre_node"), F.col("shingles").alias("others"))
     pairs = choices.join(sets, "node").join(others, F.col("centre.node") == F.col("centre_node"))
     common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
     label = F.when(threshold.is_met(common, F.col("size"), F.size("others")), F.col("centre")).otherwise(_own_label())
-    labels = materialize(pairs.select("node", "size", label.alias("label")))
-    release(centres)
-    return labels
+    return materialize(pairs.select("node", "size", label.alias("label")))
 
 
 def _open_lookups(probes: DataFrame, index: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lookups that reach a higher label, and the entries with such labels that they reach."""
     listed = BloomFilter(probes.select("list")).possible(index.select("list", "node"), F.col("list"))
     listed = materialize(listed.join(labels, "node"))
-    lists = materialize(listed.groupBy("list").agg(F.max("label").alias("top"), F.sum("size").alias("tokens")))
-    lookups = materialize(probes.join(labels, "node").join(lists, "list").where("label < top"))
-    floors = materialize(lookups.groupBy("list", "tokens").agg(F.min("label").alias("floor")))
-    reached = materialize(listed.join(floors, "list").where("label > floor").drop("floor"))
-    release(listed, lists, floors)
-    return lookups, reached
+    lists = listed.groupBy("list").agg(F.max("label").alias("top"), F.sum("size").alias("tokens"))
+    lookups = materialize(probes.join(labels, "node").join(for_hot_join(lists, "list"), "list").where("label < top"))
+    floors = for_hot_join(lookups.groupBy("list", "tokens").agg(F.min("label").alias("floor")), "list")
+    return lookups, listed.join(floors, "list").where("label > floor")
 
 
 def _tiles(lookups: DataFrame, reached: DataFrame, tile_tokens: int) -> DataFrame:
@@ -69,11 +66,11 @@ def _tiles(lookups: DataFrame, reached: DataFrame, tile_tokens: int) -> DataFram
     )
     block = F.xxhash64("home.list", F.pmod(F.xxhash64("node"), parts(F.col("home.tokens"))))
     residents = materialize(homes.select("node", "label", "lists", block.alias("block")))
-    doors = materialize(residents.select(F.explode("lists").alias("list"), "block").distinct())
+    doors = residents.select(F.explode("lists").alias("list"), "block").distinct()
     visits = lookups.join(doors, "list").groupBy("node", "label", "size").agg(F.collect_set("block").alias("blocks"))
     visitors = materialize(visits.select("node", "label", "size", F.explode("blocks").alias("block")))
-    turns = materialize(visitors.groupBy("block").agg(F.least(parts(F.sum("size")), F.count("*")).alias("turns")))
-    release(doors)
+    turns = visitors.groupBy("block").agg(F.least(parts(F.sum("size")), F.count("*")).alias("turns"))
+    turns = for_hot_join(turns, "block")
 
     def seated(rows: DataFrame, turn: Column, is_visitor: bool) -> DataFrame:
         role = F.lit(is_visitor).alias("is_visitor")
@@ -121,9 +118,7 @@ def links_between_labels(
         fields = pa.struct({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
         return pa.Table.from_struct_array(pa.array(links, fields))
 
-    lookups, reached = _open_lookups(probes, index, labels)
-    tiles = _tiles(lookups, reached, tile_tokens).join(sets, "node")
-    release(lookups, reached)
+    tiles = _tiles(*_open_lookups(probes, index, labels), tile_tokens).join(sets, "node")
     tiles = tiles.select("block", "turn", "is_visitor", F.col("label.node").alias("label"), "shingles")
     tiles = for_costly_groups(tiles, "block", "turn").groupBy("block", "turn")
     return tiles.applyInArrow(compare, "a bigint, b bigint, similarity double")
