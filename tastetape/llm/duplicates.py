@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastetape.llm.bloom import BloomFilter
 from tastetape.llm.buffers import text_udf
 from tastetape.llm.expressions import bind
+from tastetape.llm.joins import with_summary
 from tastetape.llm.rows import carried, column, identity, read_documents, text_or_empty, unpacked
 from tastetape.llm.survivors import keep_winners
 from tastetape.plans.workspace import materialize, release
@@ -99,10 +100,11 @@ def _fingerprinted(docs: DataFrame, key: str, text: str, ignore_case: bool, chun
     return whole.select("row", "identity", "place", F.struct("length", total.alias("hash")).alias("fingerprint"))
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """The size and the winner of each ``fingerprint`` that several rows have."""
+def _with_groups(rows: DataFrame) -> DataFrame:
+    """Add the ``size`` and the ``winner`` of each ``fingerprint`` that several rows have."""
     winner = F.max(F.struct("identity", "place")).alias("winner")
-    return materialize(rows.groupBy("fingerprint").agg(F.count("*").alias("size"), winner).where("size > 1"))
+    groups = materialize(rows.groupBy("fingerprint").agg(F.count("*").alias("size"), winner).where("size > 1"))
+    return with_summary(rows, groups, "fingerprint", "size")
 
 
 def _differences(chunks: DataFrame) -> DataFrame | None:
@@ -127,8 +129,8 @@ def _judged(docs: DataFrame, key: str, text: str, ignore_case: bool, chunk_bytes
     if not 0 < chunk_bytes <= MAX_CHUNK_BYTES:
         raise ValueError(f"chunk_bytes must be from 1 to {MAX_CHUNK_BYTES}")
     rows = _fingerprinted(docs, key, text, ignore_case, chunk_bytes, base)
-    groups = _groups(rows)
-    suspects = materialize(rows.join(groups, "fingerprint", "left_semi").select("identity", "fingerprint").distinct())
+    grouped = _with_groups(rows)
+    suspects = materialize(grouped.where("size > 1").select("identity", "fingerprint").distinct())
 
     texts = docs.select(identity(key, text), text_or_empty(text).cast("binary").alias("data"))
     texts = BloomFilter(suspects.select("identity")).possible(texts, F.col("identity")).join(suspects, "identity")
@@ -136,11 +138,11 @@ def _judged(docs: DataFrame, key: str, text: str, ignore_case: bool, chunk_bytes
     differences = _differences(chunks.withColumn("chunk", _ascii_lower(F.col("chunk"))) if ignore_case else chunks)
     release(suspects)
     if differences is not None:
-        rows = rows.join(differences, "identity", "left").withColumn("fingerprint", F.struct("fingerprint", "readings"))
-        groups = _groups(rows)
+        told_apart = rows.join(differences, "identity", "left")
+        grouped = _with_groups(told_apart.withColumn("fingerprint", F.struct("fingerprint", "readings")))
 
     winner = F.coalesce("winner", F.struct("identity", "place"))
-    return rows.join(groups, "fingerprint", "left").select(
+    return grouped.select(
         "row",
         "identity",
         winner["identity"]["id"].alias("keep_id"),

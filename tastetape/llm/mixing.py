@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.draws import uniform
 from tastetape.llm.expressions import split_words
+from tastetape.llm.joins import with_summary
 from tastetape.llm.rows import carried, column, identity, read_documents, unpacked
 from tastetape.llm.totals import with_total_before
 from tastetape.operators.ranking import number_rows, with_history
@@ -90,24 +91,26 @@ class Mixture:
         keys = identity(key, text), F.struct(column(source).alias("name")).alias("source")
         self._whole_rows = docs.select(carried(docs), *keys)
         measured = docs.select(carried(docs, text), *keys, word_count(text).alias("size"))
-        self._rows = materialize(measured.withColumn("place", F.monotonically_increasing_id()))
+        rows = materialize(measured.withColumn("place", F.monotonically_increasing_id()))
 
-        sources = self._rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("size").alias("longest"))
+        sources = rows.groupBy("source").agg(
+            F.count("*").alias("documents"), F.sum("size").alias("source_size"), F.max("size").alias("longest")
+        )
         sources = _weighted(sources.withColumn("limit", F.col("source_size") * max_repeats), weights)
         total, slack = sources.agg(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum("longest"))).first()
         self.budget = total * budget_share
         share = F.least("limit", F.col("weight") * _water_level(sources, "weight", self.budget))
-        self._sources = sources.withColumn("target", F.when(F.col("weight") > 0, share).otherwise(0.0))
+        sources = sources.withColumn("target", F.when(F.col("weight") > 0, share).otherwise(0.0))
+        self._rows = with_summary(rows, sources, "source", "documents")
         # Each queue lags behind its share by less than its longest document, so the budget is spent by this time.
-        horizon = _water_level(self._sources, "target", self.budget + slack + 1)
+        horizon = _water_level(sources, "target", self.budget + slack + 1)
         self._draws = self._serve(horizon, max_repeats, seed)
 
     def _serve(self, horizon: float, max_repeats: int, seed: str) -> DataFrame:
         """One row per draw, with the ``position`` of its first word in the mix."""
-        filled = self._rows.where("size > 0").drop("row")
+        filled = self._rows.where("size > 0 AND target > 0").drop("row")
         ties = ["identity", "place"]
         queues = with_total_before(filled, "source", uniform(seed, "identity"), ties, F.col("size"), "before")
-        queues = queues.join(self._sources.where("target > 0"), "source")
         queues = queues.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         finish = (F.col("repeat") * F.col("source_size") + F.col("before") + F.col("size")) / F.col("target")
         queues = queues.select(*ties, "source", "size", "repeat", finish.alias("finish"))
@@ -119,7 +122,7 @@ class Mixture:
     def report(self) -> DataFrame:
         """Every input row without its text, plus ``size``, ``source_size``, ``target`` and the words ``taken``."""
         taken = self._draws.groupBy("place").agg(F.sum("size").alias("taken"))
-        rows = self._rows.join(self._sources, "source").join(taken, "place", "left").fillna(0, "taken")
+        rows = self._rows.join(taken, "place", "left").fillna(0, "taken")
         return unpacked(rows, "size", "source_size", "target", "taken")
 
     def documents(self, with_position: bool = False) -> DataFrame:

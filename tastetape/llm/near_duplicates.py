@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.llm.bloom import BloomFilter
+from tastetape.llm.joins import with_summary
 from tastetape.llm.pigeonhole import Threshold, allocate_probes, build_index, sets_with_candidates
-from tastetape.llm.rows import carried, column, for_hot_join, identity, on_all_cores, read_documents, unpacked
+from tastetape.llm.rows import carried, column, identity, on_all_cores, read_documents, unpacked
 from tastetape.llm.shingles import shingle_set
 from tastetape.llm.survivors import keep_winners
 from tastetape.llm.verification import TILE_TOKENS, centre_labels, links_between_labels, own_labels
@@ -71,8 +72,9 @@ def _shingled(docs: DataFrame, key: str, text: str, words: int, threshold: Thres
             F.when(F.col("is_wanted"), F.col("set.shingles")).alias("shingles"),
         )
     )
-    sets = rows.where(F.size("shingles") > 0).select("digest", F.col("n_shingles").alias("size"), "shingles")
-    sets = sets.join(wanted, F.col("digest.high") == F.col("high"), "left_semi").dropDuplicates(["digest"])
+    sets = rows.where(F.size("shingles") > 0).groupBy("digest", F.col("n_shingles").alias("size"))
+    sets = sets.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
+    sets = sets.join(wanted, F.col("digest.high") == F.col("high"), "left_semi")
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     release(wanted)
     return rows.drop("shingles"), sets
@@ -88,16 +90,17 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, similarity: float
         labels = centre_labels(probes, sets, threshold)
         bridges = links_between_labels(probes, index, labels, sets, threshold, False, tile_tokens)
         links = labels.select("node", F.col("label.node").alias("centre")).union(bridges.select("a", "b"))
-        components = keep(materialize(connected_components(sets.select("digest", "node"), "node", links).drop("node")))
+        components = connected_components(sets.select("digest", "copies", "node"), "node", links)
+        components = keep(materialize(components.drop("node")))
     release(sets)
 
     # No digest is negative, so a component cannot be taken for a class of equal sets.
     linked = F.struct(F.lit(-1).cast("bigint").alias("high"), F.col("component").alias("low"))
     group = F.when(F.col("component").isNull(), F.col("digest")).otherwise(linked)
-    filled = rows.where("n_shingles > 0").join(components, "digest", "left").withColumn("group", group)
+    filled = with_summary(rows.where("n_shingles > 0"), components, "digest", "copies").withColumn("group", group)
     first = F.min(F.struct(F.col("identity.id").isNull(), "identity"))["identity"].alias("first")
     firsts = filled.groupBy("group").agg(first, F.count("*").alias("members")).where("members > 1")
-    filled = filled.join(for_hot_join(firsts, "group"), "group", "left")
+    filled = with_summary(filled, materialize(firsts), "group", "members")
     return filled.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True)
 
 

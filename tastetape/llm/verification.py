@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.batches import flat_values, list_lengths
 from tastetape.llm.bloom import BloomFilter
+from tastetape.llm.joins import for_hot_join
 from tastetape.llm.pigeonhole import Threshold
-from tastetape.llm.rows import for_hot_join
 from tastetape.plans.parallel import for_costly_groups
 from tastetape.plans.workspace import materialize
 
