@@ -5,12 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.llm.rows import column, on_all_cores, read_documents, text_or_empty
-from tastetape.plans.bounds import small_frame
-from tastetape.plans.workspace import materialize, release
+from tastetape.plans.bounds import constant, small_frame
 from tastetape.sources.tables import read_table
 
 FOLDS = 5
@@ -41,18 +40,21 @@ def sample_examples(
     agreed = agreed.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     texts = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
     usable = agreed.where("label = highest").join(texts, "id", "left_semi")
-    usable = materialize(usable.select("id", "label", F.xxhash64(F.lit("examples"), "id").alias("draw")))
+    usable = usable.select("id", "label", F.xxhash64(F.lit("examples"), "id").alias("draw")).cache()
     positives, total = usable.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
 
     negative, positive = (usable.where(F.col("label") == label).orderBy("draw", "id") for label in (0, 1))
     chosen = negative.limit(max_examples // 2).union(positive.limit(max_examples // 2))
     drawn = texts.join(F.broadcast(chosen), "id").groupBy("id", "label", "draw").agg(F.min("text").alias("text"))
-    drawn = materialize(drawn.withColumn("bytes", F.octet_length("text")))
-    spent = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw", "id"))
-    fitting = drawn.where(F.col("bytes") <= max_bytes // 2).select("id", spent.alias("spent"))
-    fitting = fitting.where(F.col("spent") <= max_bytes // 2)
-    sample = drawn.join(F.broadcast(fitting), "id", "left_semi").toArrow()
-    release(usable, drawn)
+    drawn = drawn.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= max_bytes // 2).cache()
+    spent, last_draws = [0, 0], [None, None]
+    for draw, label, size in sorted(drawn.select("draw", "label", "bytes").collect()):
+        spent[label] += size
+        if spent[label] <= max_bytes // 2:
+            last_draws[label] = draw
+    sample = drawn.where(F.col("draw") <= constant(last_draws, "array<bigint>")[F.col("label")]).toArrow()
+    drawn.unpersist()
+    usable.unpersist()
     sample = sample.sort_by([("draw", "ascending"), ("id", "ascending")])
     log_odds = float(np.log((positives + 1) / (total - positives + 1)))
     return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy(), log_odds)
