@@ -14,6 +14,9 @@ from tastetape.sources.tables import read_table
 # A line without a letter or digit, such as an empty one or a rule of dashes.
 WORDLESS_LINE = r"[^\p{L}\p{N}\n]*"
 QUOTATION = r'"([^"\n]+)"'
+BLANK_LINE = r"\h*"
+# An element ends at its closing tag; if that is missing, at the next element or at the end of the file.
+PARAGRAPH = r"(?is)<p(?:\s[^<>]*)?>(.*?)(?=</?p[\s>]|\z)"
 
 
 def line_groups(text: Column | str, boundary: str = WORDLESS_LINE) -> Column:
@@ -65,3 +68,17 @@ def document_segments(
     }
     labelled = (rows.select("doc_id", F.lit(kind).alias("kind"), "segment_no", "text") for kind, rows in kinds.items())
     return reduce(DataFrame.union, labelled)
+
+
+@job
+def corpus_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut files that hold many records into one row per record, each file by its own layout.
+
+    Layout 'lines' has blank lines between its records, 'pattern' has them in paragraph elements, and 'brackets' has a
+    tree for each. Files of any other layout give none. All kinds of line end become line feeds.
+    """
+    text, layout = F.regexp_replace("body", r"\r\n?", "\n").alias("text"), F.col("layout")
+    files = read_table(spark, data_dir, "corpus_files").select("file_id", "layout", text)
+    records = F.when(layout == "lines", line_groups("text", BLANK_LINE)).otherwise(matches("text", PARAGRAPH, 1))
+    flat = files.where(layout.isin("lines", "pattern")).select("file_id", F.posexplode(records))
+    return flat.union(bracket_groups(files.where(layout == "brackets"), "file_id")).toDF("file_id", "record_no", "text")

@@ -152,3 +152,12 @@ def test_word_pairs_can_be_limited_to_neighbours(spark):
     documents = small_frame(spark, [(1, list("aba"))], "doc int, words array<string>")
     pairs = features.expand_word_pairs(documents, "doc", max_distance=1).drop("doc")
     assert dict(pairs.collect()) == {"a": 2, "b": 1, "a+b": 1, "b+a": 1}
+
+
+def test_files_are_cut_into_records_by_their_layout(spark, tmp_path):
+    files = [("lines", "a O\r\nb O\r \t\u00a0\rc O\n\n"), ("pattern", "x<P>a\nb</p><pre>y<p></p><p id=1>open<p>end")]
+    files += [("brackets", ") (S (N a))\n(V b)"), ("other", "(a)"), (None, "a"), ("lines", None)]
+    rows = [{"file_id": key, "layout": layout, "body": body} for key, (layout, body) in enumerate(files)]
+    expected = [["a O\nb O", "c O"], ["a\nb", "", "open", "end"], ["(S (N a))", "(V b)"]]
+    found = segments.corpus_file_records(spark, write_tables(tmp_path, corpus_files=rows)).collect()
+    assert sorted(found) == [(key, *record) for key, texts in enumerate(expected) for record in enumerate(texts)]
