@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetape.plans.parallel import computed_once
-
 
 def with_summary(rows: DataFrame, summary: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join stored ``rows`` to a stored ``summary`` that has one row per ``key``, with its ``size`` in rows.
@@ -15,8 +13,3 @@ def with_summary(rows: DataFrame, summary: DataFrame, key: str, size: str) -> Da
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = F.broadcast(summary.orderBy(F.desc(size), key).limit(partitions))
     return rows.join(largest, key).unionByName(rows.join(largest, key, "left_anti").join(summary, key, "left"))
-
-
-def for_hot_join(summary: DataFrame, key: str) -> DataFrame:
-    """An aggregate by ``key`` that is shuffled anew when it is joined on it. Only then can Spark split a hot key."""
-    return computed_once(summary, key)
