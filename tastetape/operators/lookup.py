@@ -1,12 +1,14 @@
 """Looking up the elements of an array column in a table of words, without taking the arrays apart.
 
 Exploding, joining and regrouping would shuffle every token twice and send all uses of a common word to one task.
-Here the common words are looked up where the rows are, and only the rare words of a very large table are joined.
+Here the common words are looked up where the rows are, and only the rare words of a very large table are joined. A
+Bloom filter of bounded size keeps nearly all unlisted words out of that join.
 """
 
 from collections.abc import Callable
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -19,6 +21,22 @@ from tastetape.plans.bounds import collect_if_small
 
 MAX_INLINE_WORDS = 1_000
 MAX_BROADCAST_WORDS = 500_000
+# A filter cell has 64 bits, so the filter takes at most 32 MB. More words only let more strangers through to the join.
+MAX_FILTER_CELLS = 2**22
+WORDS_PER_FILTER_CELL = 4
+
+
+def _filter_cell(hashed: Column, cells: int) -> Column:
+    return F.shiftrightunsigned(hashed, 18) % cells
+
+
+def _filter_bits(hashed: Column) -> Column:
+    """The three bits that a word sets in its cell."""
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    return one.bitwiseOR(two).bitwiseOR(three)
 
 
 class WordMap:
@@ -55,13 +73,38 @@ class WordMap:
             return translated
         return self._join_the_rest(translated, column, name)
 
+    @cached_property
+    def _filter(self) -> Broadcast:
+        cells = np.zeros(min(MAX_FILTER_CELLS, self._entries.count() // WORDS_PER_FILTER_CELL + 1), np.int64)
+        hashed = F.xxhash64("_word")
+        filled = self._entries.groupBy(_filter_cell(hashed, len(cells))).agg(F.bit_or(_filter_bits(hashed))).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return self._entries.sparkSession.sparkContext.broadcast(cells)
+
+    def keep_possible(self, rows: DataFrame, column: str) -> DataFrame:
+        """Leave in the array ``column`` all listed words, and about one in a hundred of the others."""
+        cells, key_type = self._filter, self._entries.schema["_word"].dataType
+
+        @F.arrow_udf("array<bigint>")
+        def read_cells(places: pa.Array) -> pa.Array:
+            return as_lists(pa.array(cells.value).take(pc.list_flatten(places)), list_lengths(places))
+
+        def is_possible(word: Column, place: Column) -> Column:
+            return _filter_bits(F.col("_hashes")[place]).bitwiseAND(F.bitwise_not(F.col("_cells")[place])) == 0
+
+        hashed = rows.withColumn("_hashes", F.transform(column, lambda word: F.xxhash64(word.cast(key_type))))
+        places = F.transform("_hashes", lambda one: _filter_cell(one, len(cells.value)))
+        probed = hashed.withColumn("_cells", read_cells(places))
+        return probed.withColumn(column, F.filter(column, is_possible)).drop("_hashes", "_cells")
+
     def _join_the_rest(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         # Rows need no key: each distinct array is looked up once, under a digest of its content.
         keyed = rows.withColumn("_digest", F.sha2(F.to_json(column), 256))
         missed = F.array_compact(F.zip_with(column, name, lambda word, value: F.when(value.isNull(), word)))
-        asked = keyed.select("_digest", F.array_distinct(missed).alias("_missed")).dropDuplicates(["_digest"])
+        asked = self.keep_possible(keyed.select("_digest", missed.alias("_missed")), "_missed")
         answers = (
-            asked.select("_digest", F.explode("_missed").alias("_word"))
+            asked.select("_digest", F.explode(F.array_distinct("_missed")).alias("_word"))
+            .distinct()
             .join(self._entries, "_word")
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_value"))).alias("_found"))
