@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.operators.skew import join_word_table
 from tastetape.plans.bounds import constant, small_frame
 from tastetape.plans.workspace import materialize, release, store_all
 
@@ -100,7 +101,7 @@ class NaiveBayes:
         keys = [name for name in documents.columns if name != "words"]
         tokens = documents.select(*keys, F.explode_outer("words").alias("word"))
         evidence = (
-            tokens.join(self.log_probabilities(), "word", "left")
+            join_word_table(tokens, self.log_probabilities(), len(self.documents), "left")
             .groupBy(*keys)
             .agg(vector_sum("logs", len(self.documents)).alias("scores"))
         )

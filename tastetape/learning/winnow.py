@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.operators.skew import join_word_table
 from tastetape.plans.parallel import by_document
 from tastetape.plans.workspace import materialize, release
 
@@ -36,7 +37,8 @@ def _mistakes(examples: DataFrame, exponents: DataFrame, key: str, models: int)
         return F.when(target * margin < 1e-9, target).otherwise(0)
 
     weights = exponents.select("word", F.transform("exponents", lambda exponent: F.sinh(exponent)).alias("weights"))
-    held = by_document(examples, key).select(key, "targets", F.explode("features").alias("word")).join(weights, "word")
+    held = by_document(examples, key).select(key, "targets", F.explode("features").alias("word"))
+    held = join_word_table(held, weights, models)
     judged = held.groupBy(key, "targets").agg(vector_sum("weights", models).alias("margins"))
     missed = judged.select(key, F.zip_with("targets", "margins", unless_right).alias("targets"))
     return examples.drop("targets").join(missed.where(vectors.is_nonzero("targets")), key)
@@ -70,6 +72,7 @@ def fit_winnow(documents: DataFrame, key: str, trains: Sequence[Column], passes:
 def winnow_predictions(documents: DataFrame, exponents: DataFrame, model: Column) -> DataFrame:
     """Replace ``words`` by the ``prediction`` of the model with the given number."""
     keys = [name for name in documents.columns if name != "words"]
-    held = documents.select(*keys, F.explode(_features()).alias("word")).join(exponents, "word", "left")
+    models = exponents.agg(F.zeroifnull(F.max(F.size("exponents")))).first()[0]
+    held = join_word_table(documents.select(*keys, F.explode(_features()).alias("word")), exponents, models, "left")
     margin = F.zeroifnull(F.sum(F.sinh(F.get("exponents", model))))
     return held.groupBy(*keys).agg((margin > 0).cast("int").alias("prediction"))

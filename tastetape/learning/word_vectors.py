@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
 from tastetape.operators.lexicon import explode_words
+from tastetape.operators.skew import join_word_table
 from tastetape.operators.vocabulary import smoothed_idf, word_statistics
 from tastetape.plans.bounds import constant, require_model_fits
 from tastetape.plans.fitting import task_count
@@ -40,7 +41,7 @@ class WordVectors:
         Rows that agree in all other columns form one document; documents without a known word drop out.
         """
         keys = [name for name in documents.columns if name != "words"]
-        tokens = explode_words(documents).join(self.table, "word")
+        tokens = join_word_table(explode_words(documents), self.table, self.dimensions)
         sums = tokens.groupBy(*keys).agg(
             F.count("*").alias("word_count"),
             F.sum("weight").alias("total_weight"),
@@ -97,7 +98,8 @@ def latent_vectors(
     model = WordVectors(materialize(frequent.select("word", start.alias("vector"), rarity.alias("weight"))), dimensions)
     weights, earlier = model.table.drop("vector"), []
     for _ in range(passes):
-        tokens = explode_words(documents.join(model.embed(documents.select(key, "words")), key)).join(weights, "word")
+        tokens = explode_words(documents.join(model.embed(documents.select(key, "words")), key))
+        tokens = join_word_table(tokens, weights, width=1)
         sums = tokens.groupBy("word", "weight").agg(vector_sum("vector", dimensions, "weight").alias("vector"))
         sums = materialize(sums)
         release(*earlier)

@@ -14,6 +14,7 @@ from tastetape.learning.linear import fit_logistic, positive_probability
 from tastetape.operators.lexicon import as_word_sets, explode_words
 from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import number_rows, top_k
+from tastetape.operators.skew import join_word_table
 from tastetape.operators.vocabulary import Vocabulary, word_statistics
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
@@ -82,7 +83,7 @@ def likelihood_gains(documents: DataFrame, prior_variance: float = 10.0) -> Data
     features = materialize(_candidate_weights(cells, prior_variance))
     weight = F.col("weight")
     rises = (
-        cells.join(features.select("word", "class", "weight"), ["word", "class"])
+        join_word_table(cells, features.select("word", "class", "weight"), width=2, keys=["word", "class"])
         .groupBy("word")
         .agg(F.sum(weight * F.col("true") - F.log1p(F.col("chance") * F.expm1(weight))).alias("rise"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions.aggregates import class_counts, collect_in_order
 from tastetape.functions.batches import as_lists, flat_values, list_lengths
+from tastetape.operators.skew import join_word_table
 from tastetape.plans.bounds import class_sizes, constant, small_frame
 from tastetape.plans.parallel import spread, together
 from tastetape.plans.workspace import materialize, output_folder, store_all
@@ -87,7 +88,7 @@ class HiddenMarkovModel:
             return small_frame(tokens.sparkSession, [], _TAGGED)
         labels, initial, transitions = np.array(self.labels, object), np.log(self.initial), np.log(self.transitions)
         chances = F.coalesce("probabilities", constant(self.unseen, "array<double>"))
-        known = tokens.join(self.emissions, "token", "left")
+        known = join_word_table(tokens, self.emissions, len(labels), "left", keys=["token"])
         passages = known.groupBy("passage_id").agg(collect_in_order(chances, "token_no").alias("chances"))
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

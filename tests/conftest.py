@@ -49,12 +49,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            changed.append((name, spark.conf.get(name)))
+            changed.append((name, spark.conf.get(name, None)))
             spark.conf.set(name, value)
 
     yield change
     for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

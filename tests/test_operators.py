@@ -18,6 +18,7 @@ from tastetape.operators.lookup import WordList, WordMap
 from tastetape.operators.neighbours import nearest_neighbours
 from tastetape.operators.pairing import compare_in_tiles
 from tastetape.operators.ranking import number_rows, top_k_per_group, with_history
+from tastetape.operators.skew import BROADCAST_SETTING, join_word_table
 from tastetape.operators.summaries import exact_quantiles, filled_correlations, histogram
 from tastetape.operators.vocabulary import Corpus, Vocabulary
 from tastetape.plans.bounds import MODEL_SIZE_SETTING, small_frame
@@ -86,6 +87,26 @@ def test_word_map_translates_in_place(spark, like_a_cluster, limit):
     assert sorted(found.collect()) == [(key, text, list(map(numbers.get, text))) for key, text in enumerate(texts)]
 
 
+def test_unlisted_words_are_screened_out_before_the_join(spark):
+    table = spark.range(2_000).select(F.col("id").alias("word"), F.lit(True).alias("value"))
+    rows = small_frame(spark, [(list(range(20_000)),), ([],)], "words array<int>")
+    kept = WordMap(table, "word", "value", limit=10).keep_possible(rows, "words")
+    nothing, passed = sorted(words for (words,) in kept.collect())
+    assert nothing == [] and passed[:2_000] == list(range(2_000)) and len(passed) < 2_000 + 0.02 * 18_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_common_words_are_joined_where_they_are(spark, like_a_cluster, settings, how):
+    words = ["the"] * 90 + [None] * 60 + ["unknown"] * 60 + [*string.ascii_lowercase, "stranger"]
+    tokens = small_frame(spark, enumerate(words), "id int, word string").repartition(8, "id")
+    table = small_frame(spark, zip(["the", *string.ascii_letters], itertools.count()), "word string, number int")
+    settings({BROADCAST_SETTING: "90"})
+    joined, plain = join_word_table(tokens, table, 1, how), tokens.join(table, "word", how)
+    assert joined.columns == plain.columns and Counter(joined.collect()) == Counter(plain.collect())
+    assert max(Counter(joined.select("word", F.spark_partition_id()).collect()).values()) < 30
+    assert join_word_table(tokens.limit(0), table, 1, how).isEmpty()
+
+
 def test_shared_documents_equal_listing_every_pair(spark, like_a_cluster):
     chance = random.Random(13)
     texts = [chance.sample(string.ascii_lowercase, length) for length in [0, 1, 26, *chance.choices(range(8), k=60)]]
