@@ -141,7 +141,8 @@ def fit_languages(
 
     An n-gram is typical of the languages that use it at least ``min_ratio`` times as often as its keenest user, so
     foreign quotations and boilerplate do not count. A filter has ``2 ** cell_bits`` bits. Rows with a null language or
-    text teach nothing, copies of a text are drawn together, and no rows give filters that know no language.
+    text teach nothing, and no rows give filters that know no language. Copies of a text are one example, so however
+    many there are, they neither swell the sample nor drown their language's other n-grams.
     """
     if not 6 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"cell_bits must be from 6 to {MAX_CELL_BITS}")
@@ -154,7 +155,8 @@ def fit_languages(
     number = constant({name: place for place, name in enumerate(sizes)}, "map<string, int>")[F.col("name")]
     size = constant(sizes, "map<string, bigint>")[F.col("name")]
     examples = labelled.where(uniform("languages", "text") * size < examples_per_language)
-    examples = on_all_cores(examples.select(number.alias("language"), "text"))
+    examples = examples.select(number.alias("language"), "text").distinct()
+    examples = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     words = _filter_words(examples, min_ratio, 2**cell_bits)
 
     filters = np.zeros((len(sizes), 2**cell_bits // 64), "<i8")

@@ -60,3 +60,12 @@ def test_ties_go_to_the_first_language_and_no_rows_teach_nothing(spark):
     assert docs.select(fit_languages(docs).identify("text")).first()[0] == ("a", 1)
     nothing = fit_languages(docs.limit(0))
     assert docs.select(nothing.identify("text"), nothing.accepts("text")).first() == (("und", 0), True)
+
+
+def test_a_much_copied_text_teaches_no_more_than_one_copy(spark):
+    chance = random.Random(27)
+    rows = [(name, prose(chance, 60, letters)) for name, letters in (("xx", "abcd"), ("yy", "cdef")) for _ in range(20)]
+    once, flooded = (
+        fit_languages(documents(spark, rows + [("xx", "cdef fedc deed")] * copies, LABELLED)) for copies in (1, 2_000)
+    )
+    assert (once.masks == flooded.masks).all()
