@@ -148,11 +148,13 @@ def similar_pairs(
     release(index, probes)
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
 
-    classes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("identity.id").alias("class_id")))
+    class_id = F.min(F.when(F.col("n_shingles") > 0, F.col("identity.id"))).alias("class_id")
+    classes = materialize(rows.groupBy("digest").agg(class_id, F.count("*").alias("copies")))
     names = materialize(sets.join(classes, "digest").select("node", "class_id"))
     named = links.join(names.toDF("a", "one"), "a").join(names.toDF("b", "other"), "b")
     ends = F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id")
-    members = rows.join(classes, "digest", "left").withColumn("class_id", F.coalesce("class_id", "identity.id"))
+    members = with_summary(rows, classes, "digest", "copies")
+    members = members.withColumn("class_id", F.coalesce("class_id", "identity.id"))
     return named.select(*ends, "similarity"), unpacked(members, "class_id")
 
 
