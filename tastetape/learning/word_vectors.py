@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.learning.least_squares import gram_matrix
 from tastetape.operators.lexicon import explode_words
 from tastetape.operators.skew import join_word_table
 from tastetape.operators.vocabulary import smoothed_idf, word_statistics
@@ -71,12 +72,7 @@ def skip_gram_vectors(
 
 def _orthonormal(table: DataFrame, dimensions: int) -> WordVectors:
     """Stored word vectors on new axes that are at right angles and of length 1. Axes without any spread become zero."""
-    products = F.flatten(F.transform("vector", lambda one: F.transform("vector", lambda other: one * other)))
-    cells = table.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
-    gram = np.zeros((dimensions, dimensions))
-    for place, total in cells:
-        gram.flat[place] = total
-    spreads, axes = np.linalg.eigh(gram)
+    spreads, axes = np.linalg.eigh(gram_matrix(table, "vector", dimensions))
     lengths = np.sqrt(np.where(spreads > 1e-12 * spreads.max(), spreads, np.inf))
     basis = constant((axes / lengths).T.tolist(), "array<array<double>>")
     turned = F.transform(basis, lambda axis: vectors.dot(axis, "vector"))

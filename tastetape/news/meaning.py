@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.learning.least_squares import MAX_TASK_RATINGS, alternate, crowded_ids
 from tastetape.learning.word_vectors import WordVectors, latent_vectors
 from tastetape.operators.calendar import roll_forward
 from tastetape.operators.lexicon import Lexicon, explode_words
@@ -21,6 +22,8 @@ from tastetape.registry import job
 from tastetape.sources.tables import distinct_articles, read_table
 
 DIMENSIONS = 10
+ITERATIONS = 10
+REGULARISATION = 0.1
 
 
 def lemma_lists(articles: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -51,19 +54,33 @@ def window_cooccurrence(documents: DataFrame, window: int = 10) -> DataFrame:
     return joined.select(*pairs.columns, lift.alias("lift"))
 
 
-def factorise_cooccurrence(pairs: DataFrame, words: DataFrame, dimensions: int, seed: int = 123) -> DataFrame:
+def factorise_cooccurrence(
+    pairs: DataFrame,
+    words: DataFrame,
+    dimensions: int,
+    seed: int = 123,
+    iterations: int = ITERATIONS,
+    most: int = MAX_TASK_RATINGS,
+) -> DataFrame:
     """Add a ``vector`` to each ``word`` that is in a pair, by factorising the pairs' log lifts.
 
-    Pairs that never meet count as weak evidence against a link, and the factors stay distributed throughout.
+    Pairs that never meet count as weak evidence against a link, and the factors stay distributed throughout. Spark ML
+    keeps all pairs of a word in one task, so if a word has over ``most``, the same equations are summed over several.
     """
     numbered = number_rows(words, ["word"], "id", data_type="int").rows
     ids = numbered.select("word", "id")
     cells = pairs.join(ids.toDF("word_a", "a"), "word_a").join(ids.toDF("word_b", "b"), "word_b")
     ends = [F.struct(F.col(one).alias("user"), F.col(other).alias("item")) for one, other in ("ab", "ba")]
     cells = materialize(cells.select(F.inline(F.array(*ends)), F.log1p("lift").alias("rating")))
-    blocks = task_count(words.sparkSession, training_size(cells), least=100_000, most=5_000_000)
-    factoriser = ALS(rank=dimensions, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
-    learned = numbered.join(factoriser.fit(cells).userFactors, "id")
+    size = training_size(cells)
+    if size > most and (parts := crowded_ids(cells, "user", most)):
+        sides = {"user": parts, "item": parts}
+        factors, _ = alternate(cells, sides, dimensions, iterations, REGULARISATION, implicit=True)
+    else:
+        blocks = task_count(words.sparkSession, size, least=100_000, most=most)
+        factoriser = ALS(rank=dimensions, maxIter=iterations, regParam=REGULARISATION, implicitPrefs=True, seed=seed)
+        factors = factoriser.setNumBlocks(blocks).fit(cells).userFactors
+    learned = numbered.join(factors.toDF("id", "features"), "id")
     return learned.select(*words.columns, F.col("features").cast("array<double>").alias("vector"))
 
 

@@ -1,9 +1,14 @@
-"""A model whose table of words is too large to broadcast must give the same results as one that is broadcast whole."""
+"""The routes that models take for large vocabularies and very common words must not change their results."""
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
+from tastetape.learning.least_squares import solve_side
 from tastetape.learning.naive_bayes import NaiveBayes, label_shares
 from tastetape.learning.word_vectors import WordVectors
+from tastetape.news.meaning import factorise_cooccurrence
 from tastetape.operators.skew import BROADCAST_SETTING
 from tastetape.plans.bounds import small_frame
 from tastetape.tagging.hidden_markov import hmm_tagger
@@ -43,3 +48,23 @@ def test_mean_word_vectors(spark, documents, assert_same_either_way):
 
 def test_hidden_markov_tags(spark, odd_dir, assert_same_either_way):
     assert_same_either_way(lambda: hmm_tagger(spark, odd_dir), numbers=1_000)
+
+
+def test_implicit_equations_summed_in_parts_equal_those_of_spark_ml(spark):
+    chance = np.random.default_rng(3)
+    rows = [(user, item, chance.uniform(0.1, 3)) for user in range(6) for item in range(0, 30, user + 1)]
+    ratings = small_frame(spark, rows, "user int, item int, rating double")
+    model = ALS(rank=3, maxIter=1, regParam=0.1, implicitPrefs=True, seed=1).setNumBlocks(1).fit(ratings)
+    items = model.itemFactors.select("id", F.col("features").cast("array<double>")).toDF("item", "factors")
+    solved = dict(solve_side(ratings, "user", items, {0: 4}, 3, 0.1, implicit=True).collect())
+    assert solved == {user: pytest.approx(factors, abs=1e-5) for user, factors in model.userFactors.collect()}
+
+
+def test_a_word_with_more_pairs_than_a_task_takes_gets_one_vector(spark):
+    names = ["the", "soup", "stew", "cash", "card"]
+    rows = [("the", name, 1.0) for name in names[1:]] + [("soup", "stew", 9.0), ("card", "cash", 9.0)]
+    pairs = small_frame(spark, rows, "word_a string, word_b string, lift double")
+    words = small_frame(spark, zip(names), "word string")
+    learned = factorise_cooccurrence(pairs, words, dimensions=2, iterations=1, most=2).collect()
+    assert sorted(word for word, _ in learned) == sorted(names)
+    assert all(len(vector) == 2 and 0 < np.linalg.norm(vector) < np.inf for _, vector in learned)
