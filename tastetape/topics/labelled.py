@@ -1,8 +1,9 @@
 """Labelled topics (Ramage et al., 2009): one topic per label, and a document may use only its own labels.
 
 They are fitted by expectation-maximisation. The topics are a table with a row per *cell*, a label and a word that
-occur together. In each pass the documents join it and share their words out among their labels, and Spark adds up the
-shares, so neither labels nor words are limited in number.
+occur together. Documents are stored in blocks of bounded size. In each pass a block joins each of its cells once and
+shares its words out among their labels, and Spark adds up the shares, so neither labels nor words are limited in
+number.
 """
 
 from collections.abc import Iterator
@@ -10,22 +11,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetape.functions.batches import as_lists, list_lengths
+from tastetape.functions.batches import as_lists, flat_values, list_lengths
+from tastetape.functions.blocks import pack, regrouped, unpack
 from tastetape.functions.text import list_entries
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import top_k_per_group
 from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.parallel import by_document, together
-from tastetape.plans.workspace import materialize, output_folder, release, store_all
+from tastetape.plans.fitting import task_count
+from tastetape.plans.parallel import together
+from tastetape.plans.workspace import checkpointed, materialize, output_folder, release, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 
 LABEL_SMOOTHING = 0.1
 WORD_SMOOTHING = 0.01
+BLOCK_CHOICES = 2**21
 _SHARE_UPDATES = 5
+_DOCUMENTS_AT_ONCE = 512
 
 
 class LabelledTopics(NamedTuple):
@@ -35,43 +41,74 @@ class LabelledTopics(NamedTuple):
     label_shares: DataFrame
 
 
-def _share_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The expectation step: the label shares of a batch, and how much of its word occurrence each choice gets.
+def _choice_counts(documents: pa.RecordBatch) -> np.ndarray:
+    """A document has a *choice* for every word occurrence and label."""
+    return list_lengths(documents["word_ids"]) * list_lengths(documents["label_ids"])
+
+
+def _choices(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each choice, the place of its word among all the documents' words, and of its label among their labels."""
+    label_counts, word_counts = list_lengths(documents["label_ids"]), list_lengths(documents["word_ids"])
+    options = np.repeat(label_counts, word_counts)
+    shifts = np.repeat(label_counts.cumsum() - label_counts, word_counts) - (options.cumsum() - options)
+    entry = np.repeat(np.arange(len(options)), options)
+    return entry, np.arange(len(entry)) + shifts[entry]
+
+
+def _cells(documents: pa.RecordBatch, words: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct cells of the documents, and the place of each choice's cell among them."""
+    entry, slot = _choices(documents)
+    cells = flat_values(documents["label_ids"])[slot] * words + flat_values(documents["word_ids"])[entry]
+    encoded = pc.dictionary_encode(cells)
+    return encoded.dictionary, encoded.indices.to_numpy()
 
-    A document has one of its ``choices`` for every word occurrence and label, and their ``place`` counts label first.
-    """
-    label_counts, sizes = batch["label_count"].to_numpy(), list_lengths(batch["choices"])
-    places, _, fit = (field.to_numpy() for field in batch["choices"].flatten().flatten())
-    first_slot, word_counts = label_counts.cumsum() - label_counts, sizes // label_counts
-    entry, slot = np.divmod(places, np.repeat(label_counts, sizes))
-    entry, slot = entry + np.repeat(word_counts.cumsum() - word_counts, sizes), slot + np.repeat(first_slot, sizes)
 
+def _share_out(documents: pa.RecordBatch, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The expectation step: the documents' label shares, and how much of its word occurrence each choice gets."""
+    label_counts, (entry, slot) = list_lengths(documents["label_ids"]), _choices(documents)
     shares = np.ones(label_counts.sum())
     for _ in range(_SHARE_UPDATES):
         joint = shares[slot] * fit
         expected = joint / np.bincount(entry, joint)[entry]
         shares = np.bincount(slot, expected) + LABEL_SMOOTHING
-    return shares / np.repeat(np.add.reduceat(shares, first_slot), label_counts), expected
+    return shares / np.repeat(np.add.reduceat(shares, label_counts.cumsum() - label_counts), label_counts), expected
 
 
-def _expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explained(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """For each block with its topics, the documents with their ``shares``, and the ``weight`` of each ``cell``."""
     for batch in batches:
-        cells, places = np.unique(batch["choices"].flatten().field("cell").to_numpy(), return_inverse=True)
-        yield pa.record_batch({"cell": cells, "weight": np.bincount(places, _share_out(batch)[1])})
+        for block, topics in zip(batch["documents"], batch["topics"]):
+            documents, (known, probabilities) = unpack(block), topics.values.flatten()
+            cells, places = _cells(documents, words)
+            fit = probabilities.take(pc.index_in(cells, known)).to_numpy()[places]
+            starts = np.arange(0, documents.num_rows, _DOCUMENTS_AT_ONCE)
+            fits = np.split(fit, _choice_counts(documents).cumsum()[starts[1:] - 1])
+            parts = [_share_out(documents.slice(start, _DOCUMENTS_AT_ONCE), own) for start, own in zip(starts, fits)]
+            shares, expected = map(np.concatenate, zip(*parts))
+            mixed = documents.append_column("shares", as_lists(shares, list_lengths(documents["label_ids"])))
+            yield mixed, pa.record_batch({"cell": cells, "weight": np.bincount(places, expected)})
 
 
-def _mixtures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shares = as_lists(_share_out(batch)[0], batch["label_count"].to_numpy())
-        yield batch.select(["number"]).append_column("shares", shares)
+def _stored_blocks(encoded: DataFrame, words: int, block_choices: int) -> DataFrame:
+    """Each ``block`` of ``documents`` with its ``cells``, and their ``weights`` if all words are shared evenly."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents in regrouped(batches, _choice_counts, block_choices):
+            cells, places = _cells(documents, words)
+            even = np.repeat(1 / list_lengths(documents["label_ids"]), _choice_counts(documents))
+            lists = [as_lists(values, [len(cells)]) for values in (cells, np.bincount(places, even))]
+            yield pa.record_batch([pack(documents, "zstd"), *lists], ["documents", "cells", "weights"])
+
+    blocks = encoded.mapInArrow(cut, "documents binary, cells array<bigint>, weights array<double>")
+    return checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _with_choices(documents: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each document's cells with their ``probability`` under ``topics``."""
-    whole = by_document(documents.select("number", "label_count", "cells"), "number")
-    choices = whole.select("number", "label_count", F.posexplode("cells").alias("place", "cell")).join(topics, "cell")
-    choice = F.struct("place", "cell", "probability")
-    return choices.groupBy("number", "label_count").agg(F.collect_list(choice).alias("choices"))
+def _with_topics(blocks: DataFrame, topics: DataFrame, tasks: int) -> DataFrame:
+    """Each block's ``documents``, and as ``topics`` the probabilities of its cells."""
+    asked = blocks.select("block", F.explode("cells").alias("cell")).join(topics.select("cell", "probability"), "cell")
+    listed = F.collect_list(F.struct("cell", "probability")).alias("topics")
+    answers = asked.repartition(tasks, "block").groupBy("block").agg(listed)
+    return blocks.select("block", "documents").repartition(tasks, "block").join(answers.hint("merge"), "block")
 
 
 def _topics(counts: DataFrame, words: int) -> DataFrame:
@@ -85,7 +122,9 @@ def _topics(counts: DataFrame, words: int) -> DataFrame:
     return topics
 
 
-def fit_labelled_topics(documents: DataFrame, key: str, passes: int = 8) -> LabelledTopics:
+def fit_labelled_topics(
+    documents: DataFrame, key: str, passes: int = 8, block_choices: int = BLOCK_CHOICES
+) -> LabelledTopics:
     """Learn from stored documents that have ``words`` and a non-empty array of distinct ``labels``."""
     documents = documents.where(F.size("words") > 0)
     words, labels = together(
@@ -94,23 +133,28 @@ def fit_labelled_topics(documents: DataFrame, key: str, passes: int = 8) -> Labe
         lambda: Vocabulary.fit(documents.select(F.col("labels").alias("words"))),
     )
     encoded = labels.id_map.translate(words.id_map.translate(documents, "words", "word_ids"), "labels", "label_ids")
-    cells = F.transform("word_ids", lambda word: F.transform("label_ids", lambda label: label * words.size + word))
-    columns = {"number": F.monotonically_increasing_id(), "label_count": F.size("labels"), "cells": F.flatten(cells)}
-    encoded = materialize(encoded.withColumns(columns).select(key, "labels", *columns))
+    size, described = words.size, documents.select(key, "labels")
+    blocks = _stored_blocks(encoded.select(key, "labels", "word_ids", "label_ids"), size, block_choices)
+    tasks = task_count(documents.sparkSession, blocks.count(), least=1, most=4)
+
+    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (counts for _, counts in _explained(batches, size))
+
+    def mixtures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (mixed.select([key, "labels", "shares"]) for mixed, _ in _explained(batches, size))
 
-    even_shares = encoded.select(F.explode("cells").alias("cell"), (1 / F.col("label_count")).alias("weight"))
-    topics = _topics(even_shares, words.size)
+    topics = _topics(blocks.select(F.inline(F.arrays_zip("cells", "weights")).alias("cell", "weight")), words.size)
     for _ in range(passes - 1):
-        counts = _with_choices(encoded, topics).mapInArrow(_expected_counts, "cell bigint, weight double")
+        counts = _with_topics(blocks, topics, tasks).mapInArrow(expected_counts, "cell bigint, weight double")
         topics, earlier = _topics(counts, words.size), topics
         release(earlier)
 
     names = labels.table.select("word_id", "word", "doc_count").toDF("label_id", "label", "documents")
     named = topics.withColumn("word_id", F.col("cell") % words.size).join(words.table, "word_id")
     named = named.join(names, "label_id")
-    mixed = _with_choices(encoded, topics).mapInArrow(_mixtures, "number bigint, shares array<double>")
-    each_label = F.inline(F.arrays_zip("labels", "shares")).alias("label", "share")
-    shares = encoded.join(mixed, "number").select(key, each_label)
+    layout = described.withColumn("shares", F.lit(None).cast("array<double>")).schema
+    mixed = _with_topics(blocks, topics, tasks).mapInArrow(mixtures, layout)
+    shares = mixed.select(key, F.inline(F.arrays_zip("labels", "shares")).alias("label", "share"))
     return LabelledTopics(named.select("label", "documents", "word", "weight", "probability"), shares)
 
 
