@@ -15,7 +15,7 @@ from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import number_rows
 from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.parallel import by_document, spread, together
+from tastetape.plans.parallel import for_costly_groups, spread, together
 from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
@@ -152,7 +152,7 @@ def parse_vector_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
         F.substring(content, F.length(label) + 1, F.length(content)).alias("entries"),
     )
     keys, split = ["instance", "comment", "label"], F.posexplode_outer(matches("entries", r"\S+"))
-    entries = by_document(instances, "instance").select(*keys, split.alias("place", "entry"))
+    entries = for_costly_groups(instances, "instance").select(*keys, split.alias("place", "entry"))
     if separator:
         feature, value = _named_value(F.col("entry"), separator)
     else:
