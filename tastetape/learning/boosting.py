@@ -2,23 +2,30 @@
 
 Every document has a weight per class, and a stump votes on all classes at once. Each stump is the best of all words,
 found in one pass over the documents. Their weights follow from the stumps so far, so nothing is stored between passes.
+The documents are indexed by word once, in blocks of bounded size, and Spark adds up the blocks' weights for each word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.functions.batches import as_lists, flat_values, list_lengths, rows_as_lists
+from tastetape.functions.blocks import pack, regrouped, unpack
 from tastetape.functions.information import logistic
 from tastetape.plans.bounds import constant
 from tastetape.plans.fitting import sized_for_fitting
+from tastetape.plans.workspace import checkpointed
 
 # This share of all weight is added to both sides of a vote, so that a pure branch gets a finite one.
 VOTE_SMOOTHING = 1e-4
+BLOCK_WORDS = 2**22
 
 
 @dataclass
@@ -58,14 +65,67 @@ class BoostedStumps:
         return (branches * np.exp(votes[:, :, None] * [1, -1])).sum(axis=0).ravel()
 
 
-def _best_stump(weighted: DataFrame, totals: np.ndarray) -> Row | None:
+def _indexed_blocks(documents: DataFrame, labels: Sequence, block_words: int) -> DataFrame:
+    """Stored blocks of the documents' ``classes``, and of an ``index`` that lists the ``holders`` of each ``word``.
+
+    A class is the place of a document's label among ``labels``, from 1; 0 stands for any other label. A word's holders
+    are sorted by class, and ``runs`` has the ``start`` and the ``class`` of every stretch of one word and class.
+    """
+    kinds = len(labels) + 1
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in regrouped(batches, lambda batch: list_lengths(batch["words"]) + 1, block_words):
+            words = pc.dictionary_encode(pc.list_flatten(block["words"]), null_encoding="encode")
+            word_ids = words.indices.to_numpy().astype(np.int64)
+            holders = np.repeat(np.arange(block.num_rows, dtype=np.int32), list_lengths(block["words"]))
+            cells = word_ids * kinds + block["class"].to_numpy()[holders]
+            order = np.argsort(cells, kind="stable")
+            starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+            run_words, run_classes = np.divmod(cells[order[starts]], kinds)
+            parts = {
+                "classes": {"class": block["class"]},
+                "index": {"word": words.dictionary, "holders": as_lists(holders[order], np.bincount(word_ids))},
+                "runs": {"start": starts, "word_id": run_words, "class": run_classes},
+            }
+            yield pa.record_batch({name: pack(pa.record_batch(part)) for name, part in parts.items()})
+
+    place = F.array_position(F.transform(F.lit(list(labels)), lambda label: F.col("label") == label), True)
+    classed = documents.select(F.zeroifnull(place).cast("int").alias("class"), "words")
+    return checkpointed(classed.mapInArrow(index, "classes binary, index binary, runs binary"))
+
+
+def _word_weights(blocks: DataFrame, model: BoostedStumps) -> DataFrame:
+    """For each block and ``word``, the summed ``weights`` that the word's holders have under ``model``."""
+    base, voters, votes = model.base, list(model.votes), list(model.votes.values())
+
+    def weigh(classes: pa.RecordBatch, index: pa.RecordBatch, runs: pa.RecordBatch) -> pa.RecordBatch:
+        holders, ends = flat_values(index["holders"]).astype(np.intp), index["holders"].offsets.to_numpy()
+        starts, run_words, run_classes = (column.to_numpy() for column in runs.columns)
+        places = pc.index_in(index["word"], pa.array(voters, index["word"].type)).fill_null(-1).to_numpy()
+        voting = [(holders[ends[word] : ends[word + 1]], votes[places[word]]) for word in np.flatnonzero(places >= 0)]
+        sums = np.empty((index.num_rows, 2 * len(base)))
+        for label, start in enumerate(base):
+            margins = np.full(classes.num_rows, start)
+            for held, vote in voting:
+                np.add.at(margins, held, vote[label])
+            weights = np.exp(np.where(classes["class"].to_numpy() == label + 1, -margins, margins))
+            by_run, sides = np.add.reduceat(weights[holders], starts), 2 * run_words + (run_classes == label + 1)
+            sums[:, 2 * label : 2 * label + 2] = np.bincount(sides, by_run, 2 * index.num_rows).reshape(-1, 2)
+        return pa.record_batch({"word": index["word"], "weights": rows_as_lists(sums)})
+
+    def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (weigh(*map(unpack, block)) for batch in batches for block in zip(*batch.columns))
+
+    return blocks.mapInArrow(weigh_all, "word string, weights array<double>")
+
+
+def _best_stump(word_weights: DataFrame, totals: np.ndarray) -> Row | None:
     """The ``word`` whose stump would leave the least weight, and the weights ``present`` with it."""
     pairs = [(branch, place) for branch in ("present", "absent") for place in range(0, len(totals), 2)]
     weight_left = " + ".join(f"sqrt(abs({branch}[{place}] * {branch}[{place + 1}]))" for branch, place in pairs)
     overall = constant(totals.tolist(), "array<double>")
     branches = (
-        weighted.select("weights", F.explode("words").alias("word"))
-        .groupBy("word")
+        word_weights.groupBy("word")
         .agg(vector_sum("weights", len(totals)).alias("present"))
         .withColumn("absent", vectors.subtract(overall, "present"))
     )
@@ -73,7 +133,9 @@ def _best_stump(weighted: DataFrame, totals: np.ndarray) -> Row | None:
     return branches.orderBy(F.expr(weight_left).cast("float"), "word").first()
 
 
-def boost_stumps(documents: DataFrame, labels: Sequence, stumps: int = 100) -> BoostedStumps:
+def boost_stumps(
+    documents: DataFrame, labels: Sequence, stumps: int = 100, block_words: int = BLOCK_WORDS
+) -> BoostedStumps:
     """Learn to tell each of ``labels`` from the rest, from stored documents with a ``label`` and distinct ``words``.
 
     For two classes it is enough to list one.
@@ -81,8 +143,9 @@ def boost_stumps(documents: DataFrame, labels: Sequence, stumps: int = 100) -> B
     model, width = BoostedStumps(labels, np.zeros(len(labels))), 2 * len(labels)
     documents, _ = sized_for_fitting(documents.select("label", "words"), least=2_000)
     totals = np.array(documents.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0])
+    blocks = _indexed_blocks(documents, labels, block_words)
     for _ in range(stumps):
-        best = _best_stump(documents.withColumn("weights", model.weights()), totals)
+        best = _best_stump(_word_weights(blocks, model), totals)
         if best is None:
             break
         totals = model.add_stump(best["word"], np.array(best["present"]), totals - best["present"])
