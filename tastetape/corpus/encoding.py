@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import draws
 from tastetape.functions.aggregates import collect_in_order
+from tastetape.functions.batches import small_batches
 from tastetape.functions.text import matches
 from tastetape.learning.datasets import NEWS_CUTOFF, before
 from tastetape.operators.vocabulary import Vocabulary, word_statistics
@@ -66,7 +67,8 @@ def corpus_bulk_load(
         "vocabulary": vocabulary.table.select("word", "word_id", "term_count", "doc_count", "idf"),
         "documents": sequences.where(F.size("word_ids") > 0).select("doc_id", "word_ids"),
     }
-    return store_all(tables, output_folder(spark, output_dir, "bulk-corpus"))["vocabulary"]
+    with small_batches(spark):
+        return store_all(tables, output_folder(spark, output_dir, "bulk-corpus"))["vocabulary"]
 
 
 @job
