@@ -15,7 +15,7 @@ from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.lookup import WordList
 from tastetape.operators.ranking import number_rows
 from tastetape.operators.vocabulary import Vocabulary
-from tastetape.plans.parallel import for_costly_groups, spread, together
+from tastetape.plans.parallel import AMPLE_SPLITS_PER_CORE, for_costly_groups, spread, together
 from tastetape.plans.workspace import materialize, output_folder, output_table, store, store_all
 from tastetape.registry import job
 from tastetape.sources.tables import read_table
@@ -30,6 +30,10 @@ STOP_PATTERNS = (r"\A\p{L}\z", r"(\p{L})\1\1")
 ENCODED_LINE = r"(?md)^M.{60}$"
 # The folder that a file lies in.
 FOLDER_LABEL = r"([^/]*)/[^/]*\z"
+# Spark puts at most 32 files into a split, however small they are, and a task costs more than reading so few.
+FILE_SPLITS_PER_TASK = 64
+# The files that Spark's text reader unpacks.
+COMPRESSED_FILE = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 
 
 class LineFormat(NamedTuple):
@@ -105,18 +109,29 @@ def import_lines(
     return documents.select("instance_name", "label", F.col("words").alias("tokens"), "offsets")
 
 
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_path`` and ``text`` of each file. The text reader is slow to open one, so it serves only to unpack."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    if files.where(F.col("_metadata.file_name").rlike(COMPRESSED_FILE)).isEmpty():
+        return files.select("_metadata.file_path", F.col("content").cast("string").alias("text"))
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", F.col("value").alias("text"))
+
+
 def read_labelled_files(spark: SparkSession, paths: Sequence[str], label_pattern: str = FOLDER_LABEL) -> DataFrame:
     """``name``, ``label`` and ``text`` of every file at or below ``paths``.
 
     The label is the first group of ``label_pattern`` in the file's path.
     """
-    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files = _whole_files(spark, list(paths))
+    ample = AMPLE_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(ample, files.rdd.getNumPartitions() // FILE_SPLITS_PER_TASK)
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.substring_index(path, "/", -1).alias("name"),
         F.regexp_extract(path, label_pattern, 1).alias("label"),
-        F.col("value").alias("text"),
-    )
+        "text",
+    ).coalesce(tasks)
 
 
 def message_words(text: Column | str, stop_patterns: Sequence[str] = STOP_PATTERNS) -> Column:
