@@ -7,7 +7,7 @@ from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.ranking import with_history
 from tastetape.plans.workspace import materialize
 from tastetape.registry import job
-from tastetape.sources.tables import distinct_articles, read_table
+from tastetape.sources.tables import articles_for_counting, read_table
 
 ORDERS = {"manhattan": 1, "euclidean": 2, "minkowski3": 3}
 
@@ -54,6 +54,6 @@ def distances_to_centres(counts: DataFrame, key: str, group: str) -> DataFrame:
 @job
 def article_section_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find atypical articles by how far their word counts lie from the mean of their section."""
-    articles = distinct_articles(read_table(spark, data_dir, "news_articles").dropna(subset="section"))
+    articles = articles_for_counting(read_table(spark, data_dir, "news_articles").dropna(subset="section"))
     counts = Lexicon.read(spark, data_dir).word_counts(articles.select("article_id", "section", "content"), "content")
     return distances_to_centres(materialize(counts), "article_id", "section")
