@@ -20,7 +20,7 @@ from tastetape.functions.batches import as_lists, flat_values, list_lengths, row
 from tastetape.functions.blocks import pack, regrouped, unpack
 from tastetape.functions.information import logistic
 from tastetape.plans.bounds import constant
-from tastetape.plans.fitting import sized_for_fitting
+from tastetape.plans.fitting import task_count, training_size
 from tastetape.plans.workspace import checkpointed
 
 # This share of all weight is added to both sides of a vote, so that a pure branch gets a finite one.
@@ -141,9 +141,12 @@ def boost_stumps(
     For two classes it is enough to list one.
     """
     model, width = BoostedStumps(labels, np.zeros(len(labels))), 2 * len(labels)
-    documents, _ = sized_for_fitting(documents.select("label", "words"), least=2_000)
-    totals = np.array(documents.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0])
-    blocks = _indexed_blocks(documents, labels, block_words)
+    tasks = task_count(documents.sparkSession, training_size(documents), least=2_000, most=500_000)
+    # No word has a vote yet, so the first weights follow from the labels alone.
+    wordless = documents.select("label", F.array().cast("array<string>").alias("words"))
+    totals = np.array(wordless.select(model.weights().alias("weights")).agg(vector_sum("weights", width)).first()[0])
+    # Every stump waits for the largest task, so even tasks are worth one shuffle.
+    blocks = _indexed_blocks(documents.select("label", "words").repartition(tasks), labels, block_words)
     for _ in range(stumps):
         best = _best_stump(_word_weights(blocks, model), totals)
         if best is None:
