@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tastetape.functions import vectors
 from tastetape.operators.lexicon import Lexicon
+from tastetape.operators.skew import join_word_table
 from tastetape.operators.vocabulary import Corpus, Vocabulary, smoothed_idf
-from tastetape.plans.parallel import spread
+from tastetape.plans.parallel import for_costly_groups, spread
 from tastetape.plans.workspace import materialize, output_folder, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
@@ -50,7 +51,9 @@ def with_tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
 def tfidf_vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """``word_count`` and TF-IDF ``features`` for each document of a count table that has a known word."""
     tfidf = (F.col("count") * F.col("idf")).alias("tfidf")
-    cells = counts.join(vocabulary.table, "word").select(key, "word_id", "count", tfidf)
+    known = join_word_table(counts, vocabulary.table.select("word", "word_id", "idf"), width=2)
+    # Shuffled first: a document's cells lie all over the count table, so partial lists would only be sorted twice.
+    cells = for_costly_groups(known.select(key, F.col("word_id").cast("int"), "count", tfidf), key)
     documents = cells.groupBy(key).agg(
         F.sum("count").alias("word_count"), F.collect_list(F.struct("word_id", "tfidf")).alias("cells")
     )
