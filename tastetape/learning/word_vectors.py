@@ -4,22 +4,44 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetape.functions import draws, vectors
 from tastetape.functions.aggregates import vector_sum
+from tastetape.functions.batches import flat_values, list_lengths, rows_as_lists
 from tastetape.learning.least_squares import gram_matrix
 from tastetape.operators.lexicon import explode_words
-from tastetape.operators.skew import join_word_table
+from tastetape.operators.skew import join_word_table, split_word_table
 from tastetape.operators.vocabulary import smoothed_idf, word_statistics
 from tastetape.plans.bounds import constant, require_model_fits
 from tastetape.plans.fitting import task_count
 from tastetape.plans.workspace import materialize, release
 
 
+def _summed_terms(entries: DataFrame, width: int) -> Column:
+    """The sum of the ``terms`` of a row's ``words``, under a table of ``entries`` that is small enough to broadcast."""
+    table = entries.toArrow()
+    by_axis = np.vstack([flat_values(table["terms"]).reshape(-1, width), np.zeros(width)]).T.copy()
+    shared = entries.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), by_axis))
+
+    @F.arrow_udf("array<double>")
+    def add_up(lists: pa.Array) -> pa.Array:
+        (words, axes), lengths = shared.value, list_lengths(lists)
+        places = pc.index_in(pc.list_flatten(lists), words).fill_null(len(words)).to_numpy().astype(np.intp)
+        sums, filled = np.zeros((width, len(lists))), np.flatnonzero(lengths)
+        starts = (lengths.cumsum() - lengths)[filled]
+        for own, axis in zip(sums, axes):
+            own[filled] = np.add.reduceat(axis[places], starts)
+        return rows_as_lists(sums.T)
+
+    return add_up("words")
+
+
 @dataclass(frozen=True)
 class WordVectors:
     """A table of ``word``, ``vector`` and the ``weight`` that one occurrence has in a document's mean."""
@@ -39,16 +61,19 @@ class WordVectors:
     def embed(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by the ``word_count`` and the mean ``vector`` of the known ones.
 
-        Rows that agree in all other columns form one document; documents without a known word drop out.
+        Rows that agree in all other columns form one document; documents without a known word drop out. Vectors
+        are added up within each row, and only the rare words of a large table are joined.
         """
-        keys = [name for name in documents.columns if name != "words"]
-        tokens = join_word_table(explode_words(documents), self.table, self.dimensions)
-        sums = tokens.groupBy(*keys).agg(
-            F.count("*").alias("word_count"),
-            F.sum("weight").alias("total_weight"),
-            vector_sum("vector", self.dimensions, "weight").alias("vector"),
-        )
-        return sums.withColumn("vector", vectors.divide("vector", F.col("total_weight"))).drop("total_weight")
+        keys, width = [name for name in documents.columns if name != "words"], self.dimensions + 2
+        weight = F.col("weight").cast("double")
+        terms = F.concat(F.array(F.lit(1.0), weight), F.transform("vector", lambda value: value * weight))
+        table = self.table.select("word", terms.alias("terms"))
+        common, rare = split_word_table(explode_words(documents), table, self.dimensions)
+        parts = documents.select(*keys, _summed_terms(common, width).alias("terms"))
+        parts = parts if rare is None else parts.union(rare.select(*parts.columns))
+        sums = parts.groupBy(*keys).agg(vector_sum("terms", width).alias("terms")).where(F.col("terms")[0] > 0)
+        mean = vectors.divide(F.slice("terms", 3, self.dimensions), F.col("terms")[1])
+        return sums.select(*keys, F.col("terms")[0].cast("bigint").alias("word_count"), mean.alias("vector"))
 
 
 def skip_gram_vectors(
