@@ -54,6 +54,6 @@ def distances_to_centres(counts: DataFrame, key: str, group: str) -> DataFrame:
 @job
 def article_section_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find atypical articles by how far their word counts lie from the mean of their section."""
-    articles = articles_for_counting(read_table(spark, data_dir, "news_articles").dropna(subset="section"))
+    articles = articles_for_counting(read_table(spark, data_dir, "news_articles").dropna(subset="section"), "content")
     counts = Lexicon.read(spark, data_dir).word_counts(articles.select("article_id", "section", "content"), "content")
     return distances_to_centres(materialize(counts), "article_id", "section")

@@ -14,7 +14,7 @@ from tastetape.functions.aggregates import collect_in_order
 from tastetape.functions.information import js_term, xlogx
 from tastetape.operators.pairing import matrix_cells
 from tastetape.operators.ranking import Order, top_k_per_group, with_history
-from tastetape.plans.parallel import for_costly_groups, together
+from tastetape.plans.parallel import for_counting_words, together
 from tastetape.plans.workspace import materialize
 
 TOP_WORDS = 20
@@ -164,7 +164,7 @@ def leading_phrases(assignments: DataFrame, limit: int = TOP_WORDS) -> DataFrame
 
 def full_report(assignments: DataFrame, topics: int) -> DataFrame:
     """One row per topic of a stored assignment table, with all diagnostics and its commonest phrases as a title."""
-    tallies = Tallies.of(for_costly_groups(assignments, "doc_id"))
+    tallies = Tallies.of(for_counting_words(assignments, "doc_id", "word"))
     title = collect_in_order("phrase", "phrase_rank").alias("top_phrases")
     parts = together(
         assignments.sparkSession,
