@@ -87,14 +87,24 @@ def _coherence(tallies: Tallies) -> DataFrame:
     later_words = F.count("*").over(Window.partitionBy("topic")) - F.col("word_rank")
     apart = later_words * F.log(WORD_SMOOTHING / (F.col("documents") + WORD_SMOOTHING))
     later_ranks = F.slice("ranks", F.col("place") + 2, F.size("ranks"))
+    # A document's leading words are bits of a few numbers, because Spark sorts all rows of a task to gather lists.
+    last_rank = tallies.leading.agg(F.max("word_rank")).first()[0] or 1
+    masks = [
+        F.expr(f"bit_or(if(word_rank div 64 = {place}, shiftleft(1L, word_rank % 64), 0L))")
+        for place in range(last_rank // 64 + 1)
+    ]
+    ranks = F.expr(f"filter(sequence(1, {last_rank}), rank -> bit_get(masks[int(rank div 64)], rank % 64) = 1)")
     meetings = (
         tallies.cells.join(tallies.leading, ["topic", "word"])
         .groupBy("topic", "doc_id")
-        .agg(F.sort_array(F.collect_list("word_rank")).alias("ranks"))
-        .select("topic", "ranks", F.posexplode("ranks").alias("place", "first"))
-        .select("topic", "first", F.explode(later_ranks).alias("second"))
+        .agg(F.array(*masks).alias("masks"))
+        .groupBy("topic", "masks")
+        .count()
+        .withColumn("ranks", ranks)
+        .select("topic", "count", "ranks", F.posexplode_outer("ranks").alias("place", "first"))
+        .select("topic", "count", "first", F.explode(later_ranks).alias("second"))
         .groupBy("topic", "first", "second")
-        .agg(F.log1p(F.count("*") / WORD_SMOOTHING).alias("part"))
+        .agg(F.log1p(F.sum("count") / WORD_SMOOTHING).alias("part"))
     )
     parts = meetings.select("topic", "part").union(tallies.leading.select("topic", apart))
     return parts.groupBy("topic").agg(F.sum("part").alias("coherence"))
