@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastetape.operators.lexicon import Lexicon
 from tastetape.plans.workspace import materialize
-from tastetape.sources.tables import distinct_articles, distinct_reviews, read_table
+from tastetape.sources.tables import articles_for_counting, distinct_articles, distinct_reviews, read_table
 
 # Articles from this day on are kept out of training, to stand for news that a model has yet to meet.
 NEWS_CUTOFF = datetime.date(2018, 6, 1)
@@ -26,6 +26,11 @@ def content_words(articles: DataFrame, lexicon: Lexicon, *columns: str) -> DataF
     return lexicon.with_words(distinct_articles(articles).select("article_id", *columns, "content"), "content")
 
 
+def content_counts(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The count table of each distinct article's content, by ``article_id`` in tasks of bounded size."""
+    return lexicon.word_counts(articles_for_counting(articles, "content").select("article_id", "content"), "content")
+
+
 def polarity() -> Column:
     """1 for five stars, 0 for two or fewer, and null in between."""
     return F.when(F.col("stars") == 5, 1).when(F.col("stars") <= 2, 0)
