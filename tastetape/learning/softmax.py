@@ -3,12 +3,16 @@
 Spark ML sends the application a whole gradient at every step. Here the words are dealt into shards and the documents
 into blocks. A step joins each block to the weights of its own words and regroups the gradients by shard. The
 application sees only the loss and the dot products that choose the next step (vector-free L-BFGS, Chen et al., 2014).
+
+A large fit ends at its limit of steps, short of the optimum, so the weights depend on the way there. The start, the
+standardised counts, the step lengths and the stopping rule are therefore those of ``fit_logistic``.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from tastetape.functions.batches import as_matrix, flat_values, list_lengths, rows_as_lists
 from tastetape.functions.blocks import pack, regrouped, unpack
 from tastetape.functions.vectors import sparse_entries
+from tastetape.plans.bounds import class_sizes
 from tastetape.plans.fitting import task_count
 from tastetape.plans.workspace import shared_folder
 
@@ -30,7 +35,7 @@ _ENTRIES_AT_ONCE = 2**16
 _REMEMBERED_STEPS = 10
 _COMPARED_STEPS = 20
 _STEPS_PER_CHECKPOINT = 15
-_SHORTENINGS = 12
+_TRIALS_PER_STEP = 20
 
 
 def _log_chances(weights: np.ndarray, lengths: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -52,7 +57,7 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, packed: Iterable[bytes], words: int) -> Self:
-        batches, met = [unpack(pa.scalar(bytes(one))) for one in packed], np.arange(words + 1) == words
+        batches, met = [unpack(pa.scalar(one)) for one in sorted(map(bytes, packed))], np.arange(words + 1) == words
         for batch in batches:
             met[flat_values(batch["word_ids"])] = True
         places, parts = (met.cumsum() - 1).astype(np.min_scalar_type(met.sum())), []
@@ -62,11 +67,12 @@ class _Block(NamedTuple):
             parts.append((labels.to_numpy(), list_lengths(counts), places[flat_values(word_ids)], compact))
         return cls(np.flatnonzero(met), parts)
 
-    def holders(self) -> np.ndarray:
-        sums = np.zeros(len(self.word_ids))
-        for labels, _, places, _ in self.parts:
-            np.add.at(sums, places, 1.0)
-            sums[-1] += len(labels)
+    def moments(self) -> np.ndarray:
+        """The sums of each word's counts and of their squares."""
+        sums = np.zeros((2, len(self.word_ids)))
+        for _, _, places, counts in self.parts:
+            for power, own in enumerate(sums, 1):
+                np.add.at(own, places, counts.astype(np.float64) ** power)
         return sums
 
     def loss_and_gradient(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -86,12 +92,16 @@ class _Block(NamedTuple):
 class _Shard(NamedTuple):
     """Some words' weights, as a ``point`` in units of their ``scale``, and the places that each block ``wants``.
 
-    The rows of ``basis`` are each recent step and its change of the gradient, oldest first, and then the gradient.
+    The weights apply to counts less their ``mean`` over all ``documents``. That shifts every document's scores alike,
+    so the counts stay sparse. The rows of ``basis`` are each recent step and its change of the gradient, oldest first,
+    and then the gradient.
     """
 
     word_ids: np.ndarray
     wants: dict[int, np.ndarray]
+    documents: int
     penalty: np.ndarray
+    mean: np.ndarray
     scale: np.ndarray
     point: np.ndarray
     basis: np.ndarray
@@ -100,22 +110,43 @@ class _Shard(NamedTuple):
     def step(self, mix: np.ndarray) -> np.ndarray:
         return (mix @ self.basis).reshape(self.point.shape)
 
-    def offers(self, mix: np.ndarray) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
-        weights = (self.point + self.step(mix)) * self.scale
-        return ((block, (int(self.word_ids[0]), weights[:, places])) for block, places in self.wants.items())
+    def weights_and_shift(self, step: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        weights = (self.point + step) * self.scale
+        return weights, weights @ self.mean
+
+    def offers(self, mix: np.ndarray) -> Iterator[tuple[int, tuple[int, np.ndarray, np.ndarray]]]:
+        weights, shift = self.weights_and_shift(self.step(mix))
+        return ((block, (int(self.word_ids[0]), weights[:, places], shift)) for block, places in self.wants.items())
 
-    def moved(self, mix: np.ndarray, replies: Iterable[tuple[int, float, np.ndarray]]) -> Self:
+    def moved(self, mix: np.ndarray, replies: Iterable[tuple[int, float, np.ndarray, np.ndarray]]) -> Self:
         step = self.step(mix)
         weights = (self.point + step) * self.scale
-        gradient = weights * self.penalty
+        gradient, errors = weights * self.penalty, np.zeros(len(weights))
         loss = (gradient * weights).sum() / 2
-        for block, own_loss, own_gradient in replies:
+        for block, own_loss, own_gradient, own_errors in replies:
             gradient[:, self.wants[block]] += own_gradient
             loss += own_loss
-        gradient = (gradient * self.scale).ravel()
+            errors += own_errors
+        gradient = ((gradient - np.outer(errors, self.mean)) * self.scale).ravel() / self.documents
         history = [*self.basis[:-1], step.ravel(), gradient - self.basis[-1]] if len(mix) else []
         basis = np.stack([*history[-2 * _REMEMBERED_STEPS :], gradient])
-        return self._replace(point=self.point + step, basis=basis, loss=loss)
+        return self._replace(point=self.point + step, basis=basis, loss=loss / self.documents)
+
+
+class _Position(NamedTuple):
+    """The stored ``shards``, the mean ``loss`` under their weights and the dot ``products`` of their basis."""
+
+    shards: RDD
+    loss: float
+    products: np.ndarray
+
+
+class _Probe(NamedTuple):
+    """The ``loss`` and its ``slope`` after a step of some ``length``."""
+
+    length: float
+    loss: float
+    slope: float
 
 
 def _blocks(examples: DataFrame, words: int) -> RDD:
@@ -132,49 +163,67 @@ def _blocks(examples: DataFrame, words: int) -> RDD:
     return dealt.mapValues(partial(_Block.of, words=words)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _first_shards(blocks: RDD, words: int, labels: int, prior_variance: float, count: int) -> RDD:
-    """Shards of zero weights. The loss curves more along a word that more documents hold, so its unit is smaller."""
+def _first_shards(blocks: RDD, words: int, sizes: list[int], prior_variance: float, count: int) -> RDD:
+    """Zero weights, and intercepts that follow the labels' ``sizes``. A count that never varies gets no weight."""
+    documents, priors = sum(sizes), np.log1p(sizes)
 
     def ask(number: int, block: _Block) -> Iterator[tuple]:
-        holders, (places, owners) = block.holders(), np.divmod(block.word_ids, count)
-        return ((shard, (number, places[owners == shard], holders[owners == shard])) for shard in range(count))
+        moments, (places, owners) = block.moments(), np.divmod(block.word_ids, count)
+        return ((shard, (number, places[owners == shard], moments[:, owners == shard])) for shard in range(count))
 
     def start(shard: int, requests: Iterable[tuple]) -> tuple[int, _Shard]:
         word_ids, wants = np.arange(shard, words + 1, count), {}
-        penalty = (word_ids < words) / prior_variance
-        curvature, point = penalty.copy(), np.zeros((labels, len(word_ids)))
-        for block, places, holders in requests:
+        penalty, sums = (word_ids < words) / prior_variance, np.zeros((2, len(word_ids)))
+        for block, places, moments in requests:
             wants[block] = places.astype(np.int32)
-            curvature[places] += holders / labels**2
-        return shard, _Shard(word_ids, wants, penalty, curvature**-0.5, point, np.zeros((0, point.size)))
+            sums[:, places] += moments
+        mean = sums[0] / documents
+        variance = (sums[1] - sums[0] * mean) / max(1, documents - 1)
+        scale = np.where(variance > 0, variance, np.inf) ** -0.5 + (word_ids == words)
+        point = np.outer(priors - priors.mean(), word_ids == words)
+        return shard, _Shard(word_ids, wants, documents, penalty, mean, scale, point, np.zeros((0, point.size)))
 
     requests = blocks.flatMap(lambda pair: ask(*pair)).groupByKey(count)
     return requests.map(lambda pair: start(*pair), preservesPartitioning=True)
 
 
-def _moved(shards: RDD, blocks: RDD, labels: int, mix: np.ndarray, checkpoint: bool) -> tuple[RDD, float, np.ndarray]:
-    """The shards after the step that mixes their basis by ``mix``, the loss there and the new basis's dot products."""
-    count, tasks = shards.getNumPartitions(), blocks.getNumPartitions()
+def _delivered(held: RDD, messages: RDD) -> RDD:
+    """Each value of ``held`` with the list of ``messages`` to its key, in the order of their senders' numbers.
+
+    That order makes a repeated task round its sums alike. ``cogroup`` would take the held values through Python twice.
+    """
+    tasks = held.getNumPartitions()
+    lists = messages.partitionBy(tasks).groupByKey(tasks).mapValues(partial(sorted, key=itemgetter(0)))
+    return held.union(lists).groupByKey(tasks).mapValues(partial(sorted, key=lambda side: isinstance(side, list)))
+
+
+def _moved(shards: RDD, blocks: RDD, labels: int, mix: np.ndarray, checkpoint: bool) -> _Position:
+    """The position after the step that mixes the shards' basis by ``mix``."""
+    count = shards.getNumPartitions()
 
     def reply(pair: tuple) -> Iterator[tuple]:
-        number, ((block,), offers) = pair
+        number, (block, offers) = pair
         weights, owners = np.empty((labels, len(block.word_ids))), block.word_ids % count
-        for shard, offered in offers:
+        for shard, offered, _ in offers:
             weights[:, owners == shard] = offered
+        weights[:, -1] -= sum(shift for _, _, shift in offers)
         loss, gradient = block.loss_and_gradient(weights)
-        return ((shard, (number, loss / count, gradient[:, owners == shard])) for shard in range(count))
+        errors = gradient[:, -1]
+        return ((shard, (number, loss / count, gradient[:, owners == shard], errors)) for shard in range(count))
 
     def move(sides: tuple) -> _Shard:
-        (shard,), replies = sides
+        shard, replies = sides
         return shard.moved(mix, replies)
 
     offers = shards.values().flatMap(lambda shard: shard.offers(mix))
-    replies = blocks.cogroup(offers.partitionBy(tasks), tasks).flatMap(reply)
-    moved = shards.cogroup(replies.partitionBy(count), count).mapValues(move).persist(StorageLevel.MEMORY_AND_DISK)
+    replies = _delivered(blocks, offers).flatMap(reply)
+    moved = _delivered(shards, replies).mapValues(move).persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint:
         moved.checkpoint()
     losses, products = zip(*moved.values().map(lambda shard: (shard.loss, shard.basis @ shard.basis.T)).collect())
-    return moved, sum(losses), sum(products)
+    # Left alone, the shuffle files of all steps stay until the application happens to collect its garbage.
+    moved.cleanShuffleDependencies()
+    return _Position(moved, sum(losses), sum(products))
 
 
 def _direction(products: np.ndarray) -> np.ndarray:
@@ -191,6 +240,37 @@ def _direction(products: np.ndarray) -> np.ndarray:
     return mix
 
 
+def _length_between(short: _Probe, long: _Probe) -> float:
+    """Where the cubic through two probes is lowest, but not close to either."""
+    width = long.length - short.length
+    bend = short.slope + long.slope - 3 * (long.loss - short.loss) / width
+    root = math.sqrt(max(0.0, bend**2 - short.slope * long.slope))
+    rise = long.slope - short.slope + 2 * root
+    return long.length - width * (np.clip((long.slope + root - bend) / rise, 0.1, 0.9) if rise else 0.5)
+
+
+def _advanced(start: _Position, move: Callable[[np.ndarray], _Position]) -> _Position | None:
+    """The position after a step that meets the strong Wolfe conditions, or None if rounding leaves no such step."""
+    mix = _direction(start.products)
+    slope = start.products[-1] @ mix
+    length = 1.0 if len(mix) > 1 else start.products[-1, -1] ** -0.5
+    best, beyond = _Probe(0.0, start.loss, slope), None
+    for _ in range(_TRIALS_PER_STEP):
+        trial = move(length * mix)
+        probe = _Probe(length, trial.loss, trial.products[-1, -3] / length)
+        if probe.loss > start.loss + 1e-4 * length * slope or probe.loss >= best.loss:
+            beyond = probe
+        elif abs(probe.slope) <= 0.9 * abs(slope):
+            return trial
+        elif probe.slope * (beyond.length - best.length if beyond else 1) >= 0:
+            best, beyond = probe, best
+        else:
+            best = probe
+        trial.shards.unpersist()
+        length = _length_between(*sorted([best, beyond])) if beyond else 1.5 * length
+    return None
+
+
 @dataclass(frozen=True)
 class SoftmaxWeights:
     """The ``weights`` by label and word. Each label's last one is its intercept."""
@@ -212,29 +292,27 @@ class SoftmaxWeights:
         """Learn ``label`` from stored ``features`` of whole word counts, under a Gaussian prior on the weights."""
         shared_folder(examples.sparkSession)
         blocks, count = _blocks(examples, words), min(words + 1, math.ceil((words + 1) * labels / shard_numbers))
-        shards = _first_shards(blocks, words, labels, prior_variance, count)
-        shards, loss, products = _moved(shards, blocks, labels, np.zeros(0), checkpoint=False)
-        losses = [loss]
+        sizes = class_sizes(examples, "label")
+        shards = _first_shards(blocks, words, [sizes.get(label, 0) for label in range(labels)], prior_variance, count)
+        position = _moved(shards, blocks, labels, np.zeros(0), checkpoint=False)
+        losses = [position.loss]
         for number in range(1, max_iterations + 1):
-            mix = _direction(products)
-            if -products[-1] @ mix <= tolerance**3 * losses[0]:
-                break
-            for _ in range(_SHORTENINGS):
-                trial, loss, trial_products = _moved(shards, blocks, labels, mix, number % _STEPS_PER_CHECKPOINT == 0)
-                if loss <= losses[-1] + 1e-4 * products[-1] @ mix:
-                    break
-                trial.unpersist()
-                mix = mix / 4
-            else:
+            recent = losses[1:][-_COMPARED_STEPS:]
+            is_level = position.products[-1, -1] ** 0.5 <= max(tolerance * position.loss, 1e-8)
+            if is_level or (len(recent) > 1 and recent[0] - recent[-1] <= tolerance * losses[0]):
                 break
-            shards.unpersist()
-            shards, products, losses = trial, trial_products, [*losses, loss]
-            if number >= _COMPARED_STEPS and losses[-_COMPARED_STEPS] - loss <= tolerance * losses[0]:
+            move = partial(_moved, position.shards, blocks, labels, checkpoint=number % _STEPS_PER_CHECKPOINT == 0)
+            reached = _advanced(position, move)
+            if reached is None:
                 break
-        weights = np.empty((labels, words + 1))
-        for shard, own in shards.mapValues(lambda shard: shard.point * shard.scale).toLocalIterator():
+            position.shards.unpersist()
+            position, losses = reached, [*losses, reached.loss]
+        weights, shift = np.empty((labels, words + 1)), np.zeros(labels)
+        for shard, (own, own_shift) in position.shards.mapValues(_Shard.weights_and_shift).toLocalIterator():
             weights[:, shard::count] = own
-        shards.unpersist()
+            shift += own_shift
+        weights[:, -1] -= shift
+        position.shards.unpersist()
         blocks.unpersist()
         return cls(examples.sparkSession, weights)
 
