Encode texts in one pass when the vocabulary is large

Symptom: corpus_bulk_load jumped in cost once the vocabulary outgrew the 500,000 broadcast words: from 0.51 to 1.02 GB, CPU went from 313 to 1,344 s and shuffle from 202 to 4,192 MB.
Evidence: At 1.02 GB one stage split the texts and shuffled every document's words and ids (263 task seconds, 3,488 MB), and another split them again only to find the rare words (511 task seconds).
Fix: The lookup runs once and is stored with the places of the words that pass the filter; only documents with such a word are shuffled, as ids, and the topic stream frees that table after each batch.
Effect: at 1 GB of input CPU 1516 -> 1004 s, shuffle 7.03 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.44 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 168 -> 204 MB; at 6 GB of input CPU 7001 -> 4611 s, shuffle 26.86 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 23.66 -> 27.03 GB, longest task 67 -> 58 s, peak JVM execution memory of a task 438 -> 206 MB; with hot keys, at 1 GB of input CPU 298 -> 356 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -16,29 +16,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tastetape.functions.batches import as_lists, list_lengths
+from tastetape.functions.batches import as_lists, flat_values, list_lengths
 from tastetape.plans.bounds import collect_if_small
+from tastetape.plans.workspace import materialize
 
 MAX_INLINE_WORDS = 1_000
 MAX_BROADCAST_WORDS = 500_000
 # A filter cell has 64 bits, so the filter takes at most 32 MB. More words only let more strangers through to the join.
 MAX_FILTER_CELLS = 2**22
 WORDS_PER_FILTER_CELL = 4
+_CELL_SHIFT = 18
+_BIT_SHIFTS = (0, 6, 12)
 
 
 def _filter_cell(hashed: Column, cells: int) -> Column:
-    return F.shiftrightunsigned(hashed, 18) % cells
+    return F.shiftrightunsigned(hashed, _CELL_SHIFT) % cells
 
 
 def _filter_bits(hashed: Column) -> Column:
     """The three bits that a word sets in its cell."""
     one, two, three = (
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6, 12)
+        for shift in _BIT_SHIFTS
     )
     return one.bitwiseOR(two).bitwiseOR(three)
 
 
+def _passes_filter(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Whether each hash finds all of its ``_filter_bits`` set in its ``_filter_cell``."""
+    own = cells[(hashes.astype(np.uint64) >> _CELL_SHIFT) % len(cells)]
+    return np.all([(own >> ((hashes >> shift) & 63)) & 1 for shift in _BIT_SHIFTS], axis=0)
+
+
+def _fill_in(lists: pa.Array, places: pa.Array, found: pa.Array) -> pa.Array:
+    """Each list with its ``found`` values in their ``places``. Spark would search a map anew for every gap."""
+    values, lengths = pc.list_flatten(lists), list_lengths(lists)
+    starts = np.repeat(np.cumsum(lengths) - lengths, list_lengths(places))
+    sources = np.arange(len(values))
+    sources[starts + flat_values(places)] = len(values) + np.arange(len(starts))
+    return as_lists(pa.concat_arrays([values, pc.list_flatten(found)]).take(sources), lengths)
+
+
 class WordMap:
     """The column ``value`` of a table in whose column ``key`` no word is repeated.
 
@@ -59,8 +77,12 @@ class WordMap:
         commonest = self._commonest.limit(self._limit).toArrow()
         return self._entries.sparkSession.sparkContext.broadcast(commonest.combine_chunks())
 
-    def translate(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the array ``name`` with the value of each word of the array ``column``; null for an unlisted word."""
+    def translate(self, rows: DataFrame, column: str, name: str, keep_words: bool = True) -> DataFrame:
+        """Add the array ``name`` with the value of each word of the array ``column``; null for an unlisted word.
+
+        If the table is too large to broadcast, the rows are computed and stored at once, and those with a rare word are
+        shuffled. Without ``keep_words``, ``column`` is dropped before that.
+        """
         commonest = self._broadcast
 
         @F.arrow_udf(ArrayType(self._entries.schema["_value"].dataType))
@@ -69,9 +91,10 @@ class WordMap:
             return as_lists(commonest.value["_value"].take(places).combine_chunks(), list_lengths(lists))
 
         translated = rows.withColumn(name, look_up(column))
+        wanted = translated if keep_words else translated.drop(column)
         if commonest.value.num_rows < self._limit:
-            return translated
-        return self._join_the_rest(translated, column, name)
+            return wanted
+        return self._join_the_rest(translated, column, name, wanted.columns)
 
     @cached_property
     def _filter(self) -> Broadcast:
@@ -81,38 +104,38 @@ class WordMap:
         cells[filled[0].to_numpy()] = filled[1].to_numpy()
         return self._entries.sparkSession.sparkContext.broadcast(cells)
 
-    def keep_possible(self, rows: DataFrame, column: str) -> DataFrame:
-        """Leave in the array ``column`` all listed words, and about one in a hundred of the others."""
-        cells, key_type = self._filter, self._entries.schema["_word"].dataType
-
-        @F.arrow_udf("array<bigint>")
-        def read_cells(places: pa.Array) -> pa.Array:
-            return as_lists(pa.array(cells.value).take(pc.list_flatten(places)), list_lengths(places))
-
-        def is_possible(word: Column, place: Column) -> Column:
-            return _filter_bits(F.col("_hashes")[place]).bitwiseAND(F.bitwise_not(F.col("_cells")[place])) == 0
+    def keep_possible(self, rows: DataFrame, column: str, *beside: str) -> DataFrame:
+        """Leave in the array ``column`` all listed words, and about one in a hundred of the others.
 
-        hashed = rows.withColumn("_hashes", F.transform(column, lambda word: F.xxhash64(word.cast(key_type))))
-        places = F.transform("_hashes", lambda one: _filter_cell(one, len(cells.value)))
-        probed = hashed.withColumn("_cells", read_cells(places))
-        return probed.withColumn(column, F.filter(column, is_possible)).drop("_hashes", "_cells")
+        The arrays ``beside`` it lose their elements in the same places.
+        """
+        cells, key_type = self._filter, self._entries.schema["_word"].dataType
 
-    def _join_the_rest(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        # Rows need no key: each distinct array is looked up once, under a digest of its content.
-        keyed = rows.withColumn("_digest", F.sha2(F.to_json(column), 256))
-        missed = F.array_compact(F.zip_with(column, name, lambda word, value: F.when(value.isNull(), word)))
-        asked = self.keep_possible(keyed.select("_digest", missed.alias("_missed")), "_missed")
+        @F.arrow_udf("array<boolean>")
+        def are_possible(hashes: pa.Array) -> pa.Array:
+            return as_lists(_passes_filter(flat_values(hashes), cells.value), list_lengths(hashes))
+
+        hashes = F.transform(column, lambda word: F.xxhash64(word.cast(key_type)))
+        kept = {name: F.filter(name, lambda _, place: F.col("_possible")[place]) for name in (column, *beside)}
+        return rows.withColumn("_possible", are_possible(hashes)).withColumns(kept).drop("_possible")
+
+    def _join_the_rest(self, rows: DataFrame, column: str, name: str, wanted: list[str]) -> DataFrame:
+        gaps = F.array_compact(F.transform(name, lambda value, place: F.when(value.isNull(), place)))
+        missed = F.transform("_gaps", lambda place: F.col(column)[place])
+        asked = self.keep_possible(rows.withColumn("_gaps", gaps).withColumn("_missed", missed), "_missed", "_gaps")
+        asked = asked.withColumn(name, F.when(F.col(column).isNotNull(), F.col(name)))
+        # Stored, so that the words are computed once and both sides of the join see the same row numbers.
+        stored = materialize(asked.select(*wanted, "_gaps", "_missed", F.monotonically_increasing_id().alias("_row")))
         answers = (
-            asked.select("_digest", F.explode(F.array_distinct("_missed")).alias("_word"))
-            .distinct()
+            stored.select("_row", F.inline(F.arrays_zip("_gaps", "_missed")).alias("_place", "_word"))
             .join(self._entries, "_word")
-            .groupBy("_digest")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_value"))).alias("_found"))
+            .groupBy("_row")
+            .agg(F.collect_list(F.struct("_place", "_value")).alias("_found"))
         )
-        # Behind a shuffle of their own, the answers let adaptive execution split a digest that many rows share.
-        joined = keyed.join(answers.hint("rebalance"), "_digest", "left")
-        completed = F.zip_with(column, name, lambda word, value: F.coalesce(value, F.col("_found")[word]))
-        return joined.withColumn(name, completed).select(*rows.columns)
+        is_complete, list_type = F.size("_gaps") == 0, stored.schema[name].dataType
+        filled = F.arrow_udf(_fill_in, list_type)(name, "_found._place", F.col("_found._value").cast(list_type))
+        completed = stored.where(~is_complete).join(answers, "_row", "left").withColumn(name, filled)
+        return stored.where(is_complete).select(*wanted).unionByName(completed.select(*wanted))
 
 
 class WordList:

@@ -71,7 +71,7 @@ class Vocabulary:
     def encode(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by the ``word_ids`` of the known ones, in order, and the number of ``unknown_words``."""
         known = F.array_compact("word_ids")
-        translated = self.id_map.translate(documents, "words", "word_ids").drop("words")
+        translated = self.id_map.translate(documents, "words", "word_ids", keep_words=False)
         return translated.withColumns({"word_ids": known, "unknown_words": F.size("word_ids") - F.size(known)})
 
     def decode(self, documents: DataFrame) -> DataFrame:

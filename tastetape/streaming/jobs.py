@@ -17,7 +17,7 @@ from tastetape.markets.tweets import FEATURED_SYMBOLS, cashtags
 from tastetape.news.sentiment import BUCKET_DAYS, score_headlines
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.vocabulary import Corpus
-from tastetape.plans.workspace import materialize, store
+from tastetape.plans.workspace import intermediates_released, materialize, store
 from tastetape.registry import job
 from tastetape.sources.files import CSV_OPTIONS, read_csv
 from tastetape.sources.filesystem import Folder
@@ -145,8 +145,9 @@ def stream_article_topics(
     lexicon, model, path = Lexicon.read(spark, data_dir), TopicModel.load(spark, model_dir), f"{output_dir}/mixtures"
 
     def append(batch: DataFrame, number: int) -> None:
-        mixtures = model.infer(lexicon.with_words(batch, "content")).drop("words")
-        store(mixtures.withColumn("top_topic", vectors.argmax("mixture")), f"{path}/batch={number}")
+        with intermediates_released():
+            mixtures = model.infer(lexicon.with_words(batch, "content")).drop("words")
+            store(mixtures.withColumn("top_topic", vectors.argmax("mixture")), f"{path}/batch={number}")
 
     feed = read_feed(spark, feed_path, "news_articles", files_per_batch)
     feed = feed.where(~before("fetched_at", fetched_since)) if fetched_since else feed
