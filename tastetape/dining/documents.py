Count review words by business in bounded tasks

Symptom: keyword_search_tfidf spilled 1,331 MB on 0.59 GB of reviews with Spark's default split and partition sizes, as did business_tfidf, which counts the same way.
Evidence: All spill came from the 15 tasks that counted words: reviews lay there by review id, so each held a business-and-word entry for most of its tokens (up to 564 MB), and 70 million partial counts were shuffled.
Fix: Both jobs deal the texts by business to as many tasks as give each about 4 MB and count them there; a large business is cut into parts, and only those counts are shuffled and added up.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 536 s, shuffle 3.56 -> 1.73 GB, spill 0.11 -> 0.00 GB, read 3.78 -> 1.49 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 814 -> 252 MB; at 6 GB of input CPU 2774 -> 2557 s, shuffle 25.43 -> 10.63 GB, spill 0.43 -> 0.00 GB, read 23.06 -> 11.27 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 814 -> 247 MB; with hot keys, at 1 GB of input CPU 585 -> 619 s, shuffle 3.19 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.50 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 612 -> 252 MB.

@@ -4,6 +4,8 @@ The texts are never joined: words are counted review by review, so a business wi
 reviews costs no task more than its vocabulary.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from tastetape.functions import vectors
 from tastetape.operators.lexicon import Lexicon
 from tastetape.operators.skew import join_word_table
 from tastetape.operators.vocabulary import Corpus, Vocabulary, smoothed_idf
-from tastetape.plans.parallel import for_costly_groups, spread
+from tastetape.plans.parallel import COUNTING_SETTING, DEFAULT_COUNTED_BYTES, for_costly_groups, spread
 from tastetape.plans.workspace import materialize, output_folder, output_table, store
 from tastetape.registry import job
 from tastetape.sources.tables import distinct_reviews, read_table
 from tastetape.topics.model import TopicModel
 
 MIN_DOCUMENTS = 2
+# Parts are smaller than a task's share of text, since hashing may deal several to one task.
+PARTS_PER_TASK = 4
 
 
 def review_texts(reviews: DataFrame) -> DataFrame:
@@ -25,9 +29,38 @@ def review_texts(reviews: DataFrame) -> DataFrame:
     return distinct_reviews(reviews.where(F.col("business_id").isNotNull())).select("business_id", "text")
 
 
-def business_word_counts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The stored count table of the business documents, empty ones included."""
-    return materialize(lexicon.word_counts(review_texts(reviews), "text", keep_empty=True))
+def texts_by_business(reviews: DataFrame) -> DataFrame:
+    """The ``review_texts`` dealt by business and ``part`` to tasks of about ``spark.tastetape.maxCountedBytes``.
+
+    The part is null unless the business is large. Measuring the businesses takes one scan.
+    """
+    settings = reviews.sparkSession.conf
+    task_bytes = int(settings.get(COUNTING_SETTING, str(DEFAULT_COUNTED_BYTES)))
+    sizes = materialize(reviews.groupBy("business_id").agg(F.sum(F.octet_length("text")).alias("bytes")).dropna())
+    total = sizes.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    tasks = max(math.ceil(total / task_bytes), int(settings.get("spark.sql.shuffle.partitions")))
+
+    parts = F.ceil(F.col("bytes") * PARTS_PER_TASK / task_bytes)
+    # There are at most ``PARTS_PER_TASK`` large businesses for each task.
+    large = F.broadcast(sizes.where(parts > 1).select("business_id", parts.alias("parts")))
+    # Dropping copies leaves a task's reviews sorted by id, so a retried task gives them the same parts.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "parts")
+    texts = review_texts(reviews).join(large, "business_id", "left").select("business_id", part.alias("part"), "text")
+    return texts.repartition(tasks, "business_id", "part")
+
+
+def business_word_counts(reviews: DataFrame, lexicon: Lexicon, by_business: bool = False) -> DataFrame:
+    """The stored count table of the business documents, empty ones included.
+
+    Counting ``by_business`` bounds what a task holds, and shuffles no counts but those of large businesses' parts. It
+    gives the same rows in another order, which would shift the last digits of a topic model fitted to them.
+    """
+    if not by_business:
+        return materialize(lexicon.word_counts(review_texts(reviews), "text", keep_empty=True))
+    counts = materialize(lexicon.word_counts(texts_by_business(reviews), "text", keep_empty=True))
+    is_whole = F.col("part").isNull()
+    summed = counts.where(~is_whole).groupBy("business_id", "word").agg(F.sum("count").alias("count"))
+    return counts.where(is_whole).drop("part").unionByName(materialize(summed))
 
 
 def word_weights(counts: DataFrame) -> DataFrame:
@@ -72,7 +105,8 @@ def fit_business_topics(counts: DataFrame, topics: int) -> tuple[TopicModel, Dat
 @job
 def business_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weigh the words of each business's reviews by TF-IDF, and save the word weights for new text."""
-    counts = business_word_counts(read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir))
+    reviews, lexicon = read_table(spark, data_dir, "reviews"), Lexicon.read(spark, data_dir)
+    counts = business_word_counts(reviews, lexicon, by_business=True)
     weights = store(word_weights(counts), output_table(spark, output_dir, "vocabulary"))
     return with_tfidf(counts, weights).withColumnRenamed("count", "term_count")
 

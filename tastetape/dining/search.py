@@ -67,7 +67,7 @@ def keyword_search_tfidf(
 ) -> DataFrame:
     """Find the twenty businesses whose reviews use the words of each keyword text most distinctively."""
     lexicon = Lexicon.read(spark, data_dir)
-    counts = business_word_counts(read_table(spark, data_dir, "reviews"), lexicon)
+    counts = business_word_counts(read_table(spark, data_dir, "reviews"), lexicon, by_business=True)
     return search_by_tfidf(counts, materialize(word_weights(counts)), keyword_counts(lexicon, keywords), SHORTLIST)
 
 
