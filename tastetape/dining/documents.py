Weigh word counts without sorting them by word

Symptom: With its counting bounded, business_tfidf no longer spilled on 0.59 GB of reviews, but its largest task still held 252 MB, in a sort that gets all rows of a common word.
Evidence: Once the weights outgrew Spark's automatic broadcast, all 43 million counts were shuffled by word (1,108 MB) and sorted for a merge join.
Fix: The counts meet the weights through join_word_table, which broadcasts a bounded number of words and shuffles only the counts of rarer ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 602 -> 642 s, shuffle 3.45 -> 1.72 GB, spill 0.11 -> 0.00 GB, read 2.71 -> 1.35 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 814 -> 252 MB; at 6 GB of input CPU 2720 -> 2322 s, shuffle 23.22 -> 10.51 GB, spill 0.43 -> 0.00 GB, read 16.48 -> 9.61 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 814 -> 247 MB; with hot keys, at 1 GB of input CPU 539 -> 460 s, shuffle 3.07 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.37 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 612 -> 252 MB.

@@ -76,8 +76,8 @@ def word_weights(counts: DataFrame) -> DataFrame:
 
 
 def with_tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """The rows of a count table whose word has a weight, with ``doc_count`` and ``tfidf``."""
-    known = counts.join(weights.select("word", "doc_count", "idf"), "word")
+    """The rows of a count table whose word is among the stored ``weights``, with ``doc_count`` and ``tfidf``."""
+    known = join_word_table(counts, weights.select("word", "doc_count", "idf"), width=2)
     return known.select(*counts.columns, "doc_count", (F.col("count") * F.col("idf")).alias("tfidf"))
 
 
