Split a large business by the share of text a task gets

Symptom: With many shuffle partitions, keyword_search_tfidf and business_tfidf counted their largest business in a single task.
Evidence: Over 211 partitions that task read 4,419 of 39,948 reviews against a median of 147, because parts were sized by the 4 MB bound although tasks got far less.
Fix: A business is cut into parts once it has more text than one task's actual share.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 536 s, shuffle 3.56 -> 1.73 GB, spill 0.11 -> 0.00 GB, read 3.78 -> 1.49 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 814 -> 252 MB; at 6 GB of input CPU 2774 -> 2557 s, shuffle 25.43 -> 10.63 GB, spill 0.43 -> 0.00 GB, read 23.06 -> 11.27 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 814 -> 247 MB; with hot keys, at 1 GB of input CPU 585 -> 619 s, shuffle 3.19 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.50 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 612 -> 252 MB.

@@ -40,9 +40,9 @@ def texts_by_business(reviews: DataFrame) -> DataFrame:
     total = sizes.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     tasks = max(math.ceil(total / task_bytes), int(settings.get("spark.sql.shuffle.partitions")))
 
-    parts = F.ceil(F.col("bytes") * PARTS_PER_TASK / task_bytes)
-    # There are at most ``PARTS_PER_TASK`` large businesses for each task.
-    large = F.broadcast(sizes.where(parts > 1).select("business_id", parts.alias("parts")))
+    parts = F.ceil(F.col("bytes") / max(1, total) * tasks * PARTS_PER_TASK)
+    # A large business has more than one task's share, so there are fewer of them than tasks.
+    large = F.broadcast(sizes.where(parts > PARTS_PER_TASK).select("business_id", parts.alias("parts")))
     # Dropping copies leaves a task's reviews sorted by id, so a retried task gives them the same parts.
     part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "parts")
     texts = review_texts(reviews).join(large, "business_id", "left").select("business_id", part.alias("part"), "text")

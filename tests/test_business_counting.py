@@ -56,8 +56,11 @@ def test_tfidf_jobs_bound_the_text_of_a_task(spark, settings, tmp_path, job):
 
 
 @pytest.mark.parametrize("text", ["concat('w', id)", "'tasty'"], ids=["different texts", "one text"])
-def test_a_large_business_is_shared_among_tasks(spark, like_a_cluster, settings, counted_texts, text):
-    settings({COUNTING_SETTING: "500"})
+@pytest.mark.parametrize("task_bytes, partitions", [(500, 8), (2**22, 20)], ids=["much text", "many partitions"])
+def test_a_large_business_is_shared_among_tasks(
+    spark, like_a_cluster, settings, counted_texts, text, task_bytes, partitions
+):
+    settings({COUNTING_SETTING: str(task_bytes), "spark.sql.shuffle.partitions": str(partitions)})
     texts = counted_texts(spark.range(2_000).selectExpr("id AS review_id", "'big' AS business_id", f"{text} AS text"))
     assert max(Counter(texts.select("task").collect()).values()) < 2_000 / 3
 
